@@ -23,19 +23,34 @@ def _int(col: Column) -> Column:
 
 
 def utc_ntz(ts: Column) -> Column:
-    """A UTC instant (``timestamp``) as a UTC wall-clock ``timestamp_ntz``."""
+    """A UTC ``timestamp`` instant as UTC wall-clock ``timestamp_ntz`` (session-zone independent)."""
     return F.timestamp_add("MICROSECOND", F.unix_micros(ts), F.expr(EPOCH_NTZ))
 
 
+def utc_wallclock(df, name: str) -> Column:
+    """Column ``name`` of ``df`` as UTC wall-clock ``timestamp_ntz``.
+
+    Landed audit times may be stored as instants (``timestamp``) or as UTC
+    wall-clock values (``timestamp_ntz``); both come out as the latter.
+    """
+    dtype = dict(df.dtypes)[name]
+    return utc_ntz(F.col(name)) if dtype == "timestamp" else F.col(name)
+
+
+def ntz_lit(value) -> Column:
+    """A Python datetime as a ``timestamp_ntz`` literal, independent of the session zone."""
+    return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")
+
+
 def epoch_ms_to_exchange(ms: Column, tz: str = EXCHANGE_TZ) -> Column:
     """Epoch milliseconds (UTC) shown as exchange wall-clock time."""
     utc = F.timestamp_add("MILLISECOND", ms, F.expr(EPOCH_NTZ))
     return F.convert_timezone(F.lit("UTC"), F.lit(tz), utc)
 
 
-def utc_to_zone_ntz(ts: Column, tz: str) -> Column:
-    """A UTC instant as wall-clock time in ``tz``."""
-    return F.convert_timezone(F.lit("UTC"), F.lit(tz), utc_ntz(ts))
+def utc_to_zone_ntz(ts_utc: Column, tz: str) -> Column:
+    """UTC wall-clock ``timestamp_ntz`` as wall-clock time in ``tz``."""
+    return F.convert_timezone(F.lit("UTC"), F.lit(tz), ts_utc)
 
 
 def parse_digits_time(digits: Column) -> Column:
@@ -117,7 +132,7 @@ def previous_weekday_before(d: Column) -> Column:
 
 
 def business_date(ts_utc: Column, tz: str = EXCHANGE_TZ, cutoff_hhmm: int = 1830) -> Column:
-    """The last completed weekday at a UTC instant, by the market's evening cutoff.
+    """The last completed weekday at a UTC wall-clock time, by the market's evening cutoff.
 
     That day if it is a weekday at or after the cutoff in local time, else the
     previous weekday. Holidays are not considered.

@@ -49,9 +49,9 @@ def path_exists(spark: SparkSession, path: str) -> bool:
 
 
 def table_exists(spark: SparkSession, path: str) -> bool:
+    """A table folder exists (tables appear only through committed writes or renames)."""
     fs, p = _fs(spark, path)
-    jvm = spark.sparkContext._jvm
-    return bool(fs.exists(p)) and bool(fs.exists(jvm.org.apache.hadoop.fs.Path(path + "/_SUCCESS")))
+    return bool(fs.exists(p))
 
 
 def _rename(spark: SparkSession, src: str, dst: str) -> None:
@@ -146,13 +146,16 @@ def publish_table(spark: SparkSession, df: DataFrame, target: str, partition_col
                   sort_cols: Sequence[str] = (), fail_before_swap: bool = False) -> None:
     """Fully replace the table at ``target`` through a staging folder.
 
-    Loads are refused while the lock marker exists. The old table is moved to
-    a backup, the staging folder renamed into place, then the backup removed.
-    A failure before the swap leaves the old table untouched.
+    Loads are refused while the lock marker exists. The new table is written
+    completely to staging; then the old table is moved to a backup, staging is
+    renamed into place and the backup removed. A failure before the swap
+    leaves the old table untouched; a failed rename puts the backup back.
+    Assumes one writer per table.
     """
     staging, backup, lock = target + STAGING_SUFFIX, target + BACKUP_SUFFIX, target + LOCK_SUFFIX
     _touch(spark, lock)
     try:
+        _delete_own(spark, staging)
         if partition_col:
             write_partitioned(df, staging, partition_col, sort_cols)
         else:
@@ -162,7 +165,12 @@ def publish_table(spark: SparkSession, df: DataFrame, target: str, partition_col
         had_old = table_exists(spark, target)
         if had_old:
             _rename(spark, target, backup)
-        _rename(spark, staging, target)
+        try:
+            _rename(spark, staging, target)
+        except Exception:
+            if had_old:
+                _rename(spark, backup, target)
+            raise
         if had_old:
             _delete_own(spark, backup)
     finally:

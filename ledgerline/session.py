@@ -49,16 +49,31 @@ def apply_job_conf(spark: SparkSession) -> None:
     spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
 
 
+def _is_local(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.startswith("local")
+
+
 def checkpoint_dir(spark: SparkSession) -> str | None:
-    """The shared checkpoint folder named by the session, if any."""
+    """The shared checkpoint folder named by the session.
+
+    When the session names none and runs in local mode (tests, a laptop),
+    a fresh folder is made for this session and set as its checkpoint
+    folder. On a cluster an unset folder stays unset.
+    """
     value = spark.conf.get("spark.checkpoint.dir", None)
     if value:
         return value
-    try:
-        current = spark.sparkContext.getCheckpointDir()
-    except Exception:
-        current = None
-    return current or None
+    current = spark.sparkContext.getCheckpointDir()
+    if current:
+        return current
+    if _is_local(spark):
+        import tempfile
+
+        local = tempfile.mkdtemp(prefix="ledgerline-")
+        spark.sparkContext.setCheckpointDir(local)
+        spark.conf.set("spark.checkpoint.dir", local)
+        return local
+    return None
 
 
 def warehouse_root(spark: SparkSession) -> str:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from ledgerline.functions.casting import flag_to_bool, nan_to_null
 from ledgerline.functions.codes import canonical_cn_code, clean_code, trim_ws, blank_to_null
 from ledgerline.functions.dates import (
-    date_or_sentinel, month_key, parse_exchange_time, yyyymmdd_to_date,
+    date_or_sentinel, month_key, parse_exchange_time, utc_wallclock, yyyymmdd_to_date,
 )
 from ledgerline.operators.dedupe import any_row_per_key, latest_by_seq
 
@@ -176,6 +176,12 @@ def statements(spark: SparkSession, data_dir: str) -> DataFrame:
     return curated_statements(read_table(spark, data_dir, "statements"))
 
 
+def load_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The landed load log with its audit times as UTC wall-clock ``timestamp_ntz``."""
+    log = read_table(spark, data_dir, "load_log")
+    return log.withColumns({c: utc_wallclock(log, c) for c in ("started_at", "finished_at")})
+
+
 def open_trade_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct open exchange days."""
     return (read_table(spark, data_dir, "trade_days").filter(F.col("is_open") == 1)
