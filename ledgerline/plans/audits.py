@@ -139,3 +139,41 @@ def reconcile_bars(source: DataFrame, store: DataFrame) -> DataFrame:
     """Landed-versus-stored bars per code and day: counts, volume and amount sums, verdict."""
     out = reconcile(source, store, ["code", "trade_date"], ["volume", "amount"])
     return out.select("code", "trade_date", "source_rows", "store_rows", "source_volume", "store_volume", "verdict")
+
+
+# Reference SQL (DuckDB) over the landed tables; tests compare the jobs with it.
+LOAD_HEALTH_SQL = r"""
+WITH l AS (SELECT *, lower(trim(status)) AS st FROM load_log),
+last AS (SELECT task_name, started_at AS last_attempt_at, st AS last_status FROM l
+         QUALIFY row_number() OVER (PARTITION BY task_name
+                                    ORDER BY started_at DESC NULLS LAST, finished_at DESC NULLS LAST, st) = 1),
+agg AS (SELECT task_name, max(finished_at) FILTER (WHERE st IN ('success', 'skipped')) AS last_success_at,
+               count(DISTINCT run_date) AS runs FROM l GROUP BY 1),
+r AS (SELECT task_name, run_date, count(*) AS n, count(*) FILTER (WHERE st = 'failed') AS nf,
+             count(*) FILTER (WHERE st = 'partial_success') AS np FROM l GROUP BY 1, 2),
+rr AS (SELECT task_name, count(*) FILTER (WHERE nf = n) AS failed_runs,
+              count(*) FILTER (WHERE nf < n AND (nf > 0 OR np > 0)) AS partial_runs FROM r GROUP BY 1)
+SELECT last.task_name, last_attempt_at, last_status, last_success_at, runs, failed_runs, partial_runs
+FROM last JOIN agg USING (task_name) JOIN rr USING (task_name)
+"""
+
+VERIFY_WRITTEN_CODES_SQL = L.CURATED_BARS_SQL + r"""
+, e AS (SELECT DISTINCT regexp_extract(scope_key, '(^|\|)code=([^|]*)', 2) AS code FROM load_log
+        WHERE task_name = 'daily_bars' AND lower(trim(status)) = 'success' AND regexp_matches(scope_key, '(^|\|)code='))
+SELECT code, CASE WHEN code IN (SELECT code FROM bars WHERE period = '1d') THEN 'present' ELSE 'failed' END AS status
+FROM e
+"""
+
+TABLE_FRESHNESS_SQL = L.CURATED_BARS_SQL + r"""
+, x AS (
+  SELECT 'bars' AS table_name, max(trade_date) AS latest_date, count(*) AS n FROM bars WHERE period = '1d'
+  UNION ALL SELECT 'adj_factors', max(trade_date), count(*) FROM adj_factors
+  UNION ALL SELECT 'status_daily', max(trade_date), count(*) FROM status_daily
+  UNION ALL SELECT 'statements', max(report_date), count(*) FROM statements
+  UNION ALL SELECT 'share_capital', max(change_date), count(*) FROM share_capital
+  UNION ALL SELECT 'listing_history', max(trade_date), count(*) FROM listing_history
+)
+SELECT table_name, latest_date,
+       CASE WHEN n = 0 THEN 'missing' WHEN latest_date IS NOT NULL THEN 'ready' ELSE 'warning' END AS state
+FROM x
+"""

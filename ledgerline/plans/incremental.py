@@ -270,3 +270,83 @@ def load_bars_incremental(spark: SparkSession, data_dir: str, cutoff: dt.datetim
     return spark.read.parquet(target).select(
         "code", "period", "trade_time", "trade_date", "open", "high", "low", "close", "volume", "amount",
         "ingest_seq")
+
+
+# Reference SQL (DuckDB) over the landed tables; tests compare the jobs with it.
+KEY_CURSORS_SQL = L.CURATED_BARS_SQL + r"""
+SELECT code, max(CASE WHEN trade_date >= DATE '1990-01-01' THEN trade_date END) AS cursor_date
+FROM bars WHERE period = '1d' GROUP BY code
+"""
+
+TABLE_CURSOR_SQL = r"""
+SELECT 'adj_factors' AS table_name, max(trade_date) AS cursor_date FROM adj_factors
+UNION ALL SELECT 'status_daily', max(trade_date) FROM status_daily
+UNION ALL SELECT 'statements', max(report_date) FROM statements
+UNION ALL SELECT 'share_capital', max(change_date) FROM share_capital
+"""
+
+LATEST_LOAD_STATE_SQL = r"""
+SELECT task_name, scope_key, run_date, status, row_count, end_date, finished_at FROM load_log
+QUALIFY row_number() OVER (PARTITION BY task_name, scope_key, run_date
+                           ORDER BY finished_at DESC NULLS LAST, started_at DESC NULLS LAST, status) = 1
+"""
+
+LAST_SUCCESS_CHECKPOINT_SQL = r"""
+SELECT task_name, scope_key, coalesce(end_date, start_date) AS checkpoint_date, finished_at FROM load_log
+WHERE lower(trim(status)) = 'success'
+QUALIFY row_number() OVER (PARTITION BY task_name, scope_key
+                           ORDER BY finished_at DESC NULLS LAST, started_at DESC NULLS LAST,
+                                    coalesce(end_date, start_date) DESC NULLS LAST) = 1
+"""
+
+SELECT_AFTER_CURSOR_SQL = L.CURATED_BARS_SQL + r"""
+, u AS (SELECT DISTINCT upper(regexp_replace(code, '\s+', '', 'g')) AS code FROM listing_history
+        WHERE security_type = '1')
+, c AS (SELECT code, max(CASE WHEN trade_date >= DATE '1990-01-01' THEN trade_date END) AS cursor_date
+        FROM bars WHERE period = '1d' GROUP BY code)
+, s AS (
+  SELECT u.code, c.cursor_date,
+         CASE WHEN c.cursor_date IS NULL THEN DATE '2023-01-01'
+              ELSE greatest(DATE '2023-01-01', CAST(c.cursor_date + INTERVAL 1 DAY AS DATE)) END AS start_date,
+         DATE '2025-01-31' AS end_date
+  FROM u LEFT JOIN c USING (code)
+)
+SELECT * FROM s WHERE start_date <= end_date
+"""
+
+SELECT_FROM_CURSOR_SQL = r"""
+WITH f AS (SELECT upper(regexp_replace(code, '\s+', '', 'g')) AS code, max(trade_date) AS cursor_date
+           FROM adj_factors GROUP BY 1)
+SELECT code, cursor_date, greatest(DATE '2023-01-01', cursor_date) AS start_date FROM f
+WHERE NOT cursor_date > DATE '2024-12-31'
+"""
+
+SELECT_BUSINESS_DAYS_SQL = r"""
+WITH b AS (SELECT max(trade_date) AS cur FROM status_daily)
+SELECT CAST(d AS DATE) AS due_date
+FROM b, generate_series(b.cur + INTERVAL 1 DAY, TIMESTAMP '2025-01-10', INTERVAL 1 DAY) g(d)
+WHERE isodow(d) <= 5
+"""
+
+EXPECTED_SLICES_SQL = r"""
+WITH b AS (SELECT min(cal_date) lo, max(cal_date) hi FROM trade_days)
+SELECT CAST(d AS DATE) AS slice_date, p.period
+FROM b, generate_series(b.lo, b.hi, INTERVAL 1 DAY) g(d), (VALUES ('1d'), ('1m')) p(period)
+WHERE isodow(d) <= 5
+"""
+
+SKIP_LOADED_SCOPES_SQL = r"""
+SELECT DISTINCT task_name, scope_key FROM load_log l WHERE task_name = 'daily_bars'
+AND NOT EXISTS (SELECT 1 FROM load_log s WHERE s.task_name = l.task_name AND s.scope_key = l.scope_key
+                AND lower(trim(s.status)) = 'success' AND s.run_date = DATE '2024-06-04')
+"""
+
+PENDING_PERIODS_SQL = r"""
+WITH u AS (SELECT DISTINCT upper(regexp_replace(code, '\s+', '', 'g')) AS code FROM listing_history
+           WHERE security_type = '1'),
+c AS (SELECT upper(trim(market_code)) AS code, max(report_date) AS cur FROM statements GROUP BY 1),
+q AS (SELECT CAST(last_day(CAST(d AS DATE)) AS DATE) AS qe
+      FROM generate_series(TIMESTAMP '2010-03-01', TIMESTAMP '2025-01-14', INTERVAL 3 MONTH) g(d))
+SELECT u.code, q.qe AS quarter_end FROM u LEFT JOIN c USING (code) JOIN q
+  ON q.qe > coalesce(c.cur, DATE '2010-03-30') AND q.qe < DATE '2025-01-15'
+"""

@@ -22,7 +22,8 @@ from ledgerline.operators.loadlog import append_log, log_rows, scope_key_for_bar
 from ledgerline.session import warehouse_for
 from ledgerline.sources import landed as L
 
-BAR_KEY_ORDER = [F.col("ingest_seq").desc_nulls_last()]
+def _latest_first():
+    return [F.col("ingest_seq").desc_nulls_last()]
 
 
 def _paths(spark: SparkSession, data_dir: str) -> dict:
@@ -64,7 +65,7 @@ def run_bar_load(spark: SparkSession, data_dir: str, parsed: DataFrame | None =
                .withColumn("recorded_at", ntz_lit(started)))
     append_rows(rejects, p["load_rejects"])
     valid = parsed.filter(F.col("drop_reason").isNull()).select(*L.BAR_COLUMNS)
-    upsert_by_key(spark, target, valid, list(L.BAR_KEY), BAR_KEY_ORDER, "month",
+    upsert_by_key(spark, target, valid, list(L.BAR_KEY), _latest_first(), "month",
                   sort_cols=["code", "period", "trade_time"])
     scopes = valid.select("code", "period").distinct()
     stored = spark.read.parquet(target)
@@ -191,3 +192,66 @@ def load_us_spot_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
                       [F.col("snapshot_at").desc(), F.col("last_price").desc_nulls_last()], "snapshot_date",
                       ["symbol"])
     return out.select("snapshot_date", "symbol", "market", "last_price", "snapshot_at")
+
+
+# Reference SQL (DuckDB) over the landed tables; tests compare the jobs with it.
+_CODE = r"upper(regexp_replace({c}, '\s+', '', 'g'))"
+
+LOAD_ADJ_FACTORS_SQL = r"""
+SELECT upper(regexp_replace(code, '\s+', '', 'g')) AS code, trade_date,
+       CAST(strftime(trade_date, '%Y%m') AS INTEGER) AS month, factor_value, ingest_seq
+FROM adj_factors
+QUALIFY row_number() OVER (PARTITION BY upper(regexp_replace(code, '\s+', '', 'g')), trade_date
+                           ORDER BY ingest_seq DESC) = 1
+"""
+
+LOAD_STATEMENTS_SQL = r"""
+SELECT upper(regexp_replace(market_code, '\s+', '', 'g')) AS market_code,
+       coalesce(reporting_period, report_date) AS period, statement_type, report_type, ann_date,
+       actual_ann_date, report_date,
+       CAST(strftime(coalesce(reporting_period, report_date), '%Y%m') AS INTEGER) AS month, payload_json, ingest_seq
+FROM statements
+QUALIFY row_number() OVER (
+  PARTITION BY upper(regexp_replace(market_code, '\s+', '', 'g')), coalesce(reporting_period, report_date),
+               statement_type, report_type, ann_date, coalesce(actual_ann_date, DATE '1970-01-01')
+  ORDER BY ingest_seq DESC) = 1
+"""
+
+LOAD_LISTING_HISTORY_SQL = r"""
+SELECT DISTINCT trade_date, security_type, upper(regexp_replace(code, '\s+', '', 'g')) AS code,
+       CAST(strftime(trade_date, '%Y%m') AS INTEGER) AS month
+FROM listing_history WHERE NULLIF(regexp_replace(code, '\s+', '', 'g'), '') IS NOT NULL
+"""
+
+LOAD_STATUS_HISTORY_SQL = r"""
+SELECT trade_date, upper(regexp_replace(market_code, '\s+', '', 'g')) AS market_code, preclose, high_limited,
+       low_limited, price_high_lmt_rate, price_low_lmt_rate,
+       CASE trim(is_st_sec) WHEN '1' THEN true WHEN '0' THEN false END AS is_st,
+       CASE trim(is_susp_sec) WHEN '1' THEN true WHEN '0' THEN false END AS is_suspended
+FROM status_daily
+QUALIFY row_number() OVER (
+  PARTITION BY trade_date, upper(regexp_replace(market_code, '\s+', '', 'g'))
+  ORDER BY preclose NULLS LAST, high_limited NULLS LAST, low_limited NULLS LAST, price_high_lmt_rate NULLS LAST,
+           price_low_lmt_rate NULLS LAST, is_st NULLS LAST, is_suspended NULLS LAST) = 1
+"""
+
+LOAD_SECURITY_MASTER_SQL = r"""
+SELECT snapshot_date, upper(regexp_replace(market_code, '\s+', '', 'g')) AS market_code, security_type,
+       NULLIF(trim(comp_name), '') AS comp_name,
+       CASE WHEN length(CAST(list_date AS VARCHAR)) = 8
+            THEN try_strptime(CAST(list_date AS VARCHAR), '%Y%m%d')::DATE END AS list_date,
+       CASE WHEN length(CAST(delist_date AS VARCHAR)) = 8
+            THEN try_strptime(CAST(delist_date AS VARCHAR), '%Y%m%d')::DATE END AS delist_date,
+       exchange
+FROM master_snapshots
+QUALIFY row_number() OVER (
+  PARTITION BY snapshot_date, upper(regexp_replace(market_code, '\s+', '', 'g'))
+  ORDER BY security_type NULLS LAST, comp_name NULLS LAST, list_date NULLS LAST, delist_date NULLS LAST,
+           exchange NULLS LAST) = 1
+"""
+
+LOAD_SHARE_CAPITAL_SQL = r"""
+SELECT DISTINCT upper(regexp_replace(market_code, '\s+', '', 'g')) AS market_code, change_date, ann_date,
+       ex_change_date, tot_share, float_share, NULLIF(trim(change_reason), '') AS change_reason
+FROM share_capital WHERE change_date IS NOT NULL
+"""

@@ -191,3 +191,66 @@ def pivot_factors(spark: SparkSession, data_dir: str, codes: Sequence[str] | Non
     cols = [c for c in ordered_codes(codes) if c in set(present)] if codes is not None else present
     m = f.filter(F.col("code").isin(cols)).groupBy("trade_date").pivot("code", cols).agg(F.first("factor_value"))
     return m.orderBy("trade_date")
+
+
+# Reference SQL (DuckDB) over the landed tables; tests compare the jobs with it.
+from ledgerline.plans.wide import _FACTORS_CTE  # noqa: E402
+
+ADJUST_PRICES_QFQ_SQL = L.CURATED_BARS_SQL + _FACTORS_CTE + r"""
+, latest AS (SELECT code, arg_max_null(factor_value, trade_date) AS lf, true AS has FROM factors GROUP BY code)
+, d AS (
+  SELECT b.code, b.trade_date, b.open, b.high, b.low, b.close, b.volume,
+         CASE WHEN f.trade_date IS NULL THEN 1.0 ELSE f.factor_value END AS fv
+  FROM bars b ASOF LEFT JOIN factors f ON b.code = f.code AND b.trade_date >= f.trade_date
+  WHERE b.period = '1d'
+)
+SELECT d.code, d.trade_date, d.open * d.fv / s.sc AS open, d.high * d.fv / s.sc AS high,
+       d.low * d.fv / s.sc AS low, d.close * d.fv / s.sc AS close, d.volume
+FROM d LEFT JOIN (SELECT code, CASE WHEN has THEN lf END AS sc FROM latest) s0 ON s0.code = d.code
+CROSS JOIN LATERAL (SELECT CASE WHEN s0.code IS NULL THEN 1.0 ELSE s0.sc END AS sc) s
+"""
+
+RESAMPLE_BARS_WEEK_SQL = L.CURATED_BARS_SQL + r"""
+SELECT code, CAST(date_trunc('week', trade_time) AS DATE) AS period_start,
+       arg_min_null(open, trade_time) AS open, max(high) AS high, min(low) AS low,
+       arg_max_null(close, trade_time) AS close, sum(volume) AS volume, sum(amount) AS amount, count(*) AS bars
+FROM bars WHERE period = '1d' GROUP BY ALL
+"""
+
+COVERAGE_PROFILE_SQL = L.CURATED_BARS_SQL + r"""
+SELECT code, period, min(trade_date) AS first_date, max(trade_date) AS last_date, count(*) AS rows
+FROM bars GROUP BY ALL
+"""
+
+QUERY_BARS_SQL = L.CURATED_BARS_SQL + r"""
+SELECT code, trade_time, open, high, low, close, volume, amount FROM bars
+WHERE period = '1m' AND trade_date BETWEEN DATE '2023-01-01' AND DATE '2024-12-31'
+  AND hour(trade_time) * 100 + minute(trade_time) BETWEEN 930 AND 1130
+"""
+
+FILL_MISSING_BARS_SQL = L.CURATED_BARS_SQL + r"""
+, d AS (SELECT code, trade_date, open, close, volume FROM bars WHERE period = '1d')
+, span AS (SELECT code, min(trade_date) lo, max(trade_date) hi FROM d GROUP BY code)
+, cal AS (SELECT DISTINCT cal_date FROM trade_days WHERE is_open = 1)
+, grid AS (
+  SELECT s.code, c.cal_date AS trade_date FROM span s JOIN cal c ON c.cal_date BETWEEN s.lo AND s.hi
+  WHERE NOT EXISTS (SELECT 1 FROM d WHERE d.code = s.code AND d.trade_date = c.cal_date)
+)
+SELECT code, trade_date, open, close, volume, false AS is_filled FROM d
+UNION ALL
+SELECT g.code, g.trade_date, p.close, p.close, 0.0, true
+FROM grid g ASOF LEFT JOIN d p ON g.code = p.code AND g.trade_date > p.trade_date
+"""
+
+PREVIOUS_CLOSE_FALLBACK_SQL = L.CURATED_BARS_SQL + r"""
+, nostatus AS (
+  SELECT DISTINCT code FROM bars WHERE period = '1d'
+  EXCEPT SELECT DISTINCT upper(regexp_replace(market_code, '\s+', '', 'g')) FROM status_daily
+), d AS (
+  SELECT b.code, b.trade_date, b.close FROM bars b JOIN nostatus n USING (code)
+  WHERE b.period = '1d' AND b.trade_date BETWEEN DATE '2023-01-01' - INTERVAL 31 DAY AND DATE '2024-12-31'
+), l AS (SELECT code, trade_date, lag(close) OVER (PARTITION BY code ORDER BY trade_date) AS preclose FROM d)
+SELECT code AS market_code, trade_date, preclose, CAST(NULL AS DOUBLE) AS high_limited,
+       CAST(NULL AS DOUBLE) AS low_limited
+FROM l WHERE trade_date BETWEEN DATE '2023-01-01' AND DATE '2024-12-31'
+"""

@@ -306,3 +306,137 @@ def backfill_missing_stocks(spark: SparkSession, data_dir: str, begin: dt.date =
         F.count_if(~now_covered).alias("missing_after"),
     )
     return out.withColumn("grade", F.when(F.col("missing_after") == 0, F.lit("complete")).otherwise(F.lit("partial")))
+
+
+# Reference SQL (DuckDB) over the landed tables; tests compare the jobs with it.
+_HISTORY_CTE = r"""
+WITH h AS (SELECT DISTINCT trade_date, security_type, upper(regexp_replace(code, '\s+', '', 'g')) AS code
+           FROM listing_history WHERE NULLIF(regexp_replace(code, '\s+', '', 'g'), '') IS NOT NULL)
+"""
+
+HISTORICAL_UNIVERSE_SQL = _HISTORY_CTE + r"""
+SELECT code, min(trade_date) AS first_seen, max(trade_date) AS last_seen FROM h
+WHERE security_type = '1' AND trade_date BETWEEN DATE '2023-01-01' AND DATE '2024-12-31' GROUP BY code
+"""
+
+CANONICALIZE_CODES_SQL = _HISTORY_CTE + r"""
+, a0 AS (SELECT upper(regexp_replace(old_code, '\s+', '', 'g')) AS o, upper(regexp_replace(new_code, '\s+', '', 'g')) AS n
+         FROM code_aliases)
+, a AS (SELECT CASE WHEN regexp_full_match(o, '[0-9]{6}') THEN o || '.BJ' ELSE o END AS old_code,
+               min(CASE WHEN regexp_full_match(n, '[0-9]{6}') THEN n || '.BJ' ELSE n END) AS new_code
+        FROM a0 WHERE o <> '' AND n <> '' GROUP BY 1)
+, c AS (SELECT DISTINCT code FROM h)
+SELECT coalesce(a.new_code, c.code) AS code, count(*) AS source_count
+FROM c LEFT JOIN a ON a.old_code = c.code GROUP BY 1
+"""
+
+COMPARE_UNIVERSES_SQL = _HISTORY_CTE + r"""
+, e AS (SELECT DISTINCT code FROM h WHERE security_type = '1'
+        AND trade_date BETWEEN DATE '2023-01-01' AND DATE '2024-12-31')
+, cur AS (SELECT DISTINCT code FROM h WHERE security_type = '1' AND trade_date = (SELECT max(trade_date) FROM h))
+""" + L.CURATED_BARS_SQL.replace("WITH parsed AS", ", parsed AS", 1) + r"""
+, ex AS (SELECT DISTINCT code FROM bars WHERE period = '1d')
+SELECT e.code, CASE WHEN e.code IN (SELECT code FROM ex) THEN 'covered'
+                    WHEN e.code NOT IN (SELECT code FROM cur) THEN 'missing_not_current'
+                    ELSE 'missing' END AS verdict
+FROM e
+"""
+
+_MASTER_CTE = r"""
+WITH m AS (
+  SELECT snapshot_date, upper(regexp_replace(market_code, '\s+', '', 'g')) AS market_code, security_type,
+         NULLIF(trim(comp_name), '') AS comp_name,
+         CASE WHEN length(CAST(list_date AS VARCHAR)) = 8
+              THEN CAST(try_strptime(CAST(list_date AS VARCHAR), '%Y%m%d') AS DATE) END AS list_date,
+         CASE WHEN length(CAST(delist_date AS VARCHAR)) = 8
+              THEN CAST(try_strptime(CAST(delist_date AS VARCHAR), '%Y%m%d') AS DATE) END AS delist_date,
+         exchange
+  FROM master_snapshots
+  QUALIFY row_number() OVER (
+    PARTITION BY snapshot_date, upper(regexp_replace(market_code, '\s+', '', 'g'))
+    ORDER BY security_type NULLS LAST, comp_name NULLS LAST, list_date NULLS LAST, delist_date NULLS LAST,
+             exchange NULLS LAST) = 1
+)
+"""
+
+CURRENT_SECURITIES_SQL = _MASTER_CTE + r"""
+SELECT market_code, comp_name, list_date, exchange FROM m
+WHERE snapshot_date = (SELECT max(snapshot_date) FROM m) AND security_type = '1' AND delist_date IS NULL
+  AND (NOT market_code LIKE '%.BJ' OR market_code LIKE '920%')
+QUALIFY row_number() OVER (PARTITION BY market_code
+                           ORDER BY comp_name NULLS LAST, list_date NULLS LAST, exchange NULLS LAST) = 1
+"""
+
+INFER_SUCCESSOR_CODES_SQL = _MASTER_CTE + r"""
+, names AS (SELECT market_code, arg_max(trim(comp_name), snapshot_date) AS comp_name FROM m
+            WHERE comp_name IS NOT NULL AND trim(comp_name) <> '' GROUP BY 1)
+, cur AS (SELECT DISTINCT market_code FROM m WHERE snapshot_date = (SELECT max(snapshot_date) FROM m)
+          AND delist_date IS NULL)
+, uniq AS (SELECT n.comp_name, min(n.market_code) AS new_code FROM names n JOIN cur USING (market_code)
+           GROUP BY 1 HAVING count(DISTINCT n.market_code) = 1)
+SELECT n.market_code AS old_code, u.new_code, n.comp_name FROM names n JOIN uniq u USING (comp_name)
+WHERE n.market_code NOT IN (SELECT market_code FROM cur) AND u.new_code <> n.market_code
+"""
+
+LISTED_UNIVERSE_SQL = _MASTER_CTE + r"""
+SELECT market_code, list_date, delist_date FROM m WHERE security_type = '1'
+QUALIFY row_number() OVER (PARTITION BY market_code ORDER BY snapshot_date DESC) = 1
+  AND coalesce(list_date <= DATE '2024-03-31', true)
+  AND (delist_date IS NULL OR delist_date >= DATE '2024-01-01')
+"""
+
+LATEST_SNAPSHOT_SQL = _MASTER_CTE + r"""
+SELECT snapshot_date, market_code, comp_name FROM m WHERE snapshot_date = (SELECT max(snapshot_date) FROM m)
+"""
+
+LIMIT_UNIVERSE_SQL = _HISTORY_CTE + r"""
+SELECT code, CAST(row_number() OVER (ORDER BY code) AS INTEGER) AS position
+FROM (SELECT DISTINCT code FROM h ORDER BY code LIMIT 10)
+"""
+
+TRADING_CALENDAR_DAYS_SQL = r"""
+SELECT cal_date, CAST(row_number() OVER (ORDER BY cal_date) AS INTEGER) AS position
+FROM (SELECT DISTINCT cal_date FROM trade_days WHERE is_open = 1
+      AND cal_date BETWEEN DATE '2024-01-01' AND DATE '2024-12-31')
+"""
+
+NEAREST_POPULATED_DAY_SQL = r"""
+WITH o AS (SELECT DISTINCT cal_date FROM trade_days WHERE is_open = 1),
+p AS (SELECT DISTINCT trade_date FROM listing_history)
+SELECT o.cal_date AS anchor_date,
+  CASE WHEN o.cal_date IN (SELECT trade_date FROM p) THEN o.cal_date
+       ELSE (SELECT max(o2.cal_date) FROM o o2 JOIN p ON p.trade_date = o2.cal_date
+             WHERE o2.cal_date < o.cal_date AND o2.cal_date >= o.cal_date - 30) END AS resolved_date
+FROM o
+"""
+
+COVERAGE_AUDIT_SQL = _HISTORY_CTE + r"""
+, e AS (SELECT DISTINCT code FROM h WHERE security_type = '1'
+        AND trade_date BETWEEN DATE '2023-01-01' AND DATE '2024-12-31')
+, cur AS (SELECT DISTINCT code FROM h WHERE security_type = '1' AND trade_date = (SELECT max(trade_date) FROM h))
+, a0 AS (SELECT upper(regexp_replace(old_code, '\s+', '', 'g')) AS o, upper(regexp_replace(new_code, '\s+', '', 'g')) AS n
+         FROM code_aliases)
+, a1 AS (SELECT CASE WHEN regexp_full_match(o, '[0-9]{6}') THEN o || '.BJ' ELSE o END AS o, n FROM a0
+         WHERE o <> '' AND n <> '')
+, a AS (SELECT o AS old_code, min(CASE WHEN regexp_full_match(n, '[0-9]{6}') THEN n || regexp_extract(o, '(\.[A-Z]+)$', 1)
+                                      ELSE n END) AS new_code FROM a1 GROUP BY 1)
+""" + L.CURATED_BARS_SQL.replace("WITH parsed AS", ", parsed AS", 1) + r"""
+, present AS (
+  SELECT DISTINCT 'bars' AS t, code FROM bars WHERE period = '1d'
+  UNION SELECT DISTINCT 'statements', upper(regexp_replace(market_code, '\s+', '', 'g')) FROM statements
+  UNION SELECT DISTINCT 'share_capital', upper(regexp_replace(market_code, '\s+', '', 'g')) FROM share_capital
+), t AS (SELECT * FROM (VALUES ('bars'), ('statements'), ('share_capital')) v(t))
+, f AS (
+  SELECT t.t, e.code,
+    EXISTS (SELECT 1 FROM present p WHERE p.t = t.t AND p.code = e.code) AS covered,
+    t.t = 'bars' AND EXISTS (SELECT 1 FROM a JOIN present p ON p.t = 'bars' AND p.code = a.new_code
+                             WHERE a.old_code = e.code) AS alias_ok,
+    e.code IN (SELECT code FROM cur) AS is_cur
+  FROM t, e
+)
+SELECT t AS table_name, count(*) AS expected, count(*) FILTER (WHERE covered) AS covered,
+       count(*) FILTER (WHERE NOT covered AND alias_ok) AS alias_satisfied,
+       count(*) FILTER (WHERE NOT covered AND NOT alias_ok) AS missing,
+       count(*) FILTER (WHERE NOT covered AND NOT alias_ok AND NOT is_cur) AS missing_not_current
+FROM f GROUP BY t
+"""

@@ -166,3 +166,67 @@ def build_wide_table_by_month(spark: SparkSession, data_dir: str, months: Sequen
     if not path_exists(spark, target):
         return wide_table_for_months(daily, status, factors, shares, [190001]).select(*BY_MONTH_COLUMNS).limit(0)
     return spark.read.parquet(target).select(*BY_MONTH_COLUMNS)
+
+
+# Reference SQL (DuckDB) over the landed tables; tests compare the jobs with it.
+_FACTORS_CTE = r"""
+, factors AS (
+  SELECT upper(regexp_replace(code, '\s+', '', 'g')) AS code, trade_date, factor_value
+  FROM adj_factors
+  QUALIFY row_number() OVER (PARTITION BY upper(regexp_replace(code, '\s+', '', 'g')), trade_date
+                             ORDER BY ingest_seq DESC) = 1
+)
+"""
+
+DAILY_CLOSE_WITH_ADJUSTMENT_SQL = L.CURATED_BARS_SQL + _FACTORS_CTE + r"""
+, d AS (
+  SELECT code, trade_date, close, lag(close) OVER (PARTITION BY code ORDER BY trade_date) AS prev_close
+  FROM bars WHERE period = '1d'
+)
+SELECT d.code, d.trade_date, d.close, d.prev_close,
+       CASE WHEN f.trade_date IS NULL THEN 1.0 ELSE f.factor_value END AS factor_value,
+       d.close * CASE WHEN f.trade_date IS NULL THEN 1.0 ELSE f.factor_value END AS adj_close
+FROM d ASOF LEFT JOIN factors f ON d.code = f.code AND d.trade_date >= f.trade_date
+"""
+
+_STATUS_SHARES_CTE = r"""
+, status AS (
+  SELECT trade_date, upper(regexp_replace(market_code, '\s+', '', 'g')) AS code, preclose, high_limited,
+         low_limited,
+         CASE trim(is_st_sec) WHEN '1' THEN true WHEN '0' THEN false END AS is_st,
+         CASE trim(is_susp_sec) WHEN '1' THEN true WHEN '0' THEN false END AS is_suspended
+  FROM status_daily
+  QUALIFY row_number() OVER (PARTITION BY trade_date, upper(regexp_replace(market_code, '\s+', '', 'g'))
+      ORDER BY preclose NULLS LAST, high_limited NULLS LAST, low_limited NULLS LAST,
+               price_high_lmt_rate NULLS LAST, price_low_lmt_rate NULLS LAST, is_st NULLS LAST,
+               is_suspended NULLS LAST) = 1
+), shares AS (
+  SELECT upper(regexp_replace(market_code, '\s+', '', 'g')) AS code, change_date, tot_share, float_share
+  FROM share_capital
+  WHERE change_date IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY upper(regexp_replace(market_code, '\s+', '', 'g')), change_date
+                             ORDER BY ann_date DESC NULLS LAST, tot_share NULLS LAST,
+                                      float_share NULLS LAST) = 1
+)
+"""
+
+BUILD_DAILY_WIDE_TABLE_SQL = L.CURATED_BARS_SQL + _FACTORS_CTE + _STATUS_SHARES_CTE + r"""
+, base AS (
+  SELECT b.code, b.trade_date, b.open, b.high, b.low, b.close, b.volume,
+         s.preclose, s.high_limited, s.low_limited, s.is_st, s.is_suspended
+  FROM bars b LEFT JOIN status s ON s.code = b.code AND s.trade_date = b.trade_date
+  WHERE b.period = '1d'
+), withf AS (
+  SELECT base.*, CASE WHEN f.trade_date IS NULL THEN 1.0 ELSE f.factor_value END AS factor_value
+  FROM base ASOF LEFT JOIN factors f ON base.code = f.code AND base.trade_date >= f.trade_date
+)
+SELECT w.code, w.trade_date, w.open, w.high, w.low, w.close, w.volume, w.preclose, w.high_limited,
+       w.low_limited, w.is_st, w.is_suspended, w.factor_value, w.close * w.factor_value AS adj_close,
+       sh.tot_share, sh.float_share
+FROM withf w ASOF LEFT JOIN shares sh ON w.code = sh.code AND w.trade_date >= sh.change_date
+"""
+
+BUILD_WIDE_TABLE_BY_MONTH_SQL = (
+    "SELECT code, trade_date, close, factor_value, adj_close, tot_share FROM ("
+    + BUILD_DAILY_WIDE_TABLE_SQL + ")"
+)

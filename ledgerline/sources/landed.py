@@ -186,3 +186,48 @@ def open_trade_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct open exchange days."""
     return (read_table(spark, data_dir, "trade_days").filter(F.col("is_open") == 1)
             .select("cal_date").distinct())
+
+
+# Reference SQL (DuckDB) for the curated bar table, written independently of
+# the Spark expressions above; tests compare the two. Epoch times are shown
+# in Shanghai time, a fixed UTC+8 offset over the data's range.
+CURATED_BARS_SQL = r"""
+WITH parsed AS (
+  SELECT
+    NULLIF(regexp_replace(upper(regexp_replace(code, '\s+', '', 'g')), '^(SH|SZ|BJ)\.([0-9]+)$', '\2.\1'), '')
+      AS code,
+    period, ingest_seq, source,
+    regexp_replace(time_text, '^\s+|\s+$', '', 'g') AS t,
+    time_text, time_ms,
+    CASE WHEN isnan(open) THEN NULL ELSE open END AS open,
+    CASE WHEN isnan(high) THEN NULL ELSE high END AS high,
+    CASE WHEN isnan(low) THEN NULL ELSE low END AS low,
+    CASE WHEN isnan(close) THEN NULL ELSE close END AS close,
+    CASE WHEN isnan(volume) THEN NULL ELSE volume END AS volume,
+    CASE WHEN isnan(amount) THEN NULL ELSE amount END AS amount
+  FROM landed_bars
+), timed AS (
+  SELECT *,
+    CASE
+      WHEN time_text IS NULL THEN make_timestamp(time_ms * 1000) + INTERVAL 8 HOUR
+      WHEN regexp_full_match(t, '[0-9]{8}') THEN try_strptime(t, '%Y%m%d')
+      WHEN regexp_full_match(t, '[0-9]{12}') THEN try_strptime(t, '%Y%m%d%H%M')
+      WHEN regexp_full_match(t, '[0-9]{14}') THEN try_strptime(t, '%Y%m%d%H%M%S')
+      WHEN regexp_full_match(t, '[0-9]{17}') THEN try_strptime(substr(t, 1, 14), '%Y%m%d%H%M%S')
+                                                  + to_milliseconds(CAST(substr(t, 15, 3) AS INTEGER))
+      WHEN regexp_full_match(t, '[0-9]{4}-[0-9]{2}-[0-9]{2}') THEN try_strptime(t, '%Y-%m-%d')
+      WHEN regexp_full_match(t, '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}')
+        THEN try_strptime(t, '%Y-%m-%d %H:%M:%S')
+    END AS trade_time
+  FROM parsed
+), bars AS (
+  SELECT code, period, trade_time, CAST(trade_time AS DATE) AS trade_date,
+         CAST(strftime(trade_time, '%Y%m') AS INTEGER) AS month,
+         open, high, low, close, volume, amount, source, ingest_seq
+  FROM timed
+  WHERE code IS NOT NULL AND trade_time IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY code, period, trade_time ORDER BY ingest_seq DESC) = 1
+)
+"""
+
+LOAD_BARS_SQL = CURATED_BARS_SQL + "SELECT * FROM bars"

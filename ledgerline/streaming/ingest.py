@@ -58,3 +58,8 @@ def stream_ingest_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     target, checkpoint = f"{wh}/stream_bars", f"{wh}/_streams/bars"
     run_bar_stream(spark, f"{data_dir.rstrip('/')}/landed_bars.parquet*", target, checkpoint)
     return spark.read.parquet(target).select(*BAR_STREAM_COLUMNS)
+
+
+# Reference SQL (DuckDB): the streamed table equals the batch load of all landed bars.
+STREAM_INGEST_BARS_SQL = L.CURATED_BARS_SQL + (
+    "SELECT code, period, trade_time, trade_date, open, high, low, close, volume, amount, ingest_seq FROM bars")
