@@ -59,10 +59,9 @@ def parse_digits_time(digits: Column) -> Column:
     y, mo, d = _int(F.substring(digits, 1, 4)), _int(F.substring(digits, 5, 2)), _int(F.substring(digits, 7, 2))
     hh = F.when(n >= 12, _int(F.substring(digits, 9, 2))).otherwise(F.lit(0))
     mi = F.when(n >= 12, _int(F.substring(digits, 11, 2))).otherwise(F.lit(0))
-    ss = F.when(n >= 14, F.substring(digits, 13, 2).cast("decimal(8,6)")).otherwise(F.lit(0).cast("decimal(8,6)"))
-    ms = F.when(n == 17, F.substring(digits, 15, 3).cast("decimal(8,6)") / F.lit(1000)).otherwise(
-        F.lit(0).cast("decimal(8,6)"))
-    sec = (ss + ms).cast("decimal(8,6)")
+    ss = F.when(n >= 14, _int(F.substring(digits, 13, 2))).otherwise(F.lit(0))
+    ms = F.when(n == 17, _int(F.substring(digits, 15, 3))).otherwise(F.lit(0))
+    sec = ((ss * 1000 + ms).cast("decimal(10,3)") / F.lit(1000)).cast("decimal(8,6)")
     ok = digits.rlike(r"^\d+$") & n.isin(8, 12, 14, 17)
     return F.when(ok, F.try_make_timestamp_ntz(y, mo, d, hh, mi, sec))
 
