@@ -13,7 +13,7 @@ import hashlib
 
 from pyspark.sql import SparkSession
 
-WAREHOUSE_CONF = "ledgerline.warehouse.dir"
+WAREHOUSE_CONF = "spark.ledgerline.warehouse.dir"
 
 # Settings the jobs assume: UTC session clock (audit times are UTC), ANSI
 # mode as Spark ships it, adaptive execution for skew and partition sizing,

@@ -29,7 +29,7 @@ def spark():
     session = build_session(
         "local[*]", 8,
         extra={"spark.checkpoint.dir": f"{scratch}/checkpoints",
-               "ledgerline.warehouse.dir": f"{scratch}/warehouse"},
+               "spark.ledgerline.warehouse.dir": f"{scratch}/warehouse"},
     )
     session.sparkContext.setLogLevel("OFF")
     yield session
