@@ -14,18 +14,24 @@ from pyspark.sql import functions as F
 CN_EXCHANGES = ("SH", "SZ", "BJ")
 
 
+# The white-space characters of a regex ``\s``: space, tab, newline, vertical
+# tab, form feed, carriage return. Removed with ``translate``/``trim``, which
+# are plain character scans, cheaper than a regex on every landed row.
+WHITE_SPACE = " \t\n\u000b\f\r"
+
+
 def strip_all_ws(col: Column) -> Column:
-    """Remove every white-space character, tabs included (``trim`` keeps tabs)."""
-    return F.regexp_replace(col, r"\s+", "")
+    """Remove every white-space character, tabs included (plain ``trim`` keeps tabs)."""
+    return F.translate(col, WHITE_SPACE, "")
 
 
 def trim_ws(col: Column) -> Column:
     """Trim leading and trailing white space of any kind."""
-    return F.regexp_replace(col, r"^\s+|\s+$", "")
+    return F.trim(col, F.lit(WHITE_SPACE))
 
 
 def blank_to_null(col: Column) -> Column:
-    return F.when(col == "", F.lit(None).cast("string")).otherwise(col)
+    return F.nullif(col, F.lit(""))
 
 
 def canonical_cn_code(col: Column) -> Column:

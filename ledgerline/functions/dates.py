@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from ledgerline.functions.codes import trim_ws
+
 EXCHANGE_TZ = "Asia/Shanghai"
 NEW_YORK_TZ = "America/New_York"
 EPOCH_NTZ = "TIMESTAMP_NTZ'1970-01-01 00:00:00'"
@@ -53,17 +55,28 @@ def utc_to_zone_ntz(ts_utc: Column, tz: str) -> Column:
     return F.convert_timezone(F.lit("UTC"), F.lit(tz), ts_utc)
 
 
+# Accepted bar-time texts after trimming, with every digit written as ``d``:
+# day, minute, second and millisecond digit runs, then the dashed day and
+# dashed second forms.
+TIME_SHAPES = ("dddddddd", "dddddddddddd", "dddddddddddddd", "ddddddddddddddddd",
+               "dddd-dd-dd", "dddd-dd-dd dd:dd:dd")
+
+
 def parse_digits_time(digits: Column) -> Column:
     """8, 12, 14 or 17 digits (day, minute, second, millisecond) to ``timestamp_ntz``; else null."""
-    n = F.length(digits)
-    y, mo, d = _int(F.substring(digits, 1, 4)), _int(F.substring(digits, 5, 2)), _int(F.substring(digits, 7, 2))
-    hh = F.when(n >= 12, _int(F.substring(digits, 9, 2))).otherwise(F.lit(0))
-    mi = F.when(n >= 12, _int(F.substring(digits, 11, 2))).otherwise(F.lit(0))
-    ss = F.when(n >= 14, _int(F.substring(digits, 13, 2))).otherwise(F.lit(0))
-    ms = F.when(n == 17, _int(F.substring(digits, 15, 3))).otherwise(F.lit(0))
-    sec = ((ss * 1000 + ms).cast("decimal(10,3)") / F.lit(1000)).cast("decimal(8,6)")
-    ok = digits.rlike(r"^\d+$") & n.isin(8, 12, 14, 17)
-    return F.when(ok, F.try_make_timestamp_ntz(y, mo, d, hh, mi, sec))
+    return _time_from_digits(F.when(F.translate(digits, "0123456789", "dddddddddd").isin(*TIME_SHAPES[:4]), digits))
+
+
+def _time_from_digits(digits: Column) -> Column:
+    """Checked digit text to ``timestamp_ntz``: right-padded to 17 digits, each
+    field is a fixed substring (no regex, no date-format parser)."""
+    p = F.rpad(digits, 17, "0")
+
+    def part(start: int, width: int) -> Column:
+        return _int(F.substring(p, start, width))
+
+    sec = (part(13, 5).cast("decimal(10,3)") / F.lit(1000)).cast("decimal(8,6)")
+    return F.try_make_timestamp_ntz(part(1, 4), part(5, 2), part(7, 2), part(9, 2), part(11, 2), sec)
 
 
 def parse_exchange_time(text: Column, ms: Column) -> Column:
@@ -72,12 +85,16 @@ def parse_exchange_time(text: Column, ms: Column) -> Column:
     Text forms: all digits of length 8/12/14/17, ``yyyy-MM-dd`` or
     ``yyyy-MM-dd HH:mm:ss``. A null text falls back to epoch milliseconds.
     Junk text (including blank) gives null, never the epoch fallback.
+
+    The form is recognized by the text's shape (each digit mapped to ``d``
+    with ``translate``) and the fields are read arithmetically, so the whole
+    expression is a few character scans per row with no regex: it stays cheap
+    even where the optimizer copies it into a pushed-down filter.
     """
-    t = F.regexp_replace(text, r"^\s+|\s+$", "")
-    dashed = t.rlike(r"^\d{4}-\d{2}-\d{2}( \d{2}:\d{2}:\d{2})?$")
-    from_dashed = parse_digits_time(F.regexp_replace(t, r"[^0-9]", ""))
-    parsed = F.when(t.rlike(r"^\d+$"), parse_digits_time(t)).when(dashed, from_dashed)
-    return F.when(text.isNull(), epoch_ms_to_exchange(ms)).otherwise(parsed)
+    t = trim_ws(text)
+    ok = F.translate(t, "0123456789", "dddddddddd").isin(*TIME_SHAPES)
+    parsed = _time_from_digits(F.when(ok, F.translate(t, "-: ", "")))
+    return F.coalesce(parsed, F.when(text.isNull(), epoch_ms_to_exchange(ms)))
 
 
 def yyyymmdd_to_date(col: Column) -> Column:

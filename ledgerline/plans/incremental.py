@@ -19,7 +19,7 @@ from ledgerline.operators.cursors import common_cursor as _common_cursor
 from ledgerline.operators.cursors import key_cursors as _key_cursors
 from ledgerline.operators.cursors import start_after_cursor
 from ledgerline.operators.dedupe import latest_per_key
-from ledgerline.operators.keyed import publish_table, table_exists
+from ledgerline.operators.keyed import ensure_checkpoint_dir, publish_table, table_exists
 from ledgerline.functions.dates import date_or_sentinel
 from ledgerline.session import warehouse_for
 from ledgerline.sources import landed as L
@@ -214,7 +214,7 @@ def incomplete_codes(spark: SparkSession, data_dir: str, end: dt.date = dt.date(
 
 
 def _bars_split(spark: SparkSession, data_dir: str, cutoff: dt.datetime):
-    landed = L.read_table(spark, data_dir, "landed_bars")
+    landed = L.read_landed_bars(spark, data_dir)
     received = utc_wallclock(landed, "received_at")
     c = ntz_lit(cutoff)
     return landed.filter(received < c), landed.filter(received >= c)
@@ -259,7 +259,10 @@ def load_bars_incremental(spark: SparkSession, data_dir: str, cutoff: dt.datetim
     if not table_exists(spark, target):
         run_bar_load(spark, data_dir, parsed=L.parse_bars(before), task_name="bars_initial", target=target)
     stored = spark.read.parquet(target)
-    cursors = stored.groupBy("code", "period").agg(F.max("trade_date").alias("_cursor"))
+    # the batch is filtered by cursors read from the table the merge then
+    # rewrites, so they are checkpointed (one row per code and period) first
+    ensure_checkpoint_dir(spark)
+    cursors = stored.groupBy("code", "period").agg(F.max("trade_date").alias("_cursor")).checkpoint(eager=True)
     parsed = L.parse_bars(after)
     # invalid rows stay in the batch so the loader counts them
     due = (parsed.join(cursors, on=["code", "period"], how="left")

@@ -58,7 +58,7 @@ def run_bar_load(spark: SparkSession, data_dir: str, parsed: DataFrame | None =
     target = target or p["bars"]
     started = utc_now()
     if parsed is None:
-        parsed = L.parse_bars(L.read_table(spark, data_dir, "landed_bars"))
+        parsed = L.parse_bars(L.read_landed_bars(spark, data_dir))
     rejects = (parsed.filter(F.col("drop_reason").isNotNull())
                .groupBy("drop_reason").agg(F.count(F.lit(1)).alias("rows"))
                .withColumn("task_name", F.lit(task_name))

@@ -28,6 +28,23 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
+def spread_narrow_scan(spark: SparkSession, df: DataFrame) -> DataFrame:
+    """Spread a scan that yields fewer splits than the cluster has task slots.
+
+    A landed dump of few large row groups is read by few tasks, and the
+    parse that follows is CPU work; a round-robin spread puts every core on
+    it. A scan that already splits widely (many files, as on a cluster) is
+    returned unchanged, so there is no extra shuffle at scale.
+    """
+    slots = spark.sparkContext.defaultParallelism
+    return df.repartition(slots) if df.rdd.getNumPartitions() < slots else df
+
+
+def read_landed_bars(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The landed bar table, spread over all task slots when its scan is narrow."""
+    return spread_narrow_scan(spark, read_table(spark, data_dir, "landed_bars"))
+
+
 # --- bars ------------------------------------------------------------------
 
 def parse_bars(landed: DataFrame) -> DataFrame:
@@ -47,14 +64,19 @@ def parse_bars(landed: DataFrame) -> DataFrame:
 
 
 def curated_bars(landed: DataFrame) -> DataFrame:
-    """The keyed bar table: one whole row per (code, period, trade_time), greatest ingest_seq winning."""
-    valid = parse_bars(landed).filter(F.col("drop_reason").isNull())
-    return latest_by_seq(valid, BAR_KEY).select(*BAR_COLUMNS)
+    """The keyed bar table: one whole row per (code, period, trade_time), greatest ingest_seq winning.
+
+    Invalid rows (null code or time) only ever share a key with other invalid
+    rows, so they are dropped after the dedupe: a filter there cannot be
+    pushed under the parse, which would evaluate the parse twice per row.
+    """
+    latest = latest_by_seq(parse_bars(landed), BAR_KEY)
+    return latest.filter(F.col("drop_reason").isNull()).select(*BAR_COLUMNS)
 
 
 def bars(spark: SparkSession, data_dir: str, period: str | None = None) -> DataFrame:
     """Curated bars of a landed folder, optionally one period ('1d' or '1m')."""
-    landed = read_table(spark, data_dir, "landed_bars")
+    landed = read_landed_bars(spark, data_dir)
     out = curated_bars(landed)
     return out.filter(F.col("period") == period) if period else out
 
