@@ -48,17 +48,24 @@ def read_landed_bars(spark: SparkSession, data_dir: str) -> DataFrame:
 # --- bars ------------------------------------------------------------------
 
 def parse_bars(landed: DataFrame) -> DataFrame:
-    """Landed bars with canonical code, exchange time and a drop reason (null when valid)."""
-    code = canonical_cn_code(F.col("code"))
-    t = parse_exchange_time(F.col("time_text"), F.col("time_ms"))
+    """Landed bars with canonical code, exchange time and a drop reason (null when valid).
+
+    Code and time are parsed inside a one-element ``inline`` generator: the
+    optimizer cannot push a filter on a generated column below the
+    generator, so a later filter on time, date or code (even one pushed
+    through the dedupe window) reads the parsed values instead of copying
+    the parse into the scan's filter.
+    """
+    parsed = F.struct(canonical_cn_code(F.col("code")).alias("code"),
+                      parse_exchange_time(F.col("time_text"), F.col("time_ms")).alias("trade_time"))
     df = landed.select(
-        code.alias("code"), "period", t.alias("trade_time"),
-        *[nan_to_null(F.col(c)).alias(c) for c in PRICE_COLS],
-        "source", "ingest_seq", "batch_id", "received_at",
+        "period", *[nan_to_null(F.col(c)).alias(c) for c in PRICE_COLS],
+        "source", "ingest_seq", "batch_id", "received_at", F.inline(F.array(parsed)),
     )
     reason = (F.when(F.col("code").isNull(), F.lit("blank_code"))
                .when(F.col("trade_time").isNull(), F.lit("invalid_time")))
-    return (df.withColumn("drop_reason", reason)
+    return (df.select("code", "period", "trade_time", *PRICE_COLS, "source", "ingest_seq", "batch_id", "received_at")
+              .withColumn("drop_reason", reason)
               .withColumn("trade_date", F.to_date("trade_time"))
               .withColumn("month", month_key(F.col("trade_date"))))
 
