@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -59,20 +60,26 @@ def run_bar_load(spark: SparkSession, data_dir: str, parsed: DataFrame | None =
     started = utc_now()
     if parsed is None:
         parsed = L.parse_bars(L.read_landed_bars(spark, data_dir))
-    rejects = (parsed.filter(F.col("drop_reason").isNotNull())
-               .groupBy("drop_reason").agg(F.count(F.lit(1)).alias("rows"))
-               .withColumn("task_name", F.lit(task_name))
-               .withColumn("recorded_at", ntz_lit(started)))
-    append_rows(rejects, p["load_rejects"])
-    valid = parsed.filter(F.col("drop_reason").isNull()).select(*L.BAR_COLUMNS)
-    upsert_by_key(spark, target, valid, list(L.BAR_KEY), _latest_first(), "month",
-                  sort_cols=["code", "period", "trade_time"])
-    scopes = valid.select("code", "period").distinct()
-    stored = spark.read.parquet(target)
-    summary = _bar_scope_summary(stored, scopes).persist()
-    log = log_rows(summary, task_name, "bars", started, utc_now())
-    append_log(log, p["load_log"])
-    upsert_checkpoints(spark, log, p["checkpoints"])
+    # the batch feeds the reject counts, the merge and the scope summary;
+    # it is parsed once and kept (lost blocks recompute from the landed files)
+    parsed = parsed.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        rejects = (parsed.filter(F.col("drop_reason").isNotNull())
+                   .groupBy("drop_reason").agg(F.count(F.lit(1)).alias("rows"))
+                   .withColumn("task_name", F.lit(task_name))
+                   .withColumn("recorded_at", ntz_lit(started)))
+        append_rows(rejects, p["load_rejects"])
+        valid = parsed.filter(F.col("drop_reason").isNull()).select(*L.BAR_COLUMNS)
+        upsert_by_key(spark, target, valid, list(L.BAR_KEY), _latest_first(), "month",
+                      sort_cols=["code", "period", "trade_time"])
+        scopes = valid.select("code", "period").distinct()
+        stored = spark.read.parquet(target)
+        summary = _bar_scope_summary(stored, scopes).persist()
+        log = log_rows(summary, task_name, "bars", started, utc_now())
+        append_log(log, p["load_log"])
+        upsert_checkpoints(spark, log, p["checkpoints"])
+    finally:
+        parsed.unpersist()
     return summary
 
 
