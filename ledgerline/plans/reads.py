@@ -37,16 +37,26 @@ def ordered_codes(codes: Sequence[str]) -> list[str]:
     return list(seen)
 
 
-def _requested(spark: SparkSession, codes: Sequence[str], col: str = "code") -> DataFrame:
-    """Requested codes with their 1-based position, as a small DataFrame (caller input)."""
+# A requested code list up to this length is shipped whole to every task;
+# a longer one is joined by shuffle like any other table.
+BROADCAST_CODES_MAX = 50_000
+
+
+def _requested(spark: SparkSession, codes: Sequence[str], col: str = "code", positions: bool = True) -> DataFrame:
+    """Requested codes (caller input), with their 1-based position unless ``positions`` is false.
+
+    Broadcast when the list is short.
+    """
     rows = [(c, i + 1) for i, c in enumerate(ordered_codes(codes))]
-    return spark.createDataFrame(rows, f"{col} string, code_position int")
+    df = spark.createDataFrame(rows, f"{col} string, code_position int")
+    df = df if positions else df.select(col)
+    return F.broadcast(df) if len(rows) <= BROADCAST_CODES_MAX else df
 
 
 def _keep_codes(df: DataFrame, spark: SparkSession, codes: Sequence[str] | None, col: str = "code") -> DataFrame:
     if codes is None:
         return df
-    return df.join(F.broadcast(_requested(spark, codes, col).select(col)), on=col, how="left_semi")
+    return df.join(_requested(spark, codes, col, positions=False), on=col, how="left_semi")
 
 
 def query_bars(spark: SparkSession, data_dir: str, codes: Sequence[str] | None = None, period: str = "1m",
@@ -94,7 +104,7 @@ def query_status_history(spark: SparkSession, data_dir: str, codes: Sequence[str
     if codes is None:
         req = position_by(s.select("market_code").distinct(), "market_code", "code_position")
     else:
-        req = F.broadcast(_requested(spark, codes, "market_code"))
+        req = _requested(spark, codes, "market_code")
     out = s.join(req, on="market_code", how="inner")
     return out.select(
         F.col("market_code").alias("MARKET_CODE"), date_to_int(F.col("trade_date")).alias("TRADE_DATE"),

@@ -440,3 +440,42 @@ SELECT t AS table_name, count(*) AS expected, count(*) FILTER (WHERE covered) AS
        count(*) FILTER (WHERE NOT covered AND NOT alias_ok AND NOT is_cur) AS missing_not_current
 FROM f GROUP BY t
 """
+
+
+def filter_markets(spark: SparkSession, data_dir: str, include_otc: bool = False) -> DataFrame:
+    """Codes that pass each market rule, as (rule, code) rows.
+
+    * ``stock_universe``: stock codes ever listed, where a Beijing code is kept
+      only when it is a current ``920`` code.
+    * ``sh_sz_feed``: the stock universe as seen by feeds serving only the
+      Shanghai and Shenzhen exchanges.
+    * ``us_listed``: quoted US codes on a main market (with ``include_otc``
+      also the OTC market), as normalized symbols.
+    """
+    from ledgerline.operators import markets as M
+
+    stocks = (L.listing_history(spark, data_dir).filter(F.col("security_type") == "1")
+              .select(canonical_cn_code(F.col("code")).alias("code")).distinct()
+              .filter(M.keep_stock_code(F.col("code"))))
+    quotes = L.read_table(spark, data_dir, "us_spot_quotes").filter(F.col("em_code").isNotNull())
+    from ledgerline.functions.codes import us_market, us_symbol
+
+    us = (quotes.filter(M.us_market_allowed(us_market(F.col("em_code")), include_otc))
+          .select(us_symbol(F.col("em_code")).alias("code")).distinct())
+    return (stocks.select(F.lit("stock_universe").alias("rule"), "code")
+            .unionByName(stocks.filter(M.sh_sz_only(F.col("code"))).select(F.lit("sh_sz_feed").alias("rule"), "code"))
+            .unionByName(us.select(F.lit("us_listed").alias("rule"), "code")))
+
+FILTER_MARKETS_SQL = r"""
+WITH s AS (
+  SELECT DISTINCT NULLIF(regexp_replace(upper(regexp_replace(code, '\s+', '', 'g')), '^(SH|SZ|BJ)\.([0-9]+)$', '\2.\1'),
+                         '') AS code
+  FROM listing_history WHERE security_type = '1'),
+k AS (SELECT code FROM s WHERE code IS NOT NULL AND (NOT code LIKE '%.BJ' OR code LIKE '920%')),
+u AS (SELECT DISTINCT regexp_replace(regexp_replace(upper(trim(em_code)), '^[0-9]+\.', ''), '[./]', '-', 'g') AS code
+      FROM us_spot_quotes
+      WHERE em_code IS NOT NULL AND regexp_extract(upper(trim(em_code)), '^([0-9]+)\.', 1) IN ('105', '106', '107'))
+SELECT 'stock_universe' AS rule, code FROM k
+UNION ALL SELECT 'sh_sz_feed', code FROM k WHERE code LIKE '%.SH' OR code LIKE '%.SZ'
+UNION ALL SELECT 'us_listed', code FROM u
+"""
