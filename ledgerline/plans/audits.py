@@ -13,6 +13,7 @@ from ledgerline.operators.dedupe import latest_per_key
 from ledgerline.operators.keyed import _fs, publish_table, table_exists
 from ledgerline.session import warehouse_for
 from ledgerline.sources import landed as L
+from ledgerline.plans.loads import stored_bars
 
 # Loaded tables, the landed table behind each, and its business-date column.
 FRESHNESS_TABLES = (
@@ -29,7 +30,7 @@ TARGET_ALIASES = {"kline_daily": "bars", "kline_minute": "bars"}
 
 def _freshness_of(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     if name == "bars":
-        df, col = L.daily_bars(spark, data_dir), "trade_date"
+        df, col = stored_bars(spark, data_dir, "1d"), "trade_date"
     else:
         landed, col = {n: (s, c) for n, s, c in FRESHNESS_TABLES}[name]
         df = L.read_table(spark, data_dir, landed)
@@ -130,7 +131,7 @@ def verify_written_codes(spark: SparkSession, data_dir: str, task: str = "daily_
         (F.col("task_name") == task) & (norm_status() == "success"))
     expected = log.select(value_after(F.col("scope_key"), "code").alias("code")).filter(
         F.col("code").isNotNull()).distinct()
-    have = L.daily_bars(spark, data_dir).select("code").distinct().withColumn("_p", F.lit(True))
+    have = stored_bars(spark, data_dir, "1d").select("code").distinct().withColumn("_p", F.lit(True))
     j = expected.join(have, on="code", how="left")
     return j.select("code", F.when(F.col("_p"), F.lit("present")).otherwise(F.lit("failed")).alias("status"))
 

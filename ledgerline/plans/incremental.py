@@ -23,6 +23,7 @@ from ledgerline.operators.keyed import ensure_checkpoint_dir, publish_table, tab
 from ledgerline.functions.dates import date_or_sentinel
 from ledgerline.session import warehouse_for
 from ledgerline.sources import landed as L
+from ledgerline.plans.loads import stored_bars
 from ledgerline.plans import universes as U
 
 DEFAULT_BEGIN = dt.date(2023, 1, 1)
@@ -37,13 +38,13 @@ def _d(v) -> F.Column:
 
 def key_cursors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Latest daily-bar date per code; pre-1990 dates count as no cursor."""
-    return _key_cursors(L.daily_bars(spark, data_dir), ["code"], "trade_date")
+    return _key_cursors(stored_bars(spark, data_dir, "1d"), ["code"], "trade_date")
 
 
 def common_cursor(spark: SparkSession, data_dir: str) -> DataFrame:
     """The date up to which every current stock is loaded, null if any has no daily bars."""
     requested = U.current_securities_of(L.master(spark, data_dir), "1").select(F.col("market_code").alias("code"))
-    cursors = _key_cursors(L.daily_bars(spark, data_dir), ["code"], "trade_date")
+    cursors = _key_cursors(stored_bars(spark, data_dir, "1d"), ["code"], "trade_date")
     return _common_cursor(requested, cursors)
 
 
@@ -87,7 +88,7 @@ def select_after_cursor(spark: SparkSession, data_dir: str, begin: dt.date = DEF
                         end: dt.date = DEFAULT_END) -> DataFrame:
     """Per listed stock, the day window still due after its daily-bar cursor."""
     universe = U.stock_codes(L.listing_history(spark, data_dir))
-    cursors = _key_cursors(L.daily_bars(spark, data_dir), ["code"], "trade_date")
+    cursors = _key_cursors(stored_bars(spark, data_dir, "1d"), ["code"], "trade_date")
     r = universe.join(cursors, on="code", how="left")
     r = r.withColumn("start_date", start_after_cursor("cursor_date", begin)).withColumn("end_date", _d(end))
     return r.filter(F.col("start_date") <= F.col("end_date")).select("code", "cursor_date", "start_date", "end_date")
@@ -183,7 +184,7 @@ def skip_loaded_scopes(spark: SparkSession, data_dir: str, run_date: dt.date = d
     elif mode == "resume":
         done = ok.select("task_name", "scope_key")
     elif mode == "rows":
-        have = L.daily_bars(spark, data_dir).select("code").distinct()
+        have = stored_bars(spark, data_dir, "1d").select("code").distinct()
         done = (scopes.withColumn("code", value_after(F.col("scope_key"), "code"))
                 .join(have, on="code", how="left_semi").select("task_name", "scope_key"))
     else:
@@ -204,7 +205,7 @@ def incomplete_codes(spark: SparkSession, data_dir: str, end: dt.date = dt.date(
         F.max((_status() == "success").cast("int")).alias("_ok"))
     per_code = scope_ok.groupBy("task_name", "code").agg(
         F.min("_ok").alias("_all_ok"), F.max("_ok").alias("_any_ok"))
-    minute = L.bars(spark, data_dir, "1m").groupBy("code").agg(F.max("trade_date").alias("_last"))
+    minute = stored_bars(spark, data_dir, "1m").groupBy("code").agg(F.max("trade_date").alias("_last"))
     j = per_code.join(minute, on="code", how="left")
     is_min = F.col("task_name") == "minute_bars"
     complete_min = (F.col("_last") >= _d(end)) | ((F.col("_any_ok") == 1) & F.col("_last").isNotNull())

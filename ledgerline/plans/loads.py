@@ -83,6 +83,28 @@ def run_bar_load(spark: SparkSession, data_dir: str, parsed: DataFrame | None =
     return summary
 
 
+def stored_bars(spark: SparkSession, data_dir: str, period: str | None = None,
+                begin: dt.date | None = None, end: dt.date | None = None) -> DataFrame:
+    """The keyed bar table loaded from ``data_dir``, loading it first when it does not exist yet.
+
+    Read jobs scan this table rather than re-parsing the landed files: it is
+    partitioned by month and sorted by code, so a date range prunes whole
+    month folders and code filters skip row groups. Reads see what has been
+    loaded; new landed rows arrive through the load jobs.
+    """
+    path = _paths(spark, data_dir)["bars"]
+    if not table_exists(spark, path):
+        run_bar_load(spark, data_dir)
+    df = spark.read.parquet(path).select(*L.BAR_COLUMNS)
+    if period is not None:
+        df = df.filter(F.col("period") == period)
+    if begin is not None:
+        df = df.filter(F.col("month") >= begin.year * 100 + begin.month)
+    if end is not None:
+        df = df.filter(F.col("month") <= end.year * 100 + end.month)
+    return df
+
+
 def load_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load all landed bars and return the stored keyed bar table."""
     run_bar_load(spark, data_dir)

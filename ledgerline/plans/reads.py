@@ -18,6 +18,7 @@ from ledgerline.operators import bars as B
 from ledgerline.operators.universe import position_by
 from ledgerline.sources import envelopes as E
 from ledgerline.sources import landed as L
+from ledgerline.plans.loads import stored_bars
 
 BEGIN = dt.date(2023, 1, 1)
 END = dt.date(2024, 12, 31)
@@ -53,9 +54,17 @@ def _requested(spark: SparkSession, codes: Sequence[str], col: str = "code", pos
     return F.broadcast(df) if len(rows) <= BROADCAST_CODES_MAX else df
 
 
+# A requested list up to this length becomes an ``IN`` filter, which reaches
+# the Parquet scan and skips row groups of a table sorted by code.
+PUSHED_CODES_MAX = 1_000
+
+
 def _keep_codes(df: DataFrame, spark: SparkSession, codes: Sequence[str] | None, col: str = "code") -> DataFrame:
     if codes is None:
         return df
+    wanted = ordered_codes(codes)
+    if len(wanted) <= PUSHED_CODES_MAX:
+        return df.filter(F.col(col).isin(wanted))
     return df.join(_requested(spark, codes, col, positions=False), on=col, how="left_semi")
 
 
@@ -63,7 +72,7 @@ def query_bars(spark: SparkSession, data_dir: str, codes: Sequence[str] | None =
                begin: dt.date = BEGIN, end: dt.date = END, begin_time: str | None = "0930",
                end_time: str | None = "1130") -> DataFrame:
     """Bars of a period for codes and dates; an ``HHmm`` range applies on every day, never wrapping midnight."""
-    b = L.bars(spark, data_dir, period).filter(F.col("trade_date").between(_d(begin), _d(end)))
+    b = stored_bars(spark, data_dir, period, begin, end).filter(F.col("trade_date").between(_d(begin), _d(end)))
     b = _keep_codes(b, spark, codes)
     if begin_time is not None or end_time is not None:
         hhmm = F.hour("trade_time") * 100 + F.minute("trade_time")
@@ -155,7 +164,7 @@ def previous_close_fallback(spark: SparkSession, data_dir: str, begin: dt.date =
     """
     status_codes = L.read_table(spark, data_dir, "status_daily").select(
         clean_code(F.col("market_code")).alias("code")).distinct()
-    bars = L.daily_bars(spark, data_dir).filter(
+    bars = stored_bars(spark, data_dir, "1d").filter(
         F.col("trade_date").between(F.date_sub(_d(begin), lookback_days), _d(end)))
     bars = bars.join(status_codes, on="code", how="left_anti").select("code", "trade_date", "close")
     out = B.with_previous_close(bars, out="preclose").filter(F.col("trade_date").between(_d(begin), _d(end)))
@@ -165,27 +174,27 @@ def previous_close_fallback(spark: SparkSession, data_dir: str, begin: dt.date =
 
 def adjust_prices(spark: SparkSession, data_dir: str, mode: str = "qfq") -> DataFrame:
     """Daily bars unadjusted ('none'), backward ('hfq') or forward ('qfq') adjusted by cumulative factors."""
-    daily = L.daily_bars(spark, data_dir).select("code", "trade_date", "open", "high", "low", "close", "volume")
+    daily = stored_bars(spark, data_dir, "1d").select("code", "trade_date", "open", "high", "low", "close", "volume")
     return B.adjust_prices(daily, L.adj_factors(spark, data_dir), mode).select(
         "code", "trade_date", "open", "high", "low", "close", "volume")
 
 
 def resample_bars(spark: SparkSession, data_dir: str, target: str = "week") -> DataFrame:
     """Daily bars from minute bars ('day'), or weekly (Monday start) / monthly bars from daily bars."""
-    src = L.bars(spark, data_dir, "1m" if target == "day" else "1d")
+    src = stored_bars(spark, data_dir, "1m" if target == "day" else "1d")
     return B.resample_bars(src, target).select(
         "code", "period_start", "open", "high", "low", "close", "volume", "amount", "bars")
 
 
 def fill_missing_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily bars with absent open days inside each code's span filled from the previous close."""
-    out = B.fill_missing_bars(L.daily_bars(spark, data_dir), L.open_trade_days(spark, data_dir))
+    out = B.fill_missing_bars(stored_bars(spark, data_dir, "1d"), L.open_trade_days(spark, data_dir))
     return out.select("code", "trade_date", "open", "close", "volume", "is_filled")
 
 
 def coverage_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """First date, last date and row count per code and period of the bar table."""
-    return L.bars(spark, data_dir).groupBy("code", "period").agg(
+    return stored_bars(spark, data_dir).groupBy("code", "period").agg(
         F.min("trade_date").alias("first_date"), F.max("trade_date").alias("last_date"),
         F.count(F.lit(1)).alias("rows"))
 

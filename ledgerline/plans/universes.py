@@ -16,6 +16,7 @@ from ledgerline.operators import universe as UO
 from ledgerline.operators.dedupe import any_row_per_key, latest_per_key
 from ledgerline.operators.universe import stock_codes  # re-exported for other jobs
 from ledgerline.sources import landed as L
+from ledgerline.plans.loads import stored_bars
 from ledgerline.sources.envelopes import sector_symbols
 
 HIST_BEGIN = dt.date(2023, 1, 1)
@@ -98,7 +99,7 @@ def missing_historical_codes(spark: SparkSession, data_dir: str, begin: dt.date
     cand = (h.filter((F.col("security_type") == "1") & F.col("trade_date").between(_d(begin), _d(end)))
             .select("code").distinct())
     aliases = UO.one_hop_aliases(L.read_table(spark, data_dir, "code_aliases"), bare_suffix_from_old=True)
-    e = _covered_with_alias(cand, L.daily_bars(spark, data_dir).select("code"), aliases)
+    e = _covered_with_alias(cand, stored_bars(spark, data_dir, "1d").select("code"), aliases)
     return e.filter(~F.col("covered") & ~F.col("alias_covered")).select("code", "alias_code")
 
 
@@ -157,7 +158,7 @@ def compare_universes(spark: SparkSession, data_dir: str, begin: dt.date = HIST_
     expected = (h.filter((F.col("security_type") == "1") & F.col("trade_date").between(_d(begin), _d(end)))
                 .select("code").distinct())
     current = UO.latest_day_codes(h).withColumn("_cur", F.lit(True))
-    existing = L.daily_bars(spark, data_dir).select("code").distinct().withColumn("_has", F.lit(True))
+    existing = stored_bars(spark, data_dir, "1d").select("code").distinct().withColumn("_has", F.lit(True))
     e = expected.join(existing, on="code", how="left").join(current, on="code", how="left")
     verdict = (F.when(F.col("_has"), F.lit("covered"))
                 .when(F.col("_cur").isNull(), F.lit("missing_not_current"))
@@ -170,7 +171,7 @@ def exclude_asset_class(spark: SparkSession, data_dir: str, security_type: str =
     h = L.listing_history(spark, data_dir)
     if h.isEmpty():
         raise EmptyUniverseError("listing history is empty; cannot exclude an asset class")
-    codes = L.bars(spark, data_dir, "1m").select("code").distinct()
+    codes = stored_bars(spark, data_dir, "1m").select("code").distinct()
     drop = h.filter(F.col("security_type") == security_type).select("code")
     return codes.join(drop, on="code", how="left_anti")
 
@@ -244,7 +245,7 @@ def coverage_flags(spark: SparkSession, data_dir: str, begin: dt.date, end: dt.d
     current = UO.latest_day_codes(h).withColumn("current", F.lit(True))
     aliases = UO.one_hop_aliases(L.read_table(spark, data_dir, "code_aliases"), bare_suffix_from_old=True)
     tables = {
-        "bars": (L.daily_bars(spark, data_dir).select("code"), True),
+        "bars": (stored_bars(spark, data_dir, "1d").select("code"), True),
         "statements": (L.read_table(spark, data_dir, "statements").select(clean_code(F.col("market_code")).alias("code")), False),
         "share_capital": (L.read_table(spark, data_dir, "share_capital").select(clean_code(F.col("market_code")).alias("code")), False),
     }

@@ -21,6 +21,7 @@ from ledgerline.operators.keyed import path_exists, publish_table, table_exists,
 from ledgerline.functions.dates import month_key
 from ledgerline.session import warehouse_for
 from ledgerline.sources import landed as L
+from ledgerline.plans.loads import stored_bars
 
 WIDE_COLUMNS = ("code", "trade_date", "open", "high", "low", "close", "volume", "preclose", "high_limited",
                 "low_limited", "is_st", "is_suspended", "factor_value", "adj_close", "tot_share", "float_share")
@@ -29,7 +30,7 @@ BASE_TABLES = ("bars", "status", "adj_factors", "share_capital")
 
 def daily_close_with_adjustment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per code and trading day: close, previous close, factor in force and adjusted close."""
-    daily = L.daily_bars(spark, data_dir).select("code", "trade_date", "close")
+    daily = stored_bars(spark, data_dir, "1d").select("code", "trade_date", "close")
     out = with_previous_close(daily)
     out = with_asof_factor(out, L.adj_factors(spark, data_dir))
     return out.select("code", "trade_date", "close", "prev_close", "factor_value",
@@ -51,7 +52,7 @@ def wide_table(daily: DataFrame, status: DataFrame, factors: DataFrame, shares:
 
 
 def _inputs(spark: SparkSession, data_dir: str):
-    return (L.daily_bars(spark, data_dir), L.status(spark, data_dir),
+    return (stored_bars(spark, data_dir, "1d"), L.status(spark, data_dir),
             L.adj_factors(spark, data_dir), L.share_capital(spark, data_dir))
 
 
