@@ -17,6 +17,7 @@ a backup is kept until the swap ends.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -146,16 +147,20 @@ def publish_table(spark: SparkSession, df: DataFrame, target: str, partition_col
                   sort_cols: Sequence[str] = (), fail_before_swap: bool = False) -> None:
     """Fully replace the table at ``target`` through a staging folder.
 
-    Loads are refused while the lock marker exists. The new table is written
-    completely to staging; then the old table is moved to a backup, staging is
-    renamed into place and the backup removed. A failure before the swap
-    leaves the old table untouched; a failed rename puts the backup back.
-    Assumes one writer per table.
+    Loads are refused while the lock marker exists, and a publish is refused
+    when another one holds it. The new table is written completely to a
+    staging folder named for this call; then the old table is moved to a
+    backup named for this call, staging is renamed into place and the backup
+    removed. A failure before the swap leaves the old table untouched; a
+    failed rename puts the backup back. Only folders this call created are
+    ever deleted. Assumes one writer per table.
     """
-    staging, backup, lock = target + STAGING_SUFFIX, target + BACKUP_SUFFIX, target + LOCK_SUFFIX
+    tag = uuid.uuid4().hex[:12]
+    staging, backup, lock = f"{target}{STAGING_SUFFIX}-{tag}", f"{target}{BACKUP_SUFFIX}-{tag}", target + LOCK_SUFFIX
+    if path_exists(spark, lock):
+        raise TableBusyError(f"{target} is being rewritten by another job")
     _touch(spark, lock)
     try:
-        _delete_own(spark, staging)
         if partition_col:
             write_partitioned(df, staging, partition_col, sort_cols)
         else:
