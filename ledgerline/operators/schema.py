@@ -60,3 +60,59 @@ def conform_batch(batch: DataFrame, schema: Sequence[tuple[str, str]]) -> DataFr
     present = set(batch.columns)
     return batch.select(*[
         (F.col(n).try_cast(t) if n in present else F.lit(None).cast(t)).alias(n) for n, t in schema])
+
+
+def _is_text(dtype: str) -> bool:
+    return dtype == "string"
+
+
+def default_cast(col: Column, source_type: str, target_type: str, nullable: bool) -> Column:
+    """One column cast with defaults instead of nulls.
+
+    Numbers: junk becomes 0 even in a nullable column, where only a null
+    input stays null; text with a fraction is junk for an integer column,
+    while a fractional number truncates. Arrays keep only elements that cast
+    and become empty when null. Maps become empty when null. Booleans are
+    true for '1', 'true', 'yes', 'on' (any case) in text, else the value's
+    truth. Text is '' for null, 'true'/'false' for booleans and JSON for
+    containers.
+    """
+    from ledgerline.functions.casting import truthy
+
+    src = source_type.lower()
+    if target_type in ("double", "bigint", "int"):
+        value = trim_ws(col).try_cast(target_type) if _is_text(src) else col.try_cast(target_type)
+        out = F.coalesce(value, F.lit(0).cast(target_type))
+        return F.when(col.isNull(), F.lit(None).cast(target_type)).otherwise(out) if nullable else out
+    if target_type in ("array<double>", "array<bigint>"):
+        element = target_type[6:-1]
+        if not src.startswith("array"):
+            return F.array().cast(target_type)
+
+        def one(x):
+            t = trim_ws(x.cast("string")).try_cast("double")
+            return t if element == "double" else t.try_cast("bigint")
+        return F.coalesce(F.array_compact(F.transform(col, one)), F.array().cast(target_type))
+    if target_type == "map<string,string>":
+        if not src.startswith("map"):
+            return F.create_map().cast(target_type)
+        return F.coalesce(F.transform_values(col, lambda _, v: F.coalesce(v.cast("string"), F.lit(""))),
+                          F.create_map().cast(target_type))
+    if target_type == "boolean":
+        value = F.coalesce(truthy(col) if _is_text(src) else col.try_cast("boolean"), F.lit(False))
+        return F.when(col.isNull(), F.lit(None).cast("boolean")).otherwise(value) if nullable else value
+    if src.startswith(("array", "map", "struct")):
+        return F.coalesce(F.to_json(col), F.lit(""))
+    return F.coalesce(col.cast("string"), F.lit(""))
+
+
+def cast_with_defaults(df: DataFrame, schema: Sequence[tuple[str, str, bool]]) -> DataFrame:
+    """Cast ``df`` to ``schema`` — (name, type, nullable) — with defaults; absent columns get the default."""
+    have = dict(df.dtypes)
+    cols = []
+    for name, dtype, nullable in schema:
+        if name in have:
+            cols.append(default_cast(F.col(name), have[name], dtype, nullable).alias(name))
+        else:
+            cols.append(default_cast(F.lit(None).cast("string"), "string", dtype, False).alias(name))
+    return df.select(*cols)

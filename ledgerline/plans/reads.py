@@ -19,6 +19,7 @@ from ledgerline.operators.universe import position_by
 from ledgerline.sources import envelopes as E
 from ledgerline.sources import landed as L
 from ledgerline.plans.loads import stored_bars
+from ledgerline.plans.wide import _FACTORS_CTE
 
 BEGIN = dt.date(2023, 1, 1)
 END = dt.date(2024, 12, 31)
@@ -213,7 +214,6 @@ def pivot_factors(spark: SparkSession, data_dir: str, codes: Sequence[str] | Non
 
 
 # Reference SQL (DuckDB) over the landed tables; tests compare the jobs with it.
-from ledgerline.plans.wide import _FACTORS_CTE  # noqa: E402
 
 ADJUST_PRICES_QFQ_SQL = L.CURATED_BARS_SQL + _FACTORS_CTE + r"""
 , latest AS (SELECT code, arg_max_null(factor_value, trade_date) AS lf, true AS has FROM factors GROUP BY code)
@@ -273,3 +273,54 @@ SELECT code AS market_code, trade_date, preclose, CAST(NULL AS DOUBLE) AS high_l
        CAST(NULL AS DOUBLE) AS low_limited
 FROM l WHERE trade_date BETWEEN DATE '2023-01-01' AND DATE '2024-12-31'
 """
+
+
+STATUS_CLIP_BEGIN = dt.date(2024, 1, 1)
+STATUS_CLIP_END = dt.date(2024, 6, 30)
+
+
+def drop_invalid_status_rows(spark: SparkSession, data_dir: str, begin: dt.date = STATUS_CLIP_BEGIN,
+                             end: dt.date = STATUS_CLIP_END) -> DataFrame:
+    """Landed status rows with a code and a trade date inside ``[begin, end]``."""
+    from ledgerline.operators.combine import drop_invalid_rows
+
+    return drop_invalid_rows(L.read_table(spark, data_dir, "status_daily"), ["market_code"], "trade_date", begin, end)
+
+
+def daily_bars_with_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each stored daily bar with its company name and exchange from the latest master copy of its code.
+
+    One master row per code (the latest snapshot, then the smallest name),
+    so the bar count is preserved even where a code has many snapshots.
+    """
+    from ledgerline.operators.combine import any_left_join
+
+    master = L.master(spark, data_dir).select(F.col("market_code").alias("code"), "snapshot_date", "comp_name",
+                                              "exchange")
+    bars = stored_bars(spark, data_dir, "1d").select("code", "trade_date", "close")
+    out = any_left_join(bars, master, ["code"],
+                        [F.col("snapshot_date").desc(), F.col("comp_name").asc_nulls_last(),
+                         F.col("exchange").asc_nulls_last()])
+    return out.select("code", "trade_date", "close", "comp_name", "exchange")
+
+
+def corporate_event_fragments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Factor changes, share-capital changes and statement announcements per code as one tagged timeline.
+
+    The three change logs keep their own columns; a column one of them lacks
+    is null in its rows.
+    """
+    from ledgerline.operators.combine import union_fragments
+
+    factors = L.adj_factors(spark, data_dir).select("code", F.col("trade_date").alias("event_date"), "factor_value")
+    shares = L.share_capital(spark, data_dir).select(
+        F.col("market_code").alias("code"), F.col("change_date").alias("event_date"), "tot_share", "float_share")
+    statements = L.statements(spark, data_dir).select(
+        F.col("market_code").alias("code"), F.col("ann_date").alias("event_date"), "statement_type", "report_type")
+    return union_fragments({"adj_factors": factors, "share_capital": shares, "statements": statements})
+
+DROP_INVALID_STATUS_ROWS_SQL = r"""
+SELECT * FROM status_daily
+WHERE trade_date IS NOT NULL AND coalesce(regexp_replace(market_code, '^\s+|\s+$', '', 'g') <> '', false)
+  AND trade_date BETWEEN DATE '2024-01-01' AND DATE '2024-06-30'
+"""

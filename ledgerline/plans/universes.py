@@ -480,3 +480,13 @@ SELECT 'stock_universe' AS rule, code FROM k
 UNION ALL SELECT 'sh_sz_feed', code FROM k WHERE code LIKE '%.SH' OR code LIKE '%.SZ'
 UNION ALL SELECT 'us_listed', code FROM u
 """
+
+# Reference SQL for the daily bars named from the latest master copy (a read job).
+DAILY_BARS_WITH_NAMES_SQL = L.CURATED_BARS_SQL + _MASTER_CTE.replace("WITH m AS (", ", m AS (", 1) + r"""
+, latest AS (SELECT market_code AS code, comp_name, exchange FROM m
+             QUALIFY row_number() OVER (PARTITION BY market_code
+                                        ORDER BY snapshot_date DESC, comp_name NULLS LAST, exchange NULLS LAST) = 1)
+SELECT b.code, b.trade_date, b.close, latest.comp_name, latest.exchange
+FROM bars b LEFT JOIN latest ON b.code = latest.code
+WHERE b.period = '1d'
+"""
