@@ -114,3 +114,37 @@ def fill_missing_bars(daily: DataFrame, open_days: DataFrame) -> DataFrame:
     for v in ("volume", "amount"):
         out = out.withColumn(v, F.when(F.col("is_filled"), F.lit(0.0)).otherwise(F.col(v)))
     return out.drop("_prev")
+
+
+def unpivot_factors(matrix: DataFrame, date_col: str = "trade_date", transposed: bool = False,
+                    expected_code: str | None = None, begin=None, end=None) -> DataFrame:
+    """A factor matrix to long ``(trade_date, code, factor_value)`` rows, nulls and NaN dropped.
+
+    The usual form has one row per date and one column per code; the
+    transposed form (``transposed``) has one row per code, named in
+    ``date_col``, and one column per date. A single-code matrix must name
+    ``expected_code`` when it is given. Dates are clipped to ``[begin, end]``.
+    The reshaping is Spark's ``unpivot``: row-local, no shuffle.
+    """
+    others = [c for c in matrix.columns if c != date_col]
+    if expected_code is not None and len(others) == 1 and not transposed and others[0].strip() != expected_code:
+        raise ValueError(f"factor matrix names {others[0]!r}, not the requested {expected_code!r}")
+    if not others:
+        return matrix.sparkSession.createDataFrame([], "trade_date date, code string, factor_value double")
+    cells = matrix.select(date_col, *[F.col(f"`{c}`").cast("double").alias(c) for c in others])
+    values = [F.col(f"`{c}`") for c in others]
+    if transposed:
+        cells = cells.withColumnRenamed(date_col, "_ll_code")
+        long = cells.unpivot(["_ll_code"], values, "_ll_day", "factor_value").select(
+            F.col("_ll_code").alias("code"), F.col("_ll_day").try_cast("date").alias("trade_date"), "factor_value")
+    else:
+        long = cells.unpivot([date_col], values, "code", "factor_value").withColumnRenamed(date_col, "trade_date")
+    out = long.select(F.col("trade_date").cast("date").alias("trade_date"), F.trim(F.col("code")).alias("code"),
+                      "factor_value")
+    out = out.filter(F.col("trade_date").isNotNull() & F.col("factor_value").isNotNull()
+                     & ~F.isnan("factor_value"))
+    if begin is not None:
+        out = out.filter(F.col("trade_date") >= F.lit(begin))
+    if end is not None:
+        out = out.filter(F.col("trade_date") <= F.lit(end))
+    return out

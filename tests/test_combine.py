@@ -56,3 +56,21 @@ def test_event_fragments_cover_every_change_log_row(spark, sf001):
     assert counts == {"adj_factors": L.adj_factors(spark, sf001).count(),
                       "share_capital": L.share_capital(spark, sf001).count(),
                       "statements": L.statements(spark, sf001).count()}
+
+
+def test_unpivot_factor_matrix_forms(spark):
+    import pytest
+
+    from ledgerline.operators.bars import unpivot_factors
+
+    m = spark.createDataFrame([(D(2024, 1, 2), 1.0, None), (D(2024, 1, 3), float("nan"), 2.0)],
+                              "trade_date date, `600000.SH` double, ` 000001.SZ` double")
+    rows = sorted(tuple(r) for r in unpivot_factors(m).collect())
+    assert rows == [(D(2024, 1, 2), "600000.SH", 1.0), (D(2024, 1, 3), "000001.SZ", 2.0)]
+    clipped = unpivot_factors(m, begin=D(2024, 1, 3))
+    assert [r["code"] for r in clipped.collect()] == ["000001.SZ"]
+    t = spark.createDataFrame([("600000.SH", 1.5, None)], "trade_date string, `2024-01-02` double, `junk` double")
+    assert [tuple(r) for r in unpivot_factors(t, transposed=True).collect()] == [(D(2024, 1, 2), "600000.SH", 1.5)]
+    single = spark.createDataFrame([(D(2024, 1, 2), 1.0)], "trade_date date, `600001.SH` double")
+    with pytest.raises(ValueError):
+        unpivot_factors(single, expected_code="600000.SH")
