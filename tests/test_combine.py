@@ -74,3 +74,20 @@ def test_unpivot_factor_matrix_forms(spark):
     single = spark.createDataFrame([(D(2024, 1, 2), 1.0)], "trade_date date, `600001.SH` double")
     with pytest.raises(ValueError):
         unpivot_factors(single, expected_code="600000.SH")
+
+
+def test_fundamentals_are_copied_not_computed(spark, scratch_dir):
+    from tests import tables as TB
+
+    from ledgerline.plans import cleaning
+
+    # made-up statement payloads: a junk number, a missing item and a reported ratio
+    rows = [("600000.SH", "income", "1", None, D(2024, 3, 31), D(2024, 4, 20), None,
+             '{"tot_oper_rev": 100.0, "oper_profit": "n/a", "basic_eps": 0.37, "memo": "备注"}', 1),
+            ("600000.SH", "balance", "1", None, D(2024, 3, 31), D(2024, 4, 20), None,
+             '{"tot_assets": 500.0, "tot_liab": null}', 2)]
+    folder = TB.write(spark, scratch_dir, {"statements": (TB.STATEMENTS_SCHEMA, rows)})
+    got = {r["statement_type"]: r for r in cleaning.project_fundamentals(spark, folder).collect()}
+    assert got["income"]["revenue"] == 100.0 and got["income"]["operating_profit"] is None
+    assert got["income"]["basic_eps"] == 0.37 and got["income"]["total_assets"] is None
+    assert got["balance"]["total_assets"] == 500.0 and got["balance"]["total_liabilities"] is None
