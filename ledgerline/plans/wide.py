@@ -12,6 +12,7 @@ import hashlib
 import json
 from collections.abc import Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -153,15 +154,20 @@ def build_wide_table_by_month(spark: SparkSession, data_dir: str, months: Sequen
     target = f"{wh}/wide_by_month"
     if months:
         built = wide_table_for_months(daily, status, factors, shares, months)
-        built = built.withColumn("month", month_key(F.col("trade_date")))
-        present = {r[0] for r in built.select("month").distinct().collect()}
-        emptied = [m for m in months if m not in present]
-        if emptied and table_exists(spark, target):
-            keep = spark.read.parquet(target).filter(~F.col("month").isin([int(m) for m in months]))
-            publish_table(spark, keep.unionByName(built.select(*keep.columns)), target, "month",
-                          sort_cols=["code", "trade_date"])
-        else:
-            write_partitioned(built, target, "month", ["code", "trade_date"], mode="overwrite")
+        # the built months are listed and then written: keep them between the two
+        # (lost blocks recompute from the stored and landed inputs)
+        built = built.withColumn("month", month_key(F.col("trade_date"))).persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            present = {r[0] for r in built.select("month").distinct().collect()}
+            emptied = [m for m in months if m not in present]
+            if emptied and table_exists(spark, target):
+                keep = spark.read.parquet(target).filter(~F.col("month").isin([int(m) for m in months]))
+                publish_table(spark, keep.unionByName(built.select(*keep.columns)), target, "month",
+                              sort_cols=["code", "trade_date"])
+            else:
+                write_partitioned(built, target, "month", ["code", "trade_date"], mode="overwrite")
+        finally:
+            built.unpersist()
         _record_state(spark, target + "._months", {"months": ",".join(str(m) for m in sorted(months)),
                                                    "recorded_at": _now_text(spark)})
     if not path_exists(spark, target):
