@@ -71,3 +71,41 @@ def resolve_symbols(requested: DataFrame, directory: DataFrame) -> DataFrame:
          .otherwise(F.lit("none")).alias("matched_by"),
     )
     return latest_per_key(out, ["symbol"], [F.col("requested").asc()])
+
+
+def best_listing(metadata: DataFrame, market_col: str = "market", currency_col: str = "currency") -> DataFrame:
+    """One metadata row per ``symbol``: a main US market scores 2 and a USD currency 1; the top score wins.
+
+    Ties keep the smallest market, then the smallest name, so the pick is
+    stable. ``market`` holds vendor market ids (see ``US_MAIN_MARKET_IDS``).
+    """
+    cur = F.upper(trim_ws(F.coalesce(F.col(currency_col).cast("string"), F.lit(""))))
+    score = (F.when(F.col(market_col).isin(*US_MAIN_MARKET_IDS), F.lit(2)).otherwise(F.lit(0))
+             + F.when(cur == "USD", F.lit(1)).otherwise(F.lit(0)))
+    ranked = metadata.withColumn("_ll_score", score)
+    best = latest_per_key(ranked, ["symbol"], [F.col("_ll_score").desc(), F.col(market_col).asc_nulls_last(),
+                                               F.col("name").asc_nulls_last()])
+    return best.drop("_ll_score")
+
+
+def enrich_symbol_master(directory: DataFrame, metadata: DataFrame) -> DataFrame:
+    """Active directory symbols joined to their best metadata row.
+
+    ``directory``: symbol, directory_name, directory_exchange, directory_market.
+    ``metadata``: symbol, name, exchange, market, currency. The metadata wins
+    the name (the directory's when the metadata has none); the directory wins
+    exchange and market where it has them; currency defaults to USD. Every
+    directory symbol appears once.
+    """
+    best = best_listing(metadata)
+    j = directory.join(best, on="symbol", how="left")
+
+    def blank(c: str) -> Column:
+        return F.coalesce(trim_ws(F.col(c)), F.lit("")) == ""
+    return j.select(
+        "symbol",
+        F.when(blank("name"), F.col("directory_name")).otherwise(F.col("name")).alias("name"),
+        F.when(blank("directory_exchange"), F.col("exchange")).otherwise(F.col("directory_exchange")).alias("exchange"),
+        F.when(blank("directory_market"), F.col("market")).otherwise(F.col("directory_market")).alias("market"),
+        F.when(blank("currency"), F.lit("USD")).otherwise(F.col("currency")).alias("currency"),
+    )

@@ -78,3 +78,23 @@ def test_resolve_symbols_against_plain_recomputation(spark, sf001):
         want.setdefault(norm(req), (req, code))
     got = {r["symbol"]: (r["requested"], r["em_code"]) for r in responses.resolve_symbols(spark, sf001).collect()}
     assert got == want
+
+
+def test_best_listing_and_master_enrichment(spark):
+    # invented symbols and names for the test
+    meta = spark.createDataFrame(
+        [("AAA", "Aaa Pink", "PNK", "153", "USD"), ("AAA", "Aaa Inc", "NYSE", "106", None),
+         ("BBB", "Bbb Euro", "XETR", "999", "EUR"), ("BBB", "Bbb US", "NYSE", "106", "usd"),
+         ("CCC", "  ", "NASDAQ", "105", None)],
+        "symbol string, name string, exchange string, market string, currency string")
+    best = {r["symbol"]: r["name"] for r in M.best_listing(meta).collect()}
+    assert best == {"AAA": "Aaa Inc", "BBB": "Bbb US", "CCC": "  "}
+    directory = spark.createDataFrame(
+        [("AAA", "Aaa Directory", "", None), ("CCC", "Ccc Directory", "Q", "NASDAQ"), ("DDD", "Ddd Only", None, None)],
+        "symbol string, directory_name string, directory_exchange string, directory_market string")
+    got = {r["symbol"]: r.asDict() for r in M.enrich_symbol_master(directory, meta).collect()}
+    assert got["AAA"] == {"symbol": "AAA", "name": "Aaa Inc", "exchange": "NYSE", "market": "106", "currency": "USD"}
+    assert got["CCC"] == {"symbol": "CCC", "name": "Ccc Directory", "exchange": "Q", "market": "NASDAQ",
+                          "currency": "USD"}
+    assert got["DDD"] == {"symbol": "DDD", "name": "Ddd Only", "exchange": None, "market": None, "currency": "USD"}
+    assert len(got) == 3
