@@ -116,6 +116,12 @@ def upsert_by_key(
     The first row per key under ``order`` wins over both stored and new rows,
     so repeating a batch (a replayed stream batch, a rerun load) changes
     nothing. Only months present in the batch are rewritten.
+
+    The merged months are written once, to a staging folder named for this
+    call (Spark cannot overwrite a table it is reading), and then swapped in
+    month by month with renames while the table's lock marker is held. Each
+    month is either wholly old or wholly new; a failure part-way leaves every
+    month readable, and rerunning the load completes it.
     """
     if path_exists(spark, path + LOCK_SUFFIX):
         raise TableBusyError(f"{path} is being rewritten; load refused")
@@ -123,18 +129,42 @@ def upsert_by_key(
     months = [r[0] for r in batch.select(partition_col).distinct().collect()]
     if not months:
         return []
-    if table_exists(spark, path):
-        stored = spark.read.parquet(path).filter(F.col(partition_col).isin(months))
-        merged = stored.unionByName(batch.select(*stored.columns))
-        merged = latest_per_key(merged, key, order)
-        ensure_checkpoint_dir(spark)
-        merged = merged.checkpoint(eager=True)
-        write_partitioned(merged, path, partition_col, sort_cols, mode="overwrite")
-    else:
+    if not table_exists(spark, path):
         write_partitioned(latest_per_key(batch, key, order), path, partition_col, sort_cols, mode="overwrite")
+        return sorted(months)
+    stored = spark.read.parquet(path).filter(F.col(partition_col).isin(months))
+    merged = latest_per_key(stored.unionByName(batch.select(*stored.columns)), key, order)
+    tag = uuid.uuid4().hex[:12]
+    staging, lock = f"{path}{STAGING_SUFFIX}-{tag}", path + LOCK_SUFFIX
+    _touch(spark, lock)
+    try:
+        write_partitioned(merged, staging, partition_col, sort_cols, mode="overwrite")
+        for m in months:
+            _swap_in(spark, f"{staging}/{partition_col}={m}", f"{path}/{partition_col}={m}",
+                     f"{path}{BACKUP_SUFFIX}-{tag}-{partition_col}={m}")
+    finally:
+        _delete_own(spark, staging)
+        _delete_own(spark, lock)
     return sorted(months)
 
 
+def _swap_in(spark: SparkSession, new: str, target: str, backup: str) -> None:
+    """Put folder ``new`` at ``target``, keeping the old folder as ``backup`` until the rename succeeds."""
+    if not path_exists(spark, new):
+        return
+    had_old = path_exists(spark, target)
+    if had_old:
+        _rename(spark, target, backup)
+    try:
+        _rename(spark, new, target)
+    except Exception:
+        if had_old:
+            _rename(spark, backup, target)
+        raise
+    if had_old:
+        _delete_own(spark, backup)
+
+
 def append_rows(df: DataFrame, path: str, partition_col: str | None = None) -> None:
     """Append-only log write."""
     w = df.write.mode("append")
