@@ -57,3 +57,13 @@ def union_fragments(frames: Mapping[str, DataFrame], origin: str = "origin") ->
     if out is None:
         raise ValueError("no frames to union")
     return out.select(origin, *[c for c in out.columns if c != origin])
+
+
+def distinct_dimension(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Sorted distinct values of ``columns`` (rows with a null in them are dropped).
+
+    Distinct values are reduced map-side before the shuffle, and the final
+    order is a range-partitioned sort, so no single task holds the whole set.
+    """
+    cols = list(columns)
+    return df.select(*cols).dropna(subset=cols).distinct().orderBy(*cols)

@@ -324,3 +324,13 @@ SELECT * FROM status_daily
 WHERE trade_date IS NOT NULL AND coalesce(regexp_replace(market_code, '^\s+|\s+$', '', 'g') <> '', false)
   AND trade_date BETWEEN DATE '2024-01-01' AND DATE '2024-06-30'
 """
+
+
+def stored_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sorted distinct (period, code) pairs held by the stored bar table."""
+    from ledgerline.operators.combine import distinct_dimension
+
+    return distinct_dimension(stored_bars(spark, data_dir), ["period", "code"])
+
+
+STORED_CODES_SQL = L.CURATED_BARS_SQL + "SELECT DISTINCT period, code FROM bars ORDER BY period, code"

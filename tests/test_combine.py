@@ -91,3 +91,13 @@ def test_fundamentals_are_copied_not_computed(spark, scratch_dir):
     assert got["income"]["revenue"] == 100.0 and got["income"]["operating_profit"] is None
     assert got["income"]["basic_eps"] == 0.37 and got["income"]["total_assets"] is None
     assert got["balance"]["total_assets"] == 500.0 and got["balance"]["total_liabilities"] is None
+
+
+def test_distinct_dimension_sorted_without_nulls(spark, sf001):
+    from ledgerline.operators.combine import distinct_dimension
+
+    df = spark.createDataFrame([("b", 2), ("a", 1), ("b", 2), (None, 3), ("a", None)], "x string, y int")
+    assert [tuple(r) for r in distinct_dimension(df, ["x", "y"]).collect()] == [("a", 1), ("b", 2)]
+    got = [tuple(r) for r in reads.stored_codes(spark, sf001).collect()]
+    assert got == sorted(got)
+    assert_matches(reads.stored_codes(spark, sf001), reads.STORED_CODES_SQL, sf001)
