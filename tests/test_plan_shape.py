@@ -40,3 +40,41 @@ def test_period_filter_and_pruning_reach_scan(spark, sf001):
 
 def test_dedupe_is_group_limited(spark, sf001):
     assert "WindowGroupLimit" in _plan(L.bars(spark, sf001))
+
+
+def test_narrow_scan_is_spread_and_wide_scan_left_alone(spark, sf001):
+    slots = spark.sparkContext.defaultParallelism
+    narrow = L.read_table(spark, sf001, "landed_bars").coalesce(1)
+    assert L.spread_narrow_scan(spark, narrow).rdd.getNumPartitions() == slots
+    wide_scan = spark.range(0, 1000, numPartitions=slots + 3)
+    assert L.spread_narrow_scan(spark, wide_scan) is wide_scan
+
+
+def test_bar_read_is_a_pruned_scan_without_shuffle(spark, sf001):
+    import datetime as dt
+
+    df = reads.query_bars(spark, sf001, codes=["600000.SH", "000001.sz"], begin=dt.date(2024, 3, 1),
+                          end=dt.date(2024, 4, 30))
+    plan = _formatted(df)
+    assert "Exchange" not in plan
+    assert "PartitionFilters: [isnotnull(month" in plan and "(month#" in plan
+    assert "In(code, [000001.SZ,600000.SH])" in plan or "In(code, [600000.SH,000001.SZ])" in plan
+
+
+def test_landed_parse_runs_once_behind_a_generator(spark, sf001):
+    from pyspark.sql import functions as F
+
+    parsed = L.bars(spark, sf001, "1m").filter(F.hour("trade_time") == 10)
+    plan = _formatted(parsed)
+    assert "Generate" in plan
+    assert plan.count("try_make_timestamp_ntz") == 1
+
+
+def _formatted(df) -> str:
+    import contextlib
+    import io
+
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        df.explain("formatted")
+    return out.getvalue()
