@@ -28,7 +28,7 @@ TURN, TEXT, END = "<|turn|>", "<|text|>", "<|end|>"
 
 # What follows the first character of a control string: this format's and
 # ChatML's <|...|>, sentence marks <s> </s>, and [INST], <<SYS>> with their ends.
-_REST = r"(?=\||/?s>|<?/?SYS>|/?INST\])"
+_REST = r"(?=\||/?s>|/?SYS>|/?INST\])"
 
 
 def escape(text: Column) -> Column:

@@ -26,8 +26,10 @@ from pyspark.sql import functions as F
 from ledgerline.llm.columns import SPACE, read_table, text_or_empty
 from ledgerline.session import checkpoint_dir
 
-# A chunk ends at the first punctuation mark after 1,024 characters, and after 8,192 without one.
-CHUNK = r"(?s).{1023,8191}?[.,;:!?]|.{1,8192}"
+# A chunk ends at a punctuation mark, from 256 characters on, if the five characters
+# before it are none of n-z and 5-9: at about one mark in thirty, so that texts that
+# differ before a shared passage soon cut it alike. Without such a mark it ends at 8,192.
+CHUNK = r"(?s).{255,8191}?[.,;:!?](?<=[^n-zN-Z5-9]{5}.)|.{1,8192}"
 
 
 def _squeezed(text: Column) -> Column:

@@ -61,7 +61,8 @@ def share_targets(weighted: DataFrame, total_share: float = TOTAL_SHARE, most_re
     levels = weighted.withColumn(
         "level", (wanted - F.coalesce(F.sum(limit).over(before), F.lit(0.0))) / F.sum("weight").over(onward))
     open_level = F.when(F.col("level") <= limit / F.col("weight"), F.col("level"))
-    leveled = levels.withColumn("final", F.min_by(open_level, F.when(open_level.isNotNull(), limit / F.col("weight"))).over(everything))
+    # Past the first open source the levels only fall, as they count it at its limit.
+    leveled = levels.withColumn("final", F.max(open_level).over(everything))
     target = F.least(limit.cast("double"), F.coalesce(F.col("final") * F.col("weight"), limit)).cast("double")
     return leveled.select("source", "source_size", "weight", target.alias("target")).withColumn(
         "rate", F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0))

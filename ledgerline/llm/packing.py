@@ -33,7 +33,7 @@ CAPACITY = 2048
 END_ID = 0
 GROUP_BYTES = 64 << 20
 # A worker forgets its encoded words beyond so many.
-_MOST_WORDS = 1_500_000
+_MOST_WORDS = 1_000_000
 
 
 def _stem(word: str) -> str:

@@ -41,7 +41,8 @@ RULES = (
     Rule(0, "few_words", lambda: F.col("n_words") < 50),
     Rule(1, "repeated_words", _over("n_repeat_words", 50, "n_words")),
     Rule(2, "symbols", _over("n_symbols", 10, "n_words")),
-    Rule(3, "duplicate_lines", _over("n_dup_lines", 30, "n_lines")),
+    # One repeated heading is no repetition, however few lines there are.
+    Rule(3, "duplicate_lines", lambda: (F.col("n_dup_lines") > 1) & _over("n_dup_lines", 30, "n_lines")()),
     Rule(4, "long_words", _over("word_chars", 1500, "n_words")),
     Rule(5, "short_words", lambda: F.col("word_chars") < 2 * F.col("n_words")),
     Rule(6, "capitals", _over("n_capitals", 50, "word_chars")),
