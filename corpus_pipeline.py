@@ -10,11 +10,20 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from ledgerline.llm import exact_dedup, mixing, packing, simhash_dedup
+from ledgerline.llm import exact_dedup, mixing, packing, quality_classifier, simhash_dedup
+from ledgerline.llm.columns import read_table
 from ledgerline.session import warehouse_root
 
 
+def keep_good_texts(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    """Documents that the quality classifier, fitted on the folder's labels, accepts."""
+    labels = read_table(spark, data_dir, "labels").select("doc_id", F.col("quality").alias("label"))
+    model = quality_classifier.fit_quality(docs, labels)
+    return docs.filter(quality_classifier.quality_score(F.col("text"), model) >= quality_classifier.GOOD_FROM)
+
+
 def keep_one_of_equals(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """One document of each group of equal texts."""
     return exact_dedup.drop_copies(docs)
@@ -37,6 +46,7 @@ def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
 
 
 STAGES = [
+    ("quality classifier", keep_good_texts),
     ("exact dedup", keep_one_of_equals),
     ("near-duplicate removal", keep_one_of_near_copies),
     ("source mixing", mix_sources),
@@ -46,7 +56,7 @@ STAGES = [
 
 def run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply every stage to the documents of a folder and return the last one's result."""
-    docs = spark.read.parquet(f"{data_dir}/documents.parquet")
+    docs = read_table(spark, data_dir, "documents")
     folder = f"{warehouse_root(spark)}/corpus-{uuid.uuid4().hex}"
     for number, (_, stage) in enumerate(STAGES):
         path = f"{folder}/{number}"
