@@ -8,6 +8,9 @@ time zone.
 
 from __future__ import annotations
 
+import datetime as dt
+from functools import reduce
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -75,7 +78,8 @@ def _time_from_digits(digits: Column) -> Column:
     def part(start: int, width: int) -> Column:
         return _int(F.substring(p, start, width))
 
-    sec = (part(13, 5).cast("decimal(10,3)") / F.lit(1000)).cast("decimal(8,6)")
+    # Spark would carry second 60 into the next minute; here it is no time at all.
+    sec = F.when(part(13, 2) < 60, (part(13, 5).cast("decimal(10,3)") / F.lit(1000)).cast("decimal(8,6)"))
     return F.try_make_timestamp_ntz(part(1, 4), part(5, 2), part(7, 2), part(9, 2), part(11, 2), sec)
 
 
@@ -162,3 +166,10 @@ def business_date(ts_utc: Column, tz: str = EXCHANGE_TZ, cutoff_hhmm: int = 1830
 def date_or_sentinel(col: Column) -> Column:
     """Key expression for a nullable date part: null and 1970-01-01 are one key."""
     return F.coalesce(col, F.lit(NULL_DATE_SENTINEL).cast("date"))
+
+
+def within(day: Column, begin: dt.date | None, end: dt.date | None) -> Column:
+    """``day`` lies in ``[begin, end]``; a bound that is none is open, and without bounds every row passes."""
+    bounds = [day >= F.lit(begin)] if begin is not None else []
+    bounds += [day <= F.lit(end)] if end is not None else []
+    return reduce(Column.__and__, bounds, F.lit(True))

@@ -1,34 +1,71 @@
-"""As-of join: attach the latest right row at or before each left row.
+"""As-of join: attach the latest change at or before each left row.
 
-Spark has no public ``ASOF JOIN``. The approach here stays an equi-join so
-it shuffles evenly and never expands pairs:
+Spark has no public ``ASOF JOIN``. Left rows and change rows are put in one
+table and sorted by key and time, changes first; the last change seen is then
+the one in force. The left side is read once and shuffled once, however many
+change logs are attached, and pairs are never formed.
 
-1. The right side (a change log, small per key) gets a validity interval
-   ``[valid_from, valid_to)`` per key from ``lead`` over its own rows.
-2. Each interval is exploded into the calendar months it covers, clipped to
-   the months the left side actually has for that key.
-3. The left side joins on ``(key, month)`` with a residual range predicate.
-
-Intervals of one key are disjoint, so each left row matches at most one
-interval and the left row count is preserved. Joining on ``(key, month)``
-spreads a hot key (an index with a third of all rows) over many tasks, and
-the exploded right side is bounded by keys x months, not by left rows.
-The right row travels as one struct so a null inside the newest row stays
-null instead of being back-filled from an older version.
+A key's rows meet in one task. That suits daily rows, whose number per key the
+calendar bounds; minute rows belong to a day first.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-_FROM, _TO, _MONTH, _HIT = "_ll_from", "_ll_to", "_ll_month", "_ll_hit"
+from ledgerline.operators.dedupe import latest_per_key
+
+
+@dataclass(frozen=True)
+class Changes:
+    """A change log to attach: ``payload`` columns, in force from ``time`` on.
+
+    Rows of one key and time are reduced to the first by ``tie_order``.
+    ``same_time_only`` attaches a row to its own time alone, as a plain join
+    would. ``matched_col`` names a flag for left rows that found a change.
+    """
+
+    rows: DataFrame
+    time: str
+    payload: Sequence[str]
+    tie_order: Sequence[Column] = ()
+    matched_col: str | None = None
+    same_time_only: bool = False
+
 
+def asof_join_all(left: DataFrame, changes: Sequence[Changes], by: Sequence[str], left_time: str) -> DataFrame:
+    """``left`` with the changes in force at its date, one row per left row.
 
-def _month_start(c: Column) -> Column:
-    return F.trunc(c, "month")
+    ``by`` columns have the same names on all sides; a null key or time
+    matches nothing. A change travels as one struct, so a null in the newest
+    change stays null instead of being filled from an older one.
+    """
+    by = list(by)
+    key = [F.col(c) for c in by]
+    parts = [left.select(*key, F.col(left_time).alias("_at"), F.struct(*[f"`{c}`" for c in left.columns]).alias("_left"))]
+    for number, log in enumerate(changes):
+        known = reduce(Column.__and__, [F.col(c).isNotNull() for c in [*by, log.time]])
+        one = latest_per_key(log.rows.filter(known), [*by, log.time], log.tie_order or [F.lit(1)])
+        parts.append(one.select(*key, F.col(log.time).alias("_at"),
+                                F.struct(F.col(log.time).alias("at"), *log.payload).alias(f"_change{number}")))
+    rows = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
+    so_far = (Window.partitionBy(*by).orderBy(F.asc_nulls_first("_at"), F.col("_left").isNotNull())
+              .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    in_force = rows.select("_left", *[F.last(f"_change{n}", ignorenulls=True).over(so_far).alias(f"_change{n}")
+                                      for n in range(len(changes))]).filter("_left IS NOT NULL")
+    added = []
+    for number, log in enumerate(changes):
+        change = F.col(f"_change{number}")
+        if log.same_time_only:
+            change = F.when(change["at"] == F.col("_left")[left_time], change)
+        added += [change[c].alias(c) for c in log.payload]
+        added += [change.isNotNull().alias(log.matched_col)] if log.matched_col else []
+    return in_force.select("_left.*", *added)
 
 
 def asof_join(
@@ -41,50 +78,5 @@ def asof_join(
     tie_order: Sequence[Column] = (),
     matched_col: str | None = None,
 ) -> DataFrame:
-    """Left-outer as-of join on date columns.
-
-    ``by`` columns must have the same names on both sides. Right rows sharing
-    ``by`` and ``right_time`` are reduced to one by ``tie_order`` (first wins).
-    ``payload`` right columns are added to the left; ``matched_col`` (when
-    given) is true where a right row applied.
-    """
-    by = list(by)
-    r = right.withColumn(_FROM, F.col(right_time))
-    if tie_order:
-        w_tie = Window.partitionBy(*by, _FROM).orderBy(*tie_order)
-        r = r.withColumn("_ll_t", F.row_number().over(w_tie)).filter("_ll_t = 1").drop("_ll_t")
-    else:
-        r = r.dropDuplicates([*by, _FROM])
-    r = r.select(*by, _FROM, *payload).filter(F.col(_FROM).isNotNull())
-    w = Window.partitionBy(*by).orderBy(_FROM)
-    r = r.withColumn(_TO, F.lead(_FROM).over(w))
-    r = r.withColumn("_ll_row", F.struct(*[F.col(p) for p in payload]))
-
-    # months of the left side per key, so open-ended intervals stop there
-    span = left.groupBy(*by).agg(
-        F.min(left_time).alias("_ll_lmin"), F.max(left_time).alias("_ll_lmax"))
-    r = r.join(span, on=by, how="inner")
-    first_m = _month_start(F.greatest(F.col(_FROM), F.col("_ll_lmin")))
-    last_day = F.least(F.coalesce(F.date_sub(F.col(_TO), 1), F.col("_ll_lmax")), F.col("_ll_lmax"))
-    last_m = _month_start(last_day)
-    months = F.when(first_m <= last_m, F.sequence(first_m, last_m, F.expr("INTERVAL 1 MONTH")))
-    r = (r.withColumn(_MONTH, F.explode_outer(months))
-          .filter(F.col(_MONTH).isNotNull())
-          .select(*by, _MONTH, _FROM, _TO, "_ll_row"))
-
-    l = left.withColumn(_MONTH, _month_start(F.col(left_time))).alias("_ll_l")
-    r = r.alias("_ll_r")
-    cond = [F.col(f"_ll_l.{c}") == F.col(f"_ll_r.{c}") for c in by] + [
-        F.col(f"_ll_l.{_MONTH}") == F.col(f"_ll_r.{_MONTH}"),
-        F.col(f"_ll_l.{left_time}") >= F.col(f"_ll_r.{_FROM}"),
-        F.col(f"_ll_r.{_TO}").isNull() | (F.col(f"_ll_l.{left_time}") < F.col(f"_ll_r.{_TO}")),
-    ]
-    cond_all = cond[0]
-    for c in cond[1:]:
-        cond_all = cond_all & c
-    joined = l.join(r, on=cond_all, how="left")
-    out_cols = [F.col(f"_ll_l.`{c}`") for c in left.columns]
-    extras = [F.col("_ll_r._ll_row").getField(p).alias(p) for p in payload]
-    if matched_col:
-        extras.append(F.col(f"_ll_r.{_FROM}").isNotNull().alias(matched_col))
-    return joined.select(*out_cols, *extras)
+    """``asof_join_all`` with a single change log."""
+    return asof_join_all(left, [Changes(right, right_time, payload, tie_order, matched_col)], by, left_time)

@@ -1,24 +1,30 @@
 """Keyed Parquet tables: partitioned writes, upserts, staged publishes.
 
 A keyed table is a Parquet folder partitioned by a month column. An upsert
-merges a batch into only the months it touches:
-
-* the touched months are read back through partition pruning,
-* unioned with the batch and reduced to one row per key (latest wins),
-* checkpointed to the shared checkpoint folder (this cuts the lineage back
-  to the table files and survives executor loss), then
-* written with dynamic partition overwrite, which replaces exactly those
-  months at job commit.
-
-A full rewrite (re-keying, wide-table rebuilds) is written to a staging
-folder first and swapped in with renames; the old table stays readable and
-a backup is kept until the swap ends.
+merges a batch into only the months it touches: those months are read through
+partition pruning, joined with the batch, reduced to one row per key (latest
+wins) and written to a staging folder. A publish writes a whole new table
+there. Either way the staged folders then take the old ones' places by
+renaming.
+
+A job can stop at any point without losing stored rows. Before the first
+rename the whole swap is written down beside the table. Whoever opens the
+table next (``open_table``, the next load) finishes a swap that was left
+half-way. Old folders are kept as backups until then.
+
+One writer works on a table at a time. It holds a lease, a marker file that it
+creates if there is none and renews while it works; a marker that is no longer
+renewed belongs to a dead process and is set aside.
 """
 
 from __future__ import annotations
 
+import json
+import threading
+import time
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,12 +33,16 @@ from ledgerline.operators.dedupe import latest_per_key
 from ledgerline.session import checkpoint_dir
 
 LOCK_SUFFIX = "._rewriting"
+SWAP_SUFFIX = "._swap"
 STAGING_SUFFIX = "._staging"
 BACKUP_SUFFIX = "._backup"
 
+# A lease is renewed every fifth of this time, and void when it is older.
+LEASE_SECONDS = 300.0
+
 
 class TableBusyError(RuntimeError):
-    """A load was refused because the table is being rewritten."""
+    """A load was refused because another job is writing the table."""
 
 
 # --- file system -----------------------------------------------------------
@@ -50,9 +60,15 @@ def path_exists(spark: SparkSession, path: str) -> bool:
 
 
 def table_exists(spark: SparkSession, path: str) -> bool:
-    """A table folder exists (tables appear only through committed writes or renames)."""
-    fs, p = _fs(spark, path)
-    return bool(fs.exists(p))
+    """The table folder exists, once a swap left half-way is finished."""
+    recover_table(spark, path)
+    return path_exists(spark, path)
+
+
+def open_table(spark: SparkSession, path: str) -> DataFrame:
+    """The stored table, once a swap left half-way is finished."""
+    recover_table(spark, path)
+    return spark.read.parquet(path)
 
 
 def _rename(spark: SparkSession, src: str, dst: str) -> None:
@@ -69,9 +85,101 @@ def _delete_own(spark: SparkSession, path: str) -> None:
         fs.delete(p, True)
 
 
-def _touch(spark: SparkSession, path: str) -> None:
+def _write_text(spark: SparkSession, path: str, text: str) -> None:
+    fs, p = _fs(spark, path)
+    out = fs.create(p, False)
+    out.write(bytearray(text.encode("utf-8")))
+    out.close()
+
+
+def _read_text(spark: SparkSession, path: str) -> str:
+    return spark.read.text(path, wholetext=True).first()[0]
+
+
+# --- one writer at a time ------------------------------------------------------
+
+def _lease_age(spark: SparkSession, path: str) -> float | None:
+    """Seconds since the marker was last renewed; none without a marker."""
     fs, p = _fs(spark, path)
-    fs.create(p, True).close()
+    if not fs.exists(p):
+        return None
+    return time.time() - fs.getFileStatus(p).getModificationTime() / 1000
+
+
+@contextmanager
+def lease(spark: SparkSession, table: str) -> Iterator[None]:
+    """Hold the right to write ``table``; refused while another process renews its own."""
+    marker = table + LOCK_SUFFIX
+    age = _lease_age(spark, marker)
+    if age is not None and age > LEASE_SECONDS:
+        # Of several that find a dead marker only one can rename it.
+        _rename(spark, marker, f"{marker}-expired-{uuid.uuid4().hex[:12]}")
+    try:
+        _write_text(spark, marker, spark.sparkContext.applicationId)
+    except Exception as refused:
+        raise TableBusyError(f"{table} is being written by another job") from refused
+    done = threading.Event()
+
+    def renew() -> None:
+        fs, p = _fs(spark, marker)
+        while not done.wait(LEASE_SECONDS / 5):
+            fs.setTimes(p, int(time.time() * 1000), -1)
+
+    renewing = threading.Thread(target=renew, daemon=True)
+    renewing.start()
+    try:
+        yield
+    finally:
+        done.set()
+        renewing.join()
+        _delete_own(spark, marker)
+
+
+# --- swaps that survive a stop ---------------------------------------------------
+
+def _swap(spark: SparkSession, table: str, moves: list[tuple[str | None, str, str]]) -> None:
+    """Put each staged folder in its target's place; ``moves`` are staged, target and backup paths.
+
+    Without a staged folder the target goes.
+    """
+    draft = f"{table}{SWAP_SUFFIX}-draft-{uuid.uuid4().hex[:12]}"
+    _write_text(spark, draft, json.dumps(moves))
+    _rename(spark, draft, table + SWAP_SUFFIX)  # from here on the swap will be finished
+    _apply(spark, moves)
+    _delete_own(spark, table + SWAP_SUFFIX)
+    for _, _, backup in moves:
+        _delete_own(spark, backup)
+
+
+def _apply(spark: SparkSession, moves: list[tuple[str | None, str, str]]) -> None:
+    """Do what is still undone of a swap."""
+    for staged, target, backup in moves:
+        if staged is None:
+            if path_exists(spark, target) and not path_exists(spark, backup):
+                _rename(spark, target, backup)
+        elif path_exists(spark, staged):
+            if path_exists(spark, target):
+                _rename(spark, target, backup)
+            _rename(spark, staged, target)
+
+
+def recover_table(spark: SparkSession, table: str) -> None:
+    """Finish the swap of a process that stopped half-way; leave a living one's alone."""
+    if not path_exists(spark, table + SWAP_SUFFIX):
+        return
+    age = _lease_age(spark, table + LOCK_SUFFIX)
+    if age is not None and age <= LEASE_SECONDS:
+        return
+    with lease(spark, table):
+        _finish_swap(spark, table)
+
+
+def _finish_swap(spark: SparkSession, table: str) -> None:
+    plan = table + SWAP_SUFFIX
+    if path_exists(spark, plan):
+        _apply(spark, json.loads(_read_text(spark, plan)))
+        # Another run made the plan and its backups, so they are set aside, not deleted.
+        _rename(spark, plan, f"{plan}-finished-{uuid.uuid4().hex[:12]}")
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> None:
@@ -110,59 +218,61 @@ def upsert_by_key(
     order: Sequence[Column],
     partition_col: str,
     sort_cols: Sequence[str] = (),
+    months: Sequence[int] | None = None,
 ) -> list:
     """Merge ``batch`` into the keyed table at ``path``; returns the months written.
 
     The first row per key under ``order`` wins over both stored and new rows,
     so repeating a batch (a replayed stream batch, a rerun load) changes
-    nothing. Only months present in the batch are rewritten.
-
-    The merged months are written once, to a staging folder named for this
-    call (Spark cannot overwrite a table it is reading), and then swapped in
-    month by month with renames while the table's lock marker is held. Each
-    month is either wholly old or wholly new; a failure part-way leaves every
-    month readable, and rerunning the load completes it.
+    nothing. Only months present in the batch are rewritten; ``months`` names
+    them where the caller knows them already. An empty batch writes nothing.
     """
-    if path_exists(spark, path + LOCK_SUFFIX):
-        raise TableBusyError(f"{path} is being rewritten; load refused")
-    # the touched months: one small value per month, bounded by the calendar
-    months = [r[0] for r in batch.select(partition_col).distinct().collect()]
+    if months is None:
+        # the touched months: one small value per month, bounded by the calendar
+        months = [r[0] for r in batch.select(partition_col).distinct().collect()]
     if not months:
         return []
-    if not table_exists(spark, path):
-        write_partitioned(latest_per_key(batch, key, order), path, partition_col, sort_cols, mode="overwrite")
-        return sorted(months)
-    stored = spark.read.parquet(path).filter(F.col(partition_col).isin(months))
-    merged = latest_per_key(stored.unionByName(batch.select(*stored.columns)), key, order)
     tag = uuid.uuid4().hex[:12]
-    staging, lock = f"{path}{STAGING_SUFFIX}-{tag}", path + LOCK_SUFFIX
-    _touch(spark, lock)
-    try:
-        write_partitioned(merged, staging, partition_col, sort_cols, mode="overwrite")
-        for m in months:
-            _swap_in(spark, f"{staging}/{partition_col}={m}", f"{path}/{partition_col}={m}",
-                     f"{path}{BACKUP_SUFFIX}-{tag}-{partition_col}={m}")
-    finally:
-        _delete_own(spark, staging)
-        _delete_own(spark, lock)
+    staging, backup = f"{path}{STAGING_SUFFIX}-{tag}", f"{path}{BACKUP_SUFFIX}-{tag}"
+    with lease(spark, path):
+        _finish_swap(spark, path)
+        try:
+            if path_exists(spark, path):
+                stored = spark.read.parquet(path).filter(F.col(partition_col).isin(list(months)))
+                batch = stored.unionByName(batch.select(*stored.columns))
+                moves = [(f"{staging}/{partition_col}={m}", f"{path}/{partition_col}={m}", f"{backup}-{partition_col}={m}")
+                         for m in sorted(months)]
+            else:
+                moves = [(staging, path, backup)]
+            write_partitioned(latest_per_key(batch, key, order), staging, partition_col, sort_cols)
+            _swap(spark, path, moves)
+        finally:
+            if not path_exists(spark, path + SWAP_SUFFIX):  # else the next one to open the table needs it
+                _delete_own(spark, staging)
     return sorted(months)
 
 
-def _swap_in(spark: SparkSession, new: str, target: str, backup: str) -> None:
-    """Put folder ``new`` at ``target``, keeping the old folder as ``backup`` until the rename succeeds."""
-    if not path_exists(spark, new):
-        return
-    had_old = path_exists(spark, target)
-    if had_old:
-        _rename(spark, target, backup)
-    try:
-        _rename(spark, new, target)
-    except Exception:
-        if had_old:
-            _rename(spark, backup, target)
-        raise
-    if had_old:
-        _delete_own(spark, backup)
+def replace_months(spark: SparkSession, path: str, df: DataFrame, partition_col: str, months: Sequence[int],
+                   sort_cols: Sequence[str] = ()) -> None:
+    """Give ``months`` of the table at ``path`` the rows of ``df``, all in one swap; other months stay.
+
+    A month without rows is removed. ``df`` holds rows of these months only.
+    """
+    tag = uuid.uuid4().hex[:12]
+    staging, backup = f"{path}{STAGING_SUFFIX}-{tag}", f"{path}{BACKUP_SUFFIX}-{tag}"
+    with lease(spark, path):
+        _finish_swap(spark, path)
+        try:
+            write_partitioned(df, staging, partition_col, sort_cols)
+            moves = [(staging, path, backup)]
+            if path_exists(spark, path):
+                folders = [f"{partition_col}={m}" for m in sorted(months)]
+                moves = [(f"{staging}/{f}" if path_exists(spark, f"{staging}/{f}") else None, f"{path}/{f}", f"{backup}-{f}")
+                         for f in folders]
+            _swap(spark, path, moves)
+        finally:
+            if not path_exists(spark, path + SWAP_SUFFIX):
+                _delete_own(spark, staging)
 
 
 def append_rows(df: DataFrame, path: str, partition_col: str | None = None) -> None:
@@ -177,37 +287,21 @@ def publish_table(spark: SparkSession, df: DataFrame, target: str, partition_col
                   sort_cols: Sequence[str] = (), fail_before_swap: bool = False) -> None:
     """Fully replace the table at ``target`` through a staging folder.
 
-    Loads are refused while the lock marker exists, and a publish is refused
-    when another one holds it. The new table is written completely to a
-    staging folder named for this call; then the old table is moved to a
-    backup named for this call, staging is renamed into place and the backup
-    removed. A failure before the swap leaves the old table untouched; a
-    failed rename puts the backup back. Only folders this call created are
-    ever deleted. Assumes one writer per table.
+    A failure before the swap leaves the old table untouched. ``df`` may read
+    the table it replaces.
     """
     tag = uuid.uuid4().hex[:12]
-    staging, backup, lock = f"{target}{STAGING_SUFFIX}-{tag}", f"{target}{BACKUP_SUFFIX}-{tag}", target + LOCK_SUFFIX
-    if path_exists(spark, lock):
-        raise TableBusyError(f"{target} is being rewritten by another job")
-    _touch(spark, lock)
-    try:
-        if partition_col:
-            write_partitioned(df, staging, partition_col, sort_cols)
-        else:
-            df.write.mode("overwrite").parquet(staging)
-        if fail_before_swap:
-            raise RuntimeError("simulated failure before swap")
-        had_old = table_exists(spark, target)
-        if had_old:
-            _rename(spark, target, backup)
+    staging, backup = f"{target}{STAGING_SUFFIX}-{tag}", f"{target}{BACKUP_SUFFIX}-{tag}"
+    with lease(spark, target):
+        _finish_swap(spark, target)
         try:
-            _rename(spark, staging, target)
-        except Exception:
-            if had_old:
-                _rename(spark, backup, target)
-            raise
-        if had_old:
-            _delete_own(spark, backup)
-    finally:
-        _delete_own(spark, staging)
-        _delete_own(spark, lock)
+            if partition_col:
+                write_partitioned(df, staging, partition_col, sort_cols)
+            else:
+                df.write.mode("overwrite").parquet(staging)
+            if fail_before_swap:
+                raise RuntimeError("simulated failure before swap")
+            _swap(spark, target, [(staging, target, backup)])
+        finally:
+            if not path_exists(spark, target + SWAP_SUFFIX):
+                _delete_own(spark, staging)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-import hashlib
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from ledgerline.functions.text import value_after
 from ledgerline.operators.audit import norm_status, reconcile
 from ledgerline.operators.dedupe import latest_per_key
-from ledgerline.operators.keyed import _fs, publish_table, table_exists
+from ledgerline.operators.keyed import publish_table, table_exists
 from ledgerline.session import warehouse_for
 from ledgerline.sources import landed as L
 from ledgerline.plans.loads import stored_bars
@@ -28,12 +28,14 @@ FRESHNESS_TABLES = (
 TARGET_ALIASES = {"kline_daily": "bars", "kline_minute": "bars"}
 
 
+def _freshness_table(spark: SparkSession, data_dir: str, name: str) -> tuple[DataFrame, str]:
+    """The table that freshness is judged by, and its business date."""
+    landed, col = {n: (s, c) for n, s, c in FRESHNESS_TABLES}[name]
+    return (stored_bars(spark, data_dir) if name == "bars" else L.read_table(spark, data_dir, landed)), col
+
+
 def _freshness_of(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    if name == "bars":
-        df, col = stored_bars(spark, data_dir, "1d"), "trade_date"
-    else:
-        landed, col = {n: (s, c) for n, s, c in FRESHNESS_TABLES}[name]
-        df = L.read_table(spark, data_dir, landed)
+    df, col = _freshness_table(spark, data_dir, name)
     agg = df.agg(F.max(col).alias("latest_date"), F.count(F.lit(1)).alias("_rows"))
     state = (F.when(F.col("_rows") == 0, F.lit("missing"))
               .when(F.col("latest_date").isNotNull(), F.lit("ready")).otherwise(F.lit("warning")))
@@ -43,43 +45,37 @@ def _freshness_of(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def freshness(spark: SparkSession, data_dir: str, names=None) -> DataFrame:
     """Latest business date and state per loaded table, computed from the data."""
     names = names or [n for n, _, _ in FRESHNESS_TABLES]
-    parts = [_freshness_of(spark, data_dir, n) for n in names]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    return reduce(DataFrame.unionByName, [_freshness_of(spark, data_dir, n) for n in names])
+
+
+def _fingerprints(spark: SparkSession, data_dir: str) -> dict[str, str]:
+    """One digest per table over its files' paths, sizes and times, taken where the files are read."""
 
+    def digest(name: str) -> DataFrame:
+        df, _ = _freshness_table(spark, data_dir, name)
+        files = L.landed_files(df) if df.inputFiles() else spark.createDataFrame([], "path string, size long, changed_at timestamp")
+        return files.agg(F.concat_ws(":", F.count("*"), F.coalesce(F.bit_xor(F.xxhash64("*")), F.lit(0)),
+                                     F.coalesce(F.sum(F.xxhash64("path", "size", "changed_at") % 1_000_003), F.lit(0))).alias("digest")
+                         ).select(F.lit(name).alias("name"), "digest")
 
-def content_fingerprint(spark: SparkSession, df: DataFrame) -> str:
-    """SHA-1 over the input files' paths, sizes and modification times (file listing only, no scan)."""
-    parts = []
-    for path in sorted(df.inputFiles()):
-        fs, p = _fs(spark, path)
-        st = fs.getFileStatus(p)
-        parts.append(f"{path}|{st.getLen()}|{st.getModificationTime()}")
-    return hashlib.sha1("\n".join(parts).encode("utf-8")).hexdigest()
+    return dict(reduce(DataFrame.unionByName, [digest(n) for n, _, _ in FRESHNESS_TABLES]).collect())
 
 
 def table_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Freshness per loaded table, reusing the saved result of tables whose content is unchanged."""
-    cache_path = f"{warehouse_for(spark, data_dir)}/freshness_cache"
-    prints = {n: content_fingerprint(spark, L.read_table(spark, data_dir, src)) + ":" + col
-              for n, src, col in FRESHNESS_TABLES}
+    """Freshness per loaded table, reusing the saved result of tables whose files are unchanged."""
+    saved_path = f"{warehouse_for(spark, data_dir)}/freshness"
+    prints = _fingerprints(spark, data_dir)
     saved = {}
-    if table_exists(spark, cache_path):
-        saved = {r["table_name"]: r["fingerprint"] for r in
-                 spark.read.parquet(cache_path).select("table_name", "fingerprint").collect()}
+    if table_exists(spark, saved_path):
+        saved = dict(spark.read.parquet(saved_path).select("table_name", "fingerprint").collect())
     stale = [n for n in prints if saved.get(n) != prints[n]]
     if stale:
-        fresh = freshness(spark, data_dir, stale)
-        fp = spark.createDataFrame([(n, prints[n]) for n in stale], "table_name string, fingerprint string")
-        fresh = fresh.join(fp, on="table_name")
+        names = spark.createDataFrame([(n, prints[n]) for n in stale], "table_name string, fingerprint string")
+        fresh = freshness(spark, data_dir, stale).join(names, on="table_name")
         if saved:
-            keep = spark.read.parquet(cache_path).filter(~F.col("table_name").isin(stale))
-            fresh = keep.unionByName(fresh)
-        # the new cache is fully written to staging before the old one is swapped out
-        publish_table(spark, fresh, cache_path)
-    return spark.read.parquet(cache_path).select("table_name", "latest_date", "state")
+            fresh = spark.read.parquet(saved_path).filter(~F.col("table_name").isin(stale)).unionByName(fresh)
+        publish_table(spark, fresh, saved_path)
+    return spark.read.parquet(saved_path).select("table_name", "latest_date", "state")
 
 
 def table_load_status(spark: SparkSession, data_dir: str) -> DataFrame:

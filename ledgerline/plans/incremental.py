@@ -15,15 +15,15 @@ from pyspark.sql import functions as F
 
 from ledgerline.functions.dates import business_date, is_weekday, ntz_lit, utc_wallclock
 from ledgerline.functions.text import value_after
+from ledgerline.operators.cursors import MIN_BAR_CURSOR
 from ledgerline.operators.cursors import common_cursor as _common_cursor
 from ledgerline.operators.cursors import key_cursors as _key_cursors
 from ledgerline.operators.cursors import start_after_cursor
 from ledgerline.operators.dedupe import latest_per_key
-from ledgerline.operators.keyed import ensure_checkpoint_dir, publish_table, table_exists
-from ledgerline.functions.dates import date_or_sentinel
+from ledgerline.operators.keyed import open_table, publish_table, table_exists
 from ledgerline.session import warehouse_for
 from ledgerline.sources import landed as L
-from ledgerline.plans.loads import stored_bars
+from ledgerline.plans.loads import cursors_path, merge_bars, stored_bars
 from ledgerline.plans import universes as U
 
 DEFAULT_BEGIN = dt.date(2023, 1, 1)
@@ -214,27 +214,24 @@ def incomplete_codes(spark: SparkSession, data_dir: str, end: dt.date = dt.date(
     return j.filter(~complete).select("task_name", "code")
 
 
-def _bars_split(spark: SparkSession, data_dir: str, cutoff: dt.datetime):
-    landed = L.read_landed_bars(spark, data_dir)
-    received = utc_wallclock(landed, "received_at")
-    c = ntz_lit(cutoff)
-    return landed.filter(received < c), landed.filter(received >= c)
-
-
 def advance_cursors(spark: SparkSession, data_dir: str, cutoff: dt.datetime = DEFAULT_CUTOFF) -> DataFrame:
     """Per listed stock and period, the cursor after a batch: prior cursor or the batch's maximum.
 
-    Status 'advanced', 'unchanged' or 'unresolved' (no prior cursor, no batch rows).
-    The cursor table is written to the warehouse.
+    The batch is what was received from ``cutoff`` on. Status 'advanced',
+    'unchanged' or 'unresolved' (no prior cursor, no batch rows). The cursor
+    table is written to the warehouse.
     """
-    before, after = _bars_split(spark, data_dir, cutoff)
-    prior = _key_cursors(L.curated_bars(before), ["code", "period"], "trade_date").withColumnRenamed(
-        "cursor_date", "_prior")
-    batch = (L.parse_bars(after).filter(F.col("drop_reason").isNull())
-             .groupBy("code", "period").agg(F.max("trade_date").alias("_batch")))
+    landed = L.read_landed_bars(spark, data_dir)
+    arrived = utc_wallclock(landed, "received_at") >= ntz_lit(cutoff)
+    # Repeated rows don't change a maximum, so one pass without a dedupe gives both sides.
+    bars = L.parse_bars(landed.withColumn("batch_id", arrived.cast("bigint"))).filter(F.col("drop_reason").isNull())
+    day = F.col("trade_date")
+    series = bars.groupBy("code", "period").agg(
+        F.max(F.when((F.col("batch_id") == 0) & (day >= F.lit(MIN_BAR_CURSOR).cast("date")), day)).alias("_prior"),
+        F.max(F.when(F.col("batch_id") == 1, day)).alias("_batch"))
     universe = U.stock_codes(L.listing_history(spark, data_dir)).select(
         "code", F.explode(F.array(F.lit("1d"), F.lit("1m"))).alias("period"))
-    r = universe.join(prior, on=["code", "period"], how="left").join(batch, on=["code", "period"], how="left")
+    r = universe.join(series, on=["code", "period"], how="left")
     new = F.greatest("_prior", "_batch")
     st = (F.when(F.col("_prior").isNull() & F.col("_batch").isNull(), F.lit("unresolved"))
            .when(F.col("_prior").isNull() | (F.col("_batch") > F.col("_prior")), F.lit("advanced"))
@@ -245,35 +242,31 @@ def advance_cursors(spark: SparkSession, data_dir: str, cutoff: dt.datetime = DE
     return spark.read.parquet(target)
 
 
-def load_bars_incremental(spark: SparkSession, data_dir: str, cutoff: dt.datetime = DEFAULT_CUTOFF) -> DataFrame:
-    """Load bars received at or after ``cutoff`` on top of the table stored from earlier arrivals.
+# Up to so many cursors (some 40 bytes each) are sent to every task.
+BROADCAST_CURSORS = 500_000
+
+
+def load_bars_after_cursors(spark: SparkSession, data_dir: str, landed: DataFrame, target: str) -> DataFrame:
+    """Merge landed bars dated after their series' stored cursor into the bar table at ``target``.
 
-    Per (code, period) only rows dated after the stored cursor are merged;
-    late rows for days on or before the cursor are not loaded (the cursor
-    rule). Rerunning with the same cutoff changes nothing.
+    Late rows for days on or before the cursor are not loaded (the cursor
+    rule); series without a cursor are loaded whole. Cursors are kept beside
+    the table and move only after every month is in. A load that failed
+    half-way is therefore completed by a rerun, and a rerun of a finished one
+    changes nothing.
     """
-    from ledgerline.plans.loads import run_bar_load
-
-    wh = warehouse_for(spark, data_dir)
-    target = f"{wh}/bars_incremental_{cutoff.strftime('%Y%m%d%H%M%S')}"
-    before, after = _bars_split(spark, data_dir, cutoff)
-    if not table_exists(spark, target):
-        run_bar_load(spark, data_dir, parsed=L.parse_bars(before), task_name="bars_initial", target=target)
-    stored = spark.read.parquet(target)
-    # the batch is filtered by cursors read from the table the merge then
-    # rewrites, so they are checkpointed (one row per code and period) first
-    ensure_checkpoint_dir(spark)
-    cursors = stored.groupBy("code", "period").agg(F.max("trade_date").alias("_cursor")).checkpoint(eager=True)
-    parsed = L.parse_bars(after)
-    # invalid rows stay in the batch so the loader counts them
-    due = (parsed.join(cursors, on=["code", "period"], how="left")
-           .filter(F.col("drop_reason").isNotNull() | F.col("_cursor").isNull()
-                   | (F.col("trade_date") > F.col("_cursor")))
-           .drop("_cursor"))
-    run_bar_load(spark, data_dir, parsed=due, task_name="bars_incremental", target=target)
-    return spark.read.parquet(target).select(
-        "code", "period", "trade_time", "trade_date", "open", "high", "low", "close", "volume", "amount",
-        "ingest_seq")
+    parsed = L.parse_bars(landed)
+    if table_exists(spark, cursors_path(target)):
+        cursors = spark.read.parquet(cursors_path(target)).withColumnRenamed("cursor_date", "_cursor")
+        if cursors.count() <= BROADCAST_CURSORS:
+            cursors = F.broadcast(cursors)
+        # invalid rows stay in the batch so the loader counts them
+        parsed = (parsed.join(cursors, on=["code", "period"], how="left")
+                  .filter(F.col("drop_reason").isNotNull() | F.col("_cursor").isNull()
+                          | (F.col("trade_date") > F.col("_cursor")))
+                  .drop("_cursor"))
+    merge_bars(spark, data_dir, parsed, target, task_name="bars_after_cursors")
+    return open_table(spark, target)
 
 
 # Reference SQL (DuckDB) over the landed tables; tests compare the jobs with it.

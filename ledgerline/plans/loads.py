@@ -3,99 +3,123 @@
 Each job conforms the landed rows (``ledgerline.sources.landed``), upserts
 them by business key (latest arrival wins, so reloading changes nothing),
 appends load-log rows and returns the stored table.
+
+The bar table remembers which landed files it holds. Every load and every read
+first takes in the files that are new or changed, so nothing delivered is
+missed and nothing is loaded twice.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.functions.dates import ntz_lit
-
-from ledgerline.functions.dates import date_or_sentinel, month_key
+from ledgerline.functions.dates import date_or_sentinel, month_key, ntz_lit
+from ledgerline.operators.dedupe import latest_per_key
 from ledgerline.operators.keyed import (
-    append_rows, publish_table, table_exists, upsert_by_key, write_partitioned,
+    append_rows, ensure_checkpoint_dir, open_table, publish_table, table_exists, upsert_by_key,
 )
 from ledgerline.operators.loadlog import append_log, log_rows, scope_key_for_bars, upsert_checkpoints, utc_now
 from ledgerline.session import warehouse_for
 from ledgerline.sources import landed as L
 
+# Up to so many new files are named in the scan's filter; beyond that all files are read again.
+NAMED_FILES = 1_000
+
+
 def _latest_first():
     return [F.col("ingest_seq").desc_nulls_last()]
 
 
 def _paths(spark: SparkSession, data_dir: str) -> dict:
     wh = warehouse_for(spark, data_dir)
-    names = ("bars", "adj_factors", "status", "statements", "share_capital", "master", "listing_history",
-             "load_log", "checkpoints", "load_rejects", "us_spot", "bar_cursors")
+    names = ("bars", "bar_files", "adj_factors", "status", "statements", "share_capital", "master", "listing_history",
+             "load_log", "checkpoints", "load_rejects", "us_spot")
     return {n: f"{wh}/{n}" for n in names}
 
 
-def _bar_scope_summary(stored: DataFrame, scopes: DataFrame) -> DataFrame:
-    """Per (code, period) scope of a batch: stored row count and date range."""
-    s = stored.join(scopes, on=["code", "period"], how="left_semi")
-    agg = s.groupBy("code", "period").agg(
-        F.count(F.lit(1)).alias("row_count"),
-        F.min("trade_date").alias("start_date"), F.max("trade_date").alias("end_date"))
-    out = scopes.join(agg, on=["code", "period"], how="left")
-    return out.select(scope_key_for_bars(F.col("code"), F.col("period")).alias("scope_key"),
-                      F.coalesce("row_count", F.lit(0)).cast("bigint").alias("row_count"),
-                      "start_date", "end_date")
+def _log_load(spark: SparkSession, data_dir: str, summary: DataFrame, task_name: str, target: str,
+              started: dt.datetime) -> None:
+    """Append a log row per scope, then move the scopes' checkpoints."""
+    p = _paths(spark, data_dir)
+    log = log_rows(summary, task_name, target.rsplit("/", 1)[-1], started, utc_now())
+    append_log(log, p["load_log"])
+    upsert_checkpoints(spark, log, p["checkpoints"])
+
+
+def cursors_path(target: str) -> str:
+    return f"{target}_cursors"
 
 
-def run_bar_load(spark: SparkSession, data_dir: str, parsed: DataFrame | None = None,
-                 task_name: str = "bars", target: str | None = None) -> DataFrame:
-    """Load landed bars into the keyed bar table; returns the per-scope summary of the batch.
+def merge_bars(spark: SparkSession, data_dir: str, parsed: DataFrame, target: str, task_name: str = "bars") -> None:
+    """Merge ``parse_bars`` output into the keyed bar table at ``target``.
 
-    ``parsed`` is ``parse_bars`` output (all landed bars by default).
-    Steps: validate, count dropped rows per reason, upsert valid
-    rows by (code, period, trade_time), then append one log row per code and
-    period and upsert the checkpoints (after the data write).
+    A first pass over code and time alone counts dropped rows per reason and
+    finds the months and (code, period) scopes touched. Then valid rows are
+    upserted by (code, period, trade_time), and log, checkpoints and, last of
+    all, the table's cursors follow. A load that stops on the way leaves the
+    cursors as they were, so a rerun takes in the same rows again.
     """
     p = _paths(spark, data_dir)
-    target = target or p["bars"]
     started = utc_now()
-    if parsed is None:
-        parsed = L.parse_bars(L.read_landed_bars(spark, data_dir))
-    # the batch feeds the reject counts, the merge and the scope summary;
-    # it is parsed once and kept (lost blocks recompute from the landed files)
-    parsed = parsed.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        rejects = (parsed.filter(F.col("drop_reason").isNotNull())
-                   .groupBy("drop_reason").agg(F.count(F.lit(1)).alias("rows"))
-                   .withColumn("task_name", F.lit(task_name))
-                   .withColumn("recorded_at", ntz_lit(started)))
-        append_rows(rejects, p["load_rejects"])
-        valid = parsed.filter(F.col("drop_reason").isNull()).select(*L.BAR_COLUMNS)
-        upsert_by_key(spark, target, valid, list(L.BAR_KEY), _latest_first(), "month",
-                      sort_cols=["code", "period", "trade_time"])
-        scopes = valid.select("code", "period").distinct()
-        stored = spark.read.parquet(target)
-        summary = _bar_scope_summary(stored, scopes).persist()
-        log = log_rows(summary, task_name, "bars", started, utc_now())
-        append_log(log, p["load_log"])
-        upsert_checkpoints(spark, log, p["checkpoints"])
-    finally:
-        parsed.unpersist()
-    return summary
+    ensure_checkpoint_dir(spark)
+    seen = parsed.groupBy("drop_reason", "code", "period", "month").agg(F.count("*").alias("rows")).checkpoint()
+    append_rows(seen.filter("drop_reason IS NOT NULL").groupBy("drop_reason").agg(F.sum("rows").alias("rows"))
+                .select("drop_reason", "rows", F.lit(task_name).alias("task_name"), ntz_lit(started).alias("recorded_at")),
+                p["load_rejects"])
+    touched = seen.filter("drop_reason IS NULL")
+    months = [row[0] for row in touched.select("month").distinct().collect()]
+    if not months:
+        return
+    valid = parsed.filter(F.col("drop_reason").isNull()).select(*L.BAR_COLUMNS)
+    upsert_by_key(spark, target, valid, list(L.BAR_KEY), _latest_first(), "month",
+                  sort_cols=["code", "period", "trade_time"], months=months)
+    # Counted per scope before the join, so that one code's many rows never meet.
+    stored = open_table(spark, target).groupBy("code", "period").agg(
+        F.count("*").alias("row_count"), F.min("trade_date").alias("start_date"), F.max("trade_date").alias("end_date"))
+    scopes = stored.join(touched.select("code", "period").distinct(), ["code", "period"], "left_semi").checkpoint()
+    _log_load(spark, data_dir, scopes.withColumn("scope_key", scope_key_for_bars(F.col("code"), F.col("period"))),
+              task_name, target, started)
+    moved = scopes.select("code", "period", F.col("end_date").alias("cursor_date"))
+    if table_exists(spark, cursors_path(target)):
+        others = spark.read.parquet(cursors_path(target)).join(moved, ["code", "period"], "left_anti")
+        moved = moved.unionByName(others)
+    publish_table(spark, moved, cursors_path(target))
+
+
+def load_delivered_bars(spark: SparkSession, data_dir: str) -> None:
+    """Load the landed bar files that are new or changed since the last load."""
+    p = _paths(spark, data_dir)
+    landed = L.read_table(spark, data_dir, "landed_bars")  # lists its files once, here
+    files = L.landed_files(landed)
+    known = table_exists(spark, p["bar_files"])
+    if known:
+        files = files.join(spark.read.parquet(p["bar_files"]), ["path", "size", "changed_at"], "left_anti")
+    new = [row["path"] for row in files.select("path").limit(NAMED_FILES + 1).collect()]
+    if not new:
+        return
+    if known and len(new) <= NAMED_FILES:
+        landed = landed.filter(F.col("_metadata.file_path").isin(new))
+    merge_bars(spark, data_dir, L.parse_bars(L.deal_out(landed)), p["bars"])
+    append_rows(files, p["bar_files"])
 
 
 def stored_bars(spark: SparkSession, data_dir: str, period: str | None = None,
                 begin: dt.date | None = None, end: dt.date | None = None) -> DataFrame:
-    """The keyed bar table loaded from ``data_dir``, loading it first when it does not exist yet.
+    """The keyed bar table of everything delivered to ``data_dir``.
 
-    Read jobs scan this table rather than re-parsing the landed files: it is
-    partitioned by month and sorted by code, so a date range prunes whole
-    month folders and code filters skip row groups. Reads see what has been
-    loaded; new landed rows arrive through the load jobs.
+    It is partitioned by month and sorted by code, so a date range prunes
+    whole month folders and code filters skip row groups. Without any valid
+    bar the table is empty.
     """
+    load_delivered_bars(spark, data_dir)
     path = _paths(spark, data_dir)["bars"]
-    if not table_exists(spark, path):
-        run_bar_load(spark, data_dir)
-    df = spark.read.parquet(path).select(*L.BAR_COLUMNS)
+    if table_exists(spark, path):
+        df = spark.read.parquet(path).select(*L.BAR_COLUMNS)
+    else:
+        df = spark.createDataFrame([], L.curated_bars(L.read_table(spark, data_dir, "landed_bars")).schema)
     if period is not None:
         df = df.filter(F.col("period") == period)
     if begin is not None:
@@ -107,16 +131,20 @@ def stored_bars(spark: SparkSession, data_dir: str, period: str | None = None,
 
 def load_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load all landed bars and return the stored keyed bar table."""
-    run_bar_load(spark, data_dir)
-    return spark.read.parquet(_paths(spark, data_dir)["bars"]).select(*L.BAR_COLUMNS)
+    return stored_bars(spark, data_dir)
 
 
 def record_load_results(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load bars, then report the log row and checkpoint written per (code, period) scope."""
-    summary = run_bar_load(spark, data_dir, task_name="record_bars")
-    status = F.when(F.col("row_count") > 0, F.lit("success")).otherwise(F.lit("failed"))
-    return summary.select("scope_key", status.alias("status"), "row_count", "start_date", "end_date",
-                          F.coalesce("end_date", "start_date").alias("checkpoint_date"))
+    """Load bars, then read back the newest log row of every (code, period) scope."""
+    load_delivered_bars(spark, data_dir)
+    path = _paths(spark, data_dir)["load_log"]
+    columns = ["scope_key", "status", "row_count", "start_date", "end_date"]
+    if not table_exists(spark, path):
+        return spark.createDataFrame(
+            [], "scope_key string, status string, row_count bigint, start_date date, end_date date, checkpoint_date date")
+    log = spark.read.parquet(path).filter("task_name = 'bars' AND target_table = 'bars'")
+    return latest_per_key(log, ["scope_key"], [F.col("finished_at").desc()]).select(
+        *columns, F.coalesce("end_date", "start_date").alias("checkpoint_date"))
 
 
 # --- the other keyed tables ----------------------------------------------
@@ -134,7 +162,7 @@ def _load_keyed(spark: SparkSession, data_dir: str, name: str, df: DataFrame, ke
         summary = summary.select(F.concat(F.lit("code="), F.col("_scope")).alias("scope_key"),
                                  "row_count", "start_date", "end_date")
         append_log(log_rows(summary, f"load_{name}", name, started, utc_now()), p["load_log"])
-    return spark.read.parquet(p[name])
+    return spark.read.parquet(p[name]) if table_exists(spark, p[name]) else batch.limit(0)
 
 
 def load_adj_factors(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,7 +1,8 @@
 """Read jobs over the curated tables: bars, quotes, status, statements.
 
-Reads never trigger loads; no match gives an empty DataFrame. Requested
-code lists are caller input; without one every code is read.
+Bar reads see everything delivered: files that landed since the last load are
+loaded first. No match gives an empty DataFrame. Requested code lists and date
+bounds are caller input; without them every code and day is read.
 """
 
 from __future__ import annotations
@@ -13,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerline.functions.codes import clean_code, trim_ws
-from ledgerline.functions.dates import date_to_int
+from ledgerline.functions.dates import date_to_int, within
 from ledgerline.operators import bars as B
 from ledgerline.operators.universe import position_by
 from ledgerline.sources import envelopes as E
@@ -21,10 +22,6 @@ from ledgerline.sources import landed as L
 from ledgerline.plans.loads import stored_bars
 from ledgerline.plans.wide import _FACTORS_CTE
 
-BEGIN = dt.date(2023, 1, 1)
-END = dt.date(2024, 12, 31)
-
-
 def _d(v):
     return F.lit(v).cast("date")
 
@@ -70,10 +67,10 @@ def _keep_codes(df: DataFrame, spark: SparkSession, codes: Sequence[str] | None,
 
 
 def query_bars(spark: SparkSession, data_dir: str, codes: Sequence[str] | None = None, period: str = "1m",
-               begin: dt.date = BEGIN, end: dt.date = END, begin_time: str | None = "0930",
-               end_time: str | None = "1130") -> DataFrame:
+               begin: dt.date | None = None, end: dt.date | None = None, begin_time: str | None = None,
+               end_time: str | None = None) -> DataFrame:
     """Bars of a period for codes and dates; an ``HHmm`` range applies on every day, never wrapping midnight."""
-    b = stored_bars(spark, data_dir, period, begin, end).filter(F.col("trade_date").between(_d(begin), _d(end)))
+    b = stored_bars(spark, data_dir, period, begin, end).filter(within(F.col("trade_date"), begin, end))
     b = _keep_codes(b, spark, codes)
     if begin_time is not None or end_time is not None:
         hhmm = F.hour("trade_time") * 100 + F.minute("trade_time")
@@ -84,11 +81,11 @@ def query_bars(spark: SparkSession, data_dir: str, codes: Sequence[str] | None =
 
 
 def query_snapshots(spark: SparkSession, data_dir: str, codes: Sequence[str] | None = None,
-                    begin: dt.date = BEGIN, end: dt.date = END, begin_time: str | None = None,
+                    begin: dt.date | None = None, end: dt.date | None = None, begin_time: str | None = None,
                     end_time: str | None = None) -> DataFrame:
     """Five-level quotes for codes and exchange dates, optionally within an ``HHmmssSSS`` range each day."""
     q = E.flatten_ticks(L.read_table(spark, data_dir, "raw_responses"))
-    q = q.filter(F.to_date("quote_time").between(_d(begin), _d(end)))
+    q = q.filter(within(F.to_date("quote_time"), begin, end))
     q = _keep_codes(q, spark, codes)
     if begin_time is not None or end_time is not None:
         t = F.col("quote_time")
@@ -107,10 +104,7 @@ def query_status_history(spark: SparkSession, data_dir: str, codes: Sequence[str
     Without a list every code is requested in code order.
     """
     s = L.status(spark, data_dir)
-    if begin is not None:
-        s = s.filter(F.col("trade_date") >= _d(begin))
-    if end is not None:
-        s = s.filter(F.col("trade_date") <= _d(end))
+    s = s.filter(within(F.col("trade_date"), begin, end))
     if codes is None:
         req = position_by(s.select("market_code").distinct(), "market_code", "code_position")
     else:
@@ -125,9 +119,9 @@ def query_status_history(spark: SparkSession, data_dir: str, codes: Sequence[str
 
 
 def query_statements(spark: SparkSession, data_dir: str, codes: Sequence[str] | None = None,
-                     begin: dt.date = dt.date(2022, 1, 1), end: dt.date = END) -> DataFrame:
+                     begin: dt.date | None = None, end: dt.date | None = None) -> DataFrame:
     """Statement payloads by report date, every revision kept."""
-    st = L.statements(spark, data_dir).filter(F.col("report_date").between(_d(begin), _d(end)))
+    st = L.statements(spark, data_dir).filter(within(F.col("report_date"), begin, end))
     st = _keep_codes(st, spark, codes, "market_code")
     return st.select("market_code", "period", "statement_type", "report_type", "ann_date", "actual_ann_date",
                      "report_date", "payload_json")
@@ -156,7 +150,7 @@ def known_as_of(spark: SparkSession, data_dir: str, cutoff: dt.date = dt.date(20
     return st.unionByName(sc)
 
 
-def previous_close_fallback(spark: SparkSession, data_dir: str, begin: dt.date = BEGIN, end: dt.date = END,
+def previous_close_fallback(spark: SparkSession, data_dir: str, begin: dt.date | None = None, end: dt.date | None = None,
                             lookback_days: int = 31) -> DataFrame:
     """For codes without any status row: each bar day's previous close from daily bars, null limits.
 
@@ -165,10 +159,10 @@ def previous_close_fallback(spark: SparkSession, data_dir: str, begin: dt.date =
     """
     status_codes = L.read_table(spark, data_dir, "status_daily").select(
         clean_code(F.col("market_code")).alias("code")).distinct()
-    bars = stored_bars(spark, data_dir, "1d").filter(
-        F.col("trade_date").between(F.date_sub(_d(begin), lookback_days), _d(end)))
+    earliest = begin - dt.timedelta(days=lookback_days) if begin else None
+    bars = stored_bars(spark, data_dir, "1d", earliest, end).filter(within(F.col("trade_date"), earliest, end))
     bars = bars.join(status_codes, on="code", how="left_anti").select("code", "trade_date", "close")
-    out = B.with_previous_close(bars, out="preclose").filter(F.col("trade_date").between(_d(begin), _d(end)))
+    out = B.with_previous_close(bars, out="preclose").filter(within(F.col("trade_date"), begin, end))
     return out.select(F.col("code").alias("market_code"), "trade_date", "preclose",
                       F.lit(None).cast("double").alias("high_limited"), F.lit(None).cast("double").alias("low_limited"))
 
@@ -243,8 +237,7 @@ FROM bars GROUP BY ALL
 
 QUERY_BARS_SQL = L.CURATED_BARS_SQL + r"""
 SELECT code, trade_time, open, high, low, close, volume, amount FROM bars
-WHERE period = '1m' AND trade_date BETWEEN DATE '2023-01-01' AND DATE '2024-12-31'
-  AND hour(trade_time) * 100 + minute(trade_time) BETWEEN 930 AND 1130
+WHERE period = '1m'
 """
 
 FILL_MISSING_BARS_SQL = L.CURATED_BARS_SQL + r"""
@@ -267,20 +260,16 @@ PREVIOUS_CLOSE_FALLBACK_SQL = L.CURATED_BARS_SQL + r"""
   EXCEPT SELECT DISTINCT upper(regexp_replace(market_code, '\s+', '', 'g')) FROM status_daily
 ), d AS (
   SELECT b.code, b.trade_date, b.close FROM bars b JOIN nostatus n USING (code)
-  WHERE b.period = '1d' AND b.trade_date BETWEEN DATE '2023-01-01' - INTERVAL 31 DAY AND DATE '2024-12-31'
+  WHERE b.period = '1d'
 ), l AS (SELECT code, trade_date, lag(close) OVER (PARTITION BY code ORDER BY trade_date) AS preclose FROM d)
 SELECT code AS market_code, trade_date, preclose, CAST(NULL AS DOUBLE) AS high_limited,
        CAST(NULL AS DOUBLE) AS low_limited
-FROM l WHERE trade_date BETWEEN DATE '2023-01-01' AND DATE '2024-12-31'
+FROM l
 """
 
 
-STATUS_CLIP_BEGIN = dt.date(2024, 1, 1)
-STATUS_CLIP_END = dt.date(2024, 6, 30)
-
-
-def drop_invalid_status_rows(spark: SparkSession, data_dir: str, begin: dt.date = STATUS_CLIP_BEGIN,
-                             end: dt.date = STATUS_CLIP_END) -> DataFrame:
+def drop_invalid_status_rows(spark: SparkSession, data_dir: str, begin: dt.date | None = None,
+                             end: dt.date | None = None) -> DataFrame:
     """Landed status rows with a code and a trade date inside ``[begin, end]``."""
     from ledgerline.operators.combine import drop_invalid_rows
 
@@ -322,7 +311,6 @@ def corporate_event_fragments(spark: SparkSession, data_dir: str) -> DataFrame:
 DROP_INVALID_STATUS_ROWS_SQL = r"""
 SELECT * FROM status_daily
 WHERE trade_date IS NOT NULL AND coalesce(regexp_replace(market_code, '^\s+|\s+$', '', 'g') <> '', false)
-  AND trade_date BETWEEN DATE '2024-01-01' AND DATE '2024-06-30'
 """
 
 

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.functions.codes import canonical_cn_code, clean_code
+from ledgerline.functions.dates import within
 from ledgerline.operators import universe as UO
 from ledgerline.operators.dedupe import any_row_per_key, latest_per_key
 from ledgerline.operators.universe import stock_codes  # re-exported for other jobs
@@ -19,9 +20,6 @@ from ledgerline.sources import landed as L
 from ledgerline.plans.loads import stored_bars
 from ledgerline.sources.envelopes import sector_symbols
 
-HIST_BEGIN = dt.date(2023, 1, 1)
-HIST_END = dt.date(2024, 12, 31)
-
 __all__ = ["stock_codes"]
 
 
@@ -47,13 +45,13 @@ def current_securities(spark: SparkSession, data_dir: str, security_type: str =
 
 
 def historical_universe(spark: SparkSession, data_dir: str, types: Sequence[str] = ("1",),
-                        begin: dt.date = HIST_BEGIN, end: dt.date = HIST_END) -> DataFrame:
+                        begin: dt.date | None = None, end: dt.date | None = None) -> DataFrame:
     """Distinct codes listed on any day in [begin, end], with first and last day seen.
 
     An empty result raises; it never falls back to the current list.
     """
     h = L.listing_history(spark, data_dir).filter(
-        F.col("security_type").isin(list(types)) & F.col("trade_date").between(_d(begin), _d(end)))
+        F.col("security_type").isin(list(types)) & within(F.col("trade_date"), begin, end))
     if h.isEmpty():
         raise EmptyUniverseError(f"no listed codes of types {list(types)} in [{begin}, {end}]")
     return h.groupBy("code").agg(F.min("trade_date").alias("first_seen"), F.max("trade_date").alias("last_seen"))
@@ -92,11 +90,11 @@ def _covered_with_alias(expected: DataFrame, present: DataFrame, aliases: DataFr
     return e
 
 
-def missing_historical_codes(spark: SparkSession, data_dir: str, begin: dt.date = HIST_BEGIN,
-                             end: dt.date = HIST_END) -> DataFrame:
+def missing_historical_codes(spark: SparkSession, data_dir: str, begin: dt.date | None = None,
+                             end: dt.date | None = None) -> DataFrame:
     """Stocks listed in [begin, end] with no daily bars at any date, also not under their new code."""
     h = L.listing_history(spark, data_dir)
-    cand = (h.filter((F.col("security_type") == "1") & F.col("trade_date").between(_d(begin), _d(end)))
+    cand = (h.filter((F.col("security_type") == "1") & within(F.col("trade_date"), begin, end))
             .select("code").distinct())
     aliases = UO.one_hop_aliases(L.read_table(spark, data_dir, "code_aliases"), bare_suffix_from_old=True)
     e = _covered_with_alias(cand, stored_bars(spark, data_dir, "1d").select("code"), aliases)
@@ -151,11 +149,11 @@ def merge_universes(spark: SparkSession, data_dir: str) -> DataFrame:
     return u.groupBy("code").agg(F.sort_array(F.collect_set("src")).alias("sources"))
 
 
-def compare_universes(spark: SparkSession, data_dir: str, begin: dt.date = HIST_BEGIN,
-                      end: dt.date = HIST_END) -> DataFrame:
+def compare_universes(spark: SparkSession, data_dir: str, begin: dt.date | None = None,
+                      end: dt.date | None = None) -> DataFrame:
     """Per expected stock: 'covered', 'missing' or 'missing_not_current'."""
     h = L.listing_history(spark, data_dir)
-    expected = (h.filter((F.col("security_type") == "1") & F.col("trade_date").between(_d(begin), _d(end)))
+    expected = (h.filter((F.col("security_type") == "1") & within(F.col("trade_date"), begin, end))
                 .select("code").distinct())
     current = UO.latest_day_codes(h).withColumn("_cur", F.lit(True))
     existing = stored_bars(spark, data_dir, "1d").select("code").distinct().withColumn("_has", F.lit(True))
@@ -237,10 +235,10 @@ def trading_calendar_days(spark: SparkSession, data_dir: str, begin: dt.date = d
     return UO.position_by(d, "cal_date")
 
 
-def coverage_flags(spark: SparkSession, data_dir: str, begin: dt.date, end: dt.date) -> DataFrame:
+def coverage_flags(spark: SparkSession, data_dir: str, begin: dt.date | None, end: dt.date | None) -> DataFrame:
     """Per loaded table and expected stock: covered, alias-satisfied and current flags."""
     h = L.listing_history(spark, data_dir)
-    expected = (h.filter((F.col("security_type") == "1") & F.col("trade_date").between(_d(begin), _d(end)))
+    expected = (h.filter((F.col("security_type") == "1") & within(F.col("trade_date"), begin, end))
                 .select("code").distinct())
     current = UO.latest_day_codes(h).withColumn("current", F.lit(True))
     aliases = UO.one_hop_aliases(L.read_table(spark, data_dir, "code_aliases"), bare_suffix_from_old=True)
@@ -261,8 +259,8 @@ def coverage_flags(spark: SparkSession, data_dir: str, begin: dt.date, end: dt.d
     return out.join(current, on="code", how="left").withColumn("current", F.coalesce("current", F.lit(False)))
 
 
-def coverage_audit(spark: SparkSession, data_dir: str, begin: dt.date = HIST_BEGIN,
-                   end: dt.date = HIST_END) -> DataFrame:
+def coverage_audit(spark: SparkSession, data_dir: str, begin: dt.date | None = None,
+                   end: dt.date | None = None) -> DataFrame:
     """Per loaded table: expected, covered, alias-satisfied, missing and missing-not-current stock counts."""
     f = coverage_flags(spark, data_dir, begin, end)
     missing = ~F.col("covered") & ~F.col("alias_satisfied")
@@ -275,8 +273,8 @@ def coverage_audit(spark: SparkSession, data_dir: str, begin: dt.date = HIST_BEG
     )
 
 
-def backfill_missing_stocks(spark: SparkSession, data_dir: str, begin: dt.date = HIST_BEGIN,
-                            end: dt.date = HIST_END) -> DataFrame:
+def backfill_missing_stocks(spark: SparkSession, data_dir: str, begin: dt.date | None = None,
+                            end: dt.date | None = None) -> DataFrame:
     """Audit, satisfy through aliases and inferred successors, copy predecessor statements, re-audit.
 
     Company aliases combine inferred successors (preferred) with curated
@@ -317,7 +315,7 @@ WITH h AS (SELECT DISTINCT trade_date, security_type, upper(regexp_replace(code,
 
 HISTORICAL_UNIVERSE_SQL = _HISTORY_CTE + r"""
 SELECT code, min(trade_date) AS first_seen, max(trade_date) AS last_seen FROM h
-WHERE security_type = '1' AND trade_date BETWEEN DATE '2023-01-01' AND DATE '2024-12-31' GROUP BY code
+WHERE security_type = '1' GROUP BY code
 """
 
 CANONICALIZE_CODES_SQL = _HISTORY_CTE + r"""
@@ -332,8 +330,7 @@ FROM c LEFT JOIN a ON a.old_code = c.code GROUP BY 1
 """
 
 COMPARE_UNIVERSES_SQL = _HISTORY_CTE + r"""
-, e AS (SELECT DISTINCT code FROM h WHERE security_type = '1'
-        AND trade_date BETWEEN DATE '2023-01-01' AND DATE '2024-12-31')
+, e AS (SELECT DISTINCT code FROM h WHERE security_type = '1')
 , cur AS (SELECT DISTINCT code FROM h WHERE security_type = '1' AND trade_date = (SELECT max(trade_date) FROM h))
 """ + L.CURATED_BARS_SQL.replace("WITH parsed AS", ", parsed AS", 1) + r"""
 , ex AS (SELECT DISTINCT code FROM bars WHERE period = '1d')
@@ -412,8 +409,7 @@ FROM o
 """
 
 COVERAGE_AUDIT_SQL = _HISTORY_CTE + r"""
-, e AS (SELECT DISTINCT code FROM h WHERE security_type = '1'
-        AND trade_date BETWEEN DATE '2023-01-01' AND DATE '2024-12-31')
+, e AS (SELECT DISTINCT code FROM h WHERE security_type = '1')
 , cur AS (SELECT DISTINCT code FROM h WHERE security_type = '1' AND trade_date = (SELECT max(trade_date) FROM h))
 , a0 AS (SELECT upper(regexp_replace(old_code, '\s+', '', 'g')) AS o, upper(regexp_replace(new_code, '\s+', '', 'g')) AS n
          FROM code_aliases)

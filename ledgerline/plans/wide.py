@@ -1,9 +1,9 @@
 """Point-in-time daily tables: bars joined to status, factors and share capital.
 
-The base is the daily bar table. Status is an ordinary left join on its key
-(one row per code and day, so the base row count is kept). Factors and
-share capital are as-of joins: the row in force on each day, never a later
-one, so adding future rows never changes a past day.
+The base is the daily bar table, whose row count is kept. Status is attached
+by code and day. Of factors and share capital each day gets the row in force,
+never a later one, so adding future rows never changes a past day. All three
+are attached in one pass over the bars.
 """
 
 from __future__ import annotations
@@ -12,13 +12,12 @@ import hashlib
 import json
 from collections.abc import Sequence
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.operators.asof import asof_join
+from ledgerline.operators.asof import Changes, asof_join_all
 from ledgerline.operators.bars import with_asof_factor, with_previous_close
-from ledgerline.operators.keyed import path_exists, publish_table, table_exists, write_partitioned
+from ledgerline.operators.keyed import publish_table, replace_months, table_exists
 from ledgerline.functions.dates import month_key
 from ledgerline.session import warehouse_for
 from ledgerline.sources import landed as L
@@ -39,16 +38,18 @@ def daily_close_with_adjustment(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def wide_table(daily: DataFrame, status: DataFrame, factors: DataFrame, shares: DataFrame) -> DataFrame:
-    """The daily point-in-time wide table as a lazy DataFrame."""
+    """The daily point-in-time wide table as a lazy DataFrame: one read and one shuffle of the bars."""
     base = daily.select("code", "trade_date", "open", "high", "low", "close", "volume")
-    st = status.select(F.col("market_code").alias("code"), "trade_date", "preclose", "high_limited",
-                       "low_limited", "is_st", "is_suspended")
-    out = base.join(st, on=["code", "trade_date"], how="left")
-    out = with_asof_factor(out, factors)
-    sc = shares.select(F.col("market_code").alias("code"), "change_date", "ann_date", "tot_share", "float_share")
-    out = asof_join(out, sc, by=["code"], left_time="trade_date", right_time="change_date",
-                    payload=["tot_share", "float_share"], tie_order=[F.col("ann_date").desc_nulls_last()])
-    out = out.withColumn("adj_close", F.col("close") * F.col("factor_value"))
+    flags = ["preclose", "high_limited", "low_limited", "is_st", "is_suspended"]
+    out = asof_join_all(base, [
+        Changes(status.withColumnRenamed("market_code", "code"), "trade_date", flags, same_time_only=True),
+        Changes(factors, "trade_date", ["factor_value"], matched_col="_has_factor"),
+        Changes(shares.withColumnRenamed("market_code", "code"), "change_date", ["tot_share", "float_share"],
+                [F.col("ann_date").desc_nulls_last()]),
+    ], by=["code"], left_time="trade_date")
+    # before a code's first factor row the factor is 1; a null in the newest row stays null
+    factor = F.when(F.col("_has_factor"), F.col("factor_value")).otherwise(F.lit(1.0))
+    out = out.withColumn("factor_value", factor).withColumn("adj_close", F.col("close") * F.col("factor_value"))
     return out.select(*WIDE_COLUMNS)
 
 
@@ -141,38 +142,26 @@ def wide_table_for_months(daily: DataFrame, status: DataFrame, factors: DataFram
 
 
 def build_wide_table_by_month(spark: SparkSession, data_dir: str, months: Sequence[int] | None = None) -> DataFrame:
-    """Build the daily wide table for given months (default: all months of the bars).
+    """Build the daily wide table for given months.
 
-    Only the built months are replaced (dynamic partition overwrite); a built
-    month that has become empty is removed by a staged rewrite of the table.
-    The months built are recorded beside the table.
+    Only the built months are replaced, in one swap; a built month without
+    rows is removed. Without a list, every month of the bars is built, and
+    months that have left the bars go too, so the table equals the one built
+    in one go. The months built are recorded beside the table.
     """
     daily, status, factors, shares = _inputs(spark, data_dir)
+    target = f"{warehouse_for(spark, data_dir)}/wide_by_month"
+    replaced = {int(m) for m in months or ()}
     if months is None:
         months = [r[0] for r in daily.select(month_key(F.col("trade_date")).alias("m")).distinct().collect()]
-    wh = warehouse_for(spark, data_dir)
-    target = f"{wh}/wide_by_month"
-    if months:
-        built = wide_table_for_months(daily, status, factors, shares, months)
-        # the built months are listed and then written: keep them between the two
-        # (lost blocks recompute from the stored and landed inputs)
-        built = built.withColumn("month", month_key(F.col("trade_date"))).persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            present = {r[0] for r in built.select("month").distinct().collect()}
-            emptied = [m for m in months if m not in present]
-            if emptied and table_exists(spark, target):
-                keep = spark.read.parquet(target).filter(~F.col("month").isin([int(m) for m in months]))
-                publish_table(spark, keep.unionByName(built.select(*keep.columns)), target, "month",
-                              sort_cols=["code", "trade_date"])
-            else:
-                write_partitioned(built, target, "month", ["code", "trade_date"], mode="overwrite")
-        finally:
-            built.unpersist()
-        _record_state(spark, target + "._months", {"months": ",".join(str(m) for m in sorted(months)),
-                                                   "recorded_at": _now_text(spark)})
-    if not path_exists(spark, target):
-        return wide_table_for_months(daily, status, factors, shares, [190001]).select(*BY_MONTH_COLUMNS).limit(0)
-    return spark.read.parquet(target).select(*BY_MONTH_COLUMNS)
+        stored = spark.read.parquet(target).select("month").distinct().collect() if table_exists(spark, target) else []
+        replaced = {*months, *(r[0] for r in stored)}
+    months = sorted({int(m) for m in months})
+    built = wide_table_for_months(daily, status, factors, shares, months or [190001]).withColumn(
+        "month", month_key(F.col("trade_date")))
+    replace_months(spark, target, built, "month", replaced, sort_cols=["code", "trade_date"])
+    _record_state(spark, target + "._months", {"months": ",".join(map(str, months)), "recorded_at": _now_text(spark)})
+    return spark.read.schema(built.schema).parquet(target).select(*BY_MONTH_COLUMNS)
 
 
 # Reference SQL (DuckDB) over the landed tables; tests compare the jobs with it.

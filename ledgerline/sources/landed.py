@@ -28,21 +28,25 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
-def spread_narrow_scan(spark: SparkSession, df: DataFrame) -> DataFrame:
-    """Spread a scan that yields fewer splits than the cluster has task slots.
-
-    A landed dump of few large row groups is read by few tasks, and the
-    parse that follows is CPU work; a round-robin spread puts every core on
-    it. A scan that already splits widely (many files, as on a cluster) is
-    returned unchanged, so there is no extra shuffle at scale.
-    """
-    slots = spark.sparkContext.defaultParallelism
-    return df.repartition(slots) if df.rdd.getNumPartitions() < slots else df
+# Landed files of few large row groups are read by few tasks. This setting deals
+# their rows out to so many partitions before parsing; unset, nothing is moved.
+LANDED_PARTITIONS_CONF = "spark.ledgerline.landed.partitions"
 
 
 def read_landed_bars(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The landed bar table, spread over all task slots when its scan is narrow."""
-    return spread_narrow_scan(spark, read_table(spark, data_dir, "landed_bars"))
+    """The landed bar table, dealt out anew where the session asks for it."""
+    return deal_out(read_table(spark, data_dir, "landed_bars"))
+
+
+def deal_out(landed: DataFrame) -> DataFrame:
+    partitions = landed.sparkSession.conf.get(LANDED_PARTITIONS_CONF, None)
+    return landed.repartition(int(partitions)) if partitions else landed
+
+
+def landed_files(landed: DataFrame) -> DataFrame:
+    """The files behind a table, as ``path, size, changed_at``; reads no column of theirs."""
+    return landed.select(F.col("_metadata.file_path").alias("path"), F.col("_metadata.file_size").alias("size"),
+                         F.col("_metadata.file_modification_time").alias("changed_at")).distinct()
 
 
 # --- bars ------------------------------------------------------------------

@@ -1,11 +1,14 @@
-"""Keyed upserts, staged publishes and the lock that refuses loads during a rewrite."""
+"""Keyed upserts and publishes: latest row wins, and no stop or dead writer loses stored rows."""
 
 from __future__ import annotations
 
+import time
+
 import pytest
 from pyspark.sql import functions as F
 
-from ledgerline.operators.keyed import TableBusyError, publish_table, upsert_by_key, _touch, _delete_own, LOCK_SUFFIX
+from ledgerline.operators import keyed
+from ledgerline.operators.keyed import LOCK_SUFFIX, TableBusyError, lease, open_table, publish_table, upsert_by_key
 
 SCHEMA = "k string, month int, v double, seq bigint"
 
@@ -16,7 +19,7 @@ def _upsert(spark, path, rows):
 
 
 def _read(spark, path):
-    return sorted((r["k"], r["month"], r["v"], r["seq"]) for r in spark.read.parquet(path).collect())
+    return sorted((r["k"], r["month"], r["v"], r["seq"]) for r in open_table(spark, path).collect())
 
 
 def test_latest_wins_and_reload_changes_nothing(spark, scratch_dir):
@@ -27,6 +30,7 @@ def test_latest_wins_and_reload_changes_nothing(spark, scratch_dir):
     assert first == [("a", 202401, None, 3), ("b", 202402, 2.0, 2)]
     _upsert(spark, path, rows)
     assert _read(spark, path) == first
+    assert _upsert(spark, path, []) == []
 
 
 def test_split_batches_equal_one_batch(spark, scratch_dir):
@@ -55,12 +59,36 @@ def test_failed_publish_keeps_old_table(spark, scratch_dir):
     assert _read(spark, path) == [("z", 202405, 7.0, 9)]
 
 
-def test_loads_refused_while_rewriting(spark, scratch_dir):
+@pytest.mark.parametrize("stop_at", range(1, 6))
+def test_a_stop_at_any_rename_loses_no_row(spark, scratch_dir, monkeypatch, stop_at):
+    path = f"{scratch_dir}/t"
+    _upsert(spark, path, [("a", 202401, 1.0, 1), ("b", 202402, 2.0, 2)])
+    rename, calls = keyed._rename, []
+
+    def stopping(*args):
+        calls.append(args)
+        if len(calls) == stop_at:
+            raise KeyboardInterrupt  # as when the process is ended
+        rename(*args)
+
+    monkeypatch.setattr(keyed, "_rename", stopping)
+    with pytest.raises(KeyboardInterrupt):
+        _upsert(spark, path, [("c", 202401, 3.0, 3), ("d", 202402, 4.0, 4)])
+    monkeypatch.setattr(keyed, "_rename", rename)
+    stored = {("a", 202401, 1.0, 1), ("b", 202402, 2.0, 2)}
+    added = {("c", 202401, 3.0, 3), ("d", 202402, 4.0, 4)}
+    assert set(_read(spark, path)) in (stored, stored | added)
+    _upsert(spark, path, [("c", 202401, 3.0, 3), ("d", 202402, 4.0, 4)])
+    assert set(_read(spark, path)) == stored | added
+
+
+def test_loads_are_refused_only_while_the_writer_lives(spark, scratch_dir, monkeypatch):
     path = f"{scratch_dir}/t"
     _upsert(spark, path, [("a", 202401, 1.0, 1)])
-    _touch(spark, path + LOCK_SUFFIX)
-    try:
-        with pytest.raises(TableBusyError):
-            _upsert(spark, path, [("b", 202401, 1.0, 2)])
-    finally:
-        _delete_own(spark, path + LOCK_SUFFIX)
+    with lease(spark, path), pytest.raises(TableBusyError):
+        _upsert(spark, path, [("b", 202401, 1.0, 2)])
+    keyed._write_text(spark, path + LOCK_SUFFIX, "a writer that died")
+    monkeypatch.setattr(keyed, "LEASE_SECONDS", 0.5)
+    time.sleep(1)
+    _upsert(spark, path, [("b", 202401, 1.0, 2)])
+    assert len(_read(spark, path)) == 2

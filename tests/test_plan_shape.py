@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import tempfile
+
 import pytest
 
 from ledgerline.plans import incremental, reads, universes, wide
@@ -42,12 +44,25 @@ def test_dedupe_is_group_limited(spark, sf001):
     assert "WindowGroupLimit" in _plan(L.bars(spark, sf001))
 
 
-def test_narrow_scan_is_spread_and_wide_scan_left_alone(spark, sf001):
-    slots = spark.sparkContext.defaultParallelism
-    narrow = L.read_table(spark, sf001, "landed_bars").coalesce(1)
-    assert L.spread_narrow_scan(spark, narrow).rdd.getNumPartitions() == slots
-    wide_scan = spark.range(0, 1000, numPartitions=slots + 3)
-    assert L.spread_narrow_scan(spark, wide_scan) is wide_scan
+def test_landed_rows_are_dealt_out_only_where_asked(spark, sf001):
+    assert "Exchange" not in _plan(L.read_landed_bars(spark, sf001))
+    spark.conf.set(L.LANDED_PARTITIONS_CONF, "5")
+    try:
+        assert L.read_landed_bars(spark, sf001).rdd.getNumPartitions() == 5
+    finally:
+        spark.conf.unset(L.LANDED_PARTITIONS_CONF)
+
+
+def test_wide_table_reads_and_shuffles_the_bars_once(spark, sf001):
+    bars = spark.createDataFrame(L.bars(spark, sf001, "1d").limit(50).collect(), L.bars(spark, sf001).schema)
+    bars.write.parquet(path := f"{tempfile.mkdtemp(prefix='run-')}/bars")
+    _, status, factors, shares = wide._inputs(spark, sf001)
+    plan = _formatted(wide.wide_table(spark.read.parquet(path), status, factors, shares))
+    assert plan.count(path) == 1
+    # one exchange by code for all rows, and one each to reduce status, factors and shares to their keys
+    # (status twice: once as read, once for the table)
+    tree = plan[:plan.index("(1)\n")] if "(1)\n" in plan else plan
+    assert "Join" not in tree and tree.count("Exchange") <= 8
 
 
 def test_bar_read_is_a_pruned_scan_without_shuffle(spark, sf001):
