@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerline.functions.codes import trim_ws
+from ledgerline.functions.dates import yyyymmdd_to_date
 from ledgerline.operators.dedupe import any_row_per_key, latest_per_key
 
 
@@ -16,11 +17,13 @@ def drop_invalid_rows(df: DataFrame, required: Sequence[str], date_col: str, beg
                       end: dt.date | None = None) -> DataFrame:
     """Drop rows with a blank identifier or no usable date, then keep dates in ``[begin, end]``.
 
-    ``date_col`` may be a date or text; text that does not read as a date
-    counts as unusable.
+    ``date_col`` may be a date, or text or a number written ``yyyy-MM-dd`` or
+    ``yyyyMMdd``; what does not read as a date counts as unusable.
     """
     dtype = dict(df.dtypes)[date_col]
-    day = F.col(date_col) if dtype == "date" else trim_ws(F.col(date_col).cast("string")).try_cast("date")
+    sent = trim_ws(F.col(date_col).cast("string"))
+    digits = F.when(sent.rlike("^[0-9]{8}$"), yyyymmdd_to_date(sent)).otherwise(sent.try_cast("date"))
+    day = F.col(date_col) if dtype == "date" else digits
     ok = day.isNotNull()
     for c in required:
         ok = ok & F.coalesce(trim_ws(F.col(c).cast("string")) != "", F.lit(False))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -9,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
 from ledgerline.functions.codes import trim_ws
+from ledgerline.functions.text import snake_case
 
 
 def conform_record(record: Column, aliases: Mapping[str, Sequence[str]], present: Column,
@@ -16,19 +18,26 @@ def conform_record(record: Column, aliases: Mapping[str, Sequence[str]], present
     """Canonical columns from a ``map<string,string>`` record.
 
     ``aliases`` maps each canonical name to vendor names in preference
-    order. By default the first alias **present** in the record's field list
-    wins (even if blank); with ``first_non_blank`` the first non-blank value
-    wins. Absent columns are null.
+    order. Names are compared in snake case, so ``Symbol``, ``SYMBOL`` and
+    ``symbol`` are one. By default the first alias **present** in the record's
+    field list wins (even if blank); with ``first_non_blank`` the first
+    non-blank value wins. Absent columns are null.
     """
+    fields = F.transform(present, snake_case)
+
+    def value(name: str) -> Column:
+        same = F.filter(F.map_entries(record), lambda e: snake_case(e["key"]) == snake_case_name(name))
+        return F.get(same, F.lit(0))["value"]
+
     out = []
     for canonical, names in aliases.items():
         if first_non_blank:
-            vals = [F.when(trim_ws(record.getItem(n)) != "", record.getItem(n)) for n in names]
+            vals = [F.when(trim_ws(value(n)) != "", value(n)) for n in names]
             out.append(F.coalesce(*vals).alias(canonical))
         else:
             expr = F.lit(None).cast("string")
             for n in reversed(names):
-                expr = F.when(F.array_contains(present, n), record.getItem(n)).otherwise(expr)
+                expr = F.when(F.array_contains(fields, snake_case_name(n)), value(n)).otherwise(expr)
             out.append(expr.alias(canonical))
     return out
 
@@ -116,3 +125,11 @@ def cast_with_defaults(df: DataFrame, schema: Sequence[tuple[str, str, bool]]) -
         else:
             cols.append(default_cast(F.lit(None).cast("string"), "string", dtype, False).alias(name))
     return df.select(*cols)
+
+
+def snake_case_name(name: str) -> str:
+    """Python twin of ``snake_case`` for column names known on the driver."""
+    s = re.sub(r"([a-z0-9])([A-Z])", r"\1_\2", name)
+    s = re.sub(r"([A-Z]+)([A-Z][a-z])", r"\1_\2", s).lower()
+    s = re.sub(r"[^0-9a-z]+", "_", s).strip("_")
+    return "f_" + s if s[:1].isdigit() else s

@@ -36,11 +36,11 @@ def _latest_first():
 def _paths(spark: SparkSession, data_dir: str) -> dict:
     wh = warehouse_for(spark, data_dir)
     names = ("bars", "bar_files", "adj_factors", "status", "statements", "share_capital", "master", "listing_history",
-             "load_log", "checkpoints", "load_rejects", "us_spot")
+             "load_log", "checkpoints", "load_rejects", "us_spot", "us_prices")
     return {n: f"{wh}/{n}" for n in names}
 
 
-def _log_load(spark: SparkSession, data_dir: str, summary: DataFrame, task_name: str, target: str,
+def log_load(spark: SparkSession, data_dir: str, summary: DataFrame, task_name: str, target: str,
               started: dt.datetime) -> None:
     """Append a log row per scope, then move the scopes' checkpoints."""
     p = _paths(spark, data_dir)
@@ -80,7 +80,7 @@ def merge_bars(spark: SparkSession, data_dir: str, parsed: DataFrame, target: st
     stored = open_table(spark, target).groupBy("code", "period").agg(
         F.count("*").alias("row_count"), F.min("trade_date").alias("start_date"), F.max("trade_date").alias("end_date"))
     scopes = stored.join(touched.select("code", "period").distinct(), ["code", "period"], "left_semi").checkpoint()
-    _log_load(spark, data_dir, scopes.withColumn("scope_key", scope_key_for_bars(F.col("code"), F.col("period"))),
+    log_load(spark, data_dir, scopes.withColumn("scope_key", scope_key_for_bars(F.col("code"), F.col("period"))),
               task_name, target, started)
     moved = scopes.select("code", "period", F.col("end_date").alias("cursor_date"))
     if table_exists(spark, cursors_path(target)):
@@ -147,9 +147,22 @@ def record_load_results(spark: SparkSession, data_dir: str) -> DataFrame:
         *columns, F.coalesce("end_date", "start_date").alias("checkpoint_date"))
 
 
+# Keys, and the order in which rows of one key win: a code's own rows before copied ones.
+
+def _statement_rules() -> tuple[list, list, str]:
+    key = ["market_code", "period", "statement_type", "report_type", "ann_date", date_or_sentinel(F.col("actual_ann_date"))]
+    return key, [F.col("source_code").isNotNull(), F.col("ingest_seq").desc_nulls_last()], "period"
+
+
+def _capital_rules() -> tuple[list, list, str]:
+    values = ("ex_change_date", "tot_share", "float_share", "change_reason", "ann_date")
+    key = ["market_code", "change_date", date_or_sentinel(F.col("ann_date"))]
+    return key, [F.col("source_code").isNotNull(), *(F.col(c).asc_nulls_last() for c in values)], "change_date"
+
+
 # --- the other keyed tables ----------------------------------------------
 
-def _load_keyed(spark: SparkSession, data_dir: str, name: str, df: DataFrame, key, order, month_from: str,
+def load_keyed(spark: SparkSession, data_dir: str, name: str, df: DataFrame, key, order, month_from: str,
                 sort_cols, log_scope: str | None = None) -> DataFrame:
     p = _paths(spark, data_dir)
     started = utc_now()
@@ -168,7 +181,7 @@ def _load_keyed(spark: SparkSession, data_dir: str, name: str, df: DataFrame, ke
 def load_adj_factors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keyed factor change log: one row per (code, trade_date), latest arrival winning."""
     df = L.adj_factors(spark, data_dir)
-    out = _load_keyed(spark, data_dir, "adj_factors", df, ["code", "trade_date"],
+    out = load_keyed(spark, data_dir, "adj_factors", df, ["code", "trade_date"],
                       [F.col("ingest_seq").desc_nulls_last()], "trade_date", ["code", "trade_date"], "code")
     return out.select("code", "trade_date", "month", "factor_value", "ingest_seq")
 
@@ -177,31 +190,29 @@ def load_status_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keyed daily status table: one row per (trade_date, market_code), flags as booleans."""
     df = L.status(spark, data_dir)
     others = [c for c in df.columns if c not in ("trade_date", "market_code")]
-    out = _load_keyed(spark, data_dir, "status", df, ["trade_date", "market_code"],
+    out = load_keyed(spark, data_dir, "status", df, ["trade_date", "market_code"],
                       [F.col(c).asc_nulls_last() for c in others], "trade_date", ["market_code", "trade_date"])
     return out.select("trade_date", "market_code", "preclose", "high_limited", "low_limited",
                       "price_high_lmt_rate", "price_low_lmt_rate", "is_st", "is_suspended")
 
 
 def load_statements(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keyed statements keeping every restatement; latest arrival wins per statement key."""
-    df = L.statements(spark, data_dir)
-    key = ["market_code", "period", "statement_type", "report_type", "ann_date",
-           date_or_sentinel(F.col("actual_ann_date"))]
-    out = _load_keyed(spark, data_dir, "statements", df, key, [F.col("ingest_seq").desc_nulls_last()],
-                      "period", ["market_code", "period"], "market_code")
-    return out.select("market_code", "period", "statement_type", "report_type", "ann_date", "actual_ann_date",
+    """Keyed statements keeping every restatement; latest arrival wins per statement key.
+
+    Rows that a backfill copied from a successor stay in the table, marked
+    with the code they came from, and are left out here.
+    """
+    df = L.statements(spark, data_dir).withColumn("source_code", F.lit(None).cast("string"))
+    out = load_keyed(spark, data_dir, "statements", df, *_statement_rules(), ["market_code", "period"], "market_code")
+    return out.filter("source_code IS NULL").select("market_code", "period", "statement_type", "report_type", "ann_date", "actual_ann_date",
                       "report_date", "month", "payload_json", "ingest_seq")
 
 
 def load_share_capital(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keyed share-capital change log by (code, change_date, ann_date or its sentinel)."""
-    df = L.share_capital(spark, data_dir)
-    key = ["market_code", "change_date", date_or_sentinel(F.col("ann_date"))]
-    others = ["ex_change_date", "tot_share", "float_share", "change_reason", "ann_date"]
-    out = _load_keyed(spark, data_dir, "share_capital", df, key, [F.col(c).asc_nulls_last() for c in others],
-                      "change_date", ["market_code", "change_date"])
-    return out.select("market_code", "change_date", "ann_date", "ex_change_date", "tot_share", "float_share",
+    """Keyed share-capital change log by (code, change_date, ann_date or its sentinel), without backfilled copies."""
+    df = L.share_capital(spark, data_dir).withColumn("source_code", F.lit(None).cast("string"))
+    out = load_keyed(spark, data_dir, "share_capital", df, *_capital_rules(), ["market_code", "change_date"])
+    return out.filter("source_code IS NULL").select("market_code", "change_date", "ann_date", "ex_change_date", "tot_share", "float_share",
                       "change_reason")
 
 
@@ -209,7 +220,7 @@ def load_security_master(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed monthly master snapshots, one row per (snapshot_date, market_code)."""
     df = L.master(spark, data_dir)
     others = [c for c in df.columns if c not in ("snapshot_date", "market_code")]
-    out = _load_keyed(spark, data_dir, "master", df, ["snapshot_date", "market_code"],
+    out = load_keyed(spark, data_dir, "master", df, ["snapshot_date", "market_code"],
                       [F.col(c).asc_nulls_last() for c in others], "snapshot_date", ["market_code"])
     return out.select("snapshot_date", "market_code", "security_type", "comp_name", "list_date",
                       "delist_date", "exchange")
@@ -218,26 +229,25 @@ def load_security_master(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_listing_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily listing history, one row per (trade_date, security_type, code)."""
     df = L.listing_history(spark, data_dir)
-    out = _load_keyed(spark, data_dir, "listing_history", df, ["trade_date", "security_type", "code"],
+    out = load_keyed(spark, data_dir, "listing_history", df, ["trade_date", "security_type", "code"],
                       [F.lit(1)], "trade_date", ["trade_date", "code"])
     return out.select("trade_date", "security_type", "code", "month")
 
 
-def upsert_statement_rows(spark: SparkSession, data_dir: str, rows: DataFrame) -> None:
-    """Upsert statement rows (curated layout) into the stored statement table.
+def upsert_copies(spark: SparkSession, data_dir: str, name: str, copies: DataFrame) -> DataFrame:
+    """Merge rows copied from a successor (``source_code``) into the stored statements or share capital.
 
-    The stored table is loaded from the landed statements first when absent.
+    The table is loaded first. A code's own row always wins over a copy.
+    Returns the whole stored table.
     """
-    p = _paths(spark, data_dir)
-    if not table_exists(spark, p["statements"]):
-        load_statements(spark, data_dir)
-    key = ["market_code", "period", "statement_type", "report_type", "ann_date",
-           date_or_sentinel(F.col("actual_ann_date"))]
-    batch = rows.withColumn("month", month_key(F.col("period"))).select(
-        "market_code", "period", "statement_type", "report_type", "ann_date", "actual_ann_date",
-        "report_date", "month", "payload_json", "ingest_seq")
-    upsert_by_key(spark, p["statements"], batch, key, [F.col("ingest_seq").desc_nulls_last()], "month",
-                  sort_cols=["market_code", "period"])
+    load, rules = {"statements": (load_statements, _statement_rules), "share_capital": (load_share_capital, _capital_rules)}[name]
+    load(spark, data_dir)
+    key, order, day = rules()
+    path = _paths(spark, data_dir)[name]
+    if not table_exists(spark, path):
+        return copies.limit(0)
+    upsert_by_key(spark, path, copies.withColumn("month", month_key(F.col(day))), key, order, "month", sort_cols=["market_code", day])
+    return spark.read.parquet(path)
 
 
 def load_us_spot_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -245,7 +255,7 @@ def load_us_spot_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
     from ledgerline.sources.listings import versioned_spot
 
     df = versioned_spot(L.read_table(spark, data_dir, "us_spot_quotes"))
-    out = _load_keyed(spark, data_dir, "us_spot", df, ["snapshot_date", "symbol"],
+    out = load_keyed(spark, data_dir, "us_spot", df, ["snapshot_date", "symbol"],
                       [F.col("snapshot_at").desc(), F.col("last_price").desc_nulls_last()], "snapshot_date",
                       ["symbol"])
     return out.select("snapshot_date", "symbol", "market", "last_price", "snapshot_at")

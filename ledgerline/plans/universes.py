@@ -12,12 +12,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.functions.codes import canonical_cn_code, clean_code
-from ledgerline.functions.dates import within
+from ledgerline.functions.dates import date_or_sentinel, within
 from ledgerline.operators import universe as UO
 from ledgerline.operators.dedupe import any_row_per_key, latest_per_key
 from ledgerline.operators.universe import stock_codes  # re-exported for other jobs
 from ledgerline.sources import landed as L
-from ledgerline.plans.loads import stored_bars
+from ledgerline.plans.loads import stored_bars, upsert_copies
 from ledgerline.sources.envelopes import sector_symbols
 
 __all__ = ["stock_codes"]
@@ -101,24 +101,44 @@ def missing_historical_codes(spark: SparkSession, data_dir: str, begin: dt.date
     return e.filter(~F.col("covered") & ~F.col("alias_covered")).select("code", "alias_code")
 
 
+def _under_old_codes(rows: DataFrame, aliases: DataFrame, history: DataFrame, known_days: Sequence[F.Column]) -> DataFrame:
+    """Rows of each successor under its predecessor's code, as far as public by that code's last trading day.
+
+    Every one of ``known_days`` must lie on or before that day. One hop: rows
+    that are copies themselves are not copied on.
+    """
+    last_day = history.groupBy(F.col("code").alias("old_code")).agg(F.max("trade_date").alias("_cutoff"))
+    pairs = aliases.select("old_code", "new_code").join(last_day, "old_code")
+    found = rows.join(pairs, rows["market_code"] == pairs["new_code"])
+    for day in known_days:
+        found = found.filter(day <= F.col("_cutoff"))
+    return found.withColumn("source_code", F.col("market_code")).withColumn("market_code", F.col("old_code")).drop(
+        "old_code", "new_code", "_cutoff")
+
+
+def _not_yet_there(copies: DataFrame, rows: DataFrame, key: Sequence[str], nullable_date: str) -> DataFrame:
+    """Copies whose key the old code lacks; a null date is one key value."""
+    def keyed(df: DataFrame) -> DataFrame:
+        return df.withColumn("_date_key", date_or_sentinel(F.col(nullable_date)))
+
+    on = [*key, "_date_key"]
+    return keyed(copies).join(keyed(rows).select(*on), on=on, how="left_anti").select(*copies.columns)
+
+
 def predecessor_copies(statements: DataFrame, aliases: DataFrame, history: DataFrame) -> DataFrame:
     """Statement rows of each successor that were public by its predecessor's last trading day.
 
     Rows already present under the old code (same statement key) are not copied.
     """
-    last_day = history.groupBy("code").agg(F.max("trade_date").alias("_cutoff"))
-    pairs = aliases.join(last_day, aliases["old_code"] == last_day["code"], "inner").select(
-        "old_code", "new_code", "_cutoff")
-    src = statements.join(pairs, statements["market_code"] == pairs["new_code"], "inner")
-    public = F.coalesce("actual_ann_date", "ann_date", "report_date") <= F.col("_cutoff")
-    copies = (src.filter(public)
-              .withColumn("source_code", F.col("market_code"))
-              .withColumn("market_code", F.col("old_code"))
-              .drop("old_code", "new_code", "_cutoff"))
-    key = ["market_code", "period", "statement_type", "report_type", "ann_date", "_aa"]
-    have = statements.withColumn("_aa", F.coalesce("actual_ann_date", F.lit("1970-01-01").cast("date")))
-    copies = copies.withColumn("_aa", F.coalesce("actual_ann_date", F.lit("1970-01-01").cast("date")))
-    return copies.join(have.select(*key), on=key, how="left_anti").drop("_aa")
+    public = [F.coalesce("actual_ann_date", "ann_date", "report_date")]
+    return _not_yet_there(_under_old_codes(statements, aliases, history, public), statements,
+                          ["market_code", "period", "statement_type", "report_type", "ann_date"], "actual_ann_date")
+
+
+def capital_copies(shares: DataFrame, aliases: DataFrame, history: DataFrame) -> DataFrame:
+    """Share-capital rows of each successor that were announced and in force by its predecessor's last trading day."""
+    known = [F.coalesce("ann_date", "change_date", "ex_change_date"), F.coalesce("ex_change_date", "change_date", "ann_date")]
+    return _not_yet_there(_under_old_codes(shares, aliases, history, known), shares, ["market_code", "change_date"], "ann_date")
 
 
 def backfill_predecessor_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -127,16 +147,21 @@ def backfill_predecessor_history(spark: SparkSession, data_dir: str) -> DataFram
     Returns the rows copied relative to the landed statements; upserting them
     again changes nothing, so a rerun adds nothing to the stored table.
     """
-    from ledgerline.plans.loads import upsert_statement_rows
-
-    st = L.statements(spark, data_dir)
     aliases = UO.one_hop_aliases(L.read_table(spark, data_dir, "code_aliases"), bare_suffix_from_old=False)
-    copies = predecessor_copies(st, aliases, L.listing_history(spark, data_dir))
-    upsert_statement_rows(spark, data_dir, copies.drop("source_code"))
+    copies = predecessor_copies(L.statements(spark, data_dir), aliases, L.listing_history(spark, data_dir))
+    upsert_copies(spark, data_dir, "statements", copies)
     return copies.select("market_code", "period", "statement_type", "report_type", "ann_date",
                          "actual_ann_date", "source_code")
 
 
+def backfill_predecessor_capital(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Copy successors' share capital under old codes and upsert it into the share-capital table."""
+    aliases = UO.one_hop_aliases(L.read_table(spark, data_dir, "code_aliases"), bare_suffix_from_old=False)
+    copies = capital_copies(L.share_capital(spark, data_dir), aliases, L.listing_history(spark, data_dir))
+    upsert_copies(spark, data_dir, "share_capital", copies)
+    return copies.select("market_code", "change_date", "ann_date", "ex_change_date", "tot_share", "float_share", "source_code")
+
+
 def merge_universes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct union of codes from master snapshots, listing history and sector memberships."""
     m = L.read_table(spark, data_dir, "master_snapshots").select(
@@ -235,20 +260,26 @@ def trading_calendar_days(spark: SparkSession, data_dir: str, begin: dt.date = d
     return UO.position_by(d, "cal_date")
 
 
-def coverage_flags(spark: SparkSession, data_dir: str, begin: dt.date | None, end: dt.date | None) -> DataFrame:
-    """Per loaded table and expected stock: covered, alias-satisfied and current flags."""
+def coverage_flags(spark: SparkSession, data_dir: str, begin: dt.date | None, end: dt.date | None,
+                   tables: dict[str, DataFrame] | None = None) -> DataFrame:
+    """Per loaded table and expected stock: covered, alias-satisfied and current flags.
+
+    ``tables`` gives stored statements and share capital in place of the landed ones.
+    """
     h = L.listing_history(spark, data_dir)
     expected = (h.filter((F.col("security_type") == "1") & within(F.col("trade_date"), begin, end))
                 .select("code").distinct())
     current = UO.latest_day_codes(h).withColumn("current", F.lit(True))
     aliases = UO.one_hop_aliases(L.read_table(spark, data_dir, "code_aliases"), bare_suffix_from_old=True)
-    tables = {
-        "bars": (stored_bars(spark, data_dir, "1d").select("code"), True),
-        "statements": (L.read_table(spark, data_dir, "statements").select(clean_code(F.col("market_code")).alias("code")), False),
-        "share_capital": (L.read_table(spark, data_dir, "share_capital").select(clean_code(F.col("market_code")).alias("code")), False),
-    }
+
+    def codes(name: str) -> DataFrame:
+        rows = tables[name] if tables else L.read_table(spark, data_dir, name)
+        return rows.select(clean_code(F.col("market_code")).alias("code"))
+
+    tables_checked = {"bars": (stored_bars(spark, data_dir, "1d").select("code"), True),
+                      "statements": (codes("statements"), False), "share_capital": (codes("share_capital"), False)}
     parts = []
-    for name, (present, use_alias) in tables.items():
+    for name, (present, use_alias) in tables_checked.items():
         e = _covered_with_alias(expected, present, aliases)
         alias_ok = (~F.col("covered") & F.col("alias_covered")) if use_alias else F.lit(False)
         parts.append(e.select(F.lit(name).alias("table_name"), "code", "covered",
@@ -275,36 +306,34 @@ def coverage_audit(spark: SparkSession, data_dir: str, begin: dt.date | None = N
 
 def backfill_missing_stocks(spark: SparkSession, data_dir: str, begin: dt.date | None = None,
                             end: dt.date | None = None) -> DataFrame:
-    """Audit, satisfy through aliases and inferred successors, copy predecessor statements, re-audit.
+    """Find stocks missing from the loaded tables, copy successors' history under old codes, and audit the result.
 
-    Company aliases combine inferred successors (preferred) with curated
-    aliases. Statement history of a successor is copied under the old code
-    where it was public by the old code's last trading day; the re-audit
-    grades each table 'complete' (nothing missing) or 'partial'.
+    Old codes are matched by inferred successors first, then by the curated
+    aliases. Statements and share capital that were public by an old code's
+    last trading day are stored under it. The grade comes from the stored
+    tables: 'complete' when nothing is missing, else 'partial'. A rerun adds
+    no rows.
     """
-    before = coverage_flags(spark, data_dir, begin, end)
-    inferred = UO.infer_successors(L.master(spark, data_dir)).select("old_code", "new_code")
+    inferred = UO.infer_successors(L.master(spark, data_dir)).select("old_code", "new_code", F.lit(1).alias("_rank"))
     curated = UO.one_hop_aliases(L.read_table(spark, data_dir, "code_aliases"), bare_suffix_from_old=True)
-    company = (inferred.withColumn("_rank", F.lit(1))
-               .unionByName(curated.withColumn("_rank", F.lit(2))))
-    company = latest_per_key(company, ["old_code"], [F.col("_rank"), F.col("new_code")]).drop("_rank")
-    st = L.statements(spark, data_dir)
-    copies = predecessor_copies(st, company, L.listing_history(spark, data_dir))
-    copied_codes = copies.select(F.col("market_code").alias("code")).distinct().withColumn("_copied", F.lit(True))
-    copied_rows = copies.groupBy(F.col("market_code").alias("code")).agg(F.count(F.lit(1)).alias("_n"))
-    f = (before.join(copied_codes, on="code", how="left")
-         .join(copied_rows, on="code", how="left"))
-    is_st = F.col("table_name") == "statements"
-    now_covered = F.col("covered") | F.col("alias_satisfied") | (is_st & F.coalesce("_copied", F.lit(False)))
-    missing_before = ~F.col("covered") & ~F.col("alias_satisfied")
-    out = f.groupBy("table_name").agg(
-        F.count(F.lit(1)).alias("expected"),
-        F.count_if(missing_before).alias("missing_before"),
-        F.count_if(F.col("alias_satisfied")).alias("alias_satisfied"),
-        F.sum(F.when(is_st, F.coalesce("_n", F.lit(0))).otherwise(F.lit(0))).cast("bigint").alias("copied_rows"),
-        F.count_if(~now_covered).alias("missing_after"),
-    )
-    return out.withColumn("grade", F.when(F.col("missing_after") == 0, F.lit("complete")).otherwise(F.lit("partial")))
+    aliases = latest_per_key(inferred.unionByName(curated.select("old_code", "new_code", F.lit(2).alias("_rank"))),
+                             ["old_code"], [F.col("_rank"), F.col("new_code")])
+    history = L.listing_history(spark, data_dir)
+    stored = {
+        "statements": upsert_copies(spark, data_dir, "statements", predecessor_copies(L.statements(spark, data_dir), aliases, history)),
+        "share_capital": upsert_copies(spark, data_dir, "share_capital", capital_copies(L.share_capital(spark, data_dir), aliases, history)),
+    }
+    missing = ~F.col("covered") & ~F.col("alias_satisfied")
+    before = coverage_flags(spark, data_dir, begin, end).groupBy("table_name").agg(
+        F.count(F.lit(1)).alias("expected"), F.count_if(missing).alias("missing_before"))
+    after = coverage_flags(spark, data_dir, begin, end, stored).groupBy("table_name").agg(
+        F.count_if(F.col("alias_satisfied")).alias("alias_satisfied"), F.count_if(missing).alias("missing_after"))
+    copied = stored["statements"].select(F.lit("statements").alias("table_name"), "source_code").unionByName(
+        stored["share_capital"].select(F.lit("share_capital").alias("table_name"), "source_code")).groupBy("table_name").agg(
+        F.count("source_code").alias("copied_rows"))
+    return before.join(after, "table_name").join(copied, "table_name", "left").select(
+        "table_name", "expected", "missing_before", "alias_satisfied", F.coalesce("copied_rows", F.lit(0)).alias("copied_rows"),
+        "missing_after", F.when(F.col("missing_after") == 0, "complete").otherwise("partial").alias("grade"))
 
 
 # Reference SQL (DuckDB) over the landed tables; tests compare the jobs with it.

@@ -83,7 +83,7 @@ def read_listing_directory(raw: DataFrame) -> DataFrame:
     primary = base.filter((F.col("listing_file") == "primary") & (_field("Financial Status") == "N")
                           & _field("Market Category").isin(*PRIMARY_TIERS)).select(
         _field("Symbol").alias("symbol"), _field("Security Name").alias("security_name"),
-        F.lit("primary").alias("listing_file"), F.lit(1).alias("_rank"), "response_id", "row_no")
+        F.lit("primary").alias("listing_file"), F.lit(None).cast("string").alias("exchange"), F.lit(1).alias("_rank"), "response_id", "row_no")
     act = _field("ACT Symbol")
     cqs = _field("CQS Symbol")
     other = base.filter((F.col("listing_file") == "other") & _field("Exchange").isin(*OTHER_EXCHANGES))
@@ -91,12 +91,12 @@ def read_listing_directory(raw: DataFrame) -> DataFrame:
         F.array(*[F.lit(s) for s in OTHER_DROP_SUFFIXES]), lambda s: act.endswith(s)))
     other = other.select(
         F.when(F.coalesce(cqs, F.lit("")) != "", cqs).otherwise(act).alias("symbol"),
-        _field("Security Name").alias("security_name"), F.lit("other").alias("listing_file"),
+        _field("Security Name").alias("security_name"), F.lit("other").alias("listing_file"), _field("Exchange").alias("exchange"),
         F.lit(2).alias("_rank"), "response_id", "row_no")
     both = primary.unionByName(other).filter(F.col("symbol").isNotNull() & (F.col("symbol") != ""))
     both = both.filter(~is_non_common(F.col("security_name"), F.col("symbol")))
     best = latest_per_key(both, ["symbol"], [F.col("_rank"), F.col("response_id").desc(), F.col("row_no")])
-    return best.select("symbol", "security_name", "listing_file")
+    return best.select("symbol", "security_name", "listing_file", "exchange")
 
 
 # --- spot quotes ---------------------------------------------------------
