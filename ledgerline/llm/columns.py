@@ -39,3 +39,17 @@ def with_results(df: DataFrame, results: dict[str, Column]) -> DataFrame:
     taken = {name.lower() for name in results}
     kept = [F.col(f"`{name}`") for name in df.columns if name.lower() not in taken]
     return df.select(*kept, *[column.alias(name) for name, column in results.items()])
+
+
+BATCH_CONF = "spark.sql.execution.arrow.maxRecordsPerBatch"
+BATCH_ROWS = 500
+
+
+def send_small_batches(spark: SparkSession) -> None:
+    """Let Spark hand Python at most 500 rows at a time.
+
+    Documents are long rows. Spark's usual 10,000 of them take hundreds of
+    megabytes in every task, several times over on the way to Python and back.
+    """
+    if not 0 < int(spark.conf.get(BATCH_CONF)) <= BATCH_ROWS:
+        spark.conf.set(BATCH_CONF, str(BATCH_ROWS))

@@ -32,7 +32,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerline.llm.columns import text_or_empty, with_results
+from ledgerline.llm.columns import send_small_batches, text_or_empty, with_results
 from ledgerline.session import checkpoint_dir
 
 # SPDX-style names and the notices that stand for them: the short statement and the usual header.
@@ -157,6 +157,7 @@ def scan_licences(files: DataFrame) -> DataFrame:
     and ``none``; ``licence_path`` is the file that holds the notice.
     """
     checkpoint_dir(files.sparkSession)
+    send_small_batches(files.sparkSession)
     matcher = NoticeMatcher(_word_weights(files))
 
     @F.pandas_udf("licence string, similarity double")

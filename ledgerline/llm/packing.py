@@ -5,7 +5,7 @@ sequence is filled greedily with the largest piece that still fits. Then its
 smallest piece is exchanged for two unpacked pieces if they fill the space
 left by it more tightly.
 
-Pieces are packed in groups of some 64 MB of text, so a task's memory stays
+Pieces are packed in groups of some 16 MB of text, so a task's memory stays
 the same however large the table is, and each group leaves at most a few
 sequences partly filled. The groups are drawn by hash, so each holds the same
 mix of lengths.
@@ -27,13 +27,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructType
 
-from ledgerline.llm.columns import read_table, text_or_empty
+from ledgerline.llm.columns import read_table, send_small_batches, text_or_empty
 
 CAPACITY = 2048
 END_ID = 0
-GROUP_BYTES = 64 << 20
+GROUP_BYTES = 16 << 20
 # A worker forgets its encoded words beyond so many.
-_MOST_WORDS = 1_000_000
+_MOST_WORDS = 600_000
 
 
 def _stem(word: str) -> str:
@@ -98,6 +98,7 @@ def tokenize_pieces(docs: DataFrame, tokenizer: str, capacity: int = CAPACITY, e
     Every document ends with ``end_id``. ``tokenizer`` is the path of a
     vocabulary file on the executors.
     """
+    send_small_batches(docs.sparkSession)
 
     @F.pandas_udf("binary")
     def encode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:

@@ -27,7 +27,7 @@ import zstandard
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.llm.columns import read_table, text_or_empty, with_results
+from ledgerline.llm.columns import read_table, send_small_batches, text_or_empty, with_results
 from ledgerline.session import checkpoint_dir
 
 PASSAGE_BYTES = 256
@@ -113,6 +113,7 @@ def _labelled_sample(docs: DataFrame, labels: DataFrame) -> DataFrame:
 def fit_quality(docs: DataFrame, labels: DataFrame) -> CompressionModel:
     """A model from documents (``doc_id, text``) and their labels (``doc_id, label``; 1 is good)."""
     checkpoint_dir(docs.sparkSession)
+    send_small_batches(docs.sparkSession)
     sample = _labelled_sample(docs, labels).checkpoint()
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

@@ -34,7 +34,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
-from ledgerline.llm.columns import read_table, text_or_empty
+from ledgerline.llm.columns import read_table, send_small_batches, text_or_empty
 from ledgerline.llm.components import connected_components
 from ledgerline.session import checkpoint_dir
 
@@ -91,6 +91,7 @@ def link_fingerprints(prints: DataFrame) -> DataFrame:
 def near_classes(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
     """One row per document: ``doc_id, print, component_id`` (links at two bits or fewer)."""
     checkpoint_dir(docs.sparkSession)
+    send_small_batches(docs.sparkSession)
 
     @F.pandas_udf(LongType())
     def simhash(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:

@@ -36,7 +36,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.llm.columns import read_table, text_or_empty, with_results
+from ledgerline.llm.columns import read_table, send_small_batches, text_or_empty, with_results
 from ledgerline.session import checkpoint_dir
 
 EXAMPLES = 10_000
@@ -235,6 +235,7 @@ def _document_frequencies(docs: DataFrame, vocabulary: Vocabulary) -> np.ndarray
 def fit_toxicity(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
     """A model from documents (``doc_id, text``) and their labels (``doc_id, label``; 1 is toxic)."""
     checkpoint_dir(docs.sparkSession)
+    send_small_batches(docs.sparkSession)
     known = labels.select("doc_id", "label").filter("doc_id IS NOT NULL AND label IN (0, 1)")
     chosen = known.orderBy(F.xxhash64(F.lit("toxicity"), "doc_id")).limit(EXAMPLES)
     texts = docs.select("doc_id", text_or_empty(F.col("text")).alias("text"))
