@@ -237,13 +237,17 @@ def load_listing_history(spark: SparkSession, data_dir: str) -> DataFrame:
 def upsert_copies(spark: SparkSession, data_dir: str, name: str, copies: DataFrame) -> DataFrame:
     """Merge rows copied from a successor (``source_code``) into the stored statements or share capital.
 
-    The table is loaded first. A code's own row always wins over a copy.
+    Landed files that are new or changed are loaded first. A code's own row
+    always wins over a copy.
     Returns the whole stored table.
     """
     load, rules = {"statements": (load_statements, _statement_rules), "share_capital": (load_share_capital, _capital_rules)}[name]
-    load(spark, data_dir)
-    key, order, day = rules()
     path = _paths(spark, data_dir)[name]
+    key, order, day = rules()
+    files, known = L.landed_files(L.read_table(spark, data_dir, name)), f"{path}_files"
+    if not table_exists(spark, known) or not files.exceptAll(spark.read.parquet(known)).isEmpty():
+        load(spark, data_dir)
+        publish_table(spark, files, known)
     if not table_exists(spark, path):
         return copies.limit(0)
     upsert_by_key(spark, path, copies.withColumn("month", month_key(F.col(day))), key, order, "month", sort_cols=["market_code", day])

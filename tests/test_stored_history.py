@@ -94,3 +94,13 @@ def test_header_names_match_in_any_case(spark):
     for first in (True, False):
         cols = conform_record(F.col("record"), {"symbol": ["Symbol"], "name": ["Security Name"]}, F.col("header"), first)
         assert tuple(record.select(*cols).first()) == ("A", "N")
+
+
+def test_backfill_takes_in_statements_delivered_later(spark, scratch_dir):
+    folder = renamed_company(spark, scratch_dir)
+    universes.backfill_predecessor_history(spark, folder)
+    late = [(NEW, "balance", "1", D(2024, 3, 31), D(2024, 3, 31), D(2024, 4, 30), None, "{}", 9)]
+    spark.createDataFrame(late, TB.STATEMENTS_SCHEMA).write.mode("append").parquet(f"{folder}/statements.parquet")
+    universes.backfill_predecessor_history(spark, folder)
+    stored = spark.read.parquet(f"{warehouse_for(spark, folder)}/statements")
+    assert {(r.market_code, r.statement_type) for r in stored.collect()} == {(c, t) for c in (OLD, NEW) for t in ("income", "balance")}
