@@ -5,6 +5,11 @@ licence notices by TF-IDF cosine, over the words the notices use. Then a file
 without a notice of its own takes the licence of the nearest directory above
 it that has a licence file.
 
+Related licences share most of their words. A match therefore counts only if
+the words that tell them apart (names, versions, qualifiers such as Lesser or
+ShareAlike, the clauses of the BSD family) are those of the notice. A notice
+that resembles a known one but agrees with none is ``unknown``.
+
 Most text is never weighed. Each notice has key words, its rarest ones, without
 which no passage can reach the least similarity; texts without any are passed
 over, exactly.
@@ -14,7 +19,8 @@ directories of licence files, and files join their directory. Document
 frequencies are counted over all files.
 
 Defined results: null and empty texts carry no notice; a null path has no
-directory and inherits nothing; of several notices the most similar counts,
+directory and inherits nothing; of several notices a named licence counts
+before an unknown one and that before reserved rights, then the most similar,
 then the first; of several licence files in one directory the most similar,
 then the first path; repeated rows get the same result; an empty table gives
 no rows; columns named like a result are replaced.
@@ -35,7 +41,36 @@ from pyspark.sql import functions as F
 from ledgerline.llm.columns import send_small_batches, text_or_empty, with_results
 from ledgerline.session import checkpoint_dir
 
+UNKNOWN = "unknown"
+RESERVED = "all-rights-reserved"
+
 # SPDX-style names and the notices that stand for them: the short statement and the usual header.
+_GNU = (
+    ("GPL-3.0", "GNU General Public License", "3", "29 June 2007"),
+    ("GPL-2.0", "GNU General Public License", "2", "June 1991"),
+    ("LGPL-3.0", "GNU Lesser General Public License", "3", "29 June 2007"),
+    ("LGPL-2.1", "GNU Lesser General Public License", "2.1", "February 1999"),
+    ("LGPL-2.0", "GNU Library General Public License", "2", "June 1991"),
+    ("AGPL-3.0", "GNU Affero General Public License", "3", "19 November 2007"),
+)
+_CREATIVE_COMMONS = (
+    ("BY", "Attribution"), ("BY-SA", "Attribution-ShareAlike"), ("BY-ND", "Attribution-NoDerivatives"),
+    ("BY-NC", "Attribution-NonCommercial"), ("BY-NC-SA", "Attribution-NonCommercial-ShareAlike"),
+    ("BY-NC-ND", "Attribution-NonCommercial-NoDerivatives"),
+)
+_BSD_OPENING = ("Redistribution and use in source and binary forms, with or without modification, are permitted "
+                "provided that the following conditions are met")
+_BSD_SOURCE_BINARY = (
+    f"{_BSD_OPENING}: Redistributions of source code must retain the above copyright notice, this list of conditions and "
+    "the following disclaimer. Redistributions in binary form must reproduce the above copyright notice, this list of "
+    "conditions and the following disclaimer in the documentation and/or other materials provided with the distribution.")
+_BSD_ADVERTISING = ("All advertising materials mentioning features or use of this software must display the following "
+                    "acknowledgement: This product includes software developed by the organization.")
+_BSD_NAMES = ("Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote "
+              "products derived from this software without specific prior written permission.")
+_BSD_DISCLAIMER = ("This software is provided by the copyright holders and contributors \"as is\" and any express or implied "
+                   "warranties, including, but not limited to, the implied warranties of merchantability and fitness for a "
+                   "particular purpose are disclaimed.")
 NOTICES = (
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file except in "
@@ -43,19 +78,51 @@ NOTICES = (
     ("MIT", "Released under the MIT License."),
     ("MIT", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated "
             "documentation files (the \"Software\"), to deal in the Software without restriction"),
-    ("BSD-3-Clause", "Redistribution and use in source and binary forms, with or without modification, are permitted "
-                     "provided that the following conditions are met"),
-    ("GPL-3.0", "This work is licensed under the GNU General Public License, version 3."),
-    ("GPL-3.0", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU "
-                "General Public License as published by the Free Software Foundation, either version 3 of the License"),
+    ("BSL-1.0", "Distributed under the Boost Software License, Version 1.0."),
+    ("BSL-1.0", "Permission is hereby granted, free of charge, to any person or organization obtaining a copy of the software "
+                "and accompanying documentation covered by this license (the \"Software\") to use, reproduce, display"),
+    ("ISC", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby "
+            "granted, provided that the above copyright notice and this permission notice appear in all copies."),
+    ("0BSD", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby "
+             "granted. The software is provided \"as is\" and the author disclaims all warranties"),
+    ("BSD-2-Clause", f"{_BSD_SOURCE_BINARY} {_BSD_DISCLAIMER}"),
+    ("BSD-3-Clause", f"{_BSD_SOURCE_BINARY} {_BSD_NAMES} {_BSD_DISCLAIMER}"),
+    ("BSD-4-Clause", f"{_BSD_SOURCE_BINARY} {_BSD_ADVERTISING} {_BSD_NAMES} {_BSD_DISCLAIMER}"),
+    (UNKNOWN, _BSD_OPENING),  # shared by several licences; what follows tells which
+    *((name, notice) for name, title, version, date in _GNU for notice in (
+        f"This work is licensed under the {title}, version {version}.",
+        f"This program is free software: you can redistribute it and/or modify it under the terms of the {title} as published "
+        f"by the Free Software Foundation, either version {version} of the License",
+        f"{title} Version {version}, {date}",
+    )),
     ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."),
-    ("CC-BY-4.0", "Licensed under CC BY 4.0."),
-    ("CC-BY-4.0", "This work is licensed under a Creative Commons Attribution 4.0 International License."),
-    ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
-    ("CC-BY-NC-4.0", "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License."),
+    ("MPL-1.1", "The contents of this file are subject to the Mozilla Public License Version 1.1"),
+    ("EPL-2.0", "This program and the accompanying materials are made available under the terms of the Eclipse Public License 2.0"),
+    ("EPL-1.0", "This program and the accompanying materials are made available under the terms of the Eclipse Public License v1.0"),
+    *((f"CC-{code}-{version}", notice) for version, scope in (("4.0", "International"), ("3.0", "Unported"))
+      for code, title in _CREATIVE_COMMONS for notice in (
+        f"Licensed under CC {code} {version}.",
+        f"This work is licensed under a Creative Commons {title} {version} {scope} License.",
+    )),
     ("CC0-1.0", "To the extent possible under law, the author has waived all copyright and related rights to this work."),
-    ("all-rights-reserved", "All rights reserved."),
+    ("Unlicense", "This is free and unencumbered software released into the public domain."),
+    (RESERVED, "All rights reserved."),
 )
+# Words that tell related licences apart. A passage must have the same ones as the notice.
+_QUALIFIERS = {
+    "sharealike": r"sa|share ?alike", "noderivatives": r"nd|no ?deriv\w*", "noncommercial": r"nc|non ?commercial",
+    "lesser": r"lesser|lgpl\w*", "affero": r"affero|agpl\w*", "library": r"library general",
+}
+_NAMES = {
+    "apache": r"apache", "mit": r"mit", "isc": r"isc", "boost": r"boost", "bsd": r"bsd", "gnu": r"gnu|[al]?gpl\w*",
+    "mozilla": r"mozilla|mplv?", "eclipse": r"eclipse|eplv?", "cc": r"cc|creative commons",
+    "binary_clause": r"must reproduce", "names_clause": r"endorse", "advertising_clause": r"advertising",
+    "acknowledgement_clause": r"acknowledge?ments?",
+}
+_QUALIFIER, _NAME = (re.compile("|".join(rf"(?P<{key}>\b(?:{words})\b)" for key, words in group.items()))
+                     for group in (_QUALIFIERS, _NAMES))
+_VERSION = re.compile(r"\b(?:version|v|licen[cs]e|[al]?gpl|mpl|epl|apache|bsd|by|sa|nd|nc|attribution|alike|sharealike|commercial|"
+                      r"noncommercial|\w*deriv\w*) ?v?([0-9]{1,2}(?:\.[0-9]+)*)\b|\b([0-9]) clause\b")
 LEAST_SIMILARITY = 0.7
 LICENCE_FILE = r"(?i)^(licen[cs]e|copying|notice)([-._].*)?$"
 _WORD = re.compile(r"[a-z0-9]+(?:\.[0-9]+)*")
@@ -65,6 +132,14 @@ def words(text: str) -> list[str]:
     return _WORD.findall(text.lower())
 
 
+def distinguishing_words(passage: list[str], before: list[str], after: list[str]) -> set[str]:
+    """What tells a passage's licence from related ones: names, versions, and qualifiers, also right beside the passage."""
+    text = " ".join(passage)
+    versions = {re.sub(r"(\.0)+$", "", a or b) for a, b in _VERSION.findall(text)}
+    beside = " ".join([*before[-1:], *passage, *after[:1]])
+    return versions | {found.lastgroup for found in (*_NAME.finditer(text), *_QUALIFIER.finditer(beside))}
+
+
 VOCABULARY = {word: number for number, word in enumerate(sorted({w for _, notice in NOTICES for w in words(notice)}))}
 
 
@@ -77,6 +152,10 @@ class NoticeMatcher:
         self.other = float(idf.mean())
         self.vectors = [self._weights(Counter(words(notice))) for _, notice in NOTICES]
         self.keys = set().union(*map(self._key_words, self.vectors))
+        self.telling = [distinguishing_words(words(notice), [], []) for _, notice in NOTICES]
+        self.squares = np.zeros((len(NOTICES), len(VOCABULARY)))
+        for number, vector in enumerate(self.vectors):
+            self.squares[number, [VOCABULARY[w] for w in vector]] = [x * x for x in vector.values()]
 
     def _weights(self, counts: Counter) -> dict[str, float]:
         raw = {w: n * (self.idf[VOCABULARY[w]] if w in VOCABULARY else self.other) for w, n in counts.items()}
@@ -94,23 +173,48 @@ class NoticeMatcher:
             rest -= weight * weight
         return keys
 
+    def _within_reach(self, present: set[str]) -> list[int]:
+        """The notices that some passage of these words could be similar enough to."""
+        known = [VOCABULARY[w] for w in present if w in VOCABULARY]
+        return np.nonzero(self.squares[:, known].sum(axis=1) >= LEAST_SIMILARITY**2 - 1e-9)[0].tolist()
+
     def match(self, text: str) -> tuple[str | None, float | None]:
-        """The licence and similarity of the best matching line or paragraph."""
-        if self.keys.isdisjoint(words(text)):
+        """The licence and similarity of the best matching passage."""
+        tokens = words(text)
+        present = set(tokens)
+        if self.keys.isdisjoint(present) or not (notices := self._within_reach(present)):
             return None, None
-        best: tuple[float, int] = (0.0, 0)
-        paragraphs = re.split(r"\n[^\w\n]*\n", text)
-        for passage in {passage for paragraph in paragraphs for passage in (paragraph, *paragraph.split("\n"))}:
-            counts = Counter(words(passage))
+        best: tuple = ()
+        for start, end in _lines_and_paragraphs(text):
+            counts = Counter(tokens[start:end])
             if self.keys.isdisjoint(counts):
                 continue
             weights = self._weights(counts)
-            for number, vector in enumerate(self.vectors):
-                similarity = sum(x * weights.get(w, 0.0) for w, x in vector.items())
-                best = max(best, (round(similarity, 6), -number))
-        if best[0] < LEAST_SIMILARITY:
-            return None, None
-        return NOTICES[-best[1]][0], best[0]
+            for number in notices:
+                best = max(best, self._judge(tokens, start, end, weights, number))
+        return (best[-1], best[1]) if best else (None, None)
+
+    def _judge(self, tokens: list[str], start: int, end: int, weights: dict[str, float], number: int) -> tuple:
+        """How well a passage stands for a notice, to be compared, and the licence it names; empty if they differ too much."""
+        similarity = round(float(sum(x * weights.get(w, 0.0) for w, x in self.vectors[number].items())), 6)
+        if similarity < LEAST_SIMILARITY:
+            return ()
+        telling = distinguishing_words(tokens[start:end], tokens[max(0, start - 1):start], tokens[end:end + 1])
+        name = NOTICES[number][0] if telling == self.telling[number] else UNKNOWN
+        return {RESERVED: 0, UNKNOWN: 1}.get(name, 2), similarity, -start, -number, name
+
+
+def _lines_and_paragraphs(text: str) -> set[tuple[int, int]]:
+    """Where the lines and paragraphs of a text start and end, counted in words."""
+    places, start = set(), 0
+    for paragraph in re.split(r"\n[^\w\n]*\n", text):
+        first = start
+        for line in paragraph.split("\n"):
+            end = start + len(words(line))
+            places.add((start, end))
+            start = end
+        places.add((first, start))
+    return places
 
 
 def _word_weights(files: DataFrame) -> np.ndarray:

@@ -55,3 +55,19 @@ def test_every_notice_matches_itself_and_key_words_miss_nothing():
     weights = matcher._weights(dict.fromkeys(keyless, 1))
     assert all(sum(x * weights.get(w, 0) for w, x in vector.items()) < licences.LEAST_SIMILARITY for vector in matcher.vectors)
     assert matcher.match(PLAIN) == (None, None)
+
+
+def test_related_licences_keep_their_names():
+    matcher = licences.NoticeMatcher(np.ones(len(licences.VOCABULARY)))
+    header = ("This program is free software; you can redistribute it and/or modify it under the terms of the GNU {}General Public "
+              "License as published by the Free Software Foundation; either version {} of the License, or any later version.")
+    wanted = {
+        header.format("", "2"): "GPL-2.0", header.format("", "3"): "GPL-3.0", header.format("Lesser ", "2.1"): "LGPL-2.1",
+        header.format("Lesser ", "3"): "LGPL-3.0", header.format("Affero ", "3"): "AGPL-3.0", header.format("", "7"): "unknown",
+        "Licensed under CC BY 4.0.": "CC-BY-4.0", "Licensed under CC BY-SA 4.0.": "CC-BY-SA-4.0",
+        "Licensed under CC BY-ND 4.0.": "CC-BY-ND-4.0", "Licensed under CC BY-NC-SA 3.0.": "CC-BY-NC-SA-3.0",
+        licences._BSD_SOURCE_BINARY + licences._BSD_DISCLAIMER: "BSD-2-Clause",
+        f"{licences._BSD_SOURCE_BINARY} {licences._BSD_NAMES} {licences._BSD_DISCLAIMER}": "BSD-3-Clause",
+        licences._BSD_OPENING: "unknown",
+    }
+    assert {text: matcher.match(text)[0] for text in wanted} == wanted
