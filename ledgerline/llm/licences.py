@@ -1,7 +1,9 @@
 """Licence scan of a file tree.
 
-Two steps. First, every line and paragraph of every file is compared with
-licence notices by TF-IDF cosine, over the words the notices use. Then a file
+Two steps. First, every line, every paragraph and every run of words as long as
+a notice is compared with licence notices by TF-IDF cosine, over the words the
+notices use, so a notice is found whatever stands beside it. An SPDX line names
+its licence itself and needs no comparison. Then a file
 without a notice of its own takes the licence of the nearest directory above
 it that has a licence file.
 
@@ -12,7 +14,7 @@ that resembles a known one but agrees with none is ``unknown``.
 
 Most text is never weighed. Each notice has key words, its rarest ones, without
 which no passage can reach the least similarity; texts without any are passed
-over, exactly.
+over, exactly. So are runs of words whose cosine can't reach it.
 
 Directories are resolved once each, by joining their ancestors' paths with the
 directories of licence files, and files join their directory. Document
@@ -21,7 +23,7 @@ frequencies are counted over all files.
 Defined results: null and empty texts carry no notice; a null path has no
 directory and inherits nothing; of several notices a named licence counts
 before an unknown one and that before reserved rights, then the most similar,
-then the first; of several licence files in one directory the most similar,
+then the first; an SPDX line counts before all of them; of several licence files in one directory the most similar,
 then the first path; repeated rows get the same result; an empty table gives
 no rows; columns named like a result are replaced.
 """
@@ -71,6 +73,16 @@ _BSD_NAMES = ("Neither the name of the copyright holder nor the names of its con
 _BSD_DISCLAIMER = ("This software is provided by the copyright holders and contributors \"as is\" and any express or implied "
                    "warranties, including, but not limited to, the implied warranties of merchantability and fitness for a "
                    "particular purpose are disclaimed.")
+# What "under the ..." commonly ends with.
+_USUAL_NAMES = (
+    ("Apache-2.0", "Apache License 2.0"), ("MIT", "MIT License"), ("ISC", "ISC License"),
+    ("BSD-2-Clause", "BSD 2-Clause License"), ("BSD-3-Clause", "BSD 3-Clause License"), ("BSL-1.0", "Boost Software License 1.0"),
+    ("MPL-2.0", "Mozilla Public License 2.0"), ("MPL-2.0", "MPL 2.0"), ("EPL-2.0", "Eclipse Public License 2.0"),
+    ("CC0-1.0", "CC0 1.0"), ("Unlicense", "Unlicense"),
+    *((name, wording) for name in ("GPL-3.0", "GPL-2.0", "LGPL-3.0", "LGPL-2.1", "AGPL-3.0") for short, version in [name.split("-")]
+      for plain in [version.removesuffix(".0")] for wording in (f"{short} {version}", f"{short} {plain}", f"{short} v{plain}", f"{short}v{plain}")),
+    *((name, f"{title} v{number}") for name, title, version, _ in _GNU for number in {version, name.split("-")[1]}),
+)
 NOTICES = (
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file except in "
@@ -106,6 +118,7 @@ NOTICES = (
     )),
     ("CC0-1.0", "To the extent possible under law, the author has waived all copyright and related rights to this work."),
     ("Unlicense", "This is free and unencumbered software released into the public domain."),
+    *((name, f"under the {wording}") for name, wording in _USUAL_NAMES),
     (RESERVED, "All rights reserved."),
 )
 # Words that tell related licences apart. A passage must have the same ones as the notice.
@@ -125,6 +138,7 @@ _VERSION = re.compile(r"\b(?:version|v|licen[cs]e|[al]?gpl|mpl|epl|apache|bsd|by
                       r"noncommercial|\w*deriv\w*) ?v?([0-9]{1,2}(?:\.[0-9]+)*)\b|\b([0-9]) clause\b")
 LEAST_SIMILARITY = 0.7
 LICENCE_FILE = r"(?i)^(licen[cs]e|copying|notice)([-._].*)?$"
+_SPDX = re.compile(r"(?i:SPDX-Licen[cs]e-Identifier):\s*(\(*[\w.+-]*[\w+]\)*(?:[ \t]+(?:AND|OR|WITH)[ \t]+\(*[\w.+-]*[\w+]\)*)*)")
 _WORD = re.compile(r"[a-z0-9]+(?:\.[0-9]+)*")
 
 
@@ -132,6 +146,14 @@ def words(text: str) -> list[str]:
     return _WORD.findall(text.lower())
 
 
+def stated_licence(text: str) -> str | None:
+    """The licence expression of the first SPDX line, without "only" and "or later", which other notices don't tell apart."""
+    if not (stated := _SPDX.search(text)):
+        return None
+    expression = re.sub(r"-(?:only|or-later)(?![\w-])|\+", "", stated[1])
+    return UNKNOWN if expression in ("NONE", "NOASSERTION") else _SPELLING.get(expression.lower(), expression)
+
+
 def distinguishing_words(passage: list[str], before: list[str], after: list[str]) -> set[str]:
     """What tells a passage's licence from related ones: names, versions, and qualifiers, also right beside the passage."""
     text = " ".join(passage)
@@ -140,6 +162,7 @@ def distinguishing_words(passage: list[str], before: list[str], after: list[str]
     return versions | {found.lastgroup for found in (*_NAME.finditer(text), *_QUALIFIER.finditer(beside))}
 
 
+_SPELLING = {name.lower(): name for name, _ in NOTICES}
 VOCABULARY = {word: number for number, word in enumerate(sorted({w for _, notice in NOTICES for w in words(notice)}))}
 
 
@@ -156,6 +179,10 @@ class NoticeMatcher:
         self.squares = np.zeros((len(NOTICES), len(VOCABULARY)))
         for number, vector in enumerate(self.vectors):
             self.squares[number, [VOCABULARY[w] for w in vector]] = [x * x for x in vector.values()]
+        self.sizes = [len(words(notice)) for _, notice in NOTICES]
+        # By word number; the last place stands for all other words.
+        self.rarity = np.append(idf, self.other)
+        self.gains = np.append(np.sqrt(self.squares), np.zeros((len(NOTICES), 1)), axis=1) * self.rarity
 
     def _weights(self, counts: Counter) -> dict[str, float]:
         raw = {w: n * (self.idf[VOCABULARY[w]] if w in VOCABULARY else self.other) for w, n in counts.items()}
@@ -182,6 +209,8 @@ class NoticeMatcher:
         """The licence and similarity of the best matching passage."""
         tokens = words(text)
         present = set(tokens)
+        if "spdx" in present and (stated := stated_licence(text)):
+            return stated, 1.0
         if self.keys.isdisjoint(present) or not (notices := self._within_reach(present)):
             return None, None
         best: tuple = ()
@@ -192,8 +221,23 @@ class NoticeMatcher:
             weights = self._weights(counts)
             for number in notices:
                 best = max(best, self._judge(tokens, start, end, weights, number))
+        numbers = np.array([VOCABULARY.get(w, len(VOCABULARY)) for w in tokens])
+        for number in notices:
+            for start in self._similar_runs(numbers, number):
+                end = start + self.sizes[number]
+                best = max(best, self._judge(tokens, start, end, self._weights(Counter(tokens[start:end])), number))
         return (best[-1], best[1]) if best else (None, None)
 
+    def _similar_runs(self, numbers: np.ndarray, number: int) -> list[int]:
+        """Where runs of words as long as a notice start that may be similar enough to it."""
+        size = self.sizes[number]
+        if len(numbers) < size:
+            return []
+        shared, squares = (np.append(0.0, np.cumsum(x)) for x in (self.gains[number, numbers], self.rarity[numbers] ** 2))
+        # Repeated words only lengthen a vector further, so this is the most that the cosine can be.
+        most = (shared[size:] - shared[:-size]) / np.sqrt(squares[size:] - squares[:-size])
+        return np.nonzero(most >= LEAST_SIMILARITY - 1e-5)[0].tolist()
+
     def _judge(self, tokens: list[str], start: int, end: int, weights: dict[str, float], number: int) -> tuple:
         """How well a passage stands for a notice, to be compared, and the licence it names; empty if they differ too much."""
         similarity = round(float(sum(x * weights.get(w, 0.0) for w, x in self.vectors[number].items())), 6)

@@ -71,3 +71,19 @@ def test_related_licences_keep_their_names():
         licences._BSD_OPENING: "unknown",
     }
     assert {text: matcher.match(text)[0] for text in wanted} == wanted
+
+
+def test_notices_are_found_beside_other_words():
+    matcher = licences.NoticeMatcher(np.ones(len(licences.VOCABULARY)))
+    # Made-up owners.
+    wanted = {
+        "Copyright (c) 2020 Example Corp. All rights reserved.": "all-rights-reserved",
+        "Copyright 2020 Jane Doe. Released under the MIT License.": "MIT",
+        "Licensed under the MIT license.": "MIT",
+        f"{PLAIN} It is distributed under the GPLv3, as is all else here. {PLAIN}": "GPL-3.0",
+        "Copyright (c) 2020 Example Corp. All rights reserved. " + APACHE: "Apache-2.0",
+        "/* SPDX-License-Identifier: MIT */": "MIT",
+        "# SPDX-License-Identifier: GPL-2.0-or-later WITH Classpath-exception-2.0": "GPL-2.0 WITH Classpath-exception-2.0",
+        "<!-- SPDX-License-Identifier: (EUPL-1.2 OR apache-2.0)-->": "(EUPL-1.2 OR apache-2.0)",
+    }
+    assert {text: matcher.match(text)[0] for text in wanted} == wanted
