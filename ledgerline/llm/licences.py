@@ -5,7 +5,8 @@ a notice is compared with licence notices by TF-IDF cosine, over the words the
 notices use, so a notice is found whatever stands beside it. An SPDX line names
 its licence itself and needs no comparison. Then a file
 without a notice of its own takes the licence of the nearest directory above
-it that has a licence file.
+it that has a licence file. A licence file that names no known licence is
+``unknown``, and so is what lies below it: its terms replace those from above.
 
 Related licences share most of their words. A match therefore counts only if
 the words that tell them apart (names, versions, qualifiers such as Lesser or
@@ -23,8 +24,8 @@ frequencies are counted over all files.
 Defined results: null and empty texts carry no notice; a null path has no
 directory and inherits nothing; of several notices a named licence counts
 before an unknown one and that before reserved rights, then the most similar,
-then the first; an SPDX line counts before all of them; of several licence files in one directory the most similar,
-then the first path; repeated rows get the same result; an empty table gives
+then the first; an SPDX line counts before all of them; of several licence files in one directory a known
+licence counts first, then the most similar, then the first path; repeated rows get the same result; an empty table gives
 no rows; columns named like a result are replaced.
 """
 
@@ -138,6 +139,9 @@ _VERSION = re.compile(r"\b(?:version|v|licen[cs]e|[al]?gpl|mpl|epl|apache|bsd|by
                       r"noncommercial|\w*deriv\w*) ?v?([0-9]{1,2}(?:\.[0-9]+)*)\b|\b([0-9]) clause\b")
 LEAST_SIMILARITY = 0.7
 LICENCE_FILE = r"(?i)^(licen[cs]e|copying|notice)([-._].*)?$"
+# Program text may bear such a name too; without a notice it is no licence file.
+PROGRAM_FILE = (r"(?i)\.(py|pyi|ipynb|[cm]?jsx?|tsx?|vue|java|kt|scala|groovy|go|rs|[ch]|cc|[ch]pp|cxx|cs|swift|m|rb|php|pl|r|jl|lua|sh|"
+                r"ps1|bat|sql|s?css|json|ya?ml|toml|xml|proto)$")
 _SPDX = re.compile(r"(?i:SPDX-Licen[cs]e-Identifier):\s*(\(*[\w.+-]*[\w+]\)*(?:[ \t]+(?:AND|OR|WITH)[ \t]+\(*[\w.+-]*[\w+]\)*)*)")
 _WORD = re.compile(r"[a-z0-9]+(?:\.[0-9]+)*")
 
@@ -292,7 +296,8 @@ def _nearest_licences(scanned: DataFrame) -> DataFrame:
         lambda depth: F.struct(depth.alias("depth"), F.array_join(F.slice(parts, F.lit(1), depth), "/").alias("ancestor"))
     )).alias("up")).select("directory", "up.depth", "up.ancestor")
     named = scanned.filter(F.col("licence").isNotNull() & F.regexp_extract("path", r"[^/]*$", 0).rlike(LICENCE_FILE))
-    found = F.struct((-F.col("similarity")).alias("unlike"), "path", "licence")
+    found = F.struct((F.col("licence") == UNKNOWN).alias("unknown"), (-F.coalesce("similarity", F.lit(0.0))).alias("unlike"),
+                     "path", "licence", "similarity")
     licensed = named.groupBy(F.col("directory").alias("ancestor")).agg(F.min(found).alias("above"))
     return ancestors.join(licensed, "ancestor").groupBy("directory").agg(F.max_by("above", "depth").alias("above"))
 
@@ -302,7 +307,8 @@ def scan_licences(files: DataFrame) -> DataFrame:
 
     Adds ``licence, similarity, origin, licence_path``. ``origin`` is ``own``
     for a notice in the file, ``inherited`` for one from a directory above,
-    and ``none``; ``licence_path`` is the file that holds the notice.
+    and ``none``; ``licence_path`` is the file that holds the notice. A licence
+    file without a known notice has no similarity.
     """
     checkpoint_dir(files.sparkSession)
     send_small_batches(files.sparkSession)
@@ -314,15 +320,17 @@ def scan_licences(files: DataFrame) -> DataFrame:
             yield pd.DataFrame([matcher.match(text) for text in texts], columns=["licence", "similarity"])
 
     matched = files.withColumn("_match", match(text_or_empty(F.col("text")))).drop("text")
+    name = F.regexp_extract("path", r"[^/]*$", 0)
+    unnamed = F.when(name.rlike(LICENCE_FILE) & ~name.rlike(PROGRAM_FILE), UNKNOWN)
     scanned = with_results(matched, {
-        "licence": F.col("_match.licence"), "similarity": F.col("_match.similarity"), "directory": _directory(F.col("path")),
+        "licence": F.coalesce("_match.licence", unnamed), "similarity": F.col("_match.similarity"), "directory": _directory(F.col("path")),
     }).drop("_match").checkpoint()
     # Written once, so that the join below shuffles both sides itself and can split a large directory.
     nearest = _nearest_licences(scanned).checkpoint()
     own = F.col("licence").isNotNull()
     return with_results(scanned.join(nearest, "directory", "left"), {
         "licence": F.coalesce("licence", "above.licence"),
-        "similarity": F.when(own, F.col("similarity")).otherwise(-F.col("above.unlike")),
+        "similarity": F.when(own, F.col("similarity")).otherwise(F.col("above.similarity")),
         "origin": F.when(own, "own").when(F.col("above").isNotNull(), "inherited").otherwise("none"),
         "licence_path": F.when(own, F.col("path")).otherwise(F.col("above.path")),
     }).drop("directory", "above")

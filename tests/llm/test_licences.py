@@ -39,6 +39,26 @@ def test_files_inherit_from_the_nearest_licence_file(spark):
     }
 
 
+def test_an_unrecognised_licence_file_ends_the_inheritance(spark):
+    # Made-up files.
+    terms = "You may use this only on Sundays, and only if it rains."
+    files = {"LICENSE": MIT, "a.py": PLAIN, "own/LICENSE.txt": terms, "own/b.py": PLAIN, "own/sub/c.py": PLAIN,
+             "both/COPYING": terms, "both/LICENSE": APACHE, "both/d.py": PLAIN, "code/license.py": PLAIN, "code/e.py": PLAIN}
+    got = licences.scan_licences(spark.createDataFrame(list(files.items()), "path string, text string")).collect()
+    assert {row.path: (row.licence, row.origin, row.licence_path) for row in got} == {
+        "LICENSE": ("MIT", "own", "LICENSE"),
+        "a.py": ("MIT", "inherited", "LICENSE"),
+        "own/LICENSE.txt": ("unknown", "own", "own/LICENSE.txt"),
+        "own/b.py": ("unknown", "inherited", "own/LICENSE.txt"),
+        "own/sub/c.py": ("unknown", "inherited", "own/LICENSE.txt"),
+        "both/COPYING": ("unknown", "own", "both/COPYING"),
+        "both/LICENSE": ("Apache-2.0", "own", "both/LICENSE"),
+        "both/d.py": ("Apache-2.0", "inherited", "both/LICENSE"),
+        "code/license.py": ("MIT", "inherited", "LICENSE"),
+        "code/e.py": ("MIT", "inherited", "LICENSE"),
+    }
+
+
 def test_odd_rows_and_empty_tables(odd_docs, no_docs):
     files = odd_docs.withColumn("path", F.when(F.col("doc_id") > 2, F.concat_ws("/", "source", "doc_id")))
     got = licences.scan_licences(files).collect()
