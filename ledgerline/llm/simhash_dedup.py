@@ -30,7 +30,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
@@ -88,8 +88,8 @@ def link_fingerprints(prints: DataFrame) -> DataFrame:
     return groups.select(F.array_min("prints").alias("b"), F.explode("prints").alias("a")).filter("a != b").distinct()
 
 
-def near_classes(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
-    """One row per document: ``doc_id, print, component_id`` (links at two bits or fewer)."""
+def _classify(docs: DataFrame, row: Column, shingle_words: int) -> DataFrame:
+    """One row per document: ``row, print, first``, where ``first`` is the smallest ``row`` of its class."""
     checkpoint_dir(docs.sparkSession)
     send_small_batches(docs.sparkSession)
 
@@ -98,24 +98,41 @@ def near_classes(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFra
         for texts in batches:
             yield pd.Series([fingerprint(text, shingle_words) for text in texts], dtype="int64")
 
-    prints = docs.select("doc_id", simhash(text_or_empty(F.col("text"))).alias("print")).checkpoint()
+    prints = docs.select(row.alias("row"), simhash(text_or_empty(F.col("text"))).alias("print")).checkpoint()
     # Equal fingerprints are one node, whatever their number.
-    nodes = prints.groupBy("print").agg(F.min("doc_id").alias("first_id")).checkpoint()
+    nodes = prints.groupBy("print").agg(F.min("row").alias("first")).checkpoint()
     found = connected_components(link_fingerprints(nodes.select("print")))
     placed = nodes.join(found, nodes["print"] == found["node"], "left").select(
-        "print", "first_id", F.coalesce("component", "print").alias("component"))
-    names = placed.groupBy("component").agg(F.min("first_id").alias("component_id"))
-    named = placed.join(names, "component").select("print", "component_id").checkpoint()
-    return prints.join(named, "print").select("doc_id", "print", "component_id")
+        "print", "first", F.coalesce("component", "print").alias("component"))
+    names = placed.groupBy("component").agg(F.min("first").alias("first"))
+    named = placed.drop("first").join(names, "component").select("print", "first").checkpoint()
+    return prints.join(named, "print").select("row", "print", "first")
+
+
+def near_classes(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
+    """One row per document: ``doc_id, print, component_id`` (links at two bits or fewer)."""
+    return _classify(docs, F.col("doc_id"), shingle_words).select(
+        F.col("row").alias("doc_id"), "print", F.col("first").alias("component_id"))
 
 
 def drop_near_copies(docs: DataFrame) -> DataFrame:
-    """The documents with one of each class: the one whose id names it.
+    """The documents with one of each class: the one with the smallest id, rows without an id last.
 
-    Columns are unchanged. Rows without an id can't be told apart and stay.
+    Columns are unchanged. Rows are told apart by id and text, so an id may be
+    missing or stand for several texts; of rows equal in both, one stays.
     """
-    extra = near_classes(docs).filter("doc_id != component_id").select(F.col("doc_id").alias("_extra_id"))
-    return docs.join(extra, docs["doc_id"] == F.col("_extra_id"), "left_anti")
+    text_key = F.xxhash64("text")
+    row = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", text_key.alias("text_key"))
+    rows = _classify(docs, row, SHINGLE_WORDS)
+    is_first = F.col("row").eqNullSafe(F.col("first"))
+    key = (F.col("row.doc_id").alias("_id"), F.col("row.text_key").alias("_text_key"))
+    extra = rows.filter(~is_first).select(*key)
+    repeated = rows.filter(is_first).groupBy("row").agg(F.count("*").alias("n")).filter("n > 1").select(*key).checkpoint()
+    same = F.col("doc_id").eqNullSafe(F.col("_id")) & (text_key == F.col("_text_key"))
+    if repeated.isEmpty():
+        return docs.join(extra, same, "left_anti")
+    one_each = docs.join(repeated, same, "left_semi").withColumn("_text_key", text_key).dropDuplicates(["doc_id", "_text_key"])
+    return docs.join(extra.union(repeated), same, "left_anti").union(one_each.drop("_text_key"))
 
 
 def find_near_copies(spark: SparkSession, data_dir: str) -> DataFrame:

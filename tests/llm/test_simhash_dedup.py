@@ -7,6 +7,7 @@ from itertools import combinations
 
 from ledgerline.llm import simhash_dedup as near
 from ledgerline.llm.components import connected_components
+from tests.llm.conftest import prose
 
 
 def classes_of(nodes: list, links: list[tuple]) -> dict:
@@ -77,3 +78,11 @@ def test_near_copies_on_odd_rows(odd_docs, odd_rows, no_docs):
     assert kept.columns == odd_docs.columns
     assert {row.doc_id for row in kept.collect()} == {row.component_id for row in got} | {None}
     assert near.near_classes(no_docs).count() == 0 and near.drop_near_copies(no_docs).count() == 0
+
+
+def test_one_row_of_each_class_stays_whatever_the_ids(spark):
+    rng = random.Random(3)
+    first, other, nameless, repeated = (prose(rng, 300) for _ in range(4))
+    rows = [(1, first), (2, first.upper()), (2, other), (None, nameless), (None, nameless.upper()), (3, repeated), (3, repeated), (3, repeated.upper())]
+    kept = near.drop_near_copies(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((row.doc_id or 0, row.text.lower()) for row in kept) == sorted([(1, first), (2, other), (0, nameless), (3, repeated)])
