@@ -26,8 +26,6 @@ from ledgerline.sources import landed as L
 from ledgerline.plans.loads import cursors_path, merge_bars, stored_bars
 from ledgerline.plans import universes as U
 
-DEFAULT_BEGIN = dt.date(2023, 1, 1)
-DEFAULT_END = dt.date(2025, 1, 31)
 # Received-at cutoff splitting the landed bars into "stored" and "new batch".
 DEFAULT_CUTOFF = dt.datetime(2024, 7, 1)
 
@@ -36,6 +34,15 @@ def _d(v) -> F.Column:
     return F.lit(v).cast("date")
 
 
+def _bounds(spark: SparkSession, data_dir: str, table: str, column: str, begin: dt.date | None,
+            end: dt.date | None) -> tuple[dt.date | None, dt.date | None]:
+    """The given bounds; a missing one is the first or last day in the table."""
+    if begin is None or end is None:
+        first, last = L.read_table(spark, data_dir, table).agg(F.min(column), F.max(column)).first()
+        begin, end = begin or first, end or last
+    return begin, end
+
+
 def key_cursors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Latest daily-bar date per code; pre-1990 dates count as no cursor."""
     return _key_cursors(stored_bars(spark, data_dir, "1d"), ["code"], "trade_date")
@@ -84,9 +91,13 @@ def last_success_checkpoint(spark: SparkSession, data_dir: str) -> DataFrame:
                     F.col("finished_at").alias("finished_at"))
 
 
-def select_after_cursor(spark: SparkSession, data_dir: str, begin: dt.date = DEFAULT_BEGIN,
-                        end: dt.date = DEFAULT_END) -> DataFrame:
-    """Per listed stock, the day window still due after its daily-bar cursor."""
+def select_after_cursor(spark: SparkSession, data_dir: str, begin: dt.date | None = None,
+                        end: dt.date | None = None) -> DataFrame:
+    """Per listed stock, the day window still due after its daily-bar cursor.
+
+    Without bounds the calendar table's own range is used.
+    """
+    begin, end = _bounds(spark, data_dir, "trade_days", "cal_date", begin, end)
     universe = U.stock_codes(L.listing_history(spark, data_dir))
     cursors = _key_cursors(stored_bars(spark, data_dir, "1d"), ["code"], "trade_date")
     r = universe.join(cursors, on="code", how="left")
@@ -94,11 +105,15 @@ def select_after_cursor(spark: SparkSession, data_dir: str, begin: dt.date = DEF
     return r.filter(F.col("start_date") <= F.col("end_date")).select("code", "cursor_date", "start_date", "end_date")
 
 
-def select_with_revisions(spark: SparkSession, data_dir: str, begin: dt.date = dt.date(2010, 1, 1),
-                          end: dt.date = dt.date(2026, 12, 31), force: bool = False,
+def select_with_revisions(spark: SparkSession, data_dir: str, begin: dt.date | None = None,
+                          end: dt.date | None = None, force: bool = False,
                           lookback_days: int = 400) -> DataFrame:
-    """Statement rows due per code, reaching back ``lookback_days`` before its cursor for restatements."""
+    """Statement rows due per code, reaching back ``lookback_days`` before its cursor for restatements.
+
+    Without bounds the statements' own range of report dates is used.
+    """
     st = L.statements(spark, data_dir)
+    begin, end = _bounds(spark, data_dir, "statements", "report_date", begin, end)
     cur = st.groupBy("market_code").agg(F.max("report_date").alias("_cursor"))
     b = _d(begin)
     start = b if force else F.when(F.col("_cursor").isNull(), b).otherwise(
@@ -109,9 +124,13 @@ def select_with_revisions(spark: SparkSession, data_dir: str, begin: dt.date = d
                        "start_date")
 
 
-def select_from_cursor(spark: SparkSession, data_dir: str, begin: dt.date = DEFAULT_BEGIN,
-                       end: dt.date = dt.date(2024, 12, 31), resume: bool = False) -> DataFrame:
-    """Factor window per code re-reading the cursor day; complete codes are skipped."""
+def select_from_cursor(spark: SparkSession, data_dir: str, begin: dt.date | None = None,
+                       end: dt.date | None = None, resume: bool = False) -> DataFrame:
+    """Factor window per code re-reading the cursor day; complete codes are skipped.
+
+    Without bounds the calendar table's own range is used.
+    """
+    begin, end = _bounds(spark, data_dir, "trade_days", "cal_date", begin, end)
     cur = L.adj_factors(spark, data_dir).groupBy("code").agg(F.max("trade_date").alias("cursor_date"))
     e = _d(end)
     skip = (F.col("cursor_date") >= e) if resume else (F.col("cursor_date") > e)
@@ -303,10 +322,10 @@ SELECT_AFTER_CURSOR_SQL = L.CURATED_BARS_SQL + r"""
         FROM bars WHERE period = '1d' GROUP BY code)
 , s AS (
   SELECT u.code, c.cursor_date,
-         CASE WHEN c.cursor_date IS NULL THEN DATE '2023-01-01'
-              ELSE greatest(DATE '2023-01-01', CAST(c.cursor_date + INTERVAL 1 DAY AS DATE)) END AS start_date,
-         DATE '2025-01-31' AS end_date
-  FROM u LEFT JOIN c USING (code)
+         CASE WHEN c.cursor_date IS NULL THEN d.lo
+              ELSE greatest(d.lo, CAST(c.cursor_date + INTERVAL 1 DAY AS DATE)) END AS start_date,
+         d.hi AS end_date
+  FROM u LEFT JOIN c USING (code) CROSS JOIN (SELECT min(cal_date) AS lo, max(cal_date) AS hi FROM trade_days) d
 )
 SELECT * FROM s WHERE start_date <= end_date
 """
@@ -314,8 +333,9 @@ SELECT * FROM s WHERE start_date <= end_date
 SELECT_FROM_CURSOR_SQL = r"""
 WITH f AS (SELECT upper(regexp_replace(code, '\s+', '', 'g')) AS code, max(trade_date) AS cursor_date
            FROM adj_factors GROUP BY 1)
-SELECT code, cursor_date, greatest(DATE '2023-01-01', cursor_date) AS start_date FROM f
-WHERE NOT cursor_date > DATE '2024-12-31'
+SELECT code, cursor_date, greatest(lo, cursor_date) AS start_date
+FROM f CROSS JOIN (SELECT min(cal_date) AS lo, max(cal_date) AS hi FROM trade_days)
+WHERE NOT cursor_date > hi
 """
 
 SELECT_BUSINESS_DAYS_SQL = r"""

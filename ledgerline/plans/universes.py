@@ -253,10 +253,10 @@ def nearest_populated_day(spark: SparkSession, data_dir: str, lookback_days: int
     return days.select(F.col("cal_date").alias("anchor_date"), resolved.alias("resolved_date"))
 
 
-def trading_calendar_days(spark: SparkSession, data_dir: str, begin: dt.date = dt.date(2024, 1, 1),
-                          end: dt.date = dt.date(2024, 12, 31)) -> DataFrame:
-    """Sorted distinct open days in [begin, end] with their 1-based position."""
-    d = L.open_trade_days(spark, data_dir).filter(F.col("cal_date").between(_d(begin), _d(end)))
+def trading_calendar_days(spark: SparkSession, data_dir: str, begin: dt.date | None = None,
+                          end: dt.date | None = None) -> DataFrame:
+    """Sorted distinct open days in [begin, end] with their 1-based position; without bounds, all of them."""
+    d = L.open_trade_days(spark, data_dir).filter(within(F.col("cal_date"), begin, end))
     return UO.position_by(d, "cal_date")
 
 
@@ -423,8 +423,7 @@ FROM (SELECT DISTINCT code FROM h ORDER BY code LIMIT 10)
 
 TRADING_CALENDAR_DAYS_SQL = r"""
 SELECT cal_date, CAST(row_number() OVER (ORDER BY cal_date) AS INTEGER) AS position
-FROM (SELECT DISTINCT cal_date FROM trade_days WHERE is_open = 1
-      AND cal_date BETWEEN DATE '2024-01-01' AND DATE '2024-12-31')
+FROM (SELECT DISTINCT cal_date FROM trade_days WHERE is_open = 1)
 """
 
 NEAREST_POPULATED_DAY_SQL = r"""

@@ -41,6 +41,17 @@ def test_factor_window_resume(spark, scratch_dir):
     assert plain.count() == 2
 
 
+def test_default_windows_follow_the_tables(spark, scratch_dir):
+    late = D(2031, 3, 31)
+    folder = TB.write(spark, scratch_dir, {
+        "adj_factors": (TB.FACTORS_SCHEMA, [("A.SZ", late, 1.0, 1, T(2031, 4, 1))]),
+        "statements": (TB.STATEMENTS_SCHEMA, [("600000.SH", "income", "1", None, late, late, None, "{}", 1)]),
+        "trade_days": ("cal_date date, is_open int", [(late, 1), (D(2031, 4, 1), 1)])})
+    assert [r["start_date"] for r in incremental.select_from_cursor(spark, folder).collect()] == [late]
+    assert incremental.select_with_revisions(spark, folder).count() == 1
+    assert [r["cal_date"] for r in universes.trading_calendar_days(spark, folder).collect()] == [late, D(2031, 4, 1)]
+
+
 def test_previous_close_fallback_friday_monday(spark, scratch_dir):
     # closes 3.90 on Friday and 4.00 on Monday, only Monday requested, no status rows for the code
     bars = [TB.bar(1, "600001.SH", "20240105", 3.90), TB.bar(2, "600001.SH", "20240108", 4.00)]
