@@ -3,6 +3,11 @@
 ``STAGES`` lists the steps in order. Each takes ``(spark, docs, data_dir)`` and
 returns a DataFrame; between steps the documents are written as Parquet and
 read again, so a lost executor repeats one step at most.
+
+Rows with nulls, empty and very long texts and repeated rows pass through: an
+empty text is judged like any other, of equal rows one stays, and an empty
+table gives no sequences. Further columns of the documents are kept up to the
+last step.
 """
 
 from __future__ import annotations
@@ -41,8 +46,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFram
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Token pieces with their place in the packed sequences."""
-    pieces = packing.tokenize_pieces(docs, packing.default_tokenizer())
-    return packing.pack_pieces(pieces, packing.group_count(docs))
+    return packing.pack_tokens(docs, packing.default_tokenizer())
 
 
 STAGES = [

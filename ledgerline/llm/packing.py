@@ -18,6 +18,7 @@ documents are not carried, those of the pieces are.
 from __future__ import annotations
 
 import os
+import uuid
 from collections.abc import Iterator
 from functools import cache
 
@@ -28,12 +29,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructType
 
 from ledgerline.llm.columns import read_table, send_small_batches, text_or_empty
+from ledgerline.session import warehouse_root
 
 CAPACITY = 2048
 END_ID = 0
 GROUP_BYTES = 16 << 20
 # A worker forgets its encoded words beyond so many.
-_MOST_WORDS = 600_000
+_MOST_WORDS = 300_000
 
 
 def _stem(word: str) -> str:
@@ -103,8 +105,10 @@ def tokenize_pieces(docs: DataFrame, tokenizer: str, capacity: int = CAPACITY, e
     @F.pandas_udf("binary")
     def encode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         end = np.array([end_id], "<u4").tobytes()
+        encoder = _encoder(tokenizer)
         for texts in batches:
-            yield pd.Series([ids + end for ids in _encoder(tokenizer).encode(texts.tolist())], dtype=object)
+            yield pd.Series([ids + end for ids in encoder.encode(texts.tolist())], dtype=object)
+        encoder.known.clear()  # the worker stays, perhaps idle
 
     tokens = docs.select("doc_id", encode(text_or_empty(F.col("text"))).alias("ids"))
     width = 4 * capacity
@@ -173,11 +177,25 @@ def pack_pieces(pieces: DataFrame, groups: int, capacity: int = CAPACITY) -> Dat
 
     def pack(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
         sequence, offset = pack_lengths(rows["length"].tolist(), capacity)
-        return rows.drop(columns="_group").assign(
+        return rows.assign(
             sequence_id=np.array(sequence, np.int64) + (int(key[0]) << 32), offset=np.array(offset, np.int64))
 
-    grouped = kept.withColumn("_group", F.pmod(F.xxhash64("doc_id", "start", "length"), F.lit(groups)))
-    return grouped.groupBy("_group").applyInPandas(pack, schema)
+    return kept.groupBy(F.pmod(F.xxhash64("doc_id", "start", "length"), F.lit(groups))).applyInPandas(pack, schema)
+
+
+def pack_tokens(docs: DataFrame, tokenizer: str) -> DataFrame:
+    """The documents' pieces with their token ids and places in the packed sequences.
+
+    The pieces are written once and numbered, so that copies of a document are
+    told apart. Only numbers and lengths are packed; the token ids stay in the
+    written table until they join their places.
+    """
+    spark = docs.sparkSession
+    path = f"{warehouse_root(spark)}/tokens-{uuid.uuid4().hex}"
+    tokenize_pieces(docs, tokenizer).withColumn("number", F.monotonically_increasing_id()).write.parquet(path)
+    pieces = spark.read.parquet(path)
+    places = pack_pieces(pieces.select("number", "doc_id", "start", "length"), group_count(docs))
+    return pieces.join(places.select("number", "sequence_id", "offset"), "number").drop("number")
 
 
 def group_count(docs: DataFrame, group_bytes: int = GROUP_BYTES) -> int:
