@@ -173,7 +173,7 @@ def pack_lengths(lengths: list[int], capacity: int = CAPACITY) -> tuple[list[int
 def pack_pieces(pieces: DataFrame, groups: int, capacity: int = CAPACITY) -> DataFrame:
     """Add ``sequence_id`` and ``offset`` to rows with ``doc_id``, ``start`` and ``length``; other columns stay."""
     kept = pieces.drop("sequence_id", "offset")
-    schema = StructType(kept.schema.fields).add("sequence_id", LongType()).add("offset", LongType())
+    schema = StructType(list(kept.schema.fields)).add("sequence_id", LongType()).add("offset", LongType())
 
     def pack(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
         sequence, offset = pack_lengths(rows["length"].tolist(), capacity)
