@@ -6,13 +6,15 @@ the one in force. The left side is read once and shuffled once, however many
 change logs are attached, and pairs are never formed.
 
 A key's rows meet in one task. That suits daily rows, whose number per key the
-calendar bounds; minute rows belong to a day first.
+calendar bounds. For minute rows ``asof_join_by_month`` cuts every key's time
+line into months and carries the change in force into each of them, so that a
+task holds one key's rows of one month at most.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
@@ -68,6 +70,36 @@ def asof_join_all(left: DataFrame, changes: Sequence[Changes], by: Sequence[str]
     return in_force.select("_left.*", *added)
 
 
+def _month_number(day: Column) -> Column:
+    return F.year(day) * 12 + F.month(day) - 1
+
+
+def _in_every_month(log: Changes, by: Sequence[str], last: int) -> Changes:
+    """The change log with each row repeated in every month, up to ``last``, in which it is still in force."""
+    time = F.col(log.time)
+    known = reduce(Column.__and__, [F.col(c).isNotNull() for c in [*by, log.time]])
+    one = latest_per_key(log.rows.filter(known), [*by, log.time], log.tie_order or [F.lit(1)])
+    following = F.lead(log.time).over(Window.partitionBy(*by).orderBy(log.time))
+    until = F.coalesce(F.least(_month_number(following), F.lit(last)), F.lit(last))
+    held = one.withColumn("_month", _month_number(time)).withColumn("_until", until).filter("_month <= _until")
+    months = held.withColumn("_month", F.explode(F.sequence("_month", "_until"))).drop("_until")
+    return replace(log, rows=months, tie_order=())
+
+
+def asof_join_by_month(left: DataFrame, changes: Sequence[Changes], by: Sequence[str], left_time: str) -> DataFrame:
+    """``asof_join_all`` for many rows per key and day: the same result, with each month joined by itself.
+
+    The change logs are small beside the left side. Repeated monthly they have
+    at most one more row for each key and month.
+    """
+    months = left.withColumn("_month", _month_number(F.col(left_time)))
+    last = months.agg(F.max("_month")).first()[0]
+    if last is None:
+        return asof_join_all(left, changes, by, left_time)
+    held = [_in_every_month(log, by, last) for log in changes]
+    return asof_join_all(months, held, [*by, "_month"], left_time).drop("_month")
+
+
 def asof_join(
     left: DataFrame,
     right: DataFrame,

@@ -1,57 +1,44 @@
-"""Keyed Parquet tables: partitioned writes, upserts, staged publishes.
-
-A keyed table is a Parquet folder partitioned by a month column. An upsert
-merges a batch into only the months it touches: those months are read through
-partition pruning, joined with the batch, reduced to one row per key (latest
-wins) and written to a staging folder. A publish writes a whole new table
-there. Either way the staged folders then take the old ones' places by
-renaming.
-
-A job can stop at any point without losing stored rows. Before the first
-rename the whole swap is written down beside the table. Whoever opens the
-table next (``open_table``, the next load) finishes a swap that was left
-half-way. Old folders are kept as backups until then.
-
-One writer works on a table at a time. It holds a lease, a marker file that it
-creates if there is none and renews while it works; a marker that is no longer
-renewed belongs to a dead process and is set aside.
+"""Keyed Parquet tables: partitioned writes, upserts and publishes that readers never see half done.
+
+Every write goes to a fresh folder inside the table. A small list beside these
+folders then names the ones that make up the table, one per month. Readers
+follow the newest whole list, so an unfinished write is simply never read, and
+a result taken before a load stays readable after it. An upsert rewrites only
+the months that its batch touches; the new list keeps the others' folders.
+
+Two jobs that write one table at a time both create the next list. The second
+one is refused, has changed nothing, and can run again.
+
+Folders that no list names any more are left in place, as results may still
+read them. ``current_folders`` tells which ones are in use.
 """
 
 from __future__ import annotations
 
 import json
-import threading
-import time
 import uuid
-from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from ledgerline.operators.dedupe import latest_per_key
 from ledgerline.session import checkpoint_dir
 
-LOCK_SUFFIX = "._rewriting"
-SWAP_SUFFIX = "._swap"
-STAGING_SUFFIX = "._staging"
-BACKUP_SUFFIX = "._backup"
-
-# A lease is renewed every fifth of this time, and void when it is older.
-LEASE_SECONDS = 300.0
+LISTS = "_lists"
+WRITE = "_write"
 
 
 class TableBusyError(RuntimeError):
-    """A load was refused because another job is writing the table."""
+    """A load was refused because another job has just written the table."""
 
 
 # --- file system -----------------------------------------------------------
 
 def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    jpath = jvm.org.apache.hadoop.fs.Path(path)
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    return jpath.getFileSystem(conf), jpath
+    jpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), jpath
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
@@ -59,127 +46,64 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
-def table_exists(spark: SparkSession, path: str) -> bool:
-    """The table folder exists, once a swap left half-way is finished."""
-    recover_table(spark, path)
-    return path_exists(spark, path)
-
-
-def open_table(spark: SparkSession, path: str) -> DataFrame:
-    """The stored table, once a swap left half-way is finished."""
-    recover_table(spark, path)
-    return spark.read.parquet(path)
-
-
-def _rename(spark: SparkSession, src: str, dst: str) -> None:
-    fs, p = _fs(spark, src)
-    jvm = spark.sparkContext._jvm
-    if not fs.rename(p, jvm.org.apache.hadoop.fs.Path(dst)):
-        raise OSError(f"rename failed: {src} -> {dst}")
+def _names(spark: SparkSession, path: str) -> list[str]:
+    fs, p = _fs(spark, path)
+    return sorted(status.getPath().getName() for status in fs.listStatus(p)) if fs.exists(p) else []
 
 
-def _delete_own(spark: SparkSession, path: str) -> None:
-    """Delete a folder this module created in the same run (staging, backup, lock)."""
+def _read_text(spark: SparkSession, path: str) -> str:
     fs, p = _fs(spark, path)
-    if fs.exists(p):
-        fs.delete(p, True)
+    stream = fs.open(p)
+    try:
+        return spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+    finally:
+        stream.close()
 
 
-def _write_text(spark: SparkSession, path: str, text: str) -> None:
+def _create_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a new file; fails when there is one."""
     fs, p = _fs(spark, path)
     out = fs.create(p, False)
     out.write(bytearray(text.encode("utf-8")))
     out.close()
 
 
-def _read_text(spark: SparkSession, path: str) -> str:
-    return spark.read.text(path, wholetext=True).first()[0]
-
-
-# --- one writer at a time ------------------------------------------------------
-
-def _lease_age(spark: SparkSession, path: str) -> float | None:
-    """Seconds since the marker was last renewed; none without a marker."""
-    fs, p = _fs(spark, path)
-    if not fs.exists(p):
-        return None
-    return time.time() - fs.getFileStatus(p).getModificationTime() / 1000
-
-
-@contextmanager
-def lease(spark: SparkSession, table: str) -> Iterator[None]:
-    """Hold the right to write ``table``; refused while another process renews its own."""
-    marker = table + LOCK_SUFFIX
-    age = _lease_age(spark, marker)
-    if age is not None and age > LEASE_SECONDS:
-        # Of several that find a dead marker only one can rename it.
-        _rename(spark, marker, f"{marker}-expired-{uuid.uuid4().hex[:12]}")
-    try:
-        _write_text(spark, marker, spark.sparkContext.applicationId)
-    except Exception as refused:
-        raise TableBusyError(f"{table} is being written by another job") from refused
-    done = threading.Event()
+# --- which folders make up a table -------------------------------------------
 
-    def renew() -> None:
-        fs, p = _fs(spark, marker)
-        while not done.wait(LEASE_SECONDS / 5):
-            fs.setTimes(p, int(time.time() * 1000), -1)
-
-    renewing = threading.Thread(target=renew, daemon=True)
-    renewing.start()
-    try:
-        yield
-    finally:
-        done.set()
-        renewing.join()
-        _delete_own(spark, marker)
+def _newest_list(spark: SparkSession, table: str) -> tuple[int, dict | None]:
+    """Number of the last list, whole or not, and the newest whole one."""
+    names = _names(spark, f"{table}/{LISTS}")
+    for name in reversed(names):
+        try:
+            return int(names[-1]), json.loads(_read_text(spark, f"{table}/{LISTS}/{name}"))
+        except json.JSONDecodeError:
+            continue  # its writer stopped on the way
+    return int(names[-1]) if names else 0, None
 
 
-# --- swaps that survive a stop ---------------------------------------------------
+def current_folders(spark: SparkSession, table: str) -> list[str]:
+    """The folders, relative to the table, that hold its present rows."""
+    found = _newest_list(spark, table)[1]
+    return found["folders"] if found else []
 
-def _swap(spark: SparkSession, table: str, moves: list[tuple[str | None, str, str]]) -> None:
-    """Put each staged folder in its target's place; ``moves`` are staged, target and backup paths.
 
-    Without a staged folder the target goes.
-    """
-    draft = f"{table}{SWAP_SUFFIX}-draft-{uuid.uuid4().hex[:12]}"
-    _write_text(spark, draft, json.dumps(moves))
-    _rename(spark, draft, table + SWAP_SUFFIX)  # from here on the swap will be finished
-    _apply(spark, moves)
-    _delete_own(spark, table + SWAP_SUFFIX)
-    for _, _, backup in moves:
-        _delete_own(spark, backup)
-
-
-def _apply(spark: SparkSession, moves: list[tuple[str | None, str, str]]) -> None:
-    """Do what is still undone of a swap."""
-    for staged, target, backup in moves:
-        if staged is None:
-            if path_exists(spark, target) and not path_exists(spark, backup):
-                _rename(spark, target, backup)
-        elif path_exists(spark, staged):
-            if path_exists(spark, target):
-                _rename(spark, target, backup)
-            _rename(spark, staged, target)
-
-
-def recover_table(spark: SparkSession, table: str) -> None:
-    """Finish the swap of a process that stopped half-way; leave a living one's alone."""
-    if not path_exists(spark, table + SWAP_SUFFIX):
-        return
-    age = _lease_age(spark, table + LOCK_SUFFIX)
-    if age is not None and age <= LEASE_SECONDS:
-        return
-    with lease(spark, table):
-        _finish_swap(spark, table)
+def table_exists(spark: SparkSession, path: str) -> bool:
+    """There is a finished table at ``path``, or a plain folder of appended rows."""
+    if path_exists(spark, f"{path}/{LISTS}"):
+        return _newest_list(spark, path)[1] is not None
+    return path_exists(spark, path)
 
 
-def _finish_swap(spark: SparkSession, table: str) -> None:
-    plan = table + SWAP_SUFFIX
-    if path_exists(spark, plan):
-        _apply(spark, json.loads(_read_text(spark, plan)))
-        # Another run made the plan and its backups, so they are set aside, not deleted.
-        _rename(spark, plan, f"{plan}-finished-{uuid.uuid4().hex[:12]}")
+def open_table(spark: SparkSession, path: str) -> DataFrame:
+    """The stored table as it is now; later writes don't change the result."""
+    found = _newest_list(spark, path)[1]
+    if found is None:
+        return spark.read.parquet(path)
+    schema = StructType.fromJson(found["schema"])
+    if not found["folders"]:
+        return spark.createDataFrame([], schema)
+    rows = spark.read.schema(schema).option("basePath", path).parquet(*[f"{path}/{folder}" for folder in found["folders"]])
+    return rows.select(*[f"`{name}`" for name in schema.names])
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> None:
@@ -195,8 +119,7 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
 
 # --- writes ------------------------------------------------------------------
 
-def write_partitioned(df: DataFrame, path: str, partition_col: str, sort_cols: Sequence[str] = (),
-                      mode: str = "overwrite") -> None:
+def write_partitioned(df: DataFrame, path: str, partition_col: str, sort_cols: Sequence[str] = ()) -> None:
     """Write ``df`` partitioned by ``partition_col`` with files sorted by key.
 
     Range partitioning on (month, key) gives each task one or two months and a
@@ -206,8 +129,30 @@ def write_partitioned(df: DataFrame, path: str, partition_col: str, sort_cols: S
     order = [partition_col, *sort_cols]
     (df.repartitionByRange(*[F.col(c) for c in order])
        .sortWithinPartitions(*order)
-       .write.mode(mode).option("partitionOverwriteMode", "dynamic")
-       .partitionBy(partition_col).parquet(path))
+       .write.partitionBy(partition_col).parquet(path))
+
+
+def _in_months(folder: str, partition_col: str, months: Sequence[int]) -> bool:
+    return folder.split("/")[-1] in {f"{partition_col}={month}" for month in months}
+
+
+def _write_next(spark: SparkSession, table: str, df: DataFrame, partition_col: str | None, sort_cols: Sequence[str],
+                last: int, kept: Sequence[str]) -> None:
+    """Write ``df`` to a fresh folder, then list it with the ``kept`` folders as the table's state after ``last``."""
+    fresh = f"{WRITE}={uuid.uuid4().hex[:12]}"
+    fs, lists = _fs(spark, f"{table}/{LISTS}")
+    fs.mkdirs(lists)
+    if partition_col:
+        write_partitioned(df, f"{table}/{fresh}", partition_col, sort_cols)
+        written = [f"{fresh}/{name}" for name in _names(spark, f"{table}/{fresh}") if name.startswith(f"{partition_col}=")]
+    else:
+        df.write.parquet(f"{table}/{fresh}")
+        written = [fresh]
+    state = {"schema": df.schema.jsonValue(), "folders": sorted([*kept, *written])}
+    try:
+        _create_text(spark, f"{table}/{LISTS}/{last + 1:010d}", json.dumps(state))
+    except Exception as refused:
+        raise TableBusyError(f"{table} was written by another job in the meantime") from refused
 
 
 def upsert_by_key(
@@ -232,76 +177,39 @@ def upsert_by_key(
         months = [r[0] for r in batch.select(partition_col).distinct().collect()]
     if not months:
         return []
-    tag = uuid.uuid4().hex[:12]
-    staging, backup = f"{path}{STAGING_SUFFIX}-{tag}", f"{path}{BACKUP_SUFFIX}-{tag}"
-    with lease(spark, path):
-        _finish_swap(spark, path)
-        try:
-            if path_exists(spark, path):
-                stored = spark.read.parquet(path).filter(F.col(partition_col).isin(list(months)))
-                batch = stored.unionByName(batch.select(*stored.columns))
-                moves = [(f"{staging}/{partition_col}={m}", f"{path}/{partition_col}={m}", f"{backup}-{partition_col}={m}")
-                         for m in sorted(months)]
-            else:
-                moves = [(staging, path, backup)]
-            write_partitioned(latest_per_key(batch, key, order), staging, partition_col, sort_cols)
-            _swap(spark, path, moves)
-        finally:
-            if not path_exists(spark, path + SWAP_SUFFIX):  # else the next one to open the table needs it
-                _delete_own(spark, staging)
+    last, state = _newest_list(spark, path)
+    kept = []
+    if state:
+        stored = open_table(spark, path).filter(F.col(partition_col).isin(list(months)))
+        batch = stored.unionByName(batch.select(*stored.columns))
+        kept = [folder for folder in state["folders"] if not _in_months(folder, partition_col, months)]
+    _write_next(spark, path, latest_per_key(batch, key, order), partition_col, sort_cols, last, kept)
     return sorted(months)
 
 
 def replace_months(spark: SparkSession, path: str, df: DataFrame, partition_col: str, months: Sequence[int],
                    sort_cols: Sequence[str] = ()) -> None:
-    """Give ``months`` of the table at ``path`` the rows of ``df``, all in one swap; other months stay.
+    """Give ``months`` of the table at ``path`` the rows of ``df``, all at once; other months stay.
 
     A month without rows is removed. ``df`` holds rows of these months only.
     """
-    tag = uuid.uuid4().hex[:12]
-    staging, backup = f"{path}{STAGING_SUFFIX}-{tag}", f"{path}{BACKUP_SUFFIX}-{tag}"
-    with lease(spark, path):
-        _finish_swap(spark, path)
-        try:
-            write_partitioned(df, staging, partition_col, sort_cols)
-            moves = [(staging, path, backup)]
-            if path_exists(spark, path):
-                folders = [f"{partition_col}={m}" for m in sorted(months)]
-                moves = [(f"{staging}/{f}" if path_exists(spark, f"{staging}/{f}") else None, f"{path}/{f}", f"{backup}-{f}")
-                         for f in folders]
-            _swap(spark, path, moves)
-        finally:
-            if not path_exists(spark, path + SWAP_SUFFIX):
-                _delete_own(spark, staging)
-
-
-def append_rows(df: DataFrame, path: str, partition_col: str | None = None) -> None:
-    """Append-only log write."""
-    w = df.write.mode("append")
-    if partition_col:
-        w = w.partitionBy(partition_col)
-    w.parquet(path)
+    last, state = _newest_list(spark, path)
+    kept = [folder for folder in (state["folders"] if state else []) if not _in_months(folder, partition_col, months)]
+    _write_next(spark, path, df, partition_col, sort_cols, last, kept)
 
 
 def publish_table(spark: SparkSession, df: DataFrame, target: str, partition_col: str | None = None,
-                  sort_cols: Sequence[str] = (), fail_before_swap: bool = False) -> None:
-    """Fully replace the table at ``target`` through a staging folder.
+                  sort_cols: Sequence[str] = ()) -> None:
+    """Fully replace the table at ``target``; ``df`` may read the table it replaces."""
+    last, _ = _newest_list(spark, target)
+    _write_next(spark, target, df, partition_col, sort_cols, last, [])
 
-    A failure before the swap leaves the old table untouched. ``df`` may read
-    the table it replaces.
-    """
-    tag = uuid.uuid4().hex[:12]
-    staging, backup = f"{target}{STAGING_SUFFIX}-{tag}", f"{target}{BACKUP_SUFFIX}-{tag}"
-    with lease(spark, target):
-        _finish_swap(spark, target)
-        try:
-            if partition_col:
-                write_partitioned(df, staging, partition_col, sort_cols)
-            else:
-                df.write.mode("overwrite").parquet(staging)
-            if fail_before_swap:
-                raise RuntimeError("simulated failure before swap")
-            _swap(spark, target, [(staging, target, backup)])
-        finally:
-            if not path_exists(spark, target + SWAP_SUFFIX):
-                _delete_own(spark, staging)
+
+def append_rows(df: DataFrame, path: str, partition_col: str | None = None) -> int:
+    """Append to a folder of rows that are never rewritten; returns their number, counted while writing."""
+    written = Observation()
+    w = df.observe(written, F.count(F.lit(1)).alias("rows")).write.mode("append")
+    if partition_col:
+        w = w.partitionBy(partition_col)
+    w.parquet(path)
+    return written.get["rows"]

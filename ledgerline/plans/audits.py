@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from ledgerline.functions.text import value_after
 from ledgerline.operators.audit import norm_status, reconcile
 from ledgerline.operators.dedupe import latest_per_key
-from ledgerline.operators.keyed import publish_table, table_exists
+from ledgerline.operators.keyed import open_table, publish_table, table_exists
 from ledgerline.session import warehouse_for
 from ledgerline.sources import landed as L
 from ledgerline.plans.loads import stored_bars
@@ -53,7 +53,8 @@ def _fingerprints(spark: SparkSession, data_dir: str) -> dict[str, str]:
 
     def digest(name: str) -> DataFrame:
         df, _ = _freshness_table(spark, data_dir, name)
-        files = L.landed_files(df) if df.inputFiles() else spark.createDataFrame([], "path string, size long, changed_at timestamp")
+        paths = df.inputFiles()
+        files = L.list_files(spark, *paths) if paths else spark.createDataFrame([], "path string, size long, changed_at timestamp")
         return files.agg(F.concat_ws(":", F.count("*"), F.coalesce(F.bit_xor(F.xxhash64("*")), F.lit(0)),
                                      F.coalesce(F.sum(F.xxhash64("path", "size", "changed_at") % 1_000_003), F.lit(0))).alias("digest")
                          ).select(F.lit(name).alias("name"), "digest")
@@ -67,15 +68,15 @@ def table_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
     prints = _fingerprints(spark, data_dir)
     saved = {}
     if table_exists(spark, saved_path):
-        saved = dict(spark.read.parquet(saved_path).select("table_name", "fingerprint").collect())
+        saved = dict(open_table(spark, saved_path).select("table_name", "fingerprint").collect())
     stale = [n for n in prints if saved.get(n) != prints[n]]
     if stale:
         names = spark.createDataFrame([(n, prints[n]) for n in stale], "table_name string, fingerprint string")
         fresh = freshness(spark, data_dir, stale).join(names, on="table_name")
         if saved:
-            fresh = spark.read.parquet(saved_path).filter(~F.col("table_name").isin(stale)).unionByName(fresh)
+            fresh = open_table(spark, saved_path).filter(~F.col("table_name").isin(stale)).unionByName(fresh)
         publish_table(spark, fresh, saved_path)
-    return spark.read.parquet(saved_path).select("table_name", "latest_date", "state")
+    return open_table(spark, saved_path).select("table_name", "latest_date", "state")
 
 
 def table_load_status(spark: SparkSession, data_dir: str) -> DataFrame:

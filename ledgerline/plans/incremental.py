@@ -258,7 +258,7 @@ def advance_cursors(spark: SparkSession, data_dir: str, cutoff: dt.datetime = DE
     out = r.select("code", "period", new.alias("cursor_date"), st.alias("status"))
     target = f"{warehouse_for(spark, data_dir)}/bar_cursors"
     publish_table(spark, out, target)
-    return spark.read.parquet(target)
+    return open_table(spark, target)
 
 
 # Up to so many cursors (some 40 bytes each) are sent to every task.
@@ -276,7 +276,7 @@ def load_bars_after_cursors(spark: SparkSession, data_dir: str, landed: DataFram
     """
     parsed = L.parse_bars(landed)
     if table_exists(spark, cursors_path(target)):
-        cursors = spark.read.parquet(cursors_path(target)).withColumnRenamed("cursor_date", "_cursor")
+        cursors = open_table(spark, cursors_path(target)).withColumnRenamed("cursor_date", "_cursor")
         if cursors.count() <= BROADCAST_CURSORS:
             cursors = F.broadcast(cursors)
         # invalid rows stay in the batch so the loader counts them

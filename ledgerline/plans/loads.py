@@ -12,6 +12,7 @@ missed and nothing is loaded twice.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,8 +26,8 @@ from ledgerline.operators.loadlog import append_log, log_rows, scope_key_for_bar
 from ledgerline.session import warehouse_for
 from ledgerline.sources import landed as L
 
-# Up to so many new files are named in the scan's filter; beyond that all files are read again.
-NAMED_FILES = 1_000
+# Up to so many touched series (some 40 bytes each) are sent to every task.
+BROADCAST_SERIES = 500_000
 
 
 def _latest_first():
@@ -76,34 +77,45 @@ def merge_bars(spark: SparkSession, data_dir: str, parsed: DataFrame, target: st
     valid = parsed.filter(F.col("drop_reason").isNull()).select(*L.BAR_COLUMNS)
     upsert_by_key(spark, target, valid, list(L.BAR_KEY), _latest_first(), "month",
                   sort_cols=["code", "period", "trade_time"], months=months)
-    # Counted per scope before the join, so that one code's many rows never meet.
-    stored = open_table(spark, target).groupBy("code", "period").agg(
+    series, stored = touched.select("code", "period").distinct().checkpoint(), open_table(spark, target)
+    few = series.count() <= BROADCAST_SERIES
+    if few:
+        stored = stored.join(F.broadcast(series), ["code", "period"], "left_semi")
+    counted = stored.groupBy("code", "period").agg(
         F.count("*").alias("row_count"), F.min("trade_date").alias("start_date"), F.max("trade_date").alias("end_date"))
-    scopes = stored.join(touched.select("code", "period").distinct(), ["code", "period"], "left_semi").checkpoint()
+    # Many series are counted first, so that one code's many rows never meet in a join.
+    scopes = (counted if few else counted.join(series, ["code", "period"], "left_semi")).checkpoint()
     log_load(spark, data_dir, scopes.withColumn("scope_key", scope_key_for_bars(F.col("code"), F.col("period"))),
               task_name, target, started)
     moved = scopes.select("code", "period", F.col("end_date").alias("cursor_date"))
     if table_exists(spark, cursors_path(target)):
-        others = spark.read.parquet(cursors_path(target)).join(moved, ["code", "period"], "left_anti")
+        others = open_table(spark, cursors_path(target)).join(moved, ["code", "period"], "left_anti")
         moved = moved.unionByName(others)
     publish_table(spark, moved, cursors_path(target))
 
 
+def _undelivered(spark: SparkSession, data_dir: str, table: str, manifest: str) -> tuple[DataFrame | None, DataFrame]:
+    """The rows of a landed table's new or changed files, and these files; no rows without such files.
+
+    ``manifest`` lists the files loaded before.
+    """
+    files = L.list_files(spark, f"{data_dir.rstrip('/')}/{table}.parquet")
+    if table_exists(spark, manifest):
+        files = files.join(open_table(spark, manifest), ["path", "size", "changed_at"], "left_anti")
+    new = [row["path"] for row in files.select("path").collect()]  # names of files, as Spark lists them for any read
+    if not new:
+        return None, files
+    return spark.read.schema(L.read_table(spark, data_dir, table).schema).parquet(*new), files
+
+
 def load_delivered_bars(spark: SparkSession, data_dir: str) -> None:
     """Load the landed bar files that are new or changed since the last load."""
     p = _paths(spark, data_dir)
-    landed = L.read_table(spark, data_dir, "landed_bars")  # lists its files once, here
-    files = L.landed_files(landed)
-    known = table_exists(spark, p["bar_files"])
-    if known:
-        files = files.join(spark.read.parquet(p["bar_files"]), ["path", "size", "changed_at"], "left_anti")
-    new = [row["path"] for row in files.select("path").limit(NAMED_FILES + 1).collect()]
-    if not new:
-        return
-    if known and len(new) <= NAMED_FILES:
-        landed = landed.filter(F.col("_metadata.file_path").isin(new))
-    merge_bars(spark, data_dir, L.parse_bars(L.deal_out(landed)), p["bars"])
-    append_rows(files, p["bar_files"])
+    landed, files = _undelivered(spark, data_dir, "landed_bars", p["bar_files"])
+    if landed is not None:
+        files = files.checkpoint()
+        merge_bars(spark, data_dir, L.parse_bars(L.deal_out(landed)), p["bars"])
+        append_rows(files, p["bar_files"])
 
 
 def stored_bars(spark: SparkSession, data_dir: str, period: str | None = None,
@@ -117,7 +129,7 @@ def stored_bars(spark: SparkSession, data_dir: str, period: str | None = None,
     load_delivered_bars(spark, data_dir)
     path = _paths(spark, data_dir)["bars"]
     if table_exists(spark, path):
-        df = spark.read.parquet(path).select(*L.BAR_COLUMNS)
+        df = open_table(spark, path).select(*L.BAR_COLUMNS)
     else:
         df = spark.createDataFrame([], L.curated_bars(L.read_table(spark, data_dir, "landed_bars")).schema)
     if period is not None:
@@ -142,7 +154,7 @@ def record_load_results(spark: SparkSession, data_dir: str) -> DataFrame:
     if not table_exists(spark, path):
         return spark.createDataFrame(
             [], "scope_key string, status string, row_count bigint, start_date date, end_date date, checkpoint_date date")
-    log = spark.read.parquet(path).filter("task_name = 'bars' AND target_table = 'bars'")
+    log = open_table(spark, path).filter("task_name = 'bars' AND target_table = 'bars'")
     return latest_per_key(log, ["scope_key"], [F.col("finished_at").desc()]).select(
         *columns, F.coalesce("end_date", "start_date").alias("checkpoint_date"))
 
@@ -162,65 +174,78 @@ def _capital_rules() -> tuple[list, list, str]:
 
 # --- the other keyed tables ----------------------------------------------
 
-def load_keyed(spark: SparkSession, data_dir: str, name: str, df: DataFrame, key, order, month_from: str,
-                sort_cols, log_scope: str | None = None) -> DataFrame:
+def load_keyed(spark: SparkSession, data_dir: str, name: str, table: str, curate: Callable[[DataFrame], DataFrame], key, order,
+               month_from: str, sort_cols, log_scope: str | None = None) -> DataFrame:
+    """Bring the keyed table ``name`` up to date with the landed ``table`` and return it.
+
+    ``curate`` turns landed rows into the table's. Only files that are new or
+    changed since the last load are read; without any, nothing is written.
+    """
     p = _paths(spark, data_dir)
-    started = utc_now()
-    batch = df if "month" in df.columns else df.withColumn("month", month_key(F.col(month_from)))
-    upsert_by_key(spark, p[name], batch, key, order, "month", sort_cols=sort_cols)
-    if log_scope:
-        summary = batch.groupBy(F.col(log_scope).alias("_scope")).agg(
-            F.count(F.lit(1)).alias("row_count"), F.min(month_from).alias("start_date"),
-            F.max(month_from).alias("end_date"))
-        summary = summary.select(F.concat(F.lit("code="), F.col("_scope")).alias("scope_key"),
-                                 "row_count", "start_date", "end_date")
-        append_log(log_rows(summary, f"load_{name}", name, started, utc_now()), p["load_log"])
-    return spark.read.parquet(p[name]) if table_exists(spark, p[name]) else batch.limit(0)
+    manifest, started = f"{p[name]}_files", utc_now()
+    ensure_checkpoint_dir(spark)
+    landed, files = _undelivered(spark, data_dir, table, manifest)
+    if landed is not None:
+        files, df = files.checkpoint(), curate(landed)
+        batch = df if "month" in df.columns else df.withColumn("month", month_key(F.col(month_from)))
+        upsert_by_key(spark, p[name], batch, key, order, "month", sort_cols=sort_cols)
+        if log_scope:
+            summary = batch.groupBy(F.col(log_scope).alias("_scope")).agg(
+                F.count(F.lit(1)).alias("row_count"), F.min(month_from).alias("start_date"),
+                F.max(month_from).alias("end_date"))
+            summary = summary.select(F.concat(F.lit("code="), F.col("_scope")).alias("scope_key"),
+                                     "row_count", "start_date", "end_date")
+            append_log(log_rows(summary, f"load_{name}", name, started, utc_now()), p["load_log"])
+        append_rows(files, manifest)
+    if table_exists(spark, p[name]):
+        return open_table(spark, p[name])
+    nothing = curate(L.read_table(spark, data_dir, table).limit(0))
+    return nothing if "month" in nothing.columns else nothing.withColumn("month", month_key(F.col(month_from)))
 
 
 def load_adj_factors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keyed factor change log: one row per (code, trade_date), latest arrival winning."""
-    df = L.adj_factors(spark, data_dir)
-    out = load_keyed(spark, data_dir, "adj_factors", df, ["code", "trade_date"],
+    out = load_keyed(spark, data_dir, "adj_factors", "adj_factors", L.curated_adj_factors, ["code", "trade_date"],
                       [F.col("ingest_seq").desc_nulls_last()], "trade_date", ["code", "trade_date"], "code")
     return out.select("code", "trade_date", "month", "factor_value", "ingest_seq")
 
 
 def load_status_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keyed daily status table: one row per (trade_date, market_code), flags as booleans."""
-    df = L.status(spark, data_dir)
-    others = [c for c in df.columns if c not in ("trade_date", "market_code")]
-    out = load_keyed(spark, data_dir, "status", df, ["trade_date", "market_code"],
+    others = ("preclose", "high_limited", "low_limited", "price_high_lmt_rate", "price_low_lmt_rate", "is_st", "is_suspended")
+    out = load_keyed(spark, data_dir, "status", "status_daily", L.curated_status, ["trade_date", "market_code"],
                       [F.col(c).asc_nulls_last() for c in others], "trade_date", ["market_code", "trade_date"])
     return out.select("trade_date", "market_code", "preclose", "high_limited", "low_limited",
                       "price_high_lmt_rate", "price_low_lmt_rate", "is_st", "is_suspended")
 
 
+def _own(rows: DataFrame) -> DataFrame:
+    """Rows that a code landed itself, not copied from another one."""
+    return rows.withColumn("source_code", F.lit(None).cast("string"))
+
+
 def load_statements(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keyed statements keeping every restatement; latest arrival wins per statement key.
 
     Rows that a backfill copied from a successor stay in the table, marked
     with the code they came from, and are left out here.
     """
-    df = L.statements(spark, data_dir).withColumn("source_code", F.lit(None).cast("string"))
-    out = load_keyed(spark, data_dir, "statements", df, *_statement_rules(), ["market_code", "period"], "market_code")
+    out = load_keyed(spark, data_dir, "statements", "statements", lambda landed: _own(L.curated_statements(landed)), *_statement_rules(), ["market_code", "period"], "market_code")
     return out.filter("source_code IS NULL").select("market_code", "period", "statement_type", "report_type", "ann_date", "actual_ann_date",
                       "report_date", "month", "payload_json", "ingest_seq")
 
 
 def load_share_capital(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keyed share-capital change log by (code, change_date, ann_date or its sentinel), without backfilled copies."""
-    df = L.share_capital(spark, data_dir).withColumn("source_code", F.lit(None).cast("string"))
-    out = load_keyed(spark, data_dir, "share_capital", df, *_capital_rules(), ["market_code", "change_date"])
+    out = load_keyed(spark, data_dir, "share_capital", "share_capital", lambda landed: _own(L.curated_share_capital(landed)), *_capital_rules(), ["market_code", "change_date"])
     return out.filter("source_code IS NULL").select("market_code", "change_date", "ann_date", "ex_change_date", "tot_share", "float_share",
                       "change_reason")
 
 
 def load_security_master(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed monthly master snapshots, one row per (snapshot_date, market_code)."""
-    df = L.master(spark, data_dir)
-    others = [c for c in df.columns if c not in ("snapshot_date", "market_code")]
-    out = load_keyed(spark, data_dir, "master", df, ["snapshot_date", "market_code"],
+    others = ("security_type", "comp_name", "list_date", "delist_date", "exchange")
+    out = load_keyed(spark, data_dir, "master", "master_snapshots", L.curated_master, ["snapshot_date", "market_code"],
                       [F.col(c).asc_nulls_last() for c in others], "snapshot_date", ["market_code"])
     return out.select("snapshot_date", "market_code", "security_type", "comp_name", "list_date",
                       "delist_date", "exchange")
@@ -228,8 +253,7 @@ def load_security_master(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def load_listing_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily listing history, one row per (trade_date, security_type, code)."""
-    df = L.listing_history(spark, data_dir)
-    out = load_keyed(spark, data_dir, "listing_history", df, ["trade_date", "security_type", "code"],
+    out = load_keyed(spark, data_dir, "listing_history", "listing_history", L.curated_listing_history, ["trade_date", "security_type", "code"],
                       [F.lit(1)], "trade_date", ["trade_date", "code"])
     return out.select("trade_date", "security_type", "code", "month")
 
@@ -244,22 +268,18 @@ def upsert_copies(spark: SparkSession, data_dir: str, name: str, copies: DataFra
     load, rules = {"statements": (load_statements, _statement_rules), "share_capital": (load_share_capital, _capital_rules)}[name]
     path = _paths(spark, data_dir)[name]
     key, order, day = rules()
-    files, known = L.landed_files(L.read_table(spark, data_dir, name)), f"{path}_files"
-    if not table_exists(spark, known) or not files.exceptAll(spark.read.parquet(known)).isEmpty():
-        load(spark, data_dir)
-        publish_table(spark, files, known)
+    load(spark, data_dir)
     if not table_exists(spark, path):
         return copies.limit(0)
     upsert_by_key(spark, path, copies.withColumn("month", month_key(F.col(day))), key, order, "month", sort_cols=["market_code", day])
-    return spark.read.parquet(path)
+    return open_table(spark, path)
 
 
 def load_us_spot_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Versioned US spot table: one row per New York snapshot date and symbol, latest snapshot winning."""
     from ledgerline.sources.listings import versioned_spot
 
-    df = versioned_spot(L.read_table(spark, data_dir, "us_spot_quotes"))
-    out = load_keyed(spark, data_dir, "us_spot", df, ["snapshot_date", "symbol"],
+    out = load_keyed(spark, data_dir, "us_spot", "us_spot_quotes", versioned_spot, ["snapshot_date", "symbol"],
                       [F.col("snapshot_at").desc(), F.col("last_price").desc_nulls_last()], "snapshot_date",
                       ["symbol"])
     return out.select("snapshot_date", "symbol", "market", "last_price", "snapshot_at")

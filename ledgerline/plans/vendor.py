@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from ledgerline.functions.dates import month_key
 from ledgerline.operators.asof import Changes, asof_join_all
-from ledgerline.operators.keyed import publish_table
+from ledgerline.operators.keyed import open_table, publish_table
 from ledgerline.operators.schema import snake_case_name
 from ledgerline.plans.loads import load_keyed, stored_bars
 from ledgerline.session import warehouse_for
@@ -33,7 +33,7 @@ def _store(spark: SparkSession, data_dir: str, name: str, rows: DataFrame, day:
     path = f"{warehouse_for(spark, data_dir)}/{name}"
     stored = rows.withColumn("month", month_key(F.col(day))) if day else rows
     publish_table(spark, stored, path, "month" if day else None, sort_cols=[c for c in rows.columns if c != day][:1])
-    return spark.read.schema(stored.schema).parquet(path).select(*rows.columns)
+    return open_table(spark, path).select(*rows.columns)
 
 
 def flatten_level2(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -144,8 +144,7 @@ def fill_business_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def load_us_daily_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily US prices by symbol and day from the landed panels."""
-    rows = panels.stack_panels(L.read_table(spark, data_dir, "us_price_panels"))
-    stored = load_keyed(spark, data_dir, "us_prices", rows, ["symbol", "trade_date"], [F.col("panel_seq").desc()],
+    stored = load_keyed(spark, data_dir, "us_prices", "us_price_panels", panels.stack_panels, ["symbol", "trade_date"], [F.col("panel_seq").desc()],
                         "trade_date", ["symbol", "trade_date"], "symbol")
     return stored.select("symbol", "trade_date", *panels.PRICES, *panels.EVENTS, "panel_seq")
 

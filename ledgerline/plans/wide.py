@@ -15,9 +15,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.operators.asof import Changes, asof_join_all
+from ledgerline.operators.asof import Changes, asof_join_all, asof_join_by_month
 from ledgerline.operators.bars import with_asof_factor, with_previous_close
-from ledgerline.operators.keyed import publish_table, replace_months, table_exists
+from ledgerline.operators.keyed import open_table, publish_table, replace_months, table_exists
 from ledgerline.functions.dates import month_key
 from ledgerline.session import warehouse_for
 from ledgerline.sources import landed as L
@@ -77,7 +77,7 @@ def _record_state(spark: SparkSession, state_path: str, state: dict) -> None:
 
 
 def materialize_wide_table(spark: SparkSession, df: DataFrame, target: str, definition: str,
-                           base_paths: Sequence[str] = (), partition_col: str | None = "month") -> str:
+                           base_paths: Sequence[str] = (), partition_col: str | None = "month", sort_cols: Sequence[str] = ("code", "trade_date")) -> str:
     """Fully refresh a derived table and record the action taken.
 
     ``create_and_sync`` when there is no target, ``rebuild`` when the layout or
@@ -99,7 +99,7 @@ def materialize_wide_table(spark: SparkSession, df: DataFrame, target: str, defi
     else:
         action = "sync"
     data = df.withColumn("month", month_key(F.col("trade_date"))) if partition_col == "month" else df
-    publish_table(spark, data, norm, partition_col, sort_cols=["code", "trade_date"])
+    publish_table(spark, data, norm, partition_col, sort_cols=sort_cols)
     _record_state(spark, state_path, {"target": norm, "action": action, "layout": layout,
                                       "definition": text, "recorded_at": _now_text(spark)})
     return action
@@ -116,7 +116,7 @@ def build_daily_wide_table(spark: SparkSession, data_dir: str) -> DataFrame:
     target = f"{wh}/wide_daily"
     materialize_wide_table(spark, df, target, definition="wide_daily:v1:" + ",".join(WIDE_COLUMNS),
                            base_paths=[f"{wh}/{t}" for t in BASE_TABLES])
-    return spark.read.parquet(target).select(*WIDE_COLUMNS)
+    return open_table(spark, target).select(*WIDE_COLUMNS)
 
 
 BY_MONTH_COLUMNS = ("code", "trade_date", "close", "factor_value", "adj_close", "tot_share")
@@ -154,14 +154,48 @@ def build_wide_table_by_month(spark: SparkSession, data_dir: str, months: Sequen
     replaced = {int(m) for m in months or ()}
     if months is None:
         months = [r[0] for r in daily.select(month_key(F.col("trade_date")).alias("m")).distinct().collect()]
-        stored = spark.read.parquet(target).select("month").distinct().collect() if table_exists(spark, target) else []
+        stored = open_table(spark, target).select("month").distinct().collect() if table_exists(spark, target) else []
         replaced = {*months, *(r[0] for r in stored)}
     months = sorted({int(m) for m in months})
     built = wide_table_for_months(daily, status, factors, shares, months or [190001]).withColumn(
         "month", month_key(F.col("trade_date")))
     replace_months(spark, target, built, "month", replaced, sort_cols=["code", "trade_date"])
     _record_state(spark, target + "._months", {"months": ",".join(map(str, months)), "recorded_at": _now_text(spark)})
-    return spark.read.schema(built.schema).parquet(target).select(*BY_MONTH_COLUMNS)
+    return open_table(spark, target).select(*BY_MONTH_COLUMNS)
+
+
+MINUTE_COLUMNS = ("code", "trade_time", "trade_date", "close", "volume", "factor_value", "adj_close", "float_share",
+                  "prev_day_close")
+
+
+def minute_wide_table(minutes: DataFrame, daily: DataFrame, factors: DataFrame, shares: DataFrame) -> DataFrame:
+    """Minute bars with the factor, float shares and previous day's close in force on their day.
+
+    A daily close is in force from the next day on, so a bar never sees its
+    own day's.
+    """
+    closes = daily.select("code", F.date_add("trade_date", 1).alias("known_from"), F.col("close").alias("prev_day_close"))
+    out = asof_join_by_month(minutes.select("code", "trade_time", "trade_date", "close", "volume"), [
+        Changes(factors, "trade_date", ["factor_value"], matched_col="_has_factor"),
+        Changes(shares.withColumnRenamed("market_code", "code"), "change_date", ["float_share"],
+                [F.col("ann_date").desc_nulls_last(), F.col("float_share").desc_nulls_last()]),
+        Changes(closes, "known_from", ["prev_day_close"]),
+    ], by=["code"], left_time="trade_date")
+    factor = F.when(F.col("_has_factor"), F.col("factor_value")).otherwise(F.lit(1.0))
+    return out.withColumn("factor_value", factor).withColumn("adj_close", F.col("close") * F.col("factor_value")).select(
+        *MINUTE_COLUMNS)
+
+
+def build_minute_wide_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the minute wide table, partitioned by month, and return it."""
+    bars = stored_bars(spark, data_dir)
+    df = minute_wide_table(bars.filter("period = '1m'"), bars.filter("period = '1d'"), L.adj_factors(spark, data_dir),
+                           L.share_capital(spark, data_dir))
+    wh = warehouse_for(spark, data_dir)
+    target = f"{wh}/wide_minute"
+    materialize_wide_table(spark, df, target, definition="wide_minute:v1:" + ",".join(MINUTE_COLUMNS),
+                           base_paths=[f"{wh}/{t}" for t in BASE_TABLES], sort_cols=("code", "trade_time"))
+    return open_table(spark, target).select(*MINUTE_COLUMNS)
 
 
 # Reference SQL (DuckDB) over the landed tables; tests compare the jobs with it.
@@ -226,3 +260,23 @@ BUILD_WIDE_TABLE_BY_MONTH_SQL = (
     "SELECT code, trade_date, close, factor_value, adj_close, tot_share FROM ("
     + BUILD_DAILY_WIDE_TABLE_SQL + ")"
 )
+
+BUILD_MINUTE_WIDE_TABLE_SQL = L.CURATED_BARS_SQL + _FACTORS_CTE + r"""
+, shares AS (
+  SELECT upper(regexp_replace(market_code, '\s+', '', 'g')) AS code, change_date, float_share
+  FROM share_capital
+  WHERE change_date IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY upper(regexp_replace(market_code, '\s+', '', 'g')), change_date
+                             ORDER BY ann_date DESC NULLS LAST, float_share DESC NULLS LAST) = 1
+), days AS (SELECT code, trade_date, close FROM bars WHERE period = '1d'
+), withf AS (
+  SELECT b.*, CASE WHEN f.trade_date IS NULL THEN 1.0 ELSE f.factor_value END AS factor_value
+  FROM (SELECT code, trade_time, trade_date, close, volume FROM bars WHERE period = '1m') b
+  ASOF LEFT JOIN factors f ON b.code = f.code AND b.trade_date >= f.trade_date
+), withs AS (
+  SELECT w.*, s.float_share FROM withf w ASOF LEFT JOIN shares s ON w.code = s.code AND w.trade_date >= s.change_date
+)
+SELECT w.code, w.trade_time, w.trade_date, w.close, w.volume, w.factor_value, w.close * w.factor_value AS adj_close,
+       w.float_share, d.close AS prev_day_close
+FROM withs w ASOF LEFT JOIN days d ON w.code = d.code AND w.trade_date > d.trade_date
+"""

@@ -43,10 +43,10 @@ def deal_out(landed: DataFrame) -> DataFrame:
     return landed.repartition(int(partitions)) if partitions else landed
 
 
-def landed_files(landed: DataFrame) -> DataFrame:
-    """The files behind a table, as ``path, size, changed_at``; reads no column of theirs."""
-    return landed.select(F.col("_metadata.file_path").alias("path"), F.col("_metadata.file_size").alias("size"),
-                         F.col("_metadata.file_modification_time").alias("changed_at")).distinct()
+def list_files(spark: SparkSession, *paths: str) -> DataFrame:
+    """The files at ``paths``, as ``path, size, changed_at``: one row per file, none is opened."""
+    return spark.read.format("binaryFile").load(list(paths)).select(
+        "path", F.col("length").alias("size"), F.col("modificationTime").alias("changed_at"))
 
 
 # --- bars ------------------------------------------------------------------

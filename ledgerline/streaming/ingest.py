@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.operators.keyed import upsert_by_key
+from ledgerline.operators.keyed import open_table, upsert_by_key
 from ledgerline.sources import landed as L
 
 BAR_STREAM_COLUMNS = ("code", "period", "trade_time", "trade_date", "open", "high", "low", "close", "volume",
@@ -57,7 +57,7 @@ def stream_ingest_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     wh = warehouse_for(spark, data_dir)
     target, checkpoint = f"{wh}/stream_bars", f"{wh}/_streams/bars"
     run_bar_stream(spark, f"{data_dir.rstrip('/')}/landed_bars.parquet*", target, checkpoint)
-    return spark.read.parquet(target).select(*BAR_STREAM_COLUMNS)
+    return open_table(spark, target).select(*BAR_STREAM_COLUMNS)
 
 
 # Reference SQL (DuckDB): the streamed table equals the batch load of all landed bars.

@@ -56,6 +56,31 @@ def test_only_new_files_are_loaded_and_logged(spark, scratch_dir):
     assert [(row["drop_reason"], row["rows"]) for row in rejects] == [("blank_code", 1)]
 
 
+def test_a_read_with_nothing_new_scans_no_landed_row(spark, scratch_dir, monkeypatch):
+    deliver(spark, scratch_dir, *FIRST)
+    earlier = reads.query_bars(spark, scratch_dir, period="1d")
+    rows = earlier.collect()
+    monkeypatch.setattr(L, "parse_bars", lambda *_: pytest.fail("landed bars are read again"))
+    again = reads.query_bars(spark, scratch_dir, period="1d")
+    assert again.collect() == rows and not any("landed_bars" in file for file in again.inputFiles())
+    monkeypatch.undo()
+    deliver(spark, scratch_dir, *LATER)
+    assert reads.query_bars(spark, scratch_dir, period="1d").count() > len(rows)
+    assert earlier.collect() == rows  # a result taken before the load
+
+
+def test_keyed_loads_write_once_for_each_delivery(spark, scratch_dir):
+    day = D(2024, 1, 5)
+    TB.write(spark, scratch_dir, {"adj_factors": (TB.FACTORS_SCHEMA, [("A.SZ", day, 1.0, 1, T(2024, 1, 6))])})
+    path = loads._paths(spark, scratch_dir)["adj_factors"]
+    loads.load_adj_factors(spark, scratch_dir)
+    folders = keyed.current_folders(spark, path)
+    assert loads.load_adj_factors(spark, scratch_dir).count() == 1 and keyed.current_folders(spark, path) == folders
+    spark.createDataFrame([("A.SZ", D(2024, 3, 1), 2.0, 2, T(2024, 3, 2)), ("A.SZ", day, 3.0, 3, T(2024, 3, 2))], TB.FACTORS_SCHEMA).write.mode(
+        "append").parquet(f"{scratch_dir}/adj_factors.parquet")
+    assert {(r.trade_date, r.factor_value) for r in loads.load_adj_factors(spark, scratch_dir).collect()} == {(day, 3.0), (D(2024, 3, 1), 2.0)}
+
+
 def test_no_valid_bar_gives_an_empty_table(spark, scratch_dir):
     deliver(spark, scratch_dir, FIRST[2])
     assert loads.load_bars(spark, scratch_dir).count() == 0
@@ -89,17 +114,16 @@ def test_increments_follow_the_cursor_and_survive_a_failed_write(spark, scratch_
     # the correction of January 8 lies on the cursor day and is not loaded
     wanted = {("600001.SH", D(2024, 1, 5), 1.0), ("600001.SH", D(2024, 1, 8), 2.0), ("600001.SH", D(2024, 3, 8), 3.0),
               ("600002.SH", D(2024, 3, 8), 4.0), ("600001.SH", D(2024, 2, 6), 6.0), ("600003.SH", D(2023, 12, 1), 7.0)}
-    swap = keyed._apply
+    create = keyed._create_text
 
-    def stop_after_the_newest_month(spark_, moves):
-        if any("month=202403" in str(move[1]) for move in moves):
-            swap(spark_, [move for move in moves if "month=202403" in move[1]])
+    def stop_at_the_cursors(spark_, path, text):
+        if "_cursors/" in path:
             raise KeyboardInterrupt
-        swap(spark_, moves)
+        create(spark_, path, text)
 
-    monkeypatch.setattr(keyed, "_apply", stop_after_the_newest_month)
+    monkeypatch.setattr(keyed, "_create_text", stop_at_the_cursors)
     with pytest.raises(KeyboardInterrupt):
         after_cursors(spark, scratch_dir, target, *new)
-    monkeypatch.setattr(keyed, "_apply", swap)
+    monkeypatch.setattr(keyed, "_create_text", create)
     assert after_cursors(spark, scratch_dir, target, *new) == wanted
     assert after_cursors(spark, scratch_dir, target, *new) == wanted

@@ -8,6 +8,7 @@ import json
 import pytest
 from pyspark.sql import functions as F
 
+from ledgerline.operators.keyed import open_table
 from ledgerline.plans import incremental, responses, universes, wide
 from ledgerline.plans.maintenance import rekeyed_bars
 from ledgerline.sources import landed as L
@@ -91,7 +92,7 @@ def test_backfill_copies_once(spark, scratch_dir):
     assert [(r["market_code"], r["period"], r["source_code"]) for r in copies] == [
         ("200000.SZ", D(2024, 12, 31), "001001.SZ")]
     again = universes.predecessor_copies(
-        spark.read.parquet(_statements_path(spark, folder)), _aliases(spark, folder), L.listing_history(spark, folder))
+        open_table(spark, _statements_path(spark, folder)), _aliases(spark, folder), L.listing_history(spark, folder))
     assert again.count() == 0
 
 
@@ -161,7 +162,7 @@ def test_stream_restart_and_replay_equal_batch(spark, scratch_dir, sf001):
     run_bar_stream(spark, f"{src}/part*", target, ckpt + "1", max_files_per_trigger=1)
     # a restart with the same checkpoint consumes nothing new
     run_bar_stream(spark, f"{src}/part*", target, ckpt + "1", max_files_per_trigger=1)
-    got = spark.read.parquet(target).select(*L.BAR_COLUMNS)
+    got = open_table(spark, target).select(*L.BAR_COLUMNS)
     want = L.curated_bars(landed).select(*L.BAR_COLUMNS)
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
 

@@ -1,14 +1,14 @@
-"""Keyed upserts and publishes: latest row wins, and no stop or dead writer loses stored rows."""
+"""Keyed upserts and publishes: latest row wins, earlier results stay readable, and no stop loses stored rows."""
 
 from __future__ import annotations
 
-import time
-
 import pytest
 from pyspark.sql import functions as F
 
 from ledgerline.operators import keyed
-from ledgerline.operators.keyed import LOCK_SUFFIX, TableBusyError, lease, open_table, publish_table, upsert_by_key
+from ledgerline.operators.keyed import (
+    TableBusyError, append_rows, open_table, publish_table, replace_months, table_exists, upsert_by_key,
+)
 
 SCHEMA = "k string, month int, v double, seq bigint"
 
@@ -48,47 +48,80 @@ def test_lower_version_arriving_later_loses(spark, scratch_dir):
     assert _read(spark, path) == [("a", 202401, 9.0, 10)]
 
 
-def test_failed_publish_keeps_old_table(spark, scratch_dir):
+def stop(*_):
+    raise KeyboardInterrupt  # as when the process is ended
+
+
+def test_failed_publish_keeps_old_table(spark, scratch_dir, monkeypatch):
     path = f"{scratch_dir}/t"
-    _upsert(spark, path, [("a", 202401, 1.0, 1)])
     new = spark.createDataFrame([("z", 202405, 7.0, 9)], SCHEMA)
-    with pytest.raises(RuntimeError):
-        publish_table(spark, new, path, "month", fail_before_swap=True)
+    with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
+        patch.setattr(keyed, "_create_text", stop)
+        publish_table(spark, new, path, "month")
+    assert not table_exists(spark, path)
+    _upsert(spark, path, [("a", 202401, 1.0, 1)])
+    with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
+        patch.setattr(keyed, "_create_text", stop)
+        publish_table(spark, new, path, "month")
     assert _read(spark, path) == [("a", 202401, 1.0, 1)]
     publish_table(spark, new, path, "month")
     assert _read(spark, path) == [("z", 202405, 7.0, 9)]
 
 
-@pytest.mark.parametrize("stop_at", range(1, 6))
-def test_a_stop_at_any_rename_loses_no_row(spark, scratch_dir, monkeypatch, stop_at):
+def test_a_list_cut_off_half_way_is_not_read(spark, scratch_dir, monkeypatch):
+    path, create = f"{scratch_dir}/t", keyed._create_text
+    stored, added = {("a", 202401, 1.0, 1), ("b", 202402, 2.0, 2)}, {("c", 202401, 3.0, 3), ("d", 202402, 4.0, 4)}
+    _upsert(spark, path, stored)
+
+    def half(spark_, file, text):
+        create(spark_, file, text[:len(text) // 2])
+        raise KeyboardInterrupt
+
+    with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
+        patch.setattr(keyed, "_create_text", half)
+        _upsert(spark, path, added)
+    assert set(_read(spark, path)) == stored
+    _upsert(spark, path, added)
+    assert set(_read(spark, path)) == stored | added
+
+
+def test_a_result_taken_before_a_load_stays_readable(spark, scratch_dir):
     path = f"{scratch_dir}/t"
     _upsert(spark, path, [("a", 202401, 1.0, 1), ("b", 202402, 2.0, 2)])
-    rename, calls = keyed._rename, []
-
-    def stopping(*args):
-        calls.append(args)
-        if len(calls) == stop_at:
-            raise KeyboardInterrupt  # as when the process is ended
-        rename(*args)
-
-    monkeypatch.setattr(keyed, "_rename", stopping)
-    with pytest.raises(KeyboardInterrupt):
-        _upsert(spark, path, [("c", 202401, 3.0, 3), ("d", 202402, 4.0, 4)])
-    monkeypatch.setattr(keyed, "_rename", rename)
-    stored = {("a", 202401, 1.0, 1), ("b", 202402, 2.0, 2)}
-    added = {("c", 202401, 3.0, 3), ("d", 202402, 4.0, 4)}
-    assert set(_read(spark, path)) in (stored, stored | added)
-    _upsert(spark, path, [("c", 202401, 3.0, 3), ("d", 202402, 4.0, 4)])
-    assert set(_read(spark, path)) == stored | added
+    before = open_table(spark, path)
+    _upsert(spark, path, [("a", 202401, 5.0, 5)])
+    publish_table(spark, before.filter("k = 'b'"), path, "month")
+    assert {tuple(r) for r in before.select("k", "v").collect()} == {("a", 1.0), ("b", 2.0)}
+    assert _read(spark, path) == [("b", 202402, 2.0, 2)]
 
 
-def test_loads_are_refused_only_while_the_writer_lives(spark, scratch_dir, monkeypatch):
+def test_only_touched_months_are_written(spark, scratch_dir):
     path = f"{scratch_dir}/t"
+    _upsert(spark, path, [("a", 202401, 1.0, 1), ("b", 202402, 2.0, 2)])
+    january, february = keyed.current_folders(spark, path)
+    _upsert(spark, path, [("c", 202402, 3.0, 3)])
+    assert january in keyed.current_folders(spark, path) and february not in keyed.current_folders(spark, path)
+    replace_months(spark, path, spark.createDataFrame([], SCHEMA), "month", [202401, 202402])
+    assert _read(spark, path) == [] and open_table(spark, path).columns == ["k", "month", "v", "seq"]
+
+
+def test_the_second_of_two_writers_is_refused_and_changes_nothing(spark, scratch_dir, monkeypatch):
+    path, create = f"{scratch_dir}/t", keyed._create_text
     _upsert(spark, path, [("a", 202401, 1.0, 1)])
-    with lease(spark, path), pytest.raises(TableBusyError):
-        _upsert(spark, path, [("b", 202401, 1.0, 2)])
-    keyed._write_text(spark, path + LOCK_SUFFIX, "a writer that died")
-    monkeypatch.setattr(keyed, "LEASE_SECONDS", 0.5)
-    time.sleep(1)
-    _upsert(spark, path, [("b", 202401, 1.0, 2)])
-    assert len(_read(spark, path)) == 2
+
+    def overtaken(spark_, file, text):
+        monkeypatch.setattr(keyed, "_create_text", create)
+        _upsert(spark, path, [("b", 202401, 2.0, 2)])
+        create(spark_, file, text)
+
+    monkeypatch.setattr(keyed, "_create_text", overtaken)
+    with pytest.raises(TableBusyError):
+        _upsert(spark, path, [("c", 202401, 3.0, 3)])
+    assert [row[0] for row in _read(spark, path)] == ["a", "b"]
+
+
+def test_appends_count_their_rows_while_writing(spark, scratch_dir):
+    rows = spark.createDataFrame([("a", 202401, 1.0, 1), ("a", None, 1.0, 1)], SCHEMA)
+    assert append_rows(rows, f"{scratch_dir}/log", "month") == 2
+    assert append_rows(rows.limit(0), f"{scratch_dir}/log", "month") == 0
+    assert open_table(spark, f"{scratch_dir}/log").count() == 2

@@ -7,6 +7,7 @@ import json
 
 from pyspark.sql import functions as F
 
+from ledgerline.operators.keyed import open_table
 from ledgerline.functions.dates import parse_exchange_time
 from ledgerline.plans import cleaning, datasets, loads, responses, universes
 from ledgerline.operators.schema import conform_record
@@ -42,7 +43,7 @@ def test_backfill_stores_what_was_public_and_grades_the_stored_tables(spark, scr
         report = {r.table_name: r.asDict() for r in universes.backfill_missing_stocks(spark, folder).collect()}
         assert {name: (r["missing_before"], r["copied_rows"], r["missing_after"], r["grade"]) for name, r in report.items()} == {
             "bars": (0, 0, 0, "complete"), "statements": (1, 1, 0, "complete"), "share_capital": (1, 2, 0, "complete")}
-    stored = spark.read.parquet(f"{warehouse_for(spark, folder)}/statements").filter(F.col("market_code") == OLD).collect()
+    stored = open_table(spark, f"{warehouse_for(spark, folder)}/statements").filter(F.col("market_code") == OLD).collect()
     assert [(r.period, r.source_code) for r in stored] == [(D(2024, 3, 31), NEW)]
     # loads give the landed rows alone
     assert {r.market_code for r in loads.load_statements(spark, folder).collect()} == {NEW}
@@ -64,7 +65,7 @@ def test_a_dataset_needs_only_its_declaration(spark, scratch_dir):
     for _ in range(2):
         report = datasets.load_datasets(spark, scratch_dir, [thing]).collect()
         assert {tuple(r) for r in report} == {("things", 202401, 2, 1), ("things", None, 1, 1)}
-    stored = spark.read.parquet(f"{warehouse_for(spark, scratch_dir)}/dataset_things").collect()
+    stored = open_table(spark, f"{warehouse_for(spark, scratch_dir)}/dataset_things").collect()
     assert {(r.code, r.day, r.v) for r in stored} == {("A.SZ", D(2024, 1, 2), 2.0), ("A.SZ", None, 3.0)}
 
 
@@ -102,5 +103,5 @@ def test_backfill_takes_in_statements_delivered_later(spark, scratch_dir):
     late = [(NEW, "balance", "1", D(2024, 3, 31), D(2024, 3, 31), D(2024, 4, 30), None, "{}", 9)]
     spark.createDataFrame(late, TB.STATEMENTS_SCHEMA).write.mode("append").parquet(f"{folder}/statements.parquet")
     universes.backfill_predecessor_history(spark, folder)
-    stored = spark.read.parquet(f"{warehouse_for(spark, folder)}/statements")
+    stored = open_table(spark, f"{warehouse_for(spark, folder)}/statements")
     assert {(r.market_code, r.statement_type) for r in stored.collect()} == {(c, t) for c in (OLD, NEW) for t in ("income", "balance")}

@@ -7,6 +7,7 @@ import json
 
 import pytest
 
+from ledgerline.operators.keyed import open_table
 from ledgerline.plans import vendor
 from ledgerline.sources import payloads as P
 from tests import tables as TB
@@ -158,7 +159,7 @@ def test_panels_stack_to_daily_prices_and_actions(spark, panels):
     assert prices == {("A-B", D(2024, 1, 5)): (1.0, 0.5, 0.0, 0.0, 1), ("C", D(2024, 1, 5)): (5.0, 0.0, -2.0, 0.0, 2),
                       ("C", D(2024, 1, 8)): (6.0, 0.0, 0.0, 0.0, 4)}
     assert got(vendor.extract_corporate_actions(spark, panels)) == [("A-B", D(2024, 1, 5), 0.5, 0.0, 0.0), ("C", D(2024, 1, 5), 0.0, -2.0, 0.0)]
-    cursors = spark.read.parquet(f"{vendor.warehouse_for(spark, panels)}/us_action_cursors")
+    cursors = open_table(spark, f"{vendor.warehouse_for(spark, panels)}/us_action_cursors")
     assert got(cursors) == [("A-B", D(2024, 1, 5)), ("C", D(2024, 1, 8))]
 
 
