@@ -31,6 +31,13 @@ def to_long_truncating(col: Column) -> Column:
     return F.coalesce(t.try_cast("bigint"), nan_to_null(t.try_cast("double")).try_cast("bigint"))
 
 
+def named_values(names: Column, values: Column) -> Column:
+    """Two lists as a map: values without a name are left out, of a repeated name the last counts."""
+    pairs = F.filter(F.arrays_zip(names.alias("name"), values.alias("value")), lambda p: p["name"].isNotNull() & (p["name"] != ""))
+    keys = F.array_distinct(F.transform(pairs, lambda p: p["name"]))
+    return F.map_from_arrays(keys, F.transform(keys, lambda key: F.element_at(F.filter(pairs, lambda p: p["name"] == key), -1)["value"]))
+
+
 def flag_to_bool(col: Column) -> Column:
     """'1' is true, '0' false; blank, null or other text is null."""
     t = trim_ws(col)

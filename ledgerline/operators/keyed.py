@@ -132,8 +132,9 @@ def write_partitioned(df: DataFrame, path: str, partition_col: str, sort_cols: S
        .write.partitionBy(partition_col).parquet(path))
 
 
-def _in_months(folder: str, partition_col: str, months: Sequence[int]) -> bool:
-    return folder.split("/")[-1] in {f"{partition_col}={month}" for month in months}
+def _in_months(folder: str, partition_col: str, months: Sequence[int | None]) -> bool:
+    names = {"__HIVE_DEFAULT_PARTITION__" if month is None else str(month) for month in months}
+    return folder.split("/")[-1].removeprefix(f"{partition_col}=") in names
 
 
 def _write_next(spark: SparkSession, table: str, df: DataFrame, partition_col: str | None, sort_cols: Sequence[str],
@@ -180,11 +181,12 @@ def upsert_by_key(
     last, state = _newest_list(spark, path)
     kept = []
     if state:
-        stored = open_table(spark, path).filter(F.col(partition_col).isin(list(months)))
+        touched = F.col(partition_col).isin([month for month in months if month is not None])
+        stored = open_table(spark, path).filter(touched | F.col(partition_col).isNull() if None in months else touched)
         batch = stored.unionByName(batch.select(*stored.columns))
         kept = [folder for folder in state["folders"] if not _in_months(folder, partition_col, months)]
     _write_next(spark, path, latest_per_key(batch, key, order), partition_col, sort_cols, last, kept)
-    return sorted(months)
+    return sorted(months, key=lambda month: (month is not None, month))
 
 
 def replace_months(spark: SparkSession, path: str, df: DataFrame, partition_col: str, months: Sequence[int],

@@ -135,15 +135,19 @@ def listing_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return curated_listing_history(read_table(spark, data_dir, "listing_history"))
 
 
-def curated_master(landed: DataFrame) -> DataFrame:
-    df = landed.select(
+def typed_master(landed: DataFrame) -> DataFrame:
+    """Master copies with their declared types, repeated rows included."""
+    return landed.select(
         "snapshot_date", clean_code(F.col("market_code")).alias("market_code"), "security_type",
         blank_to_null(trim_ws(F.col("comp_name"))).alias("comp_name"),
         yyyymmdd_to_date(F.col("list_date")).alias("list_date"),
         yyyymmdd_to_date(F.col("delist_date")).alias("delist_date"),
         "exchange",
     ).filter(F.col("market_code").isNotNull())
-    return any_row_per_key(df, ["snapshot_date", "market_code"])
+
+
+def curated_master(landed: DataFrame) -> DataFrame:
+    return any_row_per_key(typed_master(landed), ["snapshot_date", "market_code"])
 
 
 def master(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,6 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgerline.functions.casting import named_values
 from ledgerline.functions.codes import trim_ws, us_market, us_symbol
 from ledgerline.functions.dates import NEW_YORK_TZ, utc_to_zone_ntz, utc_wallclock
 from ledgerline.operators.dedupe import latest_per_key
@@ -39,9 +40,7 @@ def listing_records(raw: DataFrame) -> DataFrame:
                         F.posexplode("lines").alias("row_no", "line"))
     rows = rows.filter((F.col("row_no") > 0) & (trim_ws(F.col("line")) != "")
                        & ~F.col("line").startswith(FOOTER_PREFIX))
-    zipped = F.arrays_zip(F.col("header").alias("k"), F.split("line", r"\|", -1).alias("v"))
-    entries = F.filter(zipped, lambda e: e["k"].isNotNull() & (e["k"] != ""))
-    record = F.map_from_entries(F.transform(entries, lambda e: F.struct(e["k"].alias("k"), e["v"].alias("v"))))
+    record = named_values(F.col("header"), F.split("line", r"\|", -1))
     return rows.select("response_id", "listing_file", "row_no", "header", record.alias("record"))
 
 

@@ -16,7 +16,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerline.functions.casting import to_double
+from ledgerline.functions.casting import named_values, to_double, to_long_truncating
 from ledgerline.functions.codes import blank_to_null, canonical_cn_code, trim_ws, us_symbol
 from ledgerline.functions.dates import epoch_ms_to_exchange, utc_ntz, yyyymmdd_to_date
 from ledgerline.operators.dedupe import latest_per_key
@@ -58,17 +58,24 @@ def day(value: Column | str) -> Column:
     return F.substring(value, 1, 10).try_cast("date")
 
 
+def number(value: Column, kind: str) -> Column:
+    """A number sent as such or as text; whole numbers may carry a decimal point."""
+    return to_double(value) if kind == "double" else to_long_truncating(value)
+
+
 # --- exchange feeds ----------------------------------------------------------------
 
 def flatten_level2(raw: DataFrame) -> DataFrame:
     """Orders and trades; the sequence number keeps events of one millisecond apart."""
-    event = ("time_ms bigint, price double, volume bigint, entrust_no bigint, entrust_direction bigint, amount double, "
-             "trade_index bigint, buy_no bigint, sell_no bigint, trade_flag bigint")
-    data = f"struct<items: array<struct<symbol: string, orders: array<struct<{event}>>, transactions: array<struct<{event}>>>>>"
+    kinds = {"time_ms": "bigint", "price": "double", "volume": "bigint", "entrust_no": "bigint", "entrust_direction": "bigint",
+             "amount": "double", "trade_index": "bigint", "buy_no": "bigint", "sell_no": "bigint", "trade_flag": "bigint"}
+    event = f"array<struct<{', '.join(f'{name}: string' for name in kinds)}>>"
+    data = f"struct<items: array<struct<symbol: string, orders: {event}, transactions: {event}>>>"
     items = elements(answers(raw, data, "orders", "transactions"), "data.items", "item", "item_at")
     order = F.col("kind") == "orders"
     events = elements(items, F.when(order, F.col("item.orders")).otherwise(F.col("item.transactions")), "e",
                       keep=["item_at", "item"])
+    events = events.withColumn("e", F.struct(*[number(F.col(f"e.{name}"), kind).alias(name) for name, kind in kinds.items()]))
     trade_only = {c: F.when(~order, F.col(f"e.{c}")).alias(c) for c in ("amount", "buy_no", "sell_no", "trade_flag")}
     rows = events.select(
         F.when(order, "order").otherwise("trade").alias("event_kind"),
@@ -105,6 +112,8 @@ def flatten_attributes(raw: DataFrame) -> DataFrame:
 
     def column(field: str, name: str, kind: str) -> Column:
         value = F.try_element_at("found", F.lit(field))
+        if kind in ("double", "bigint"):
+            return number(value, kind).alias(name)
         return (yyyymmdd_to_date(value) if kind == "date" else value.try_cast(kind)).alias(name)
 
     named = [field for field, _, _ in ATTRIBUTES]
@@ -121,9 +130,9 @@ def flatten_index_weights(raw: DataFrame) -> DataFrame:
 
 
 def _baskets(raw: DataFrame) -> DataFrame:
-    header = "struct<TRADING_DAY: string, CREATION_REDEMPTION_UNIT: double, NAV: double, CASH_COMPONENT: double>"
-    record = ("struct<UNDERLYING_SYMBOL: string, UNDERLYING_SECURITY_ID: string, COMPONENT_SHARE: double, "
-              "SUBSTITUTE_FLAG: string, PREMIUM_RATIO: double>")
+    header = "struct<TRADING_DAY: string, CREATION_REDEMPTION_UNIT: string, NAV: string, CASH_COMPONENT: string>"
+    record = ("struct<UNDERLYING_SYMBOL: string, UNDERLYING_SECURITY_ID: string, COMPONENT_SHARE: string, "
+              "SUBSTITUTE_FLAG: string, PREMIUM_RATIO: string>")
     return answers(raw, f"struct<info: map<string, {header}>, constituents: map<string, array<{record}>>>", "etf_basket")
 
 
@@ -131,8 +140,8 @@ def basket_headers(raw: DataFrame) -> DataFrame:
     """One row per ETF and trading day."""
     rows = _baskets(raw).select("response_id", F.posexplode("data.info").alias("at", "etf", "h")).filter("h IS NOT NULL").select(
         text("etf").alias("etf_code"), yyyymmdd_to_date(F.col("h.TRADING_DAY")).alias("trading_day"),
-        F.col("h.CREATION_REDEMPTION_UNIT").alias("creation_unit"), F.col("h.NAV").alias("nav"),
-        F.col("h.CASH_COMPONENT").alias("cash_component"), "response_id", "at")
+        to_double(F.col("h.CREATION_REDEMPTION_UNIT")).alias("creation_unit"), to_double(F.col("h.NAV")).alias("nav"),
+        to_double(F.col("h.CASH_COMPONENT")).alias("cash_component"), "response_id", "at")
     return latest(rows, ["etf_code", "trading_day"])
 
 
@@ -140,12 +149,14 @@ def basket_constituents(raw: DataFrame) -> DataFrame:
     """Constituents of ETF baskets, each with the trading day of its basket's header."""
     lists = _baskets(raw).select("response_id", "kind", "req", F.col("data.info").alias("info"),
                                  F.posexplode("data.constituents").alias("list_at", "etf", "records"))
+    # Either map may write the code with spaces.
+    own = F.filter(F.map_entries("info"), lambda header: text(header["key"]).eqNullSafe(text("etf")) & header["value"].isNotNull())
     rows = elements(lists, "records", "c", keep=["info", "list_at", "etf"]).select(
         text("etf").alias("etf_code"),
-        yyyymmdd_to_date(F.try_element_at("info", F.col("etf"))["TRADING_DAY"]).alias("trading_day"),
+        yyyymmdd_to_date(F.try_element_at(own, F.lit(-1))["value"]["TRADING_DAY"]).alias("trading_day"),
         text("c.UNDERLYING_SYMBOL").alias("underlying_symbol"), text("c.UNDERLYING_SECURITY_ID").alias("underlying_security_id"),
-        F.col("c.COMPONENT_SHARE").alias("component_share"), text("c.SUBSTITUTE_FLAG").alias("substitute_flag"),
-        F.col("c.PREMIUM_RATIO").alias("premium_ratio"), "response_id", "list_at", "at")
+        to_double(F.col("c.COMPONENT_SHARE")).alias("component_share"), text("c.SUBSTITUTE_FLAG").alias("substitute_flag"),
+        to_double(F.col("c.PREMIUM_RATIO")).alias("premium_ratio"), "response_id", "list_at", "at")
     return latest(rows, ["etf_code", "trading_day", "underlying_symbol"], "list_at", "at")
 
 
@@ -191,7 +202,7 @@ def flatten_reference_lists(raw: DataFrame) -> DataFrame:
     contract = answers(raw, "struct<code_market: string, main_contract: string>", "main_contract").withColumn(
         "list", F.array("data.main_contract"))
     hours = answers(raw, "struct<symbol: string, trade_times: array<array<string>>>", "trade_times").withColumn(
-        "list", F.transform("data.trade_times", lambda t: F.concat(t[0], F.lit("-"), t[1])))
+        "list", F.transform("data.trade_times", lambda t: F.concat_ws("-", F.slice(t, 1, 2))))
     # Only an owner's latest response counts for these, also when it is empty.
     for rows, owner in ((contract, either("data.code_market", "req.code_market")),
                         (hours, either("data.symbol", "req.symbol", stock))):
@@ -363,8 +374,8 @@ def fill_business_keys(raw: DataFrame) -> DataFrame:
     found = answers(raw, "struct<fields: array<string>, items: array<array<string>>>", "keyed_rows")
     rows = found.select("response_id", F.col("req.params").alias("asked"), F.col("data.fields").alias("fields"),
                         F.posexplode("data.items").alias("row_no", "items"))
-    pairs = F.filter(F.arrays_zip("fields", "items"), lambda p: blank_to_null(trim_ws(p["items"])).isNotNull())
-    rows = rows.withColumn("sent", F.map_from_entries(pairs))
+    sent = named_values(F.col("fields"), F.col("items"))
+    rows = rows.withColumn("sent", F.map_filter(sent, lambda _, value: text(value).isNotNull()))
 
     def part(name: str) -> Column:
         return F.coalesce(text(F.try_element_at("sent", F.lit(name))), text(F.try_element_at("asked", F.lit(name))),
