@@ -181,24 +181,24 @@ def load_keyed(spark: SparkSession, data_dir: str, name: str, table: str, curate
     ``curate`` turns landed rows into the table's. Only files that are new or
     changed since the last load are read; without any, nothing is written.
     """
-    p = _paths(spark, data_dir)
-    manifest, started = f"{p[name]}_files", utc_now()
+    path, log_path = f"{warehouse_for(spark, data_dir)}/{name}", _paths(spark, data_dir)["load_log"]
+    manifest, started = f"{path}_files", utc_now()
     ensure_checkpoint_dir(spark)
     landed, files = _undelivered(spark, data_dir, table, manifest)
     if landed is not None:
         files, df = files.checkpoint(), curate(landed)
         batch = df if "month" in df.columns else df.withColumn("month", month_key(F.col(month_from)))
-        upsert_by_key(spark, p[name], batch, key, order, "month", sort_cols=sort_cols)
+        upsert_by_key(spark, path, batch, key, order, "month", sort_cols=sort_cols)
         if log_scope:
             summary = batch.groupBy(F.col(log_scope).alias("_scope")).agg(
                 F.count(F.lit(1)).alias("row_count"), F.min(month_from).alias("start_date"),
                 F.max(month_from).alias("end_date"))
             summary = summary.select(F.concat(F.lit("code="), F.col("_scope")).alias("scope_key"),
                                      "row_count", "start_date", "end_date")
-            append_log(log_rows(summary, f"load_{name}", name, started, utc_now()), p["load_log"])
+            append_log(log_rows(summary, f"load_{name}", name, started, utc_now()), log_path)
         append_rows(files, manifest)
-    if table_exists(spark, p[name]):
-        return open_table(spark, p[name])
+    if table_exists(spark, path):
+        return open_table(spark, path)
     nothing = curate(L.read_table(spark, data_dir, table).limit(0))
     return nothing if "month" in nothing.columns else nothing.withColumn("month", month_key(F.col(month_from)))
 

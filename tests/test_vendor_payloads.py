@@ -8,6 +8,7 @@ import json
 import pytest
 
 from ledgerline.operators.keyed import open_table
+from ledgerline.plans import responses as landed_responses
 from ledgerline.plans import vendor
 from ledgerline.sources import payloads as P
 from tests import tables as TB
@@ -173,3 +174,33 @@ def test_fundamentals_of_a_day_are_the_newest_period_then_public(spark, scratch_
                                               income(3, D(2023, 12, 31), D(2024, 5, 25), 11)])})
     rows = sorted(vendor.build_daily_fundamentals(spark, folder).collect(), key=lambda r: r.trade_date)
     assert [(r.period, r.revenue) for r in rows] == [(None, None), (D(2023, 12, 31), 10.0), (D(2024, 3, 31), 20.0), (D(2024, 3, 31), 20.0)]
+
+
+def test_numbers_sent_as_text_or_with_a_decimal_point_are_read(spark, scratch_dir):
+    event = {"time_ms": "1704418200000", "price": "1.5", "volume": "100.0", "entrust_no": "1"}
+    raw = responses(spark, ("orders", {"symbol": "sh.600001"}, {"items": [{"orders": [event]}]}),
+                    ("instrument", {"symbol": "sh.600001"}, {"fields": {"VolumeMultiple": "100.0", "PreClose": "NaN"}}))
+    assert [(r.sequence_no, r.price, r.volume) for r in P.flatten_level2(raw).collect()] == [(1, 1.5, 100)]
+    assert [(r.volume_multiple, r.pre_close) for r in P.flatten_attributes(raw).collect()] == [(100, None)]
+    quote = {"time_ms": 1704418200000, "last_price": 1.0, "ask_price": [1.0, "x"], "ask_vol": ["100.0", 5, "x", None], "bid_price": [], "bid_vol": []}
+    tick = responses(spark, ("ticks", {"symbols": ["sh.600001"]}, {"items": [{"tick": quote}]}))
+    tick.write.parquet(f"{scratch_dir}/raw_responses.parquet")
+    assert [(r.ask_price, r.ask_vol) for r in landed_responses.flatten_tick_envelopes(spark, scratch_dir).collect()] == [([1.0], [100, 5])]
+
+
+def test_basket_headers_match_in_either_spelling(spark):
+    raw = responses(spark, ("etf_basket", {}, {"info": {" E1 ": {"TRADING_DAY": "20240105", "NAV": "1.5"}},
+                                               "constituents": {"E1": [{"UNDERLYING_SYMBOL": "A"}], "E2 ": [{"UNDERLYING_SYMBOL": "B"}]}}))
+    assert {(r.etf_code, r.trading_day) for r in P.basket_constituents(raw).collect()} == {("E1", D(2024, 1, 5)), ("E2", None)}
+    assert [(r.etf_code, r.nav) for r in P.basket_headers(raw).collect()] == [("E1", 1.5)]
+
+
+def test_a_session_with_a_single_time_stays(spark):
+    raw = responses(spark, ("trade_times", {"symbol": "sh.600001"}, {"trade_times": [["93000", "113000"], ["130000"], [], None]}))
+    assert {r.item for r in P.flatten_reference_lists(raw).collect()} == {"93000-113000", "130000"}
+
+
+def test_long_rows_and_repeated_fields_are_keyed(spark):
+    raw = responses(spark, ("keyed_rows", {"params": {"trade_date": "20240105"}},
+                            {"fields": ["ts_code", "close", "close"], "items": [["A", "1", "2", "extra"], ["B"]]}))
+    assert got(P.fill_business_keys(raw).select("row_no", "ts_code", "close", "outcome")) == [(0, "A", 2.0, "valid"), (1, "B", None, "valid")]
