@@ -94,7 +94,7 @@ def merge_bars(spark: SparkSession, data_dir: str, parsed: DataFrame, target: st
     publish_table(spark, moved, cursors_path(target))
 
 
-def _undelivered(spark: SparkSession, data_dir: str, table: str, manifest: str) -> tuple[DataFrame | None, DataFrame]:
+def undelivered(spark: SparkSession, data_dir: str, table: str, manifest: str) -> tuple[DataFrame | None, DataFrame]:
     """The rows of a landed table's new or changed files, and these files; no rows without such files.
 
     ``manifest`` lists the files loaded before.
@@ -111,7 +111,7 @@ def _undelivered(spark: SparkSession, data_dir: str, table: str, manifest: str)
 def load_delivered_bars(spark: SparkSession, data_dir: str) -> None:
     """Load the landed bar files that are new or changed since the last load."""
     p = _paths(spark, data_dir)
-    landed, files = _undelivered(spark, data_dir, "landed_bars", p["bar_files"])
+    landed, files = undelivered(spark, data_dir, "landed_bars", p["bar_files"])
     if landed is not None:
         files = files.checkpoint()
         merge_bars(spark, data_dir, L.parse_bars(L.deal_out(landed)), p["bars"])
@@ -184,7 +184,7 @@ def load_keyed(spark: SparkSession, data_dir: str, name: str, table: str, curate
     path, log_path = f"{warehouse_for(spark, data_dir)}/{name}", _paths(spark, data_dir)["load_log"]
     manifest, started = f"{path}_files", utc_now()
     ensure_checkpoint_dir(spark)
-    landed, files = _undelivered(spark, data_dir, table, manifest)
+    landed, files = undelivered(spark, data_dir, table, manifest)
     if landed is not None:
         files, df = files.checkpoint(), curate(landed)
         batch = df if "month" in df.columns else df.withColumn("month", month_key(F.col(month_from)))
