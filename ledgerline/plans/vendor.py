@@ -164,8 +164,8 @@ def group_benchmark_bars(spark: SparkSession, data_dir: str) -> DataFrame:
         "group_code", "benchmark_symbol", "trade_date", *panels.PRICES)
 
 
-def build_daily_fundamentals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Daily bars with the newest income statement that was public on each day.
+def income_in_force(spark: SparkSession, data_dir: str) -> Changes:
+    """Each code's income statements by the day from which they count.
 
     A late restatement of an older period never replaces a newer period: of
     all statements public by a day, the greatest period counts, then the
@@ -182,7 +182,12 @@ def build_daily_fundamentals(spark: SparkSession, data_dir: str) -> DataFrame:
     known = F.max(F.struct("period", "public_date", "ingest_seq", "tot_oper_rev", "net_profit_excl_min_int_inc"))
     # Range frames take in all statements of a day, in whatever order they come.
     newest = known.over(Window.partitionBy("code").orderBy("public_date"))
-    changes = Changes(statements.select("code", F.col("public_date").alias("from_day"), newest.alias("statement")), "from_day", ["statement"])
+    return Changes(statements.select("code", F.col("public_date").alias("from_day"), newest.alias("statement")), "from_day", ["statement"])
+
+
+def build_daily_fundamentals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily bars with the newest income statement that was public on each day."""
+    changes = income_in_force(spark, data_dir)
     daily = stored_bars(spark, data_dir, "1d").select("code", "trade_date", "close")
     s = F.col("statement")
     rows = asof_join_all(daily, [changes], ["code"], "trade_date").select(
