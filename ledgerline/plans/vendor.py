@@ -1,7 +1,7 @@
 """Jobs over landed vendor payloads and US price panels.
 
 Each takes ``(spark, data_dir)``. Jobs that keep a table replace it whole from
-the landed responses, through staging, so a rerun gives the same table.
+the landed responses, as a whole, so a rerun gives the same table.
 """
 
 from __future__ import annotations

@@ -82,9 +82,9 @@ def materialize_wide_table(spark: SparkSession, df: DataFrame, target: str, defi
 
     ``create_and_sync`` when there is no target, ``rebuild`` when the layout or
     definition fingerprint changed, else ``sync``. Refuses a target that is
-    one of its base tables. The new table is built in staging and swapped in,
+    one of its base tables. The new table is written beside the old one,
     so readers see the old table until the new one is complete; the state is
-    saved only after a successful swap.
+    saved only after that.
     """
     norm = target.rstrip("/")
     if any(norm == b.rstrip("/") for b in base_paths):
