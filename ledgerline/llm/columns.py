@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import wraps
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -41,6 +42,22 @@ def with_results(df: DataFrame, results: dict[str, Column]) -> DataFrame:
     return df.select(*kept, *[column.alias(name) for name, column in results.items()])
 
 
+def sets_aside(*names: str) -> Callable:
+    """Let an operator use these column names inside: input columns so named (in any case) step aside and come back."""
+
+    def guard(operator: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+        @wraps(operator)
+        def run(docs: DataFrame, *args, **options) -> DataFrame:
+            clashing = [name for name in docs.columns if name.lower() in names]
+            # Longer than every name there is, so these are free.
+            aside = {name: f"{max(docs.columns, key=len)}_{n}" for n, name in enumerate(clashing)}
+            result = operator(docs.withColumnsRenamed(aside), *args, **options)
+            return result.withColumnsRenamed({free: name for name, free in aside.items()})
+        return run
+
+    return guard
+
+
 BATCH_CONF = "spark.sql.execution.arrow.maxRecordsPerBatch"
 BATCH_ROWS = 500
 

@@ -41,7 +41,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerline.llm.columns import send_small_batches, text_or_empty, with_results
+from ledgerline.llm.columns import send_small_batches, sets_aside, text_or_empty, with_results
 from ledgerline.session import checkpoint_dir
 
 UNKNOWN = "unknown"
@@ -302,6 +302,7 @@ def _nearest_licences(scanned: DataFrame) -> DataFrame:
     return ancestors.join(licensed, "ancestor").groupBy("directory").agg(F.max_by("above", "depth").alias("above"))
 
 
+@sets_aside("directory", "above", "_match")
 def scan_licences(files: DataFrame) -> DataFrame:
     """Licences of files with ``path`` and ``text``: other columns stay, the text goes.
 

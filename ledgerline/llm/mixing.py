@@ -19,7 +19,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ledgerline.llm.columns import read_table, unit_hash, with_results, words_of
+from ledgerline.llm.columns import read_table, sets_aside, unit_hash, with_results, words_of
 from ledgerline.session import checkpoint_dir
 
 WEIGHTS = (5.0, 2.0, 1.0)
@@ -76,6 +76,7 @@ def _extra_copy(seed: int) -> Column:
     return (F.floor(place) > F.floor(place - fraction)).cast("long")
 
 
+@sets_aside("_source", "_rate", "_parts", "_part", "_hash", "_of")
 def plan_mix(docs: DataFrame, seed: int = SEED) -> DataFrame:
     """Documents with ``size, source_size, target, copies``: how often the mix emits each of them."""
     checkpoint_dir(docs.sparkSession)

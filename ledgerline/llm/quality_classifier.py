@@ -27,6 +27,7 @@ import zstandard
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerline.llm.calibration import fit_curve
 from ledgerline.llm.columns import read_table, send_small_batches, text_or_empty, with_results
 from ledgerline.session import checkpoint_dir
 
@@ -83,21 +84,6 @@ class CompressionModel:
         return {name: self.__dict__[name] for name in ("good", "bad", "curve")}
 
 
-def _fit_curve(features: np.ndarray, labels: np.ndarray) -> tuple[float, ...]:
-    """Logistic weights of the features and a constant, with targets drawn in from 0 and 1 by the label counts."""
-    good, bad = labels.sum(), (1 - labels).sum()
-    target = np.where(labels == 1, (good + 1) / (good + 2), 1 / (bad + 2))
-    scale = np.append(features.std(axis=0) + 1e-12, 1.0)
-    design = np.column_stack([features, np.ones(len(features))]) / scale
-    ridge = 1e-3 * np.eye(len(scale))
-    weights = np.zeros(len(scale))
-    for _ in range(60):
-        p = 1 / (1 + np.exp(-np.clip(design @ weights, -30, 30)))
-        curvature = design.T @ (design * (p * (1 - p))[:, None]) + ridge
-        weights += np.clip(np.linalg.solve(curvature, design.T @ (target - p) - ridge @ weights), -5, 5)
-    return tuple((weights / scale).tolist())
-
-
 def _labelled_sample(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """A bounded, reproducible sample of labelled texts: ``text, label, builds`` (else it calibrates)."""
     known = labels.select("doc_id", "label").filter("doc_id IS NOT NULL AND label IN (0, 1)")
@@ -131,7 +117,7 @@ def fit_quality(docs: DataFrame, labels: DataFrame) -> CompressionModel:
         "label", size_difference(F.col("text"), untuned).alias("difference"), _shortness(F.col("text")).alias("short")).toPandas()
     if others.empty:
         return untuned
-    curve = _fit_curve(others[["difference", "short"]].to_numpy(float), others["label"].to_numpy(float))
+    curve = fit_curve(others[["difference", "short"]].to_numpy(float), others["label"].to_numpy(float))
     return CompressionModel(good, bad, curve)
 
 

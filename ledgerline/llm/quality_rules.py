@@ -19,7 +19,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.llm.columns import SPACE, bind, read_table, text_or_empty, with_results, words_of
+from ledgerline.llm.columns import SPACE, bind, read_table, sets_aside, text_or_empty, with_results, words_of
 
 SYMBOLS = "[#*$%&|<>]"
 
@@ -90,6 +90,7 @@ def _repeated_words(words: Column) -> Column:
     return bind(windows(words), covered)
 
 
+@sets_aside("_measured")
 def measure(docs: DataFrame, text: str = "text") -> DataFrame:
     """Add the measurements the rules judge by, all over the whole text."""
     body = text_or_empty(F.col(text))

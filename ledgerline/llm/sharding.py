@@ -20,7 +20,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ledgerline.llm.columns import read_table, text_or_empty, unit_hash, with_results
+from ledgerline.llm.columns import read_table, sets_aside, text_or_empty, unit_hash, with_results
 
 # region name -> rack name -> shard number -> weight
 Tree = dict[str, dict[str, dict[int, float]]]
@@ -87,6 +87,7 @@ def number_slots(rows: DataFrame, order: list[str]) -> DataFrame:
         "slot", F.col("_start") + F.col("_place")).drop("_part", "_place", "_start")
 
 
+@sets_aside("_part", "_place", "_start", "_n")
 def place_documents(docs: DataFrame, tree: Tree, larger: Tree | None = None) -> DataFrame:
     """Add ``shard`` and ``slot``, and with a larger tree also ``grown_shard``, the shard under it."""
     grown = {"grown_shard": assign_shard(F.col("doc_id"), larger)} if larger else {}

@@ -34,7 +34,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
-from ledgerline.llm.columns import read_table, send_small_batches, text_or_empty
+from ledgerline.llm.columns import read_table, send_small_batches, sets_aside, text_or_empty
 from ledgerline.llm.components import connected_components
 from ledgerline.session import checkpoint_dir
 
@@ -115,6 +115,7 @@ def near_classes(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFra
         F.col("row").alias("doc_id"), "print", F.col("first").alias("component_id"))
 
 
+@sets_aside("_id", "_text_key")
 def drop_near_copies(docs: DataFrame) -> DataFrame:
     """The documents with one of each class: the one with the smallest id, rows without an id last.
 

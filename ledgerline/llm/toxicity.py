@@ -17,9 +17,15 @@ they could reach at most and stops when no block can improve the result, which
 is therefore exact. Examples are ordered by their strongest term, so blocks
 are alike inside and most are never visited.
 
-Bounds: ``EXAMPLES`` labelled documents, ``VOCABULARY`` terms; only these reach
-the driver. Defined results: null, empty and harmless texts share no term with
-any example and get the share of toxic ones among the examples without terms;
+The share of toxic votes is no probability yet. A logistic curve makes it one,
+fitted on the examples' own shares, each found with that example left out.
+
+Bounds: ``EXAMPLES_PER_LABEL`` labelled documents of each label, drawn apart so
+that a rare label is well represented; votes are weighted back to the labels'
+true rates. Only these examples and their terms reach the driver. Defined
+results: null, empty and harmless texts share no term with
+any example and are judged by the share of toxic ones among the examples without
+terms; where one label is missing there is no curve and the score is the share;
 without labels every score is 0; repeated rows score alike; columns named like
 a result are replaced.
 """
@@ -36,11 +42,11 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.llm.columns import read_table, send_small_batches, text_or_empty, with_results
+from ledgerline.llm.calibration import fit_curve
+from ledgerline.llm.columns import read_table, send_small_batches, sets_aside, text_or_empty, with_results
 from ledgerline.session import checkpoint_dir
 
-EXAMPLES = 10_000
-VOCABULARY = 4_000
+EXAMPLES_PER_LABEL = 5_000
 LEAST_CHI_SQUARED = 30.0  # one term in some twenty million passes by chance
 REPEATS = (2, 4, 8)
 NEIGHBOURS = 10
@@ -138,11 +144,21 @@ class BlockMaxIndex:
         self.starts = np.searchsorted(self.places, np.arange(self.n_blocks + 1) * BLOCK)
 
     @cached_property
-    def _block_max(self) -> np.ndarray:
-        """The largest weight of every term in every block."""
-        most = np.zeros((self.n_terms, self.n_blocks))
-        np.maximum.at(most, (self.terms, self.places // BLOCK), self.weights)
-        return most
+    def _block_max(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Where each term's blocks start, the blocks that hold it, and its largest weight in each."""
+        keys, group = np.unique(self.terms * self.n_blocks + self.places // BLOCK, return_inverse=True)
+        most = np.zeros(len(keys))
+        np.maximum.at(most, group, self.weights)
+        return np.searchsorted(keys, np.arange(self.n_terms + 1) * self.n_blocks), keys % max(1, self.n_blocks), most
+
+    def _reach(self, terms: np.ndarray, weights: np.ndarray) -> np.ndarray:
+        """The highest similarity that each block could hold."""
+        starts, blocks, most = self._block_max
+        reach = np.zeros(self.n_blocks)
+        for term, weight in zip(terms.tolist(), weights.tolist()):
+            part = slice(starts[term], starts[term + 1])
+            reach[blocks[part]] += weight * most[part]
+        return reach
 
     def search(self, terms: np.ndarray, weights: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
         """The ``k`` most similar examples and their cosines; those without a common term are left out."""
@@ -150,7 +166,7 @@ class BlockMaxIndex:
             return np.zeros(0, np.int64), np.zeros(0)
         wanted = np.zeros(self.n_terms)
         wanted[terms] = weights
-        reach = weights @ self._block_max[terms]
+        reach = self._reach(terms, weights)
         places, scores = np.zeros(0, np.int64), np.zeros(0)
         for block in np.argsort(-reach, kind="stable").tolist():
             # A little slack keeps rounding from hiding an equal.
@@ -169,23 +185,41 @@ class BlockMaxIndex:
 
 
 class ToxicityModel:
-    """Vocabulary, document frequencies and the indexed examples."""
+    """Vocabulary, document frequencies, the indexed examples, and the curve from votes to probability.
+
+    Examples have ``doc_id, label, weight, terms, counts``.
+    """
 
     def __init__(self, vocabulary: Vocabulary, idf: np.ndarray, examples: pd.DataFrame) -> None:
         self.vocabulary, self.idf = vocabulary, idf
         self.ids, self.toxic = examples["doc_id"].tolist(), examples["label"].to_numpy(float)
+        self.weights = examples["weight"].to_numpy(float)
+        self.curve: tuple[float, ...] | None = None
         vectors = [vector(Counter(dict(zip(terms, counts))), idf) for terms, counts in zip(examples["terms"], examples["counts"])]
         self.index = BlockMaxIndex(vectors, len(idf))
         plain = np.array([len(terms) == 0 for terms, _ in vectors], bool)
-        self.background = float(self.toxic[plain].sum() / max(1, plain.sum()))
+        self.background = float((self.weights * self.toxic)[plain].sum() / (self.weights[plain].sum() or 1.0))
+
+    def share(self, text: str, without: int | None = None) -> tuple[float, np.ndarray, np.ndarray]:
+        """The share of toxic votes among the nearest examples, these examples, and their similarities."""
+        found, similarity = self.index.search(
+            *vector(self.vocabulary.counts(text), self.idf), NEIGHBOURS + (without is not None))
+        if without is not None:
+            others = np.array([self.ids[i] != without for i in found.tolist()], bool)
+            found, similarity = found[others][:NEIGHBOURS], similarity[others][:NEIGHBOURS]
+        votes = similarity * self.weights[found]
+        toxic = (votes * self.toxic[found]).sum() + BACKGROUND_VOTES * self.background
+        return float(toxic / (votes.sum() + BACKGROUND_VOTES)), found, similarity
 
     def judge(self, text: str) -> tuple[float, list[dict]]:
-        """The share of toxic votes among the nearest examples, and these examples."""
-        found, similarity = self.index.search(*vector(self.vocabulary.counts(text), self.idf), NEIGHBOURS)
-        votes = (similarity * self.toxic[found]).sum() + BACKGROUND_VOTES * self.background
+        """The probability that a text is toxic, and the examples that say so."""
+        share, found, similarity = self.share(text)
         evidence = [{"doc_id": self.ids[i], "similarity": float(s), "toxic": int(self.toxic[i])}
                     for i, s in zip(found.tolist(), similarity)]
-        return float(votes / (similarity.sum() + BACKGROUND_VOTES)), evidence
+        if self.curve is None:
+            return share, evidence
+        slope, constant = self.curve
+        return float(1 / (1 + np.exp(-(slope * share + constant)))), evidence
 
 
 def _choose_terms(examples: DataFrame) -> list[str]:
@@ -209,7 +243,7 @@ def _choose_terms(examples: DataFrame) -> list[str]:
     # A term in every example tells nothing, and its spread is 0.
     chi_squared = F.when((lead > 0) & (spread > 0), n * lead * lead / F.nullif(spread, F.lit(0.0)))
     ranked = sums.select("term", chi_squared.alias("chi_squared")).filter(F.col("chi_squared") > LEAST_CHI_SQUARED)
-    return [row["term"] for row in ranked.orderBy(F.desc("chi_squared"), "term").limit(VOCABULARY).collect()]
+    return sorted(row["term"] for row in ranked.collect())
 
 
 def _document_frequencies(docs: DataFrame, vocabulary: Vocabulary) -> np.ndarray:
@@ -237,7 +271,9 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
     checkpoint_dir(docs.sparkSession)
     send_small_batches(docs.sparkSession)
     known = labels.select("doc_id", "label").filter("doc_id IS NOT NULL AND label IN (0, 1)")
-    chosen = known.orderBy(F.xxhash64(F.lit("toxicity"), "doc_id")).limit(EXAMPLES)
+    drawn = [known.filter(F.col("label") == label).orderBy(F.xxhash64(F.lit("toxicity"), "doc_id")).limit(EXAMPLES_PER_LABEL)
+             for label in (0, 1)]
+    chosen = drawn[0].union(drawn[1])
     texts = docs.select("doc_id", text_or_empty(F.col("text")).alias("text"))
     # Copies of one text are one piece of evidence.
     examples = texts.join(F.broadcast(chosen), "doc_id").groupBy("text").agg(
@@ -252,10 +288,31 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
                                 "terms": [list(c) for c in counts], "counts": [list(c.values()) for c in counts]})
 
     described = examples.select("doc_id", "label", "text").mapInPandas(
-        describe, "doc_id long, label int, terms array<long>, counts array<long>")
-    return ToxicityModel(vocabulary, idf, described.toPandas().sort_values("doc_id", ignore_index=True))
+        describe, "doc_id long, label int, terms array<long>, counts array<long>").toPandas()
+    # How many labelled documents one example stands for.
+    stands_for = {label: max(1.0, n / EXAMPLES_PER_LABEL) for label, n in known.groupBy("label").count().collect()}
+    described["weight"] = described["label"].map(stands_for).astype(float)
+    model = ToxicityModel(vocabulary, idf, described.sort_values("doc_id", ignore_index=True))
+    if described["label"].nunique() == 2:
+        model.curve = _calibrate(examples, model, stands_for)
+    return model
+
+
+def _calibrate(examples: DataFrame, model: ToxicityModel, stands_for: dict[int, float]) -> tuple[float, ...]:
+    """The curve from the share of toxic votes to the probability, from examples judged by the others."""
+
+    def judge_by_others(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for rows in batches:
+            shares = [model.share(text, doc_id)[0] for text, doc_id in zip(rows["text"], rows["doc_id"])]
+            yield pd.DataFrame({"doc_id": rows["doc_id"], "label": rows["label"], "share": shares})
+
+    judged = examples.select("doc_id", "label", "text").mapInPandas(
+        judge_by_others, "doc_id long, label int, share double").toPandas().sort_values(["doc_id", "share"])
+    return fit_curve(judged[["share"]].to_numpy(float), judged["label"].to_numpy(float),
+                     judged["label"].map(stands_for).to_numpy(float))
 
 
+@sets_aside("_judged")
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """Add ``score`` and ``evidence``, the nearest examples with their similarity and label."""
     shared = docs.sparkSession.sparkContext.broadcast(model)

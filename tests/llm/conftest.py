@@ -8,7 +8,9 @@ import pytest
 from pyspark.sql import DataFrame, SparkSession
 
 # Column names chosen to clash with names that operators give their results or use inside.
-CLASHING = ("score", "size", "copies", "shard", "slot", "recipe", "kept", "n_words", "failures", "target", "row", "place")
+CLASHING = ("score", "size", "copies", "shard", "slot", "recipe", "kept", "n_words", "failures", "target", "row", "place",
+            "_measured", "_rate", "_source", "_parts", "_Hash", "_part", "_start", "_place", "_n", "above", "directory", "_match",
+            "_id", "_text_key", "_judged", "_group", "number", "first", "print", "component", "best", "chunk", "rest")
 
 
 def prose(rng: random.Random, n_words: int) -> str:

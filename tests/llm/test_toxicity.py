@@ -51,6 +51,19 @@ def test_held_out_texts_are_told_apart_with_evidence(spark):
     assert len(toxic.evidence) == toxicity.NEIGHBOURS and all(e.doc_id % 3 != 1 for e in toxic.evidence)
 
 
+def test_scores_are_probabilities_and_a_rare_label_is_drawn_in_full(spark, monkeypatch):
+    monkeypatch.setattr(toxicity, "EXAMPLES_PER_LABEL", 300)
+    # Only half of the toxic texts hold made-up abuse, as do a few clean ones.
+    rng = random.Random(3)
+    rows = [(n, prose(rng, 60) + " zorkel quimp" * (3 if (n % 20 == 0) or (n % 30 == 1) else 0), int(n % 10 == 0)) for n in range(2400)]
+    data = spark.createDataFrame(rows, "doc_id long, text string, label int").repartition(3)
+    model = toxicity.fit_toxicity(data, data.filter("doc_id % 4 != 3").select("doc_id", "label"))
+    assert sum(model.toxic) == 240 and len(model.toxic) == 540 and len(set(model.weights)) == 2
+    scored = toxicity.score_toxicity(data, model).select("label", "score").toPandas()
+    for _, alike in scored.groupby(scored["score"] > 0.3):
+        assert abs(alike["score"].mean() - alike["label"].mean()) < 0.08
+
+
 def test_odd_rows_score_between_0_and_1(odd_docs, no_docs, spark):
     labels = spark.createDataFrame([(n, n % 2) for n in range(12, 20)] + [(3, None), (None, 1)], "doc_id long, label int")
     for known in (labels, labels.filter("label = 1"), labels.limit(0)):
