@@ -8,7 +8,7 @@ Terms are words and word beginnings of three to eight letters, so inflected
 forms meet. One that a text repeats at least two, four or eight times is a
 further term each time, for an abusive text piles up what others hold by
 chance. Of these, the vocabulary keeps the ones that a chi-squared test
-finds more often in toxic examples; other words would only say what a text is
+finds more often in toxic examples, and at least twice as often; other words would only say what a text is
 about. Document frequencies are counted over all documents.
 
 The index is inverted and block-max: examples lie in blocks, and every term
@@ -48,6 +48,7 @@ from ledgerline.session import checkpoint_dir
 
 EXAMPLES_PER_LABEL = 5_000
 LEAST_CHI_SQUARED = 30.0  # one term in some twenty million passes by chance
+LEAST_LIFT = 2.0  # many examples make even everyday words significant; a telling one is also this much more frequent
 REPEATS = (2, 4, 8)
 NEIGHBOURS = 10
 BLOCK = 64
@@ -242,8 +243,8 @@ def _choose_terms(examples: DataFrame) -> list[str]:
     spread = seen * (n - seen) * toxic * clean
     # A term in every example tells nothing, and its spread is 0.
     chi_squared = F.when((lead > 0) & (spread > 0), n * lead * lead / F.nullif(spread, F.lit(0.0)))
-    ranked = sums.select("term", chi_squared.alias("chi_squared")).filter(F.col("chi_squared") > LEAST_CHI_SQUARED)
-    return sorted(row["term"] for row in ranked.collect())
+    telling = (chi_squared > LEAST_CHI_SQUARED) & (F.col("a") * clean >= LEAST_LIFT * F.col("b") * toxic)
+    return sorted(row["term"] for row in sums.filter(telling).select("term").collect())
 
 
 def _document_frequencies(docs: DataFrame, vocabulary: Vocabulary) -> np.ndarray:

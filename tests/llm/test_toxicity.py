@@ -57,8 +57,8 @@ def test_scores_are_probabilities_and_a_rare_label_is_drawn_in_full(spark, monke
     rng = random.Random(3)
     rows = [(n, prose(rng, 60) + " zorkel quimp" * (3 if (n % 20 == 0) or (n % 30 == 1) else 0), int(n % 10 == 0)) for n in range(2400)]
     data = spark.createDataFrame(rows, "doc_id long, text string, label int").repartition(3)
-    model = toxicity.fit_toxicity(data, data.filter("doc_id % 4 != 3").select("doc_id", "label"))
-    assert sum(model.toxic) == 240 and len(model.toxic) == 1040 and len(set(model.weights)) == 2
+    model = toxicity.fit_toxicity(data, data.filter("doc_id % 7 != 3").select("doc_id", "label"))
+    assert sum(model.toxic) == sum(label for n, _, label in rows if n % 7 != 3) == len(model.toxic) - 800 and len(set(model.weights)) == 2
     scored = toxicity.score_toxicity(data, model).select("label", "score").toPandas()
     for _, alike in scored.groupby(scored["score"] > 0.3):
         assert abs(alike["score"].mean() - alike["label"].mean()) < 0.08
