@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerline.functions.codes import clean_code, code_suffix
@@ -27,6 +27,26 @@ def current_master_rows(master: DataFrame) -> DataFrame:
     return at_last.filter(F.col("delist_date").isNull())
 
 
+def listed_in_intervals(spans: DataFrame, intervals: DataFrame) -> DataFrame:
+    """Every pair of a span (``list_date, delist_date``) and an interval (``begin, end``) that share a day.
+
+    Bounds are inclusive; a null list or delist date is open. Both sides are
+    laid out by the months they touch and meet by an equality join, once: in
+    the month of their first common day. Other columns of both sides stay.
+    """
+    lo, hi = intervals.agg(F.min("begin"), F.max("end")).first()
+    since, until = F.coalesce("list_date", F.lit(lo).cast("date")), F.coalesce("delist_date", F.lit(hi).cast("date"))
+
+    def by_month(rows: DataFrame, first: Column, last: Column) -> DataFrame:
+        months = F.when(first <= last, F.sequence(F.trunc(first, "month"), F.trunc(last, "month"), F.expr("INTERVAL 1 MONTH")))
+        return rows.withColumn("_month", F.explode(months))
+
+    listed = by_month(spans, F.greatest(since, F.lit(lo).cast("date")), F.least(until, F.lit(hi).cast("date")))
+    first_common = F.greatest(since, F.col("begin"))
+    return listed.join(by_month(intervals, F.col("begin"), F.col("end")), "_month").filter(
+        (F.trunc(first_common, "month") == F.col("_month")) & (first_common <= F.least(until, F.col("end")))).drop("_month")
+
+
 def one_hop_aliases(raw_aliases: DataFrame, bare_suffix_from_old: bool) -> DataFrame:
     """``old_code -> new_code`` pairs, trimmed and upper-cased, duplicates collapsed, smallest new code winning.
 

@@ -9,8 +9,9 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Sequence
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerline.functions.dates import business_date, is_weekday, ntz_lit, utc_wallclock
@@ -192,6 +193,37 @@ def expected_slices(spark: SparkSession, data_dir: str, begin: dt.date | None =
     return grid.select("slice_date", F.explode(per).alias("period"))
 
 
+def month_spans(begin: Column, end: Column) -> Column:
+    """``span_begin, span_end`` of each calendar month in [begin, end], clipped to these days."""
+    starts = F.when(begin <= end, F.sequence(F.trunc(begin, "month"), end, F.expr("INTERVAL 1 MONTH")))
+    return F.transform(starts, lambda day: F.struct(
+        F.greatest(day, begin).alias("span_begin"), F.least(F.last_day(day), end).alias("span_end")))
+
+
+def day_spans(begin: Column, end: Column, days: int) -> Column:
+    """``span_begin, span_end`` of consecutive spans of ``days`` days in [begin, end]; the last may be shorter."""
+    starts = F.when(begin <= end, F.sequence(begin, end, F.expr(f"INTERVAL {int(days)} DAY")))
+    return F.transform(starts, lambda day: F.struct(
+        day.alias("span_begin"), F.least(F.date_add(day, days - 1), end).alias("span_end")))
+
+
+def plan_request_spans(spark: SparkSession, data_dir: str, minute_days: int = 7) -> DataFrame:
+    """The date spans to request bars for, over the whole calendar, with their open days.
+
+    Daily bars are requested by the month, minute bars by ``minute_days`` days.
+    Spans without an open day are left out.
+    """
+    calendar = L.read_table(spark, data_dir, "trade_days").filter("cal_date IS NOT NULL")
+    bounds = calendar.agg(F.min("cal_date").alias("lo"), F.max("cal_date").alias("hi"))
+    lo, hi = F.col("lo"), F.col("hi")
+    spans = {"1d": month_spans(lo, hi), "1m": day_spans(lo, hi, minute_days)}
+    grid = reduce(DataFrame.unionByName, [
+        bounds.select(F.lit(period).alias("period"), F.inline(made)) for period, made in spans.items()])
+    by_day = grid.select("*", F.explode(F.sequence("span_begin", "span_end")).alias("cal_date"))
+    open_days = calendar.filter("is_open = 1").select("cal_date").distinct()
+    return by_day.join(open_days, "cal_date").groupBy("period", "span_begin", "span_end").agg(F.count("*").alias("open_days"))
+
+
 def skip_loaded_scopes(spark: SparkSession, data_dir: str, run_date: dt.date = dt.date(2024, 6, 4),
                        mode: str = "today") -> DataFrame:
     """Daily-bar load scopes still to run under ``mode`` 'today', 'resume' or 'rows'."""
@@ -352,6 +384,17 @@ FROM b, generate_series(b.lo, b.hi, INTERVAL 1 DAY) g(d), (VALUES ('1d'), ('1m')
 WHERE isodow(d) <= 5
 """
 
+PLAN_REQUEST_SPANS_SQL = r"""
+WITH b AS (SELECT min(cal_date) AS lo, max(cal_date) AS hi FROM trade_days),
+d AS (SELECT DISTINCT cal_date, lo, hi FROM trade_days, b WHERE is_open = 1),
+s AS (
+  SELECT '1d' AS period, greatest(date_trunc('month', cal_date)::DATE, lo) AS span_begin, least(last_day(cal_date), hi) AS span_end FROM d
+  UNION ALL
+  SELECT '1m', CAST(lo + 7 * ((cal_date - lo) // 7)::INTEGER AS DATE), least(CAST(lo + 7 * ((cal_date - lo) // 7)::INTEGER + 6 AS DATE), hi) FROM d
+)
+SELECT period, span_begin, span_end, count(*) AS open_days FROM s GROUP BY ALL
+"""
+
 SKIP_LOADED_SCOPES_SQL = r"""
 SELECT DISTINCT task_name, scope_key FROM load_log l WHERE task_name = 'daily_bars'
 AND NOT EXISTS (SELECT 1 FROM load_log s WHERE s.task_name = l.task_name AND s.scope_key = l.scope_key

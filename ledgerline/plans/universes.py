@@ -67,6 +67,19 @@ def listed_universe(spark: SparkSession, data_dir: str, begin: dt.date = dt.date
     return latest.filter(ok).select("market_code", "list_date", "delist_date")
 
 
+def listed_universe_by_quarter(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stocks listed at some time in each quarter of the trading calendar, all quarters in one pass.
+
+    A code's listing span is that of its latest master row.
+    """
+    quarter = F.trunc("cal_date", "quarter")
+    quarters = L.read_table(spark, data_dir, "trade_days").filter("cal_date IS NOT NULL").select(quarter.alias("begin")).distinct().withColumn(
+        "end", F.date_sub(F.add_months("begin", 3), 1))
+    stocks = latest_per_key(L.master(spark, data_dir).filter("security_type = '1'"), ["market_code"], [F.col("snapshot_date").desc()])
+    return UO.listed_in_intervals(stocks.select("market_code", "list_date", "delist_date"), quarters).select(
+        F.col("end").alias("quarter_end"), "market_code", "list_date", "delist_date")
+
+
 def canonicalize_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Listed codes with old codes replaced by new ones (one hop), with how many map to each."""
     codes = L.listing_history(spark, data_dir).select("code").distinct()
@@ -412,6 +425,16 @@ QUALIFY row_number() OVER (PARTITION BY market_code ORDER BY snapshot_date DESC)
   AND (delist_date IS NULL OR delist_date >= DATE '2024-01-01')
 """
 
+LISTED_UNIVERSE_BY_QUARTER_SQL = _MASTER_CTE + r"""
+, s AS (
+  SELECT market_code, list_date, delist_date FROM m WHERE security_type = '1'
+  QUALIFY row_number() OVER (PARTITION BY market_code ORDER BY snapshot_date DESC) = 1
+), q AS (SELECT DISTINCT date_trunc('quarter', cal_date)::DATE AS lo FROM trade_days WHERE cal_date IS NOT NULL)
+SELECT CAST(lo + INTERVAL 3 MONTH - INTERVAL 1 DAY AS DATE) AS quarter_end, market_code, list_date, delist_date
+FROM s JOIN q ON (list_date IS NULL OR list_date < lo + INTERVAL 3 MONTH) AND (delist_date IS NULL OR delist_date >= lo)
+  AND (list_date IS NULL OR delist_date IS NULL OR list_date <= delist_date)
+"""
+
 LATEST_SNAPSHOT_SQL = _MASTER_CTE + r"""
 SELECT snapshot_date, market_code, comp_name FROM m WHERE snapshot_date = (SELECT max(snapshot_date) FROM m)
 """

@@ -22,6 +22,8 @@ from ledgerline.sources.envelopes import successful, with_request
 NON_COMMON_WORDS = ("warrant", "warrants", "right", "rights", "unit", "units", "preferred", "pfd", "notes",
                     "debentures")
 NON_COMMON_RE = r"(?i)\b(" + "|".join(NON_COMMON_WORDS) + r")\b"
+# Parts of a stored security name that mark a non-common listing when prices are requested.
+NON_COMMON_PARTS = ("preference", "preferred", "warrant", " rights", " units", "debenture", "when-issued", " dep shs", "% series")
 PRIMARY_TIERS = ("Q", "G", "S")
 OTHER_EXCHANGES = ("A", "N")
 # ACT symbols with these endings are units, warrants, when-issued or rights.
@@ -74,6 +76,17 @@ def is_non_common(name: Column, symbol: Column) -> Column:
     return ~F.lower(n).contains("depositary") & (by_word | unit)
 
 
+def is_requested_as_common(name: Column) -> Column:
+    """Whether prices are requested for a stored listing of this name.
+
+    Stricter than the rule for loading: parts of words count, and depositary
+    shares pass only when they are American. A listing without a name passes.
+    """
+    n = F.lower(F.coalesce(name, F.lit("")))
+    marked = F.exists(F.array(*[F.lit(part) for part in NON_COMMON_PARTS]), n.contains)
+    return ~marked & (~n.contains("depositary shares") | n.contains("american depositary shares"))
+
+
 def read_listing_directory(raw: DataFrame) -> DataFrame:
     """The common-stock directory from the primary and other listing files; primary wins duplicates."""
     rec = listing_records(raw)
