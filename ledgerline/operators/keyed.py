@@ -6,6 +6,11 @@ follow the newest whole list, so an unfinished write is simply never read, and
 a result taken before a load stays readable after it. An upsert rewrites only
 the months that its batch touches; the new list keeps the others' folders.
 
+Where months are large, a new table can split each by a hash of one column
+into as many buckets as ``spark.ledgerline.table.buckets`` says. An upsert then
+rewrites only the buckets of a month that its batch touches. A table keeps the
+number it was made with.
+
 Two jobs that write one table at a time both create the next list. The second
 one is refused, has changed nothing, and can run again.
 
@@ -28,6 +33,8 @@ from ledgerline.session import checkpoint_dir
 
 LISTS = "_lists"
 WRITE = "_write"
+BUCKET = "_bucket"
+BUCKETS_CONF = "spark.ledgerline.table.buckets"
 
 
 class TableBusyError(RuntimeError):
@@ -99,10 +106,14 @@ def open_table(spark: SparkSession, path: str) -> DataFrame:
     found = _newest_list(spark, path)[1]
     if found is None:
         return spark.read.parquet(path)
-    schema = StructType.fromJson(found["schema"])
-    if not found["folders"]:
+    return _read_folders(spark, path, found, found["folders"])
+
+
+def _read_folders(spark: SparkSession, path: str, state: dict, folders: Sequence[str]) -> DataFrame:
+    schema = StructType.fromJson(state["schema"])
+    if not folders:
         return spark.createDataFrame([], schema)
-    rows = spark.read.schema(schema).option("basePath", path).parquet(*[f"{path}/{folder}" for folder in found["folders"]])
+    rows = spark.read.schema(schema).option("basePath", path).parquet(*[f"{path}/{folder}" for folder in folders])
     return rows.select(*[f"`{name}`" for name in schema.names])
 
 
@@ -119,37 +130,50 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
 
 # --- writes ------------------------------------------------------------------
 
-def write_partitioned(df: DataFrame, path: str, partition_col: str, sort_cols: Sequence[str] = ()) -> None:
+def write_partitioned(df: DataFrame, path: str, partition_col: str, sort_cols: Sequence[str] = (), *further: str) -> None:
     """Write ``df`` partitioned by ``partition_col`` with files sorted by key.
 
     Range partitioning on (month, key) gives each task one or two months and a
     contiguous key range, so a month is split over many tasks and files
-    instead of landing in one task.
+    instead of landing in one task. ``further`` columns partition each month.
     """
-    order = [partition_col, *sort_cols]
+    order = [partition_col, *further, *sort_cols]
     (df.repartitionByRange(*[F.col(c) for c in order])
        .sortWithinPartitions(*order)
-       .write.partitionBy(partition_col).parquet(path))
+       .write.partitionBy(partition_col, *further).parquet(path))
+
+
+def _month_folder(partition_col: str, month: int | None) -> str:
+    return f"{partition_col}={'__HIVE_DEFAULT_PARTITION__' if month is None else month}"
 
 
 def _in_months(folder: str, partition_col: str, months: Sequence[int | None]) -> bool:
-    names = {"__HIVE_DEFAULT_PARTITION__" if month is None else str(month) for month in months}
-    return folder.split("/")[-1].removeprefix(f"{partition_col}=") in names
+    return folder.split("/")[1] in {_month_folder(partition_col, month) for month in months}
+
+
+def _bucket_of(buckets: dict) -> Column:
+    return F.pmod(F.xxhash64(buckets["column"]), F.lit(buckets["number"])).cast("int")
 
 
 def _write_next(spark: SparkSession, table: str, df: DataFrame, partition_col: str | None, sort_cols: Sequence[str],
-                last: int, kept: Sequence[str]) -> None:
+                last: int, kept: Sequence[str], buckets: dict | None = None) -> None:
     """Write ``df`` to a fresh folder, then list it with the ``kept`` folders as the table's state after ``last``."""
     fresh = f"{WRITE}={uuid.uuid4().hex[:12]}"
     fs, lists = _fs(spark, f"{table}/{LISTS}")
     fs.mkdirs(lists)
+    schema = df.schema.jsonValue()
     if partition_col:
-        write_partitioned(df, f"{table}/{fresh}", partition_col, sort_cols)
+        if buckets:
+            write_partitioned(df.withColumn(BUCKET, _bucket_of(buckets)), f"{table}/{fresh}", partition_col, sort_cols, BUCKET)
+        else:
+            write_partitioned(df, f"{table}/{fresh}", partition_col, sort_cols)
         written = [f"{fresh}/{name}" for name in _names(spark, f"{table}/{fresh}") if name.startswith(f"{partition_col}=")]
+        if buckets:
+            written = [f"{month}/{name}" for month in written for name in _names(spark, f"{table}/{month}") if name.startswith(f"{BUCKET}=")]
     else:
         df.write.parquet(f"{table}/{fresh}")
         written = [fresh]
-    state = {"schema": df.schema.jsonValue(), "folders": sorted([*kept, *written])}
+    state = {"schema": schema, "folders": sorted([*kept, *written]), "buckets": buckets}
     try:
         _create_text(spark, f"{table}/{LISTS}/{last + 1:010d}", json.dumps(state))
     except Exception as refused:
@@ -165,6 +189,7 @@ def upsert_by_key(
     partition_col: str,
     sort_cols: Sequence[str] = (),
     months: Sequence[int] | None = None,
+    bucket_by: str | None = None,
 ) -> list:
     """Merge ``batch`` into the keyed table at ``path``; returns the months written.
 
@@ -172,20 +197,31 @@ def upsert_by_key(
     so repeating a batch (a replayed stream batch, a rerun load) changes
     nothing. Only months present in the batch are rewritten; ``months`` names
     them where the caller knows them already. An empty batch writes nothing.
+    ``bucket_by`` is the column, part of the key, that splits the months of a
+    new table where the session asks for buckets.
     """
-    if months is None:
+    last, state = _newest_list(spark, path)
+    number = int(spark.conf.get(BUCKETS_CONF, "1"))
+    buckets = state.get("buckets") if state else {"column": bucket_by, "number": number} if bucket_by and number > 1 else None
+    if buckets:
+        # at most one small pair per bucket and month
+        pairs = batch.select(partition_col, _bucket_of(buckets)).distinct().collect()
+        months = list({month for month, _ in pairs})
+        touched = {f"{_month_folder(partition_col, month)}/{BUCKET}={bucket}" for month, bucket in pairs}
+    elif months is None:
         # the touched months: one small value per month, bounded by the calendar
         months = [r[0] for r in batch.select(partition_col).distinct().collect()]
     if not months:
         return []
-    last, state = _newest_list(spark, path)
+    if not buckets:
+        touched = {_month_folder(partition_col, month) for month in months}
     kept = []
     if state:
-        touched = F.col(partition_col).isin([month for month in months if month is not None])
-        stored = open_table(spark, path).filter(touched | F.col(partition_col).isNull() if None in months else touched)
+        replaced = [folder for folder in state["folders"] if folder.partition("/")[2] in touched]
+        stored = _read_folders(spark, path, state, replaced)
         batch = stored.unionByName(batch.select(*stored.columns))
-        kept = [folder for folder in state["folders"] if not _in_months(folder, partition_col, months)]
-    _write_next(spark, path, latest_per_key(batch, key, order), partition_col, sort_cols, last, kept)
+        kept = [folder for folder in state["folders"] if folder not in replaced]
+    _write_next(spark, path, latest_per_key(batch, key, order), partition_col, sort_cols, last, kept, buckets)
     return sorted(months, key=lambda month: (month is not None, month))
 
 
@@ -197,7 +233,7 @@ def replace_months(spark: SparkSession, path: str, df: DataFrame, partition_col:
     """
     last, state = _newest_list(spark, path)
     kept = [folder for folder in (state["folders"] if state else []) if not _in_months(folder, partition_col, months)]
-    _write_next(spark, path, df, partition_col, sort_cols, last, kept)
+    _write_next(spark, path, df, partition_col, sort_cols, last, kept, state.get("buckets") if state else None)
 
 
 def publish_table(spark: SparkSession, df: DataFrame, target: str, partition_col: str | None = None,

@@ -76,7 +76,7 @@ def merge_bars(spark: SparkSession, data_dir: str, parsed: DataFrame, target: st
         return
     valid = parsed.filter(F.col("drop_reason").isNull()).select(*L.BAR_COLUMNS)
     upsert_by_key(spark, target, valid, list(L.BAR_KEY), _latest_first(), "month",
-                  sort_cols=["code", "period", "trade_time"], months=months)
+                  sort_cols=["code", "period", "trade_time"], months=months, bucket_by="code")
     series, stored = touched.select("code", "period").distinct().checkpoint(), open_table(spark, target)
     few = series.count() <= BROADCAST_SERIES
     if few:

@@ -125,3 +125,23 @@ def test_appends_count_their_rows_while_writing(spark, scratch_dir):
     assert append_rows(rows, f"{scratch_dir}/log", "month") == 2
     assert append_rows(rows.limit(0), f"{scratch_dir}/log", "month") == 0
     assert open_table(spark, f"{scratch_dir}/log").count() == 2
+
+
+def test_a_late_row_rewrites_one_bucket_of_its_month(spark, scratch_dir):
+    path, rows = f"{scratch_dir}/t", [(f"k{n}", (202401, 202402, None)[n % 3], float(n), 1) for n in range(60)]
+    spark.conf.set(keyed.BUCKETS_CONF, "4")
+    try:
+        upsert_by_key(spark, path, spark.createDataFrame(rows, SCHEMA), ["k"], [F.col("seq").desc()], "month", bucket_by="k")
+    finally:
+        spark.conf.unset(keyed.BUCKETS_CONF)
+    before, folders = open_table(spark, path), set(keyed.current_folders(spark, path))
+    assert len(folders) == 12
+    # The table keeps its buckets, whatever the session says now.
+    assert _upsert(spark, path, [("k3", 202401, -1.0, 2)]) == [202401]
+    assert len(set(keyed.current_folders(spark, path)) - folders) == 1 and len(keyed.current_folders(spark, path)) == 12
+    after = {row["k"]: row["v"] for row in open_table(spark, path).collect()}
+    assert after == {f"k{n}": -1.0 if n == 3 else float(n) for n in range(60)}
+    assert before.count() == 60 and before.filter("v = -1").isEmpty() and open_table(spark, path).columns == before.columns
+    assert _upsert(spark, path, [("k2", None, -2.0, 2)]) == [None]
+    replace_months(spark, path, spark.createDataFrame([("z", 202402, 0.0, 1)], SCHEMA), "month", [202402])
+    assert open_table(spark, path).filter("month = 202402").count() == 1 and open_table(spark, path).count() == 41
