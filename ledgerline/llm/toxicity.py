@@ -7,9 +7,10 @@ themselves.
 Terms are words and word beginnings of three to eight letters, so inflected
 forms meet. One that a text repeats at least two, four or eight times is a
 further term each time, for an abusive text piles up what others hold by
-chance. Of these, the vocabulary keeps the ones that a chi-squared test
-finds more often in toxic examples, and at least twice as often; other words would only say what a text is
-about. Document frequencies are counted over all documents.
+chance. Of these, the vocabulary keeps the ones that a chi-squared test finds
+more often in toxic examples, and at least twice as often; other words would
+only say what a text is about. Document frequencies are counted over all
+documents.
 
 The index is inverted and block-max: examples lie in blocks, and every term
 knows its largest weight in each. A search visits blocks in the order of what
