@@ -194,13 +194,22 @@ def coverage_profile(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count(F.lit(1)).alias("rows"))
 
 
-def pivot_factors(spark: SparkSession, data_dir: str, codes: Sequence[str] | None = None) -> DataFrame:
+def pivot_factors(spark: SparkSession, data_dir: str, codes: Sequence[str] | None = None,
+                  transposed: bool = False) -> DataFrame:
     """Factors as a date-by-code matrix: dates ascending, code columns in request order, no forward fill.
 
     Codes without any factor row get no column. Without a list, every factor
     code is a column in code order (the column list is schema-sized).
+
+    ``transposed`` gives one row per code and one column per date instead, in
+    no order of rows. Planning time grows with the square of the columns, so
+    this is the form for many codes: the calendar bounds its width.
     """
     f = L.adj_factors(spark, data_dir)
+    if transposed:
+        f = _keep_codes(f, spark, codes)
+        days = [r[0] for r in f.select(F.col("trade_date").cast("string")).distinct().orderBy("trade_date").collect()]
+        return f.groupBy("code").pivot("trade_date", days).agg(F.first("factor_value"))
     present = [r[0] for r in f.select("code").distinct().orderBy("code").collect()]
     cols = [c for c in ordered_codes(codes) if c in set(present)] if codes is not None else present
     m = f.filter(F.col("code").isin(cols)).groupBy("trade_date").pivot("code", cols).agg(F.first("factor_value"))
