@@ -85,6 +85,12 @@ def test_landed_parse_runs_once_behind_a_generator(spark, sf001):
     assert plan.count("try_make_timestamp_ntz") == 1
 
 
+def test_bar_codes_and_times_are_parsed_below_the_generator(spark, sf001):
+    plan = _formatted(L.bars(spark, sf001))
+    generators = [line for line in plan.splitlines() if "inline(" in line]
+    assert generators and not any("make_timestamp" in line or "translate" in line for line in generators)
+
+
 def _formatted(df) -> str:
     import contextlib
     import io
