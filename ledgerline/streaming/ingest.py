@@ -24,8 +24,8 @@ BAR_STREAM_COLUMNS = ("code", "period", "trade_time", "trade_date", "open", "hig
 def _merge_batch(spark: SparkSession, target: str):
     def merge(batch: DataFrame, batch_id: int) -> None:
         valid = L.parse_bars(batch).filter(F.col("drop_reason").isNull()).select(*L.BAR_COLUMNS)
-        upsert_by_key(spark, target, valid, list(L.BAR_KEY), [F.col("ingest_seq").desc_nulls_last()], "month",
-                      sort_cols=["code", "period", "trade_time"], bucket_by="code")
+        upsert_by_key(spark, target, valid, L.BAR_KEY, [F.col("ingest_seq").desc_nulls_last()], "month",
+                      bucket_by="code", one_month_per_key=True)
     return merge
 
 

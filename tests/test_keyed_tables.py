@@ -145,3 +145,17 @@ def test_a_late_row_rewrites_one_bucket_of_its_month(spark, scratch_dir):
     assert _upsert(spark, path, [("k2", None, -2.0, 2)]) == [None]
     replace_months(spark, path, spark.createDataFrame([("z", 202402, 0.0, 1)], SCHEMA), "month", [202402])
     assert open_table(spark, path).filter("month = 202402").count() == 1 and open_table(spark, path).count() == 41
+
+
+def test_rows_of_a_key_with_one_month_are_moved_and_sorted_once(spark, scratch_dir):
+    rows = [(f"k{n % 40}", 202401 + n % 40 % 3, float(n), n) for n in range(100)]
+    landed, order = spark.createDataFrame(rows, SCHEMA), [F.col("seq").desc()]
+    landed.write.parquet(f"{scratch_dir}/landed")
+    plan = keyed.lay_out_latest(spark.read.parquet(f"{scratch_dir}/landed"), ["k"], order, ["month"])
+    lines = plan._jdf.queryExecution().executedPlan().toString().splitlines()
+    assert [sum(node in line for line in lines) for node in ("Exchange ", "Sort [")] == [1, 1]
+    for name, once in (("once", True), ("again", False)):
+        for part in (landed.filter("seq < 70"), landed.filter("seq > 30")):
+            upsert_by_key(spark, f"{scratch_dir}/{name}", part, ["k"], order, "month", one_month_per_key=once)
+    stored = _read(spark, f"{scratch_dir}/once")
+    assert len(stored) == 40 and stored == _read(spark, f"{scratch_dir}/again")
