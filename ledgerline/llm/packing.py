@@ -21,6 +21,7 @@ import os
 import uuid
 from collections.abc import Iterator
 from functools import cache
+from string import punctuation
 
 import numpy as np
 import pandas as pd
@@ -39,8 +40,9 @@ _MOST_WORDS = 300_000
 
 
 def _stem(word: str) -> str:
-    """The word without one full stop or comma after a letter, which is always a token run of its own."""
-    return word[:-1] if word[-1:] in (".", ",") and word[-2:-1].isalpha() else word
+    """The word without the punctuation after its last letter, which is always a token run of its own."""
+    stem = word.rstrip(punctuation)
+    return stem if stem[-1:].isalpha() else word
 
 
 class _Encoder:
@@ -64,11 +66,11 @@ class _Encoder:
         """Encode new words in one call and cut the ids at the words' places in it."""
         starts = np.cumsum([0] + [len(word) + 1 for word in words[:-1]])
         found = self.tokenizer.encode(" ".join(words), add_special_tokens=False)
-        ids = np.array(found.ids, "<u4")
+        ids = np.array(found.ids, "<u4").tobytes()
         at = np.array([start for start, _ in found.offsets], np.int64)
-        cuts = np.searchsorted(at, starts)
+        cuts = (4 * np.searchsorted(at, starts)).tolist()
         for word, start, end in zip(words, cuts, [*cuts[1:], len(ids)]):
-            self.known[word] = ids[start:end].tobytes()
+            self.known[word] = ids[start:end]
 
     def encode(self, texts: list[str]) -> Iterator[bytes]:
         """Each text's ids as little-endian unsigned 32-bit numbers."""
@@ -81,11 +83,12 @@ class _Encoder:
                 continue
             words = text.lower().replace("\n", " ").split(" ")
             new = {word: _stem(word) for word in set(words) if word not in self.known}
-            stems = [stem for stem in {*new.values(), ".", ","} if stem not in self.known]
+            ends = {word: word[len(stem):] for word, stem in new.items() if len(word) > len(stem)}
+            stems = [stem for stem in {*new.values(), *ends.values()} if stem not in self.known]
             for start in range(0, len(stems), 2000):
                 self._learn(stems[start:start + 2000])
-            for word, stem in new.items():
-                self.known[word] = self.known[stem] + (self.known[word[-1]] if word != stem else b"")
+            for word, end in ends.items():
+                self.known[word] = self.known[new[word]] + self.known[end]
             yield b"".join(map(self.known.__getitem__, words))
 
 

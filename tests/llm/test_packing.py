@@ -61,3 +61,12 @@ def test_packed_pieces_keep_their_columns(odd_docs, no_docs):
     assert packed.columns == ["doc_id", "start", "length", "shard", "sequence_id", "offset"]
     assert packed.count() == odd_docs.count()
     assert packing.pack_pieces(pieces.limit(0), groups=1).count() == 0 and packing.group_count(no_docs) == 1
+
+
+def test_a_word_is_encoded_once_whatever_punctuation_follows(monkeypatch):
+    encoder, learned = packing._Encoder(packing.default_tokenizer()), []
+    learn = encoder._learn
+    monkeypatch.setattr(encoder, "_learn", lambda words: learned.extend(words) or learn(words))
+    text = "end!! end?) end. end 'end' it's'. a1.. !!"
+    assert list(encoder.encode([text])) == [encoder._ids(text).tobytes()]
+    assert learned.count("end") == 1 and not {"end!!", "end?)", "end."} & set(learned)
