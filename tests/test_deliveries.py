@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
 from ledgerline.operators import keyed
 from ledgerline.plans import audits, incremental, loads, reads
@@ -102,6 +103,30 @@ def test_freshness_follows_the_stored_table(spark, scratch_dir):
     assert bars_row() == bars_row() == (D(2024, 3, 8), "ready")
 
 
+def test_a_first_load_parses_each_row_once_and_counts_dropped_ones(spark, scratch_dir):
+    rows = [*FIRST, TB.bar(4, "600001.SH", "20240230", 1.0), TB.bar(5, None, "N/A", 1.0), TB.bar(6, "600001.SH", "20240108", 3.0)]
+    seen = spark.sparkContext.accumulator(0)
+
+    def passed(period):
+        seen.add(1)
+        return period
+
+    landed = spark.createDataFrame(rows, TB.BARS_SCHEMA).withColumn("period", F.udf(passed, "string")("period"))
+    loads.merge_bars(spark, scratch_dir, L.parse_bars(landed), f"{scratch_dir}/table")
+    assert seen.value == len(rows)
+    stored = keyed.open_table(spark, f"{scratch_dir}/table")
+    assert stored.columns == list(L.BAR_COLUMNS)
+    assert {(r["trade_date"], r["close"]) for r in stored.collect()} == {(D(2024, 1, 5), 1.0), (D(2024, 1, 8), 3.0)}
+    rejects = spark.read.parquet(loads._paths(spark, scratch_dir)["load_rejects"]).collect()
+    assert {(r["drop_reason"], r["rows"]) for r in rejects} == {("blank_code", 2), ("invalid_time", 1)}
+
+
+@pytest.mark.parametrize("rows", [[], [TB.bar(1, " ", "20240108", 2.0)]])
+def test_a_load_without_valid_rows_begins_no_table(spark, scratch_dir, rows):
+    loads.merge_bars(spark, scratch_dir, L.parse_bars(spark.createDataFrame(rows, TB.BARS_SCHEMA)), f"{scratch_dir}/table")
+    assert not keyed.table_exists(spark, f"{scratch_dir}/table")
+
+
 def after_cursors(spark, folder, target, *bars):
     landed = spark.createDataFrame(list(bars), TB.BARS_SCHEMA)
     return {(r["code"], r["trade_date"], r["close"]) for r in incremental.load_bars_after_cursors(spark, folder, landed, target).collect()}
