@@ -89,31 +89,21 @@ def resample_bars(bars: DataFrame, target: str, time_col: str = "trade_time") ->
 def fill_missing_bars(daily: DataFrame, open_days: DataFrame) -> DataFrame:
     """Add open trading days inside each code's span, carrying the previous bar's close.
 
-    The span of each code is expanded into dates and kept where the calendar
-    is open (an equi-join against the broadcast calendar, a few thousand rows),
-    so no range join or pair expansion is needed. The carried close is taken
-    from the latest existing bar even when that close is null.
+    Every bar is repeated for the days up to the code's next bar, and these are
+    kept where the calendar is open (an equi-join against the broadcast
+    calendar, a few thousand rows). So bars are read, moved and sorted once.
+    The carried close is that of the latest existing bar even when it is null.
     """
-    spans = daily.groupBy("code").agg(F.min("trade_date").alias("_lo"), F.max("trade_date").alias("_hi"))
-    days = spans.select("code", F.explode(F.sequence("_lo", "_hi")).alias("trade_date"))
-    cal = F.broadcast(open_days.select(F.col("cal_date").alias("trade_date")).distinct())
-    grid = days.join(cal, on="trade_date", how="inner")
-    missing = grid.join(daily.select("code", "trade_date"), on=["code", "trade_date"], how="left_anti")
-    existing = daily.select("code", "trade_date", "open", "high", "low", "close", "volume", "amount",
-                            F.lit(False).alias("is_filled"))
-    filled = missing.select("code", "trade_date", *[F.lit(None).cast("double").alias(c) for c in
-                            ("open", "high", "low", "close", "volume", "amount")], F.lit(True).alias("is_filled"))
-    allrows = existing.unionByName(filled)
-    w = Window.partitionBy("code").orderBy("trade_date").rowsBetween(Window.unboundedPreceding, -1)
-    carried = F.last(F.when(~F.col("is_filled"), F.struct(F.col("close").alias("c"))), ignorenulls=True).over(w)
-    allrows = allrows.withColumn("_prev", carried)
-    prev_close = F.col("_prev").getField("c")
-    out = allrows
-    for p in PRICES:
-        out = out.withColumn(p, F.when(F.col("is_filled"), prev_close).otherwise(F.col(p)))
-    for v in ("volume", "amount"):
-        out = out.withColumn(v, F.when(F.col("is_filled"), F.lit(0.0)).otherwise(F.col(v)))
-    return out.drop("_prev")
+    following = F.lead("trade_date").over(Window.partitionBy("code").orderBy("trade_date"))
+    bars = daily.select("code", F.col("trade_date").alias("_day"), *PRICES, "volume", "amount", following.alias("_next"))
+    until = F.greatest(F.col("_day"), F.date_sub("_next", 1))
+    days = bars.select("*", F.posexplode_outer(F.sequence("_day", until)).alias("_gap", "trade_date"))
+    cal = F.broadcast(open_days.select(F.col("cal_date").alias("trade_date"), F.lit(True).alias("_open")).distinct())
+    is_filled = F.coalesce(F.col("_gap") > 0, F.lit(False))
+    rows = days.join(cal, on="trade_date", how="left").filter(~is_filled | F.col("_open"))
+    return rows.select(
+        "code", "trade_date", *[F.when(is_filled, F.col("close")).otherwise(F.col(p)).alias(p) for p in PRICES],
+        *[F.when(is_filled, F.lit(0.0)).otherwise(F.col(v)).alias(v) for v in ("volume", "amount")], is_filled.alias("is_filled"))
 
 
 def unpivot_factors(matrix: DataFrame, date_col: str = "trade_date", transposed: bool = False,

@@ -91,6 +91,27 @@ def test_bar_codes_and_times_are_parsed_below_the_generator(spark, sf001):
     assert generators and not any("make_timestamp" in line or "translate" in line for line in generators)
 
 
+def test_gaps_are_filled_while_bars_are_moved_once(spark, scratch_dir):
+    import datetime as dt
+
+    from ledgerline.operators.bars import fill_missing_bars
+
+    day, path = dt.date, f"{scratch_dir}/daily"
+    rows = [("a", day(2024, 1, 2), 1.0), ("a", day(2024, 1, 5), None), ("a", day(2024, 1, 9), 3.0), ("a", day(2024, 1, 9), 3.0),
+            ("b", day(2024, 1, 6), 4.0)]
+    prices = "close AS open, close AS high, close AS low, close, 5D AS volume, 6D AS amount"
+    spark.createDataFrame(rows, "code string, trade_date date, close double").selectExpr(
+        "code", "trade_date", *prices.split(", ")).write.parquet(path)
+    calendar = spark.createDataFrame([(day(2024, 1, d),) for d in (2, 3, 4, 5, 8, 9, 10)], "cal_date date")
+    filled = fill_missing_bars(spark.read.parquet(path), calendar)
+    found = sorted((r["code"], r["trade_date"].day, r["open"], r["close"], r["volume"], r["is_filled"]) for r in filled.collect())
+    assert found == [("a", 2, 1.0, 1.0, 5.0, False), ("a", 3, 1.0, 1.0, 0.0, True), ("a", 4, 1.0, 1.0, 0.0, True),
+                     ("a", 5, None, None, 5.0, False), ("a", 8, None, None, 0.0, True), ("a", 9, 3.0, 3.0, 5.0, False),
+                     ("a", 9, 3.0, 3.0, 5.0, False), ("b", 6, 4.0, 4.0, 5.0, False)]
+    plan = filled._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("parquet") == 1 and plan.count("Window") == 1
+
+
 def _formatted(df) -> str:
     import contextlib
     import io
