@@ -50,6 +50,20 @@ def test_backfill_stores_what_was_public_and_grades_the_stored_tables(spark, scr
     assert loads.load_share_capital(spark, folder).count() == 4
 
 
+def test_copies_are_found_once_and_then_stored(spark, scratch_dir):
+    folder = renamed_company(spark, scratch_dir)
+    seen = spark.sparkContext.accumulator(0)
+
+    def passed(day):
+        seen.add(1)
+        return day
+
+    own = loads.load_share_capital(spark, folder)
+    copies = own.withColumns({"market_code": F.lit(OLD), "source_code": F.lit(NEW), "change_date": F.udf(passed, "date")("change_date")})
+    stored = loads.upsert_copies(spark, folder, "share_capital", copies)
+    assert stored.filter("source_code IS NOT NULL").count() == own.count() == seen.value
+
+
 def test_capital_copies_need_both_dates_public(spark, scratch_dir):
     folder = renamed_company(spark, scratch_dir)
     for _ in range(2):
