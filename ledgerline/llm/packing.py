@@ -18,19 +18,19 @@ documents are not carried, those of the pieces are.
 from __future__ import annotations
 
 import os
-import uuid
 from collections.abc import Iterator
 from functools import cache
 from string import punctuation
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructType
 
-from ledgerline.llm.columns import read_table, send_small_batches, text_or_empty
-from ledgerline.session import warehouse_root
+from ledgerline.llm.columns import BATCH_ROWS, read_table, send_small_batches, text_or_empty
 
 CAPACITY = 2048
 END_ID = 0
@@ -186,19 +186,50 @@ def pack_pieces(pieces: DataFrame, groups: int, capacity: int = CAPACITY) -> Dat
     return kept.groupBy(F.pmod(F.xxhash64("doc_id", "start", "length"), F.lit(groups))).applyInPandas(pack, schema)
 
 
-def pack_tokens(docs: DataFrame, tokenizer: str) -> DataFrame:
+def pack_tokens(
+    docs: DataFrame, tokenizer: str, capacity: int = CAPACITY, end_id: int = END_ID, group_bytes: int = GROUP_BYTES,
+) -> DataFrame:
     """The documents' pieces with their token ids and places in the packed sequences.
 
-    The pieces are written once and numbered, so that copies of a document are
-    told apart. Only numbers and lengths are packed; the token ids stay in the
-    written table until they join their places.
+    The texts are dealt out by hash, a group to a task, which encodes and packs
+    them in one go. Token ids take more room than text, so they are neither
+    moved between tasks nor stored in between.
     """
-    spark = docs.sparkSession
-    path = f"{warehouse_root(spark)}/tokens-{uuid.uuid4().hex}"
-    tokenize_pieces(docs, tokenizer).withColumn("number", F.monotonically_increasing_id()).write.parquet(path)
-    pieces = spark.read.parquet(path)
-    places = pack_pieces(pieces.select("number", "doc_id", "start", "length"), group_count(docs))
-    return pieces.join(places.select("number", "sequence_id", "offset"), "number").drop("number")
+    send_small_batches(docs.sparkSession)
+    texts = docs.select("doc_id", text_or_empty(F.col("text")).alias("text"))
+    schema = StructType([texts.schema[0]]).add("piece", "integer").add("start", "long").add("length", "long").add(
+        "ids", "binary").add("sequence_id", "long").add("offset", "long")
+
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.DataType, list[tuple]]]:
+        """The type of ``doc_id`` and a group's pieces; a task that got far more than its share makes several groups."""
+        end, width, encoder = np.array([end_id], "<u4").tobytes(), 4 * capacity, _encoder(tokenizer)
+        pieces, held = [], 0
+        for batch in batches:
+            for doc_id, ids in zip(batch[0].to_pylist(), encoder.encode(batch[1].to_pylist())):
+                ids += end
+                pieces += [(doc_id, n, ids[n * width:(n + 1) * width]) for n in range(-(-len(ids) // width))]
+            held += batch[1].nbytes
+            if held > 2 * group_bytes:
+                yield batch[0].type, pieces
+                pieces, held = [], 0
+        encoder.known.clear()  # the worker stays, perhaps idle
+        if pieces:
+            yield batch[0].type, pieces
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        first = TaskContext.get().partitionId() << 32
+        for id_type, pieces in encode(batches):
+            types = [id_type, pa.int32(), pa.int64(), pa.int64(), pa.binary(), pa.int64(), pa.int64()]
+            lengths = [len(ids) // 4 for _, _, ids in pieces]
+            sequence, offset = pack_lengths(lengths, capacity)
+            rows = [(doc_id, n, n * capacity, length, ids, first + number, at)
+                    for (doc_id, n, ids), length, number, at in zip(pieces, lengths, sequence, offset)]
+            for start in range(0, len(rows), BATCH_ROWS):
+                columns = zip(*rows[start:start + BATCH_ROWS])
+                yield pa.RecordBatch.from_arrays([pa.array(*column) for column in zip(columns, types)], schema.names)
+            first += max(sequence) + 1
+
+    return texts.repartition(group_count(docs, group_bytes), "doc_id", "text").mapInArrow(pack, schema)
 
 
 def group_count(docs: DataFrame, group_bytes: int = GROUP_BYTES) -> int:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+from collections import Counter
 
 import numpy as np
 from tokenizers import Tokenizer
@@ -63,6 +64,25 @@ def test_packed_pieces_keep_their_columns(odd_docs, no_docs):
     assert packing.pack_pieces(pieces.limit(0), groups=1).count() == 0 and packing.group_count(no_docs) == 1
 
 
+def test_token_ids_are_packed_where_they_are_made(odd_docs, no_docs):
+    path = packing.default_tokenizer()
+    docs = odd_docs.union(odd_docs.limit(5))
+    for group_bytes in (1000, packing.GROUP_BYTES):
+        packed = packing.pack_tokens(docs, path, capacity=50, group_bytes=group_bytes)
+        plan = packed._jdf.queryExecution().optimizedPlan().toString()
+        assert "Join" not in plan and plan.index("MapInArrow") < plan.index("Repartition")
+        rows = packed.collect()
+        pieces = packing.tokenize_pieces(docs, path, capacity=50)
+        assert packed.columns == [*pieces.columns, "sequence_id", "offset"]
+        assert Counter(tuple(row)[:5] for row in rows) == Counter(map(tuple, pieces.collect()))
+        filled: Counter = Counter()
+        for row in sorted(rows, key=lambda row: (row.sequence_id, row.offset)):
+            assert row.offset == filled[row.sequence_id]
+            filled[row.sequence_id] += row.length
+        assert max(filled.values()) <= 50
+    assert packing.pack_tokens(no_docs, path).count() == 0
+
+
 def test_a_word_is_encoded_once_whatever_punctuation_follows(monkeypatch):
     encoder, learned = packing._Encoder(packing.default_tokenizer()), []
     learn = encoder._learn
